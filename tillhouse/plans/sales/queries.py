@@ -279,7 +279,8 @@ def sales_by_payment_and_promotion(spark: SparkSession, data_dir: str) -> DataFr
     )
     labels = {PAYMENT_METHODS: "payment_method_name", PROMOTIONS: "promotion_name"}
     for entity, label in labels.items():
-        known = latest(staging.raw(entity), entity.id).selectExpr(entity.id, label, "true AS known")
+        listed = staging.raw(entity).where(f"{entity.id} <> -1")
+        known = latest(listed, entity.id).selectExpr(entity.id, label, "true AS known")
         shown = {entity.id: f"if(known, {entity.id}, -1)", label: _or_unknown(label)}
         sales = lookup(sales, known, entity.id).withColumns(columns(**shown)).drop("known")
     month_net = "sum(net_amount) OVER (PARTITION BY month_start)"

@@ -1,6 +1,7 @@
 """The `.sql` files beside the queries, which state their results in DuckDB's SQL for the tests.
 
-A file may select from the staged tables and from any other such file by its name.
+A file may select from the staged tables and from any other such file by its name. `$number`,
+`$date` and `$id` stand for the patterns that pick such a value out of delivered text.
 """
 
 from __future__ import annotations
@@ -8,8 +9,15 @@ from __future__ import annotations
 import re
 from functools import cache
 from pathlib import Path
+from string import Template
 
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_FORMS = {
+    "number": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "date": r"([1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d",
+    "id": r"[+-]?\d+",
+}
+_PATTERNS = {name: f"'^[[:space:]]*({form})[[:space:]]*$'" for name, form in _FORMS.items()}
 
 
 @cache
@@ -33,7 +41,7 @@ def with_sources(query: str) -> str:
     def add(sql: str) -> None:
         for name in _SOURCE.findall(sql):
             if has_statement(name) and name not in sources:
-                body = _files()[name].read_text(encoding="utf-8")
+                body = Template(_files()[name].read_text("utf-8")).safe_substitute(_PATTERNS)
                 add(body)
                 sources[name] = f"{name} AS (\n{body})"
 
