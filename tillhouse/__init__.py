@@ -1,3 +1,23 @@
 """Tillhouse: builds a retail star schema from CSV deliveries and keeps it current, on Spark."""
 
+from tillhouse.plans.warehouse.drops import load_drop
+from tillhouse.plans.warehouse.incremental import catch_up, incremental_load
+from tillhouse.plans.warehouse.initial import initial_load
+from tillhouse.plans.warehouse.schema import create_warehouse
+from tillhouse.session import build_session
+from tillhouse.sources.staging import Batch, Staging
+from tillhouse.storage.tables import TableStore
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Batch",
+    "Staging",
+    "TableStore",
+    "build_session",
+    "catch_up",
+    "create_warehouse",
+    "incremental_load",
+    "initial_load",
+    "load_drop",
+]

@@ -1,16 +1,12 @@
-"""Column expressions of the pipeline. They take and return Spark SQL text, and so they nest."""
+"""Column expressions of the pipeline. Like Spark's own functions, they take columns or names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions under the given names, for `agg`, `groupBy` and `select`."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
-
-def columns(**expressions: str) -> dict[str, Column]:
-    """SQL expressions by name, for `withColumns`."""
-    return {name: F.expr(sql) for name, sql in expressions.items()}
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

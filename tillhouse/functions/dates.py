@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-BEGINNING_OF_TIME = "DATE '1900-01-01'"
+from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_key(day: str) -> str:
-    """The day as the number yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+from tillhouse.functions import ColumnOrName
+
+BEGINNING_OF_TIME = date(1900, 1, 1)
+DAYS_PER_YEAR = 365.25
 
 
-def day_of_key(key: str) -> str:
-    """The day that a yyyyMMdd number stands for."""
-    return f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)"
+def day_key(day: ColumnOrName) -> Column:
+    """The day as the number yyyyMMdd."""
+    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def season(day: str) -> str:
+def season(day: ColumnOrName) -> Column:
     """The southern-hemisphere season, by whole months."""
-    return f"""CASE WHEN month({day}) IN (12, 1, 2) THEN 'Verano'
-                    WHEN month({day}) <= 5 THEN 'Otoño'
-                    WHEN month({day}) <= 8 THEN 'Invierno'
-                    WHEN month({day}) <= 11 THEN 'Primavera' END"""
+    month = F.month(day)
+    return (
+        F.when(month.isin(12, 1, 2), "Verano")
+        .when(month <= 5, "Otoño")
+        .when(month <= 8, "Invierno")
+        .when(month <= 11, "Primavera")
+    )
 
 
-def age(birth: str, on: str) -> str:
+def age(birth: ColumnOrName, on: ColumnOrName) -> Column:
     """Birthdays had by the day `on`. A 29 February birthday has not come on 28 February."""
-    still_to_come = f"month({on}) * 100 + day({on}) < month({birth}) * 100 + day({birth})"
-    return f"(year({on}) - year({birth}) - int({still_to_come}))"
+    return F.floor((day_key(on) - day_key(birth)) / 10000).cast("int")
 
 
-def age_by_days(birth: str, on: str) -> str:
+def age_by_days(birth: ColumnOrName, on: ColumnOrName) -> Column:
     """Whole years of 365.25 days, cut toward zero. It can be one off `age` near a birthday."""
-    return f"int(datediff({on}, {birth}) * 4 div 1461)"
+    return (F.datediff(on, birth) / DAYS_PER_YEAR).cast("int")

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName, as_column
 
-def extended_amount(quantity: str, unit_amount: str) -> str:
+
+def extended_amount(quantity: ColumnOrName, unit_amount: ColumnOrName) -> Column:
     """Quantity times a unit price or cost, rounded half up to cents."""
-    return f"cast({quantity} * {unit_amount} AS decimal(20,2))"
+    return (as_column(quantity) * as_column(unit_amount)).cast("decimal(20,2)")
 
 
-def row_hash(measures: Iterable[str]) -> str:
-    """MD5 of two-decimal measures joined by '|'; it depends on values, not on their spelling."""
-    written = ", ".join(f"coalesce(string({measure}), '')" for measure in measures)
-    return f"md5(concat_ws('|', {written}))"
+def row_hash(*measures: ColumnOrName) -> Column:
+    """MD5 of two-decimal measures joined by '|'. They must not be null, or they are left out."""
+    return F.md5(F.concat_ws("|", *measures))
 
 
-def sold_by_weight(unit: str) -> str:
+def sold_by_weight(unit: ColumnOrName) -> Column:
     """Whether the unit mentions kilograms, in any case."""
-    return f"coalesce({unit} RLIKE '(?iu)kg', false)"
+    return as_column(unit).rlike("(?iu)kg")
+
+
+def whole_units(quantity: ColumnOrName, unless: Column) -> Column:
+    """A positive quantity rounded up to whole pieces, except where `unless` is true."""
+    return F.when(unless, as_column(quantity)).otherwise(F.ceil(quantity)).cast("decimal(12,2)")
 
 
-def whole_units(quantity: str, unless: str) -> str:
-    """A positive quantity rounded up to whole pieces, except where the condition `unless` holds."""
-    return f"cast(if({unless}, {quantity}, ceil({quantity})) AS decimal(12,2))"
+def total(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of an amount as decimal(38,2), 0 if there is nothing to add."""
+    return F.zeroifnull(F.sum(as_column(amount).cast("decimal(28,2)")))
 
 
-def total(amount: str) -> str:
-    """Aggregate: the exact sum of an amount, 0 if there is nothing to add."""
-    return f"cast(coalesce(sum(cast({amount} AS decimal(28,2))), 0) AS decimal(38,2))"
+def totals(*names: str) -> list[Column]:
+    """Aggregates: the `total` of each column, under the column's own name."""
+    return [total(name).alias(name) for name in names]
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient as a double, null for a zero divisor."""
-    return f"try_divide(double({dividend}), double({divisor}))"
+    return F.try_divide(as_column(dividend).cast("double"), divisor)

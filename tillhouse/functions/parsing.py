@@ -6,37 +6,45 @@ number. A pattern therefore decides on the form, and the cast only on the value.
 
 from __future__ import annotations
 
-_PLAIN_NUMBER = r"[-.\d]++"
-_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions import ColumnOrName, as_column
+
+_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?+0*\d{{1,4}})?+"
+# These are zero, but the cast would refuse 0e99 and stall a task over 1e-999999999.
+_VANISHING = rf"[+-]?+(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{5,}}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ID = r"[+-]?+\d++"
 
 
-def _has_form(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
+def _has_form(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
 
 
-def missing(text: str) -> str:
+def missing(text: ColumnOrName) -> Column:
     """Whether the text is null or only spaces, tabs and line breaks."""
-    return f"coalesce({_has_form(text, '')}, true)"
+    text = as_column(text)
+    return text.isNull() | _has_form(text, "")
 
 
-def as_number(text: str, decimal_type: str) -> str:
+def as_number(text: ColumnOrName, decimal_type: str) -> Column:
     """The number written in `text`, rounded half up; null if it overflows `decimal_type`."""
-    # An extreme exponent is settled as a double; expanding 1e-999999999 exactly would stall a task.
-    magnitude = f"abs(try_cast({text} AS double))"
-    accepted = f"""CASE WHEN {_has_form(text, _PLAIN_NUMBER)} THEN {text}
-                        WHEN NOT {_has_form(text, _NUMBER)} THEN NULL
-                        WHEN {magnitude} < 1e-30 THEN '0'
-                        WHEN {magnitude} < 1e30 THEN {text} END"""
-    return f"try_cast({accepted} AS {decimal_type})"
+    text = as_column(text)
+    return F.coalesce(
+        F.when(_has_form(text, _NUMBER), text.try_cast(decimal_type)),
+        F.when(_has_form(text, _VANISHING), F.lit(0).cast(decimal_type)),
+    )
 
 
-def as_date(text: str) -> str:
+def as_date(text: ColumnOrName) -> Column:
     """The real day written as yyyy-MM-dd in `text`, from year 1 on."""
-    return f"if({_has_form(text, _DATE)}, try_cast({text} AS date), NULL)"
+    text = as_column(text)
+    return F.when(_has_form(text, _DATE), text.try_cast("date"))
 
 
-def as_id(text: str) -> str:
+def as_id(text: ColumnOrName) -> Column:
     """The whole number written in `text`, if it fits a bigint."""
-    return f"if({_has_form(text, _ID)}, try_cast({text} AS bigint), NULL)"
+    text = as_column(text)
+    return F.when(_has_form(text, _ID), text.try_cast("bigint"))

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions import ColumnOrName
+
+_WHITESPACE = " \t\n\v\f\r"
 _COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without outer spaces, tabs and line breaks."""
-    return f"btrim({text}, ' \t\n\v\f\r')"
+    return F.btrim(text, F.lit(_WHITESPACE))
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnOrName) -> Column:
     """Lower case, without Spanish accents or combining marks."""
-    unaccented = f"translate(lower({text}), 'áéíóúüñ', 'aeiouun')"
-    return f"regexp_replace({unaccented}, r'{_COMBINING_MARKS}', '')"
+    unaccented = F.translate(F.lower(text), "áéíóúüñ", "aeiouun")
+    return F.regexp_replace(unaccented, _COMBINING_MARKS, "")
 
 
-def single_spaced(text: str) -> str:
-    """The trimmed text, with each run of spaces as one."""
-    return f"regexp_replace({trimmed(text)}, '  +', ' ')"
+def normalized(text: ColumnOrName) -> Column:
+    """The `folded` and `trimmed` text, with each run of spaces as one."""
+    return F.regexp_replace(trimmed(folded(text)), "  +", " ")
 
 
-def first_word(text: str) -> str:
+def first_word(text: ColumnOrName) -> Column:
     """The first run of characters other than the space; null if there is none."""
-    return f"regexp_substr({text}, '[^ ]+')"
+    return F.regexp_substr(text, F.lit("[^ ]+"))

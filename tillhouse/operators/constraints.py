@@ -5,27 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.operators.joins import union_all
 
 
 @dataclass(frozen=True)
 class RowRule:
-    """A constraint that one row breaks by itself, when the SQL condition `broken` is true."""
+    """A constraint that one row breaks by itself, when `broken` is true of its `column`."""
 
     column: str
     rule: str
-    broken: str
+    broken: Callable[[Column], Column]
 
 
-def required_text(column: str, max_length: int) -> tuple[RowRule, RowRule]:
+def not_null(*columns: str) -> list[RowRule]:
+    return [RowRule(column, "NOT_NULL", F.isnull) for column in columns]
+
+
+def required_text(column: str, max_length: int) -> list[RowRule]:
     """What `VARCHAR(max_length) NOT NULL` demands."""
-    return (
-        RowRule(column, "NOT_NULL", f"{column} IS NULL"),
-        RowRule(column, "LENGTH", f"length({column}) > {max_length}"),
-    )
+    return [*not_null(column), RowRule(column, "LENGTH", lambda text: F.length(text) > max_length)]
+
+
+def check(column: str, holds: Callable[[Column], Column]) -> RowRule:
+    """A condition that must be true; a null result breaks it."""
+    return RowRule(column, "CHECK", lambda value: ~holds(value).eqNullSafe(True))
 
 
 @dataclass(frozen=True)
@@ -33,43 +39,50 @@ class Constraints:
     """The constraints of a table. `foreign_keys` pairs a column with the table it is the key of."""
 
     table: str
-    primary_key: str
+    primary_key: str | None = None
     row_rules: Sequence[RowRule] = ()
     foreign_keys: Sequence[tuple[str, str]] = ()
 
 
 def violations(constraints: Constraints, read: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per constraint, with the numbers of rows checked and of rows that break it."""
-    rows = read(constraints.table)
-    key = constraints.primary_key
-    findings = [_count_keys(_key_sizes(rows, key), key, "PRIMARY_KEY", f"{key} IS NULL OR size > 1")]
+    """One row per constraint, with the numbers of rows checked and of rows that break it.
+
+    Keys are counted per value first, so a hot value is one row by the time it is shuffled.
+    """
+    rows, findings = read(constraints.table), []
+    if key := constraints.primary_key:
+        broken = F.isnull(key) | (F.col("count") > 1)
+        findings.append(_group_finding(rows.groupBy(key).count(), key, "PRIMARY_KEY", broken))
     for column, parent in constraints.foreign_keys:
-        known = read(parent).selectExpr(column, "true AS known").distinct()
-        sizes = _key_sizes(rows, column).join(known, column, "left")
-        findings.append(_count_keys(sizes, column, "FOREIGN_KEY", "known IS NULL"))
+        known = read(parent).select(column, F.lit(True).alias("known")).distinct()
+        values = rows.groupBy(column).count().join(known, column, "left")
+        findings.append(_group_finding(values, column, "FOREIGN_KEY", F.isnull("known")))
     if constraints.row_rules:
-        findings.append(_count_rows(rows, constraints.row_rules))
-    return union_all(findings).selectExpr(f"'{constraints.table}' AS table_name", "*")
+        findings.append(_row_findings(rows, constraints.row_rules))
+    return union_all(findings).select(F.lit(constraints.table).alias("table_name"), "*")
 
 
-def _key_sizes(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(*named(size="count(*)"))
+def _group_finding(groups: DataFrame, column: str, rule: str, broken: Column) -> DataFrame:
+    """The finding for a rule that groups of `count` rows keep or break together."""
+    checked = F.zeroifnull(F.sum("count"))
+    breaking = F.zeroifnull(F.sum(F.when(broken, F.col("count"))))
+    return groups.agg(*_finding(column, rule, checked, breaking))
 
 
-def _count_keys(sizes: DataFrame, column: str, rule: str, broken: str) -> DataFrame:
-    return sizes.selectExpr(
-        f"'{column}' AS column_name",
-        f"'{rule}' AS rule",
-        "coalesce(sum(size), 0) AS rows_checked",
-        f"coalesce(sum(size) FILTER (WHERE {broken}), 0) AS violations",
-    )
+def _row_findings(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """All row rules of a table in one scan."""
 
+    def finding(rule: RowRule) -> Column:
+        breaking = F.count_if(rule.broken(F.col(rule.column)))
+        return F.struct(*_finding(rule.column, rule.rule, F.count("*"), breaking))
 
-def _count_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    """All row rules of a table in one scan."""
-    findings = ", ".join(
-        f"""struct('{rule.column}' AS column_name, '{rule.rule}' AS rule,
-                   count(*) AS rows_checked, count_if({rule.broken}) AS violations)"""
-        for rule in rules
-    )
-    return rows.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")
+    return rows.agg(F.array(*map(finding, rules)).alias("findings")).select(F.inline("findings"))
+
+
+def _finding(column: str, rule: str, checked: Column, breaking: Column) -> list[Column]:
+    return [
+        F.lit(column).alias("column_name"),
+        F.lit(rule).alias("rule"),
+        checked.alias("rows_checked"),
+        breaking.alias("violations"),
+    ]

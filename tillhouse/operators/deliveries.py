@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
+from tillhouse.functions import ColumnOrName
 
 
 def once(rows: DataFrame, key: str) -> DataFrame:
@@ -15,45 +15,47 @@ def once(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropDuplicates([key, "batch_no"])
 
 
-def _extreme(rows: DataFrame, keys: tuple[str, ...], by: str, end: str) -> DataFrame:
-    values = {name: f"{end}_by({name}, {by})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**values))
-
-
 def latest(rows: DataFrame, *keys: str, by: str = "batch_no") -> DataFrame:
     """Per key, the row with the highest `by`, nulls and all. Rows that tie must be copies."""
-    return _extreme(rows, keys, by, "max")
+    return _pick(rows, keys, F.max_by, by)
 
 
 def earliest(rows: DataFrame, *keys: str, by: str = "batch_no") -> DataFrame:
     """Per key, the row with the lowest `by`, nulls and all. Rows that tie must be copies."""
-    return _extreme(rows, keys, by, "min")
+    return _pick(rows, keys, F.min_by, by)
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], by: str) -> DataFrame:
+    # One aggregate per column, not one over a struct, lets the optimizer prune unused columns.
+    order = F.col(by)
+    values = (pick(name, order).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values)
 
 
-def timeline(key: str, by: str = "batch_no") -> str:
-    """SQL window over the deliveries of one key in order. There is at most one per batch."""
-    return f"OVER (PARTITION BY {key} ORDER BY {by})"
+def timeline(*keys: str, by: str = "batch_no") -> WindowSpec:
+    """The deliveries of one key in order. There is at most one per batch."""
+    return Window.partitionBy(*keys).orderBy(by)
 
 
 def changes_only(
-    rows: DataFrame, key: str, compared: Iterable[str], by: str = "batch_no"
+    rows: DataFrame, key: str, compared: Iterable[ColumnOrName], by: str = "batch_no"
 ) -> DataFrame:
     """Each key's first delivery, and those that differ from the one before in `compared`."""
-    values = ", ".join(f"{sql} AS value_{position}" for position, sql in enumerate(compared))
-    changed = F.expr(f"NOT _compared <=> lag(_compared) {timeline(key, by)}")
+    before = F.lag("_compared").over(timeline(key, by=by))
     return (
-        rows.withColumn("_compared", F.expr(f"struct({values})"))
-        .withColumn("_changed", changed)
-        .where("_changed")
-        .drop("_compared", "_changed")
+        rows.withColumn("_compared", F.struct(*compared))
+        .withColumn("_unchanged", F.equal_null("_compared", before))
+        .where("NOT _unchanged")
+        .drop("_compared", "_unchanged")
     )
 
 
 def with_batch_span(rows: DataFrame, key: str) -> DataFrame:
     """Replace `batch_no` by the span in which each delivery is the newest of its key."""
-    until = F.expr(f"lead(batch_no) {timeline(key)}")
+    until = F.lead("batch_no").over(timeline(key))
     return rows.withColumn("until_batch", until).withColumnRenamed("batch_no", "from_batch")
 
 
-# SQL condition that pairs a row of some batch with the `with_batch_span` row that stood then.
-WITHIN_BATCH_SPAN = "from_batch <= batch_no AND (until_batch IS NULL OR batch_no < until_batch)"
+def within_batch_span() -> Column:
+    """The condition that pairs a row of some batch with the `with_batch_span` row of its time."""
+    return F.expr("from_batch <= batch_no AND (until_batch IS NULL OR batch_no < until_batch)")

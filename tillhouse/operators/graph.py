@@ -1,10 +1,10 @@
-"""Following links between ids. Every pass ends in a scratch table, so lost executors cost little."""
+"""Following links between ids. Each pass ends in a scratch table, so lost executors cost little."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.storage.scratch import materialize
 
@@ -17,8 +17,9 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
 
     Each node has one pointer, and the nodes at the ends have none. Returns `node`, the end as
     `target`, and `hops`, after a number of passes that grows with the log of the longest chain.
+    `pointers` is read twice and should be cheap to compute.
     """
-    moving = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
+    moving = pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived")
     arrived: list[DataFrame] = []
     for _ in range(MAX_PASSES):
         onward = union_all([moving, *arrived]).selectExpr(
@@ -40,30 +41,30 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """For undirected (`a`, `b`) links, each `node` that is not the lowest id of its group, with it.
+    """For undirected (`a`, `b`) links, each `node` with the lowest id of its group, `group_id`.
 
-    Every pass hooks each node to its lowest neighbour, follows these pointers to their ends and
-    contracts the trees. That at least halves the linked nodes every second pass.
+    The lowest ids themselves are left out. Every pass hooks each node to its lowest neighbour,
+    follows these pointers to their ends and contracts the trees. That at least halves the linked
+    nodes every second pass.
     """
-    merged = None
+    groups = None
     links = _distinct_links(links)
     while not links.isEmpty():
-        hooks = links.groupBy(*named(node="b")).agg(*named(target="min(a)"))
+        hooks = links.groupBy("b").agg(F.min("a")).toDF("node", "target")
         roots = follow_chains(hooks).select("node", "target")
         moved = roots.withColumnRenamed("target", "group_id")
-        if merged is not None:
-            moved = materialize(moved.unionByName(_redirect(merged, "group_id", roots)))
-        merged = moved
+        if groups is not None:
+            moved = materialize(moved.unionByName(_redirect(groups, "group_id", roots)))
+        groups = moved
         links = _distinct_links(_redirect(_redirect(links, "a", roots), "b", roots))
-    return links.selectExpr("b AS node", "a AS group_id") if merged is None else merged
+    return links.toDF("node", "group_id") if groups is None else groups
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+    ordered = links.where("a <> b").select(F.least("a", "b"), F.greatest("a", "b"))
     return materialize(ordered.toDF("a", "b").distinct())
 
 
 def _redirect(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = lookup(rows, roots.withColumnRenamed("node", column), column)
-    values = {name: name for name in rows.columns} | {column: f"coalesce(target, {column})"}
-    return found.select(*named(**values))
+    return found.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-
-# Bits in the sieve of `rows_with_ids`. A prime, so that ids with a common step spread out.
+# Bits in the sieve of `id_filter`. A prime, so that ids with a common step spread out.
 # The sieve has at most SIEVE_BITS / 64 rows, about four million, however many ids there are.
 SIEVE_BITS = 268_435_399
 
@@ -20,7 +18,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     *,
-    where: str | None = None,
+    where: Column | None = None,
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
@@ -31,15 +29,16 @@ def lookup(
     shares the join's partitioning, which an aggregate on the same key would. Null-safe equality
     partitions by expressions of its own and so always leaves that way open.
 
-    `where` is a further SQL condition over the columns of both sides.
+    `where` is a further condition over the columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        table = table.dropna(subset=keys)
     renamed = {key: f"_table_{key}" for key in keys}
-    terms = [f"{key} <=> {other}" for key, other in renamed.items()]
-    condition = F.expr(" AND ".join([*terms, f"({where})"] if where else terms))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    conditions = [F.equal_null(key, other) for key, other in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -47,19 +46,27 @@ def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(facts), "batch_no", "left")
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The `rows` whose value in the one integer column of `ids` occurs there.
+def id_filter(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose value in the one integer column of `ids` occurs there.
 
-    Meant for finding a delivery's ids in a much larger stored table. A broadcast bitmap of bounded
-    size drops most other rows at the scan, and an exact join settles those that pass.
+    It finds a delivery's ids in a much larger stored table without shuffling that table. The
+    range of the ids is pushed down, so files and row groups outside it aren't read. A broadcast
+    bitmap of bounded size drops most other rows at the scan, and an exact join settles the rest.
     """
     (key,) = ids.columns
-    slot = f"pmod({key}, {SIEVE_BITS})"
-    word, bit = f"{slot} div 64", f"cast({slot} % 64 AS int)"
-    sieve = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or(shiftleft(1L, {bit}))"))
-    passes = F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
-    sifted = rows.join(F.broadcast(sieve), passes, "left_semi")
-    return lookup(sifted, ids.distinct(), key, how="left_semi")
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    slot = F.pmod(key, SIEVE_BITS)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(key).between(lowest, highest))
+        sifted = in_range.join(F.broadcast(sieve), passes, "left_semi")
+        return lookup(sifted, ids.distinct(), key, how="left_semi")
+
+    return keep
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

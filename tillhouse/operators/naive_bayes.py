@@ -6,57 +6,52 @@ own leave-one-out prediction, where MLlib would need a fit per fold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 # Log weights are added as whole numbers of this unit, so that their order cannot tip a tie.
 LOG_UNIT = 1e-9
 
-
-def _fixed(weight: str) -> str:
-    return f"cast(({weight}) / {LOG_UNIT} AS bigint)"
+# Every row has this feature. Its counts are the class sizes, and joining it gives each row one
+# score per class; other features meet only the classes they were seen with.
+_ANY = ""
 
 
 def predict_leaving_one_out(examples: DataFrame, key: str, *, smoothing: float) -> DataFrame:
-    """Predict `label` from `features`, an array of non-empty strings, for each row.
+    """Predict `label`, one of a few classes, from `features`, an array of non-empty strings.
 
     Returns `key`, `label`, the likeliest label as `predicted`, and its `probability`. Both are null
-    if no row has a label. Of equally likely labels the lowest is predicted.
+    if no other row has a label. Of equally likely labels the lowest is predicted.
     """
-    # Every row has the empty feature. Its counts are the class sizes, and joining it gives each
-    # row one score per class; other features meet only the classes they were seen with.
-    examples = materialize(
-        examples.selectExpr(key, "label", "array_union(features, array('')) AS features")
-    )
+    features = F.array_union("features", F.lit([_ANY]))
+    examples = materialize(examples.select(key, "label", features.alias("features")))
     tokens = examples.selectExpr(
         key, "label", "size(features) - 1 AS own_tokens", "explode(features) AS feature"
     )
     vocabulary = max(tokens.select("feature").distinct().count() - 1, 1)
     counts = (
         tokens.where("label IS NOT NULL")
-        .groupBy("feature", *named(candidate="label"))
-        .agg(*named(seen="count(*)", class_tokens="sum(own_tokens)"))
+        .groupBy("feature", F.col("label").alias("candidate"))
+        .agg(F.count("*").alias("seen"), F.sum("own_tokens").alias("class_tokens"))
     )
 
-    own = "int(label <=> candidate)"
-    prior = f"ln(seen - {own} + 1)"
-    class_size = f"class_tokens - {own} * own_tokens + {smoothing * vocabulary}D"
-    all_unseen = f"own_tokens * ln({smoothing}D / ({class_size}))"
-    seen_bonus = f"log1p((seen - {own}) / {smoothing}D)"
-    weight = _fixed(f"if(feature = '', {prior} + {all_unseen}, {seen_bonus})")
+    own, own_tokens = F.equal_null("label", "candidate").cast("int"), F.col("own_tokens")
+    others = F.col("seen") - own
+    class_size = F.col("class_tokens") - own * own_tokens + smoothing * vocabulary
+    if_all_unseen = F.log1p(others) + own_tokens * F.log(smoothing / class_size)
+    weight = F.when(F.col("feature") == _ANY, if_all_unseen).otherwise(F.log1p(others / smoothing))
+    # A class that has no other member is unknown to this row's model.
+    class_score = F.when(F.max(others) > 0, F.sum((weight / LOG_UNIT).cast("bigint")))
     scores = (
         lookup(tokens, counts, "feature")
         .groupBy(key, "label", "candidate")
-        .agg(*named(score=f"sum({weight})"))
-        .withColumns(columns(best=f"max(score) OVER (PARTITION BY {key})"))
+        .agg(class_score.alias("score"))
+        .withColumn("behind", F.max("score").over(Window.partitionBy(key)) - F.col("score"))
     )
     return scores.groupBy(key, "label").agg(
-        *named(
-            predicted="min(if(score = best, candidate, NULL))",
-            probability=f"1 / sum(exp((score - best) * {LOG_UNIT}))",
-        )
+        F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("predicted"),
+        (1 / F.sum(F.exp(F.col("behind") * -LOG_UNIT))).alias("probability"),
     )

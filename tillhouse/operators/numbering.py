@@ -8,91 +8,80 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import lookup
 
-MAX_BUCKET_BITS = 14
-ID_BLOCK = 1024
+MAX_BUCKET_BITS = 16
+ID_BLOCK_BITS = 10
 
-
-def _bucket_bits(rows: DataFrame) -> int:
-    """A few buckets per shuffle partition. Results don't depend on the number."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions.bit_length() + 2, MAX_BUCKET_BITS)
+# Ranked amounts are cut into bands of about 2% each; a decimal(38,2) spans under 8,000 of them.
+BANDS_PER_DOUBLING = 32
 
 
-def id_block(column: str) -> str:
+def id_block(ids: ColumnOrName) -> Column:
     """A `spread_by` that keeps neighbouring ids together, so that stored files compress well."""
-    return f"{column} div {ID_BLOCK}"
+    return F.shiftright(ids, ID_BLOCK_BITS)
 
 
 def assign_keys(
     rows: DataFrame,
     key: str,
     *,
-    spread_by: str,
-    order_by: str,
+    spread_by: ColumnOrName,
+    order_by: Sequence[str],
     batch: str = "batch_no",
-    after: int = 0,
+    after: Column | int = 0,
 ) -> DataFrame:
-    """Number rows from `after` + 1 without gaps, those of lower batches first.
+    """Add `key`, which counts from `after` + 1 without gaps, the rows of lower batches first.
 
     `order_by` must tell the rows of a batch apart, and no value of `spread_by` may have many of
     them. Keys follow from these values alone, so neither a retried task nor another file layout or
-    cluster size changes them.
+    cluster size changes them. `rows` is read twice and should be cheap to compute.
     """
-    bucket = f"shiftright(xxhash64({spread_by}), {64 - _bucket_bits(rows)})"
-    placed = rows.withColumn("_bucket", F.expr(bucket))
-    rows_before = f"sum(_size) OVER (ORDER BY {batch}, _bucket) - _size"
-    starts = (
-        placed.groupBy("_bucket", batch)
-        .agg(*named(_size="count(*)"))
-        .selectExpr("_bucket", batch, f"{rows_before} + {after}L AS _start")
-    )
-    position = f"""row_number() OVER (
-        PARTITION BY _bucket, {batch} ORDER BY xxhash64({spread_by}), {order_by})"""
+    # There are a few buckets per shuffle partition. As they are the leading bits of the hash that
+    # rows are ordered by, their number has no effect on the keys.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(partitions.bit_length() + 2, MAX_BUCKET_BITS)
+    spread = F.xxhash64(spread_by)
+    placed = rows.withColumn("_bucket", F.shiftright(spread, 64 - bits))
+
+    sizes = placed.groupBy("_bucket", batch).count().coalesce(1)
+    rows_before = F.sum("count").over(Window.orderBy(batch, "_bucket")) - F.col("count")
+    starts = sizes.select("_bucket", batch, (rows_before + after).alias("_start"))
+    position = F.row_number().over(Window.partitionBy("_bucket", batch).orderBy(spread, *order_by))
     return (
-        placed.withColumn("_position", F.expr(position))
+        placed.withColumn("_position", position)
         .join(starts, ["_bucket", batch], "left")
-        .selectExpr(f"_start + _position AS {key}", *rows.columns)
+        .withColumn(key, F.col("_start") + F.col("_position"))
+        .drop("_bucket", "_start", "_position")
     )
 
 
-def total_so_far(column: str) -> str:
-    """SQL expression: the running total of a column, for frames with one row per batch."""
-    return f"sum({column}) OVER (ORDER BY batch_no)"
-
-
-def highest_key(rows: DataFrame, key: str) -> int:
-    """The last key given out in a table, or 0."""
-    return max(rows.agg(F.max(key)).first()[0] or 0, 0)
+def total_so_far(column: str) -> Column:
+    """The running total of a column, for frames with one row per batch."""
+    return F.sum(column).over(Window.orderBy("batch_no"))
 
 
 def rank_descending(rows: DataFrame, within: Sequence[str], by: str, name: str) -> DataFrame:
-    """Add SQL's `rank()` by falling `by`, which is never null, in groups of any size.
+    """Add SQL's `rank()` by the falling amount `by`, which is never null, in groups of any size.
 
-    `rows` is read several times and should be materialized.
+    Ties are counted before they are shuffled, so a window sees only the distinct amounts of one
+    narrow band of one group. `rows` is read several times and should be materialized.
     """
-    values = rows.groupBy(*within, by).agg(*named(_ties="count(*)"))
-    values = values.withColumn("_value", F.expr(f"double({by})"))
-    bands = 2 ** _bucket_bits(rows)
-    cuts = values.approxQuantile("_value", [i / bands for i in range(1, bands)], 0.25 / bands)
-    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
-    banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(values)
-
-    group = ", ".join(within)
-    in_higher_bands = f"sum(_size) OVER (PARTITION BY {group} ORDER BY _band DESC) - _size"
-    higher_in_band = f"sum(_ties) OVER (PARTITION BY {group}, _band ORDER BY {by} DESC) - _ties"
-    starts = (
-        banded.groupBy(*within, "_band")
-        .agg(*named(_size="sum(_ties)"))
-        .selectExpr(*within, "_band", f"{in_higher_bands} AS _start")
+    band = F.floor(F.signum(by) * F.log2(F.abs(by) + 1.0) * BANDS_PER_DOUBLING)
+    amounts = rows.groupBy(*within, by).count().withColumn("_band", band)
+    bands = amounts.groupBy(*within, "_band").agg(F.sum("count").alias("count"))
+
+    def rows_above(column: str, *group: str) -> Column:
+        falling = Window.partitionBy(*group).orderBy(F.desc(column))
+        return F.sum("count").over(falling) - F.col("count")
+
+    starts = bands.select(*within, "_band", rows_above("_band", *within).alias("_start"))
+    placed = amounts.withColumn("_above", rows_above(by, *within, "_band"))
+    ranks = lookup(placed, starts, ["_band", *within], nulls_match=True).select(
+        *within, by, (F.col("_start") + F.col("_above") + 1).alias(name)
     )
-    placed = banded.withColumns(columns(_higher=higher_in_band))
-    ranks = lookup(placed, starts, ["_band", *within], nulls_match=True)
-    ranks = ranks.selectExpr(*within, by, f"_start + _higher + 1 AS {name}")
     return lookup(rows, ranks, [by, *within], nulls_match=True)

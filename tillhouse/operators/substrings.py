@@ -6,9 +6,8 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillhouse.frames import schema_of
-from tillhouse.functions import named
 from tillhouse.operators.joins import lookup
 
 MAX_INLINE_ENTRIES = 1000
@@ -25,10 +24,8 @@ def with_last_match(
     entries = dictionary.orderBy(F.desc(position)).limit(MAX_INLINE_ENTRIES + 1).collect()
     if len(entries) > MAX_INLINE_ENTRIES:
         return _by_substring_join(rows, text, dictionary, key, position)
-    inline = F.from_json(
-        F.lit(json.dumps([entry.asDict() for entry in entries])),
-        f"array<struct<{schema_of(dictionary)}>>",
-    )
+    as_json = json.dumps([entry.asDict() for entry in entries])
+    inline = F.from_json(F.lit(as_json), ArrayType(dictionary.schema))
     # Wrapping the text in an array has it evaluated once per row instead of once per entry.
     matches = F.transform(
         F.array(text), lambda value: F.filter(inline, lambda entry: value.contains(entry[key]))
@@ -39,21 +36,22 @@ def with_last_match(
 def _by_substring_join(
     rows: DataFrame, text: str, dictionary: DataFrame, key: str, position: str
 ) -> DataFrame:
-    lengths = dictionary.agg(F.collect_set(F.length(key))).first()[0]
+    (key_lengths,) = dictionary.agg(F.collect_set(F.length(key))).first()
+    last_start = F.length(text) - F.col("_length") + 1
     pieces = (
         rows.select(text)
         .distinct()
-        .withColumn("_length", F.explode(F.lit(lengths)))
-        .where(f"_length <= length({text})")
-        .withColumn("_start", F.expr(f"explode(sequence(1, length({text}) - _length + 1))"))
-        .selectExpr(text, f"substring({text}, _start, _length) AS _piece")
+        .withColumn("_length", F.explode(F.lit(key_lengths)))
+        .where(last_start >= 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(text, F.substr(text, "_start", "_length").alias("_piece"))
     )
-    entries = dictionary.groupBy(*named(_piece=key)).agg(
-        *named(entry=f"max_by(struct({', '.join(dictionary.columns)}), {position})")
+    entries = dictionary.groupBy(F.col(key).alias("_piece")).agg(
+        F.max_by(F.struct(*dictionary.columns), position).alias("entry")
     )
     best = (
         lookup(pieces, entries, "_piece", how="inner")
         .groupBy(text)
-        .agg(*named(entry=f"max_by(entry, entry.{position})"))
+        .agg(F.max_by("entry", F.col("entry")[position]).alias("entry"))
     )
     return lookup(rows, best, text)

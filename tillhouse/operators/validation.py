@@ -2,44 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache, reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.parsing import as_date, as_id, as_number
 from tillhouse.sources.entities import DATE, Entity
 
 REASON_SEPARATOR = " | "
 
-# A `checked` row as sent, as one JSON object with its nulls, so it can be repaired and sent again.
-ORIGINAL_ROW = "to_json(sent, map('ignoreNullFields', 'false'))"
-
 
 def with_ids(text: DataFrame, entity: Entity) -> DataFrame:
     """Read the id columns of rows that are still all text, as they come out of a file."""
-    return text.withColumns(columns(**{name: as_id(name) for name in entity.id_columns}))
+    return text.withColumns(_ids(entity))
 
 
 def checked(raw: DataFrame, entity: Entity) -> DataFrame:
     """Replace numbers and dates by their readings, and add `valid` and the row as `sent`."""
-    readings = {
-        name: as_date(name) if kind == DATE else as_number(name, kind)
-        for name, kind in entity.readings.items()
-    }
-    typed = raw.withColumns(columns(sent=f"struct({', '.join(entity.columns)})", **readings))
-    passes = " AND ".join(f"({rule.requires}) IS TRUE" for rule in entity.rules)
-    return typed.withColumns(columns(valid=passes or "true"))
-
-
-def error_reason(entity: Entity) -> str:
-    """SQL expression: the reasons of all rules that a `checked` row fails, in their order."""
-    reasons = ", ".join(f"if({rule.requires}, NULL, '{rule.reason}')" for rule in entity.rules)
-    return f"concat_ws('{REASON_SEPARATOR}', {reasons})"
+    return raw.withColumns(_readings(entity)).withColumn("valid", _valid(entity))
 
 
 def rejects(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     """Quarantine entries for the invalid ones among `checked` rows, with the `carried` columns."""
     return rows.where("NOT valid").select(
-        *named(table_name=f"'{entity.staged_table}'"),
+        F.lit(entity.staged_table).alias("table_name"),
         *carried,
-        *named(source_id=entity.id, error_reason=error_reason(entity), raw_data=ORIGINAL_ROW),
+        F.col(entity.id).alias("source_id"),
+        error_reason(entity).alias("error_reason"),
+        original_row().alias("raw_data"),
     )
+
+
+def original_row() -> Column:
+    """A `checked` row as sent, as one JSON object with its nulls, to be repaired and sent again."""
+    return F.to_json("sent", {"ignoreNullFields": "false"})
+
+
+def error_reason(entity: Entity) -> Column:
+    """The reasons of all rules that a `checked` row fails, in their order."""
+    failed = (F.when(~passed, reason) for reason, passed in verdicts(entity).items())
+    return F.concat_ws(REASON_SEPARATOR, *failed)
+
+
+# An entity's expressions are built once: every job needs them, and each part is a call to the JVM.
+
+
+@cache
+def verdicts(entity: Entity) -> dict[str, Column]:
+    """For the reason of each rule, whether a `checked` row passes it; never null."""
+    return {rule.reason: rule.requires().eqNullSafe(True) for rule in entity.rules}
+
+
+@cache
+def _valid(entity: Entity) -> Column:
+    return reduce(and_, verdicts(entity).values(), F.lit(True))
+
+
+@cache
+def _readings(entity: Entity) -> dict[str, Column]:
+    readings = {
+        name: as_date(name) if kind == DATE else as_number(name, kind)
+        for name, kind in entity.readings.items()
+    }
+    return {**readings, "sent": F.struct(*entity.columns)}
+
+
+@cache
+def _ids(entity: Entity) -> dict[str, Column]:
+    return {name: as_id(name) for name in entity.id_columns}

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns
 from tillhouse.operators.deliveries import changes_only, timeline
 
 
 @dataclass(frozen=True)
 class Tracked:
-    """A SQL expression whose change opens a version: any change, or one beyond `tolerance`."""
+    """A column whose change opens a version: any change, or one of more than `tolerance`.
 
-    value: str
+    `compared_as` gives the form in which the column is compared, such as trimmed.
+    """
+
+    column: str
     tolerance: Decimal | None = None
+    compared_as: Callable[[str], Column] = F.col
+
+    def value(self) -> Column:
+        return self.compared_as(self.column).alias(self.column)
+
+    def differs(self, held: Column, sent: Column) -> Column:
+        """Compare two structs of tracked values."""
+        old, new = held[self.column], sent[self.column]
+        if self.tolerance is None:
+            return ~old.eqNullSafe(new)
+        return F.abs(F.zeroifnull(new) - F.zeroifnull(old)) > self.tolerance
 
 
 def versions(deliveries: DataFrame, key: str, tracked: Sequence[Tracked]) -> DataFrame:
@@ -31,19 +46,20 @@ def versions(deliveries: DataFrame, key: str, tracked: Sequence[Tracked]) -> Dat
     A version runs from `fecha_inicio` up to, but not including, `fecha_fin`, which is the run date
     of its `closed_batch`.
     """
-    opening = changes_only(deliveries, key, [rule.value for rule in tracked], by="opened_batch")
+    opening = changes_only(deliveries, key, [rule.value() for rule in tracked], by="opened_batch")
     if any(rule.tolerance for rule in tracked):
         opening = _beyond_tolerance(opening, key, tracked)
-    history = timeline(key, "opened_batch")
-    earlier = f"coalesce(first(version) {history} - 1, 0)" if "version" in opening.columns else "0"
+    history = timeline(key, by="opened_batch")
+    number, closed_batch = F.row_number().over(history), F.lead("opened_batch").over(history)
+    earlier = F.zeroifnull(F.min("version").over(history) - 1) if "version" in opening.columns else 0
     return opening.withColumns(
-        columns(
-            version=f"{earlier} + row_number() {history}",
-            fecha_inicio=f"if(row_number() {history} = 1, fecha_inicio, run_date)",
-            fecha_fin=f"lead(run_date) {history}",
-            closed_batch=f"lead(opened_batch) {history}",
-            es_actual=f"lead(opened_batch) {history} IS NULL",
-        )
+        {
+            "version": number + earlier,
+            "fecha_inicio": F.when(number == 1, F.col("fecha_inicio")).otherwise(F.col("run_date")),
+            "fecha_fin": F.lead("run_date").over(history),
+            "closed_batch": closed_batch,
+            "es_actual": closed_batch.isNull(),
+        }
     ).drop("run_date")
 
 
@@ -53,29 +69,24 @@ def _beyond_tolerance(deliveries: DataFrame, key: str, tracked: Sequence[Tracked
     Steps within the tolerance add up, so the delivery before doesn't settle it. The version in
     force is found by folding over the key's changes so far, of which each batch has at most one.
     """
-    values = ", ".join(f"{rule.value} AS v{i}" for i, rule in enumerate(tracked))
-    differs = " OR ".join(
-        f"abs(coalesce(sent.v{i}, 0) - coalesce(held.v{i}, 0)) > {rule.tolerance}"
-        if rule.tolerance
-        else f"NOT sent.v{i} <=> held.v{i}"
-        for i, rule in enumerate(tracked)
-    )
-    so_far = f"collect_list(struct(opened_batch, {values})) {timeline(key, 'opened_batch')}"
-    in_force = f"aggregate(_so_far, _so_far[0], (held, sent) -> if({differs}, sent, held))"
+
+    def in_force_after(held: Column, sent: Column) -> Column:
+        differs = reduce(or_, (rule.differs(held, sent) for rule in tracked))
+        return F.when(differs, sent).otherwise(held)
+
+    change = F.struct("opened_batch", *(rule.value() for rule in tracked))
+    so_far = F.sort_array(F.collect_list(change).over(timeline(key, by="opened_batch")))
+    standing = F.aggregate("_so_far", F.get("_so_far", 0), in_force_after)
     return (
-        deliveries.withColumn("_so_far", F.expr(f"sort_array({so_far})"))
-        .where(f"{in_force}.opened_batch = opened_batch")
+        deliveries.withColumn("_so_far", so_far)
+        .where(standing["opened_batch"] == F.col("opened_batch"))
         .drop("_so_far")
     )
 
 
-def in_force(day: str, of: str | None = None) -> str:
-    """SQL condition: the version, or the struct `of`, applies on `day`. At most one per key does."""
-    start, end = (f"{of}.{name}" if of else name for name in ("fecha_inicio", "fecha_fin"))
-    return f"{start} <= {day} AND ({end} IS NULL OR {day} < {end})"
-
-
-def in_force_after_batch(day: str, batch: str) -> str:
-    """SQL condition like `in_force`, for the history as it stood right after `batch`."""
-    open_then = f"closed_batch IS NULL OR closed_batch > {batch}"
-    return f"opened_batch <= {batch} AND fecha_inicio <= {day} AND ({open_then} OR {day} < fecha_fin)"
+def in_force(day: str, version: Column | None = None) -> Column:
+    """Whether the joined version, or the given struct, applies on `day`. At most one per key does."""
+    start, end = (
+        F.col(name) if version is None else version[name] for name in ("fecha_inicio", "fecha_fin")
+    )
+    return (start <= F.col(day)) & (end.isNull() | (F.col(day) < end))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
+from tillhouse.concurrency import Start, side_by_side
+from tillhouse.frames import empty_frame, schema_of
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.cleaning import tables
 from tillhouse.plans.cleaning.quarantine import REJECTED_RECORDS, rejected_records
-from tillhouse.session import in_parallel
+from tillhouse.plans.customers.duplicates import merges
 from tillhouse.sources.entities import (
     CUSTOMERS,
     ORDER_DETAILS,
@@ -28,65 +31,73 @@ SURVIVORS = "lkp_duplicados"
 GENDER_CODES = "lkp_genero_codigos"
 GIVEN_NAMES = "lkp_diccionario_nombres"
 
-CleanTables = Mapping[str, DataFrame]
 
+class Cleaning:
+    """Starts replacing the clean tables, lookups and rejects; others, like dictionaries, stay.
 
-def write_clean_tables(update: Update, staging: Staging) -> CleanTables:
-    """Replace the clean tables, lookups and rejects, and return them by name as read back.
-
-    Other tables, such as the id dictionaries, stay. An absent entity gives an empty table.
+    Asking for a table waits until it is written. A load can thus go on with the products while
+    the much larger ticket lines are still being cleaned.
     """
-    spark, written = staging.spark, {}
-
-    def write(name: str, rows: DataFrame) -> None:
-        written[name] = update.replace(name, rows)
-
-    def write_clean(entity: Entity, rows: DataFrame) -> None:
-        write(entity.clean_table, staging.stamp(rows, "fecha_carga"))
-
-    def write_customers_and_orders() -> None:
-        write(SURVIVORS, tables.survivors(staging))
-        in_parallel(
-            spark,
-            lambda: write_clean(CUSTOMERS, tables.customers(staging, written[SURVIVORS])),
-            lambda: write_clean(ORDERS, tables.orders(staging, written[SURVIVORS])),
-        )
-
-    in_parallel(
-        spark,
-        write_customers_and_orders,
-        lambda: write_clean(ORDER_DETAILS, tables.order_details(staging)),
-        lambda: write_clean(PRODUCTS, tables.products(staging)),
-        lambda: write_clean(STORES, tables.stores(staging)),
-        lambda: write(REJECTED_RECORDS, rejected_records(staging)),
-        lambda: write(GENDER_CODES, gender_codes(spark).coalesce(1)),
-        lambda: write(GIVEN_NAMES, staging.name_dictionary),
-    )
-    return written
+
+    def __init__(self, start: Start, update: Update, staging: Staging):
+        self._start, self._update, self._staging = start, update, staging
+        self._written: dict[str, Future[DataFrame]] = {}
+        self._write_clean(CUSTOMERS, lambda: tables.customers(staging))
+        self._write_clean(ORDER_DETAILS, lambda: tables.order_details(staging))
+        self._write_clean(PRODUCTS, lambda: tables.products(staging))
+        self._write_clean(STORES, lambda: tables.stores(staging))
+        self._write(SURVIVORS, lambda: tables.survivor_ids(staging, self.rows(CUSTOMERS)))
+        self._write_clean(ORDERS, lambda: tables.orders(staging, self.table(SURVIVORS)))
+        self._write(REJECTED_RECORDS, lambda: rejected_records(staging))
+        self._write(GENDER_CODES, lambda: gender_codes(staging.spark).coalesce(1))
+        self._write(GIVEN_NAMES, lambda: staging.name_dictionary)
+
+    def table(self, name: str) -> DataFrame:
+        """A written table, as read back."""
+        return self._written[name].result()
+
+    def rows(self, entity: Entity) -> DataFrame:
+        """An entity's clean rows, as read back. An absent entity has an empty table."""
+        return self.table(entity.clean_table)
+
+    def _write(self, name: str, plan: Callable[[], DataFrame]) -> None:
+        self._written[name] = self._start(lambda: self._update.replace(name, plan()))
+
+    def _write_clean(self, entity: Entity, plan: Callable[[], DataFrame]) -> None:
+        def declare_empty() -> DataFrame:
+            schema = schema_of(plan())
+            self._update.create(entity.clean_table, schema)
+            return empty_frame(self._staging.spark, schema)
+
+        if entity in self._staging.absent:
+            self._written[entity.clean_table] = self._start(declare_empty)
+        else:
+            self._write(entity.clean_table, plan)
 
 
 def clean(store: TableStore, staging: Staging) -> None:
     """Clean all batches of `staging` and publish the result, without touching the star."""
-    with store.update() as update:
-        write_clean_tables(update, staging)
+    with store.update() as update, side_by_side(store.spark) as start:
+        Cleaning(start, update, staging)
 
 
 def row_account(store: TableStore, staging: Staging) -> DataFrame:
-    """Per batch and table, the rows delivered, and how many the store has clean, rejected or merged."""
+    """Per batch and table, the rows delivered, and how many are stored clean, rejected or merged."""
 
     def tagged(rows: DataFrame, entity: Entity, fate: str) -> DataFrame:
-        return rows.selectExpr("batch_no", f"'{entity.staged_table}' table_name", f"'{fate}' fate")
+        table_name = F.lit(entity.staged_table).alias("table_name")
+        return rows.select("batch_no", table_name, F.lit(fate).alias("fate"))
 
-    merged = store.read(SURVIVORS).where("id_sobreviviente <> customer_id")
     fates = [
-        tagged(merged, CUSTOMERS, "merged"),
+        tagged(merges(store.read(SURVIVORS)), CUSTOMERS, "merged"),
         store.read(REJECTED_RECORDS).selectExpr("batch_no", "table_name", "'rejected' AS fate"),
     ]
     for entity in VALIDATED:
         delivered = staging.raw(entity).select(entity.id, "batch_no").distinct()
         fates.append(tagged(delivered, entity, "in"))
         fates.append(tagged(store.read(entity.clean_table), entity, "clean"))
-    counts = {
-        f"rows_{fate}": f"count_if(fate = '{fate}')" for fate in ("in", "clean", "rejected", "merged")
-    }
-    return union_all(fates).groupBy("batch_no", "table_name").agg(*named(**counts))
+    counts = (
+        F.count_if(F.col("fate") == fate).alias(f"rows_{fate}")
+        for fate in ("in", "clean", "rejected", "merged")
+    )
+    return union_all(fates).groupBy("batch_no", "table_name").agg(*counts)

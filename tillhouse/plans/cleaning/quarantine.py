@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.validation import rejects
@@ -16,33 +17,36 @@ REJECTED_RECORDS = "rejected_records"
 REJECT_HISTORY = "rejected_history"
 HELD_BACK = "staging_clean_rechazados"
 
+ORDER_WITHOUT_LINES = "orden sin detalle"
+LINE_WITHOUT_ORDER = "detalle sin orden"
+AMBIGUOUS_LINE = "línea ambigua"
+
 
 def rejected_records(staging: Staging, entities: Sequence[Entity] = VALIDATED) -> DataFrame:
     """Each invalid row once, with all its failed rules and its values as sent."""
     entries = [rejects(staging.checked(entity), entity, "batch_no") for entity in entities]
     if staging.unidentified is not None:
         entries.append(staging.unidentified)
-    return staging.stamp(union_all(entries).distinct(), "rejection_time").select(
-        "table_name", "batch_no", "source_id", "error_reason", "raw_data", "rejection_time"
-    )
+    return union_all(entries).distinct().withColumn("rejection_time", staging.run_ts)
 
 
-def held_back(rows: DataFrame, entity: Entity, reason: str) -> DataFrame:
+def held_back(staging: Staging, rows: DataFrame, entity: Entity, reason: str) -> DataFrame:
     """Quarantine entries for clean rows that still cannot be loaded."""
-    return rows.selectExpr(
+    return rows.select(
         "batch_no",
-        f"'{entity.clean_table}' AS tabla_origen",
-        f"{entity.id} AS identificador",
-        f"'{reason}' AS razon_rechazo",
+        F.lit(entity.clean_table).alias("tabla_origen"),
+        F.col(entity.id).alias("identificador"),
+        F.lit(reason).alias("razon_rechazo"),
+        staging.run_ts.alias("fecha_rechazo"),
     )
 
 
-def orphans(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def orphans(staging: Staging, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Quarantine entries for orders without a line, and lines without an order, in their batch."""
     ticket = ["order_id", "batch_no"]
     headers = orders.select(*ticket)
     bare_orders = headers.join(lines.select(*ticket).distinct(), ticket, "left_anti")
     bare_lines = lookup(lines, headers, ticket, how="left_anti")
-    return held_back(bare_orders, ORDERS, "orden sin detalle").unionByName(
-        held_back(bare_lines, ORDER_DETAILS, "detalle sin orden")
+    return held_back(staging, bare_orders, ORDERS, ORDER_WITHOUT_LINES).unionByName(
+        held_back(staging, bare_lines, ORDER_DETAILS, LINE_WITHOUT_ORDER)
     )

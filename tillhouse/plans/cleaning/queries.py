@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
-from tillhouse.functions.measures import ratio, sold_by_weight, whole_units
-from tillhouse.functions.text import folded, single_spaced
+from tillhouse.concurrency import side_by_side
+from tillhouse.functions.measures import (
+    extended_amount,
+    ratio,
+    sold_by_weight,
+    total,
+    whole_units,
+)
 from tillhouse.operators import deliveries
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.naive_bayes import predict_leaving_one_out
-from tillhouse.plans.cleaning import job, quarantine, tables
-from tillhouse.session import in_parallel
+from tillhouse.operators.validation import verdicts
+from tillhouse.plans.cleaning import categories, job, quarantine, tables
 from tillhouse.sources.entities import (
     CATEGORIES,
     CUSTOMERS,
+    MONEY,
     ORDER_DETAILS,
     ORDERS,
     PRODUCTS,
@@ -34,56 +42,51 @@ def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.row_account(store, staging)
 
 
-def _write_with_rejects(
-    update: Update, staging: Staging, entity: Entity, clean: DataFrame
-) -> DataFrame:
-    """Write one entity's clean rows beside its quarantine, and return the former as read back."""
-    rejected = quarantine.rejected_records(staging, [entity])
-    written, _ = in_parallel(
-        staging.spark,
-        lambda: update.replace(entity.clean_table, clean),
-        lambda: update.replace(quarantine.REJECTED_RECORDS, rejected),
-    )
-    return written
+@contextmanager
+def _with_quarantine(staging: Staging, entity: Entity) -> Iterator[Update]:
+    """An update of a new store, which gets the entity's rejects while the block runs."""
+    spark = staging.spark
+    with TableStore.temporary(spark).update() as update, side_by_side(spark) as start:
+        name = quarantine.REJECTED_RECORDS
+        start(lambda: update.replace(name, quarantine.rejected_records(staging, [entity])))
+        yield update
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid products, typed and with a category; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    clean = staging.stamp(tables.products(staging), "fecha_carga")
-    with TableStore.temporary(spark).update() as update:
-        return _write_with_rejects(update, staging, PRODUCTS, clean)
+    with _with_quarantine(staging, PRODUCTS) as update:
+        return update.replace(PRODUCTS.clean_table, tables.products(staging))
 
 
 def clean_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid stores, typed; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    clean = staging.stamp(tables.stores(staging), "fecha_carga")
-    with TableStore.temporary(spark).update() as update:
-        return _write_with_rejects(update, staging, STORES, clean)
+    with _with_quarantine(staging, STORES) as update:
+        return update.replace(STORES.clean_table, tables.stores(staging))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's customers without duplicates, stored with the survivor map and the rejects."""
     staging = Staging.from_folder(spark, data_dir)
-    with TableStore.temporary(spark).update() as update:
-        survivors = update.replace(job.SURVIVORS, tables.survivors(staging))
-        return _write_with_rejects(update, staging, CUSTOMERS, tables.customers(staging, survivors))
+    with _with_quarantine(staging, CUSTOMERS) as update, side_by_side(spark) as start:
+        start(lambda: update.replace(job.SURVIVORS, tables.survivor_ids(staging)))
+        return update.replace(CUSTOMERS.clean_table, tables.customers(staging))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid orders under their surviving customer; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    clean = tables.orders(staging, tables.survivors(staging))
-    with TableStore.temporary(spark).update() as update:
-        return _write_with_rejects(update, staging, ORDERS, clean)
+    with _with_quarantine(staging, ORDERS) as update:
+        orders = tables.orders(staging, tables.survivor_ids(staging))
+        return update.replace(ORDERS.clean_table, orders)
 
 
 def clean_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid ticket lines with the unit rule applied; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    with TableStore.temporary(spark).update() as update:
-        return _write_with_rejects(update, staging, ORDER_DETAILS, tables.order_details(staging))
+    with _with_quarantine(staging, ORDER_DETAILS) as update:
+        return update.replace(ORDER_DETAILS.clean_table, tables.order_details(staging))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +98,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of valid orders without lines and valid lines without an order."""
     staging = Staging.from_folder(spark, data_dir)
-    orphans = quarantine.orphans(staging.valid(ORDERS), staging.valid(ORDER_DETAILS))
-    stamped = staging.stamp(orphans, "fecha_rechazo")
-    return TableStore.temporary(spark).write(quarantine.HELD_BACK, stamped)
+    orphans = quarantine.orphans(staging, staging.valid(ORDERS), staging.valid(ORDER_DETAILS))
+    return TableStore.temporary(spark).write(quarantine.HELD_BACK, orphans)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,35 +108,47 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcomes(entity: Entity) -> DataFrame:
         """The number of rows per batch and combination of failed rules, the empty one included."""
-        passed = {f"rule_{i}": f"({rule.requires}) IS TRUE" for i, rule in enumerate(entity.rules)}
-        reasons = (f"if({name}, NULL, '{rule.reason}')" for name, rule in zip(passed, entity.rules))
-        rows = staging.checked(entity).select(entity.id, "batch_no", *named(**passed)).distinct()
+        passed = {f"passed_{i}": verdict for i, verdict in enumerate(verdicts(entity).values())}
+        failed = (F.when(~F.col(name), rule.reason) for name, rule in zip(passed, entity.rules))
+        rows = deliveries.once(staging.checked(entity).withColumns(passed), entity.id)
         return (
             rows.groupBy("batch_no", *passed)
-            .agg(*named(size="count(*)", failed=f"array_compact(array({', '.join(reasons)}))"))
-            .selectExpr("batch_no", f"'{entity.staged_table}' AS table_name", "failed", "size")
+            .count()
+            .select(
+                "batch_no",
+                F.lit(entity.staged_table).alias("table_name"),
+                F.array_compact(F.array(*failed)).alias("failed"),
+                "count",
+            )
         )
 
-    in_table = "OVER (PARTITION BY batch_no, table_name)"
-    failures = (
+    in_table = Window.partitionBy("batch_no", "table_name")
+    rows, failures = F.col("count"), F.size("failed")
+    sizes = {
+        "table_rejects": F.sum(F.when(failures > 0, rows)).over(in_table),
+        "table_rows": F.sum(rows).over(in_table),
+    }
+    return (
         union_all(map(outcomes, VALIDATED))
-        .withColumns(
-            columns(
-                table_rejects=f"sum(if(size(failed) > 0, size, 0)) {in_table}",
-                table_rows=f"sum(size) {in_table}",
-            )
-        )
+        .withColumns(sizes)
         .withColumn("rule", F.explode("failed"))
-    )
-    return failures.groupBy("batch_no", "table_name", "rule").agg(
-        *named(
-            failed_rows="sum(size)",
-            sole_failures="sum(if(size(failed) = 1, size, 0))",
-            table_rejects="max(table_rejects)",
-            table_rows="max(table_rows)",
-            failure_rate=ratio("sum(size)", "max(table_rows)"),
+        .groupBy("batch_no", "table_name", "rule")
+        .agg(
+            F.sum(rows).alias("failed_rows"),
+            F.sum(F.when(failures == 1, rows).otherwise(0)).alias("sole_failures"),
+            *(F.max(name).alias(name) for name in sizes),
         )
+        .withColumn("failure_rate", ratio("failed_rows", "table_rows"))
+    )
+
+
+def _with_catalog_unit(staging: Staging, lines: DataFrame) -> DataFrame:
+    """Add the `unit` that the line's product had in the newest delivery up to the line's batch."""
+    units = staging.raw(PRODUCTS).select("product_id", "batch_no", "unit").distinct()
+    catalog = deliveries.with_batch_span(
+        deliveries.changes_only(units, "product_id", ["unit"]), "product_id"
     )
+    return lookup(lines, catalog, "product_id", where=deliveries.within_batch_span())
 
 
 def unit_rounding_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,33 +157,40 @@ def unit_rounding_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Weighed goods that a batch doesn't send again keep their fractions this way.
     """
     staging = Staging.from_folder(spark, data_dir)
-    units = staging.raw(PRODUCTS).select("product_id", "batch_no", "unit").distinct()
-    catalog = deliveries.with_batch_span(
-        deliveries.changes_only(units, "product_id", ["unit"]), "product_id"
+    sent, quantity = F.col("quantity"), whole_units("quantity", unless=sold_by_weight("unit"))
+    return _with_catalog_unit(staging, staging.valid(ORDER_DETAILS)).select(
+        "batch_no",
+        "order_detail_id",
+        "unit",
+        sent.cast(MONEY).alias("quantity_sent"),
+        quantity.alias("quantity"),
+        (quantity != sent).alias("rounded"),
     )
-    lines = staging.valid(ORDER_DETAILS)
+
+
+def unit_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantity and gross amount that the loads' unit rule adds to each batch.
+
+    Where `weighed` is true, goods sold by weight were rounded only because their batch didn't send
+    the product again. That part overstates sales.
+    """
+    staging = Staging.from_folder(spark, data_dir)
+    lines = tables.with_sold_quantity(staging, staging.valid(ORDER_DETAILS))
+    sent, sold = F.col("quantity"), F.col("sold_quantity")
+    added_gross = extended_amount(sold, "unit_price") - extended_amount(sent, "unit_price")
     return (
-        lookup(lines, catalog, "product_id", where=deliveries.WITHIN_BATCH_SPAN)
-        .selectExpr(
-            "batch_no", "order_detail_id", "unit", "cast(quantity AS decimal(12,2)) quantity_sent"
+        _with_catalog_unit(staging, lines.where(sold != sent))
+        .groupBy("batch_no", sold_by_weight("unit").eqNullSafe(True).alias("weighed"))
+        .agg(
+            F.count("*").alias("rounded_lines"),
+            total(sold - sent).alias("added_quantity"),
+            total(added_gross).alias("added_gross"),
         )
-        .withColumns(columns(quantity=whole_units("quantity_sent", unless=sold_by_weight("unit"))))
-        .withColumns(columns(rounded="quantity <> quantity_sent"))
     )
 
 
 def category_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, learned from the names, brands and units of the others."""
     staging = Staging.from_folder(spark, data_dir)
-    categories = staging.raw(CATEGORIES).selectExpr("category_id", "category_id AS label")
-    plain = {name: single_spaced(folded(name)) for name in ("product_name", "brand", "unit")}
-    products = deliveries.latest(staging.raw(PRODUCTS), "product_id").withColumns(columns(**plain))
-    words = r"regexp_extract_all(product_name, r'[\p{L}\p{N}]+', 0)"
-    # The first word usually says what the product is, so it counts once more by itself.
-    others = f"array('first:' || get({words}, 0), 'brand:' || brand, 'unit:' || unit)"
-    examples = lookup(products.fillna(""), categories.distinct(), "category_id").selectExpr(
-        "product_id", "label", f"array_compact({words} || {others}) AS features"
-    )
-    return predict_leaving_one_out(examples, "product_id", smoothing=0.2).toDF(
-        "product_id", "known_category_id", "predicted_category_id", "confidence"
-    )
+    products = deliveries.latest(staging.raw(PRODUCTS), "product_id")
+    return categories.by_model(products, staging.raw(CATEGORIES))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.measures import sold_by_weight, whole_units
 from tillhouse.operators.joins import lookup, with_batch_facts
-from tillhouse.plans.customers import gender
-from tillhouse.plans.customers.duplicates import survivor_map, to_survivors
+from tillhouse.plans.customers import duplicates, gender
 from tillhouse.sources.entities import (
     CATEGORIES,
     CUSTOMERS,
@@ -20,17 +19,10 @@ from tillhouse.sources.entities import (
 from tillhouse.sources.lookups import NO_CATEGORY
 from tillhouse.sources.staging import Staging
 
-ACTIVE_FLAG = "if(active_flag = 'Y', 1, 0)"
-DISCOUNT = "coalesce(discount_amount, 0)"
 
-
-def _batches_with(rows: DataFrame, flag: str) -> DataFrame:
-    return rows.selectExpr("batch_no", f"true AS {flag}").distinct()
-
-
-def survivors(staging: Staging) -> DataFrame:
-    """Each valid customer of a batch with the id that stands for it."""
-    return survivor_map(staging.valid(CUSTOMERS))
+def active_flag() -> Column:
+    """1 for a product that is marked exactly 'Y', else 0."""
+    return F.col("active_flag").eqNullSafe("Y").cast("int")
 
 
 def products(staging: Staging) -> DataFrame:
@@ -42,50 +34,59 @@ def products(staging: Staging) -> DataFrame:
     naming = staging.raw(PRODUCTS).where("category_name IS NOT NULL")
     listed = staging.raw(CATEGORIES).selectExpr("batch_no", "category_id", "category_name listed")
     valid = with_batch_facts(staging.valid(PRODUCTS), _batches_with(naming, "has_names"))
-    return lookup(valid, listed.distinct(), ["category_id", "batch_no"]).selectExpr(
+    category = F.when(F.col("has_names"), F.col("category_name")).otherwise(F.col("listed"))
+    return lookup(valid, listed.distinct(), ["category_id", "batch_no"]).select(
         "batch_no",
         "product_id",
         "sku",
         "product_name",
         "brand",
-        f"coalesce(if(has_names, category_name, listed), '{NO_CATEGORY}') AS category_name",
+        F.coalesce(category, F.lit(NO_CATEGORY)).alias("category_name"),
         "unit",
         "unit_cost",
         "list_price",
-        f"{ACTIVE_FLAG} AS active_flag",
+        active_flag().alias("active_flag"),
+        staging.run_ts.alias("fecha_carga"),
     )
 
 
 def stores(staging: Staging) -> DataFrame:
     """Valid stores."""
     return staging.valid(STORES).select(
-        "batch_no", "store_id", "surface_m2", "city", "province", "opening_date"
+        "batch_no",
+        "store_id",
+        "surface_m2",
+        "city",
+        "province",
+        "opening_date",
+        staging.run_ts.alias("fecha_carga"),
     )
 
 
-def surviving_customers(staging: Staging, survivor_ids: DataFrame) -> DataFrame:
-    """The valid customer rows that are not merged into another."""
-    merged = survivor_ids.where("id_sobreviviente <> customer_id")
-    return staging.valid(CUSTOMERS).join(merged, ["customer_id", "batch_no"], "left_anti")
-
-
-def customers(staging: Staging, survivor_ids: DataFrame) -> DataFrame:
+def customers(staging: Staging, *, infer_gender: bool = True) -> DataFrame:
     """One row per person and batch, with the inferred gender and a believable registration date.
 
     Nobody registers after buying, so the date is lowered to the batch's first purchase under any
     of the person's ids. An order with a bad amount still proves the visit.
+
+    A caller that has no use for gender can leave it null with `infer_gender=False`.
     """
-    visits = staging.checked(ORDERS).select("batch_no", "customer_id", "order_date")
-    first_purchases = (
-        to_survivors(visits, survivor_ids)
+    visits = (
+        staging.checked(ORDERS)
         .groupBy("customer_id", "batch_no")
-        .agg(*named(first_purchase="min(order_date)"))
+        .agg(F.min("order_date").alias("first_visit"))
     )
-    people = surviving_customers(staging, survivor_ids).join(
-        first_purchases, ["customer_id", "batch_no"], "left"
+    people = duplicates.oldest_per_person(
+        staging.valid(CUSTOMERS).join(visits, ["customer_id", "batch_no"], "left"),
+        kept=["customer_code", "gender", "customer_type", "registration_date"],
+        aggregates=[F.min("first_visit").alias("first_purchase")],
     )
-    registered = "if(first_purchase < registration_date, first_purchase, registration_date)"
-    return gender.by_any_name(people, staging.name_dictionary).selectExpr(
+    if infer_gender:
+        people = gender.by_any_name(people, staging.name_dictionary)
+    else:
+        people = people.withColumn("gender", F.lit(None).cast("string"))
+    bought, registered = F.col("first_purchase"), F.col("registration_date")
+    return people.select(
         "batch_no",
         "customer_id",
         "customer_code",
@@ -95,12 +96,22 @@ def customers(staging: Staging, survivor_ids: DataFrame) -> DataFrame:
         "city",
         "province",
         "customer_type",
-        f"{registered} AS registration_date",
+        F.when(bought < registered, bought).otherwise(registered).alias("registration_date"),
     )
 
 
-def orders(staging: Staging, survivor_ids: DataFrame) -> DataFrame:
-    """Valid orders, those of duplicate customers moved to the survivor."""
+def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) -> DataFrame:
+    """Each valid customer of a batch with the id that stands for it.
+
+    The survivors are the clean customers; pass them if they are already written.
+    """
+    valid = staging.valid_with_repeats(CUSTOMERS)
+    survivors = clean_customers or duplicates.oldest_per_person(valid)
+    return duplicates.survivor_map(valid, survivors).distinct()
+
+
+def orders(staging: Staging, survivors: DataFrame) -> DataFrame:
+    """Valid orders, those of duplicate customers moved as the map `survivors` says."""
     valid = staging.valid(ORDERS).selectExpr(
         "batch_no",
         "order_id",
@@ -110,11 +121,11 @@ def orders(staging: Staging, survivor_ids: DataFrame) -> DataFrame:
         "store_id",
         "net_amount",
     )
-    return to_survivors(valid, survivor_ids)
+    return duplicates.to_survivors(valid, survivors)
 
 
-def order_details(staging: Staging) -> DataFrame:
-    """Valid ticket lines, in whole pieces unless the batch says the product is sold by weight.
+def with_sold_quantity(staging: Staging, lines: DataFrame) -> DataFrame:
+    """Add `sold_quantity`: whole pieces, unless the batch says the product is sold by weight.
 
     A batch without products says nothing about units, and its quantities stay as they are.
     """
@@ -122,15 +133,29 @@ def order_details(staging: Staging) -> DataFrame:
     weighed = catalog.where(sold_by_weight("unit")).selectExpr(
         "product_id", "batch_no", "true AS weighed"
     )
-    lines = with_batch_facts(staging.valid(ORDER_DETAILS), _batches_with(catalog, "has_products"))
-    return lookup(lines, weighed.distinct(), ["product_id", "batch_no"]).selectExpr(
+    lines = with_batch_facts(lines, _batches_with(catalog, "has_products"))
+    as_sent = F.col("weighed") | F.isnull("has_products")
+    return (
+        lookup(lines, weighed.distinct(), ["product_id", "batch_no"])
+        .withColumn("sold_quantity", whole_units("quantity", unless=as_sent))
+        .drop("weighed", "has_products")
+    )
+
+
+def order_details(staging: Staging) -> DataFrame:
+    """Valid ticket lines with the quantity as sold. Their amounts are not recomputed."""
+    return with_sold_quantity(staging, staging.valid(ORDER_DETAILS)).select(
         "batch_no",
         "order_detail_id",
         "order_id",
         "product_id",
-        f"{whole_units('quantity', unless='weighed OR has_products IS NULL')} AS quantity",
+        F.col("sold_quantity").alias("quantity"),
         "unit_price",
         "discount_pct",
-        f"{DISCOUNT} AS discount_amount",
+        F.zeroifnull("discount_amount").alias("discount_amount"),
         "net_amount",
     )
+
+
+def _batches_with(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.select("batch_no", F.lit(True).alias(flag)).distinct()

@@ -9,7 +9,7 @@ WITH RECURSIVE spelled AS (
     SELECT a.customer_id AS a, b.customer_id AS b FROM spelled a JOIN spelled b USING (customer_code)
     WHERE regexp_matches(customer_code, '[^[:space:]]')
     UNION SELECT a.customer_id, b.customer_id FROM spelled a JOIN spelled b USING (person)
-    WHERE len(person) = 3 AND '' NOT IN person
+    WHERE len(person) = 3 AND NOT list_contains(person, '')
 ), reached AS (
     SELECT customer_id, customer_id AS other FROM spelled
     UNION SELECT customer_id, b FROM reached JOIN links ON a = other

@@ -2,87 +2,100 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.parsing import missing
-from tillhouse.functions.text import folded, single_spaced
+from tillhouse.functions.text import normalized
 from tillhouse.operators.deliveries import latest
 from tillhouse.operators.graph import connected_groups, follow_chains
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 PERSON = ("customer_name", "city", "province")
+PERSON_IN_BATCH = (*PERSON, "batch_no")
 
 
-def survivor_map(customers: DataFrame) -> DataFrame:
-    """Map each valid customer of a batch to the oldest one with the same name and place.
+def oldest_per_person(
+    customers: DataFrame, kept: Sequence[str] = (), aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The survivor among a batch's valid customers with the same name and place: the oldest.
 
-    A missing birth date counts as youngest, and the lowest id breaks ties.
+    A missing birth date counts as youngest, and the lowest id breaks ties. The result has the
+    survivor's id, birth date and `kept` columns, and the `aggregates` over its whole group.
     """
-    group = [*PERSON, "batch_no"]
-    oldest = "min(struct(birth_date IS NULL, birth_date, customer_id)).customer_id"
-    groups = customers.groupBy(*group).agg(*named(id_sobreviviente=oldest, group_size="count(*)"))
-    members = lookup(customers, groups, group, nulls_match=True)
-    return members.select("batch_no", "customer_id", "id_sobreviviente", "group_size")
+    oldest = F.min(F.struct(F.isnull("birth_date"), "birth_date", "customer_id", *kept))
+    values = (f"oldest.{name}" for name in ("customer_id", "birth_date", *kept))
+    groups = customers.groupBy(*PERSON_IN_BATCH).agg(oldest.alias("oldest"), *aggregates)
+    return groups.select("*", *values).drop("oldest")
+
+
+def survivor_map(customers: DataFrame, survivors: DataFrame, *carried: str) -> DataFrame:
+    """Each valid customer with `id_sobreviviente`, and the `carried` columns of that survivor."""
+    found = survivors.selectExpr(*PERSON_IN_BATCH, "customer_id AS id_sobreviviente", *carried)
+    members = lookup(customers, found, PERSON_IN_BATCH, how="inner", nulls_match=True)
+    return members.select("batch_no", "customer_id", "id_sobreviviente", *carried)
+
+
+def merges(survivor_ids: DataFrame) -> DataFrame:
+    """The entries of a survivor map for the customers who don't survive."""
+    return survivor_ids.where("id_sobreviviente <> customer_id")
 
 
-def to_survivors(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+def to_survivors(rows: DataFrame, survivor_ids: DataFrame) -> DataFrame:
     """Replace `customer_id` by its survivor in the row's own batch, where it has one."""
-    merged = survivors.where("id_sobreviviente <> customer_id").drop("group_size")
     return (
-        lookup(rows, merged, ["customer_id", "batch_no"])
+        lookup(rows, merges(survivor_ids), ["customer_id", "batch_no"])
         .withColumn("customer_id", F.coalesce("id_sobreviviente", "customer_id"))
         .drop("id_sobreviviente")
     )
 
 
-def carried_survivors(survivors: DataFrame) -> DataFrame:
+def carried_survivors(survivor_ids: DataFrame) -> DataFrame:
     """Each customer's newest survivor, and the customer at the end of that chain of merges."""
-    newest = materialize(latest(survivors.drop("group_size"), "customer_id"))
-    merges = newest.where("id_sobreviviente <> customer_id")
-    ends = follow_chains(merges.selectExpr("customer_id AS node", "id_sobreviviente AS target"))
-    return newest.join(ends, F.expr("customer_id = node"), "left").selectExpr(
+    newest = materialize(latest(survivor_ids, "customer_id"))
+    pointers = merges(newest).selectExpr("customer_id AS node", "id_sobreviviente AS target")
+    ends = follow_chains(pointers).withColumnRenamed("node", "customer_id")
+    return newest.join(ends, "customer_id", "left").select(
         "customer_id",
         "batch_no",
-        "id_sobreviviente AS direct_id",
-        "coalesce(target, customer_id) AS final_id",
-        "int(coalesce(hops, 0)) AS hops",
+        F.col("id_sobreviviente").alias("direct_id"),
+        F.coalesce("target", "customer_id").alias("final_id"),
+        F.zeroifnull("hops").cast("int").alias("hops"),
     )
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group ids that share a code, or a name and place in any spelling, directly or not.
 
-    Ids that share something are each linked to the lowest of them, never to each other, so the
+    Ids that share such a mark are each linked to the lowest of them, never to each other, so the
     links grow with the rows however large a group is.
     """
-    plain = {name: single_spaced(folded(name)) for name in PERSON}
-    complete = " AND ".join(f"{name} <> ''" for name in PERSON)
-    by_code = f"if({missing('customer_code')}, NULL, array(customer_code))"
-    by_person = f"if({complete}, array({', '.join(PERSON)}), NULL)"
+    person = F.col("person")
+    by_code = F.when(~missing("customer_code"), F.array("customer_code"))
+    by_person = F.when(F.forall(person, lambda part: part != ""), person)
     marks = materialize(
-        customers.withColumns(columns(**plain))
-        .selectExpr("customer_id", f"explode(array({by_code}, {by_person})) AS mark")
+        customers.withColumn("person", F.array(*map(normalized, PERSON)))
+        .select("customer_id", F.explode(F.array(by_code, by_person)).alias("mark"))
         .distinct()
     )
     shared = (
         marks.where("mark IS NOT NULL")
         .groupBy("mark")
-        .agg(*named(lowest_id="min(customer_id)", ids="count(*)"))
+        .agg(F.min("customer_id").alias("lowest_id"), F.count("*").alias("ids"))
         .where("ids > 1")
     )
-    links = lookup(marks, shared, "mark", how="inner").selectExpr("lowest_id a", "customer_id b")
-    joined = connected_groups(links).withColumnRenamed("node", "customer_id")
+    links = lookup(marks, shared, "mark", how="inner").select("lowest_id", "customer_id")
+    joined = connected_groups(links.toDF("a", "b")).withColumnRenamed("node", "customer_id")
 
-    sizes = joined.groupBy("group_id").agg(*named(others="count(*)"))
     members = (
         marks.select("customer_id")
         .distinct()
         .join(joined, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
     )
-    return lookup(members, sizes, "group_id").selectExpr(
-        "customer_id", "group_id", "coalesce(others, 0) + 1 AS group_size"
+    return lookup(members, joined.groupBy("group_id").count(), "group_id").select(
+        "customer_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.text import first_word, folded
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.naive_bayes import predict_leaving_one_out
 from tillhouse.operators.substrings import with_last_match
-from tillhouse.sources.lookups import GENDER_CODES, NOT_REPORTED
+from tillhouse.sources.lookups import FEMALE, GENDER_CODES, MALE, NOT_REPORTED
+
+ENDING_LENGTHS = (1, 2, 3)
+
 
-_CODE_CASES = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in GENDER_CODES.items())
-RECORDED_GENDER = f"CASE gender {_CODE_CASES} END"
+def recorded_gender() -> Column:
+    """What the code in `gender` stands for; null unless it is exactly a known one."""
+    return F.create_map(*map(F.lit, chain(*GENDER_CODES.items())))[F.col("gender")]
 
 
 def by_any_name(customers: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -28,20 +34,45 @@ def by_any_name(customers: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def by_first_name(customers: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Like `by_any_name`, but only the whole `first_name` counts, and accents don't."""
-    entries = dictionary.groupBy(*named(first_name=folded("name_key"))).agg(
-        *named(entry="max(struct(entry_no, gender))")
+    entries = dictionary.groupBy(folded("name_key").alias("first_name")).agg(
+        F.max(F.struct("entry_no", "gender")).alias("entry")
+    )
+    return _decide(lookup(_with_first_name(customers), entries, "first_name"))
+
+
+def by_model(customers: DataFrame) -> DataFrame:
+    """Predict each customer's gender from the first name and its ending, by the others' codes."""
+    endings = (F.concat(F.lit("-"), F.right("first_name", F.lit(n))) for n in ENDING_LENGTHS)
+    features = F.array_compact(F.array(F.concat(F.lit("="), "first_name"), *endings))
+    examples = _with_first_name(customers).select(
+        "customer_id", recorded_gender().alias("label"), features.alias("features")
+    )
+    predicted, probability = F.col("predicted"), F.col("probability")
+    p_female = (
+        F.when(predicted == FEMALE, probability)
+        .when(predicted == MALE, 1 - probability)
+        .otherwise(0.5)
+    )
+    return predict_leaving_one_out(examples, "customer_id", smoothing=1.0).select(
+        "customer_id",
+        F.col("label").alias("known_gender"),
+        F.when(p_female >= 0.5, FEMALE).otherwise(MALE).alias("predicted_gender"),
+        p_female.alias("p_female"),
     )
-    first_names = customers.withColumns(columns(first_name=first_word(folded("customer_name"))))
-    return _decide(lookup(first_names, entries, "first_name"))
+
+
+def _with_first_name(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("first_name", first_word(folded("customer_name")))
 
 
 def _decide(matched: DataFrame) -> DataFrame:
+    by_name, by_code = F.col("entry.gender"), recorded_gender()
+    basis = F.when(by_name.isNotNull(), "NAME").when(by_code.isNotNull(), "CODE").otherwise("NONE")
     return matched.withColumns(
-        columns(
-            gender=f"coalesce(entry.gender, {RECORDED_GENDER}, '{NOT_REPORTED}')",
-            basis=f"""CASE WHEN entry IS NOT NULL THEN 'NAME'
-                           WHEN {RECORDED_GENDER} IS NOT NULL THEN 'CODE' ELSE 'NONE' END""",
-            entry_no="entry.entry_no",
-            overrides_code=f"coalesce(entry.gender <> {RECORDED_GENDER}, false)",
-        )
+        {
+            "gender": F.coalesce(by_name, by_code, F.lit(NOT_REPORTED)),
+            "basis": basis,
+            "entry_no": F.col("entry.entry_no"),
+            "overrides_code": (by_name != by_code).eqNullSafe(True),
+        }
     ).drop("entry")

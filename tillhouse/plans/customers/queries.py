@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, dates, named
-from tillhouse.functions.text import first_word, folded
+from tillhouse.functions import dates
 from tillhouse.operators.deliveries import latest, once
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.naive_bayes import predict_leaving_one_out
 from tillhouse.plans.customers import duplicates, gender
 from tillhouse.sources.entities import CUSTOMERS, ORDERS
-from tillhouse.sources.lookups import FEMALE, MALE
 from tillhouse.sources.staging import Staging
 
 
 def infer_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered customer's gender by dictionary names found anywhere in the name, else code."""
+    """Each delivered customer's gender by dictionary names found anywhere in the name, or code."""
     staging = Staging.from_folder(spark, data_dir)
     customers = once(staging.raw(CUSTOMERS), "customer_id")
     return gender.by_any_name(customers, staging.name_dictionary).select(
@@ -34,37 +32,30 @@ def infer_gender_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gender learned from the other customers' codes, by the first name and by how it ends."""
-    customers = latest(Staging.from_folder(spark, data_dir).raw(CUSTOMERS), "customer_id")
-    endings = ", ".join(f"'-' || right(name, {letters})" for letters in (1, 2, 3))
-    examples = customers.withColumns(columns(name=first_word(folded("customer_name")))).selectExpr(
-        "customer_id",
-        f"{gender.RECORDED_GENDER} AS label",
-        f"array_compact(array('=' || name, {endings})) AS features",
-    )
-    p_female = f"coalesce(if(predicted = '{FEMALE}', probability, 1 - probability), 0.5)"
-    return predict_leaving_one_out(examples, "customer_id", smoothing=1.0).selectExpr(
-        "customer_id",
-        "label AS known_gender",
-        f"if({p_female} >= 0.5, '{FEMALE}', '{MALE}') AS predicted_gender",
-        f"{p_female} AS p_female",
-    )
+    """Gender learned from the other customers' codes, for names that no dictionary covers."""
+    customers = Staging.from_folder(spark, data_dir).raw(CUSTOMERS)
+    return gender.by_model(latest(customers, "customer_id"))
 
 
 def customer_survivor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid customer of a batch with the oldest person among its duplicates there."""
-    return duplicates.survivor_map(Staging.from_folder(spark, data_dir).valid(CUSTOMERS))
+    customers = Staging.from_folder(spark, data_dir).valid(CUSTOMERS)
+    size = F.count("*").alias("group_size")
+    survivors = duplicates.oldest_per_person(customers, aggregates=[size])
+    return duplicates.survivor_map(customers, survivors, "group_size")
 
 
 def survivor_map_carried(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer merges carried across batches and followed to whoever finally survives."""
-    return duplicates.carried_survivors(customer_survivor_map(spark, data_dir))
+    customers = Staging.from_folder(spark, data_dir).valid_with_repeats(CUSTOMERS)
+    survivors = duplicates.oldest_per_person(customers)
+    return duplicates.carried_survivors(duplicates.survivor_map(customers, survivors))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customer ids grouped by person, through shared codes or equal names and places."""
-    customers = Staging.from_folder(spark, data_dir).checked(CUSTOMERS)
-    return duplicates.identity_groups(customers.where("valid"))
+    customers = Staging.from_folder(spark, data_dir).valid_with_repeats(CUSTOMERS)
+    return duplicates.identity_groups(customers)
 
 
 def registration_date_fix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,27 +63,26 @@ def registration_date_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
     registered = staging.latest_valid(CUSTOMERS).select("customer_id", "registration_date")
     orders = staging.latest(ORDERS).select("customer_id", "order_date")
-    early = lookup(
-        orders, registered, "customer_id", where="order_date < registration_date", how="inner"
-    )
-    return early.groupBy("customer_id", "registration_date").agg(
-        *named(
-            corrected_date="min(order_date)",
-            days_early="datediff(registration_date, min(order_date))",
-            early_orders="count(*)",
+    too_early = F.col("order_date") < F.col("registration_date")
+    first_purchase = F.min("order_date")
+    return (
+        lookup(orders, registered, "customer_id", where=too_early, how="inner")
+        .groupBy("customer_id", "registration_date")
+        .agg(
+            first_purchase.alias("corrected_date"),
+            F.datediff("registration_date", first_purchase).alias("days_early"),
+            F.count("*").alias("early_orders"),
         )
     )
 
 
 def customer_age_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid customer's age at the run date by calendar and by day count, and if they differ."""
+    """Each valid customer's age at the run date, by calendar and by day count."""
     staging = Staging.from_folder(spark, data_dir)
-    ages = staging.with_run_date(staging.valid(CUSTOMERS)).select(
+    ages = staging.valid(CUSTOMERS).select(
         "batch_no",
         "customer_id",
-        *named(
-            age_calendar=dates.age("birth_date", "run_date"),
-            age_days=dates.age_by_days("birth_date", "run_date"),
-        ),
+        dates.age("birth_date", staging.run_date).alias("age_calendar"),
+        dates.age_by_days("birth_date", staging.run_date).alias("age_days"),
     )
-    return ages.withColumns(columns(differs="coalesce(age_calendar <> age_days, false)"))
+    return ages.withColumn("differs", ~F.equal_null("age_calendar", "age_days"))

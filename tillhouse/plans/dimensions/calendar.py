@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.dates import day_key, season
 from tillhouse.sources.staging import INITIAL_BATCH
 
@@ -15,32 +15,32 @@ CALENDAR_SCHEMA = (
 )
 
 
-def _described(days: DataFrame) -> DataFrame:
-    return days.select(
-        *named(
-            sk_tiempo=day_key("fecha_completa"),
-            fecha_completa="fecha_completa",
-            dia_nro="day(fecha_completa)",
-            mes_nro="month(fecha_completa)",
-            anio_nro="year(fecha_completa)",
-            temporada=season("fecha_completa"),
-            added_batch="bigint(added_batch)",
-        )
-    )
-
-
 def spanning(orders: DataFrame) -> DataFrame:
     """Every day from the first to the last `order_date`; none without orders."""
-    span = orders.agg(*named(first_day="min(order_date)", last_day="max(order_date)"))
-    offsets = span.selectExpr("first_day", "explode(sequence(0, datediff(last_day, first_day))) n")
-    return _described(
-        offsets.select(*named(fecha_completa="first_day + n", added_batch=str(INITIAL_BATCH)))
+    span = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    offsets = F.explode(F.sequence(F.lit(0), F.datediff("last", "first")))
+    days = span.withColumn("offset", offsets).select(
+        F.date_add("first", "offset").alias("fecha_completa"),
+        F.lit(INITIAL_BATCH).cast("bigint").alias("added_batch"),
     )
+    return _described(days)
 
 
 def missing_days(calendar: DataFrame, sales: DataFrame) -> DataFrame:
     """The days of `sales` that the calendar lacks, each with the first batch that needs it."""
-    needed = sales.groupBy(*named(fecha_completa="order_date")).agg(
-        *named(added_batch="min(batch_no)")
-    )
+    needed = sales.groupBy("order_date").agg(F.min("batch_no"))
+    needed = needed.toDF("fecha_completa", "added_batch")
     return _described(needed.join(calendar, "fecha_completa", "left_anti"))
+
+
+def _described(days: DataFrame) -> DataFrame:
+    day = F.col("fecha_completa")
+    return days.select(
+        day_key(day).alias("sk_tiempo"),
+        day,
+        F.day(day).alias("dia_nro"),
+        F.month(day).alias("mes_nro"),
+        F.year(day).alias("anio_nro"),
+        season(day).alias("temporada"),
+        "added_batch",
+    )

@@ -10,9 +10,8 @@ from tillhouse.plans.dimensions.model import Dimension
 
 def entries(dimension: Dimension, clean: DataFrame) -> DataFrame:
     """What each clean row says about its id."""
-    return clean.selectExpr(
-        f"{dimension.entity.id} AS source_id", f"{dimension.key.value} AS business_key", "batch_no"
-    )
+    said = clean.select(dimension.entity.id, dimension.key.source, "batch_no")
+    return said.toDF("source_id", "business_key", "batch_no")
 
 
 def newest(all_entries: DataFrame) -> DataFrame:

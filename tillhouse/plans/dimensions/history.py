@@ -3,78 +3,84 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.frames import small_frame
+from tillhouse.operators import versioning
 from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.numbering import assign_keys, highest_key
-from tillhouse.operators.versioning import versions
+from tillhouse.operators.numbering import assign_keys
 from tillhouse.plans.dimensions.model import Dimension
-from tillhouse.session import in_parallel
+from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
 
-def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
-    """The row with key -1 and version 0."""
-    return spark.range(1, numPartitions=1).select(*named(**dimension.unknown_member))
+def deliveries(staging: Staging, dimension: Dimension, clean: DataFrame) -> DataFrame:
+    """Clean rows in the dimension's columns, one per business key and `opened_batch`.
 
-
-def _deliveries(dimension: Dimension, clean: DataFrame) -> DataFrame:
-    """One row per business key and batch. Of several ids with one key, the highest speaks for it."""
-    values = {column.name: column.value for column in (dimension.key, *dimension.attributes)}
+    Of several ids with one key, the highest speaks for it.
+    """
+    sources = {column.name: column.source for column in (dimension.key, *dimension.attributes)}
+    sources |= {"opened_batch": "batch_no", "source_id": dimension.entity.id}
     rows = (
-        clean.where(f"{dimension.key.value} IS NOT NULL")
-        .withColumns(columns(run_date="date(fecha_carga)"))
-        .select(
-            "run_date",
-            *named(
-                **values,
-                opened_batch="batch_no",
-                fecha_inicio=dimension.first_day,
-                source_id=dimension.entity.id,
-            ),
-        )
+        clean.dropna(subset=dimension.key.source)
+        .withColumn("run_date", staging.run_date)
+        .withColumns(dimension.derive())
+        .select(*sources.values(), "run_date", "fecha_inicio")
+        .toDF(*sources, "run_date", "fecha_inicio")
     )
     if dimension.dictionary:
         rows = latest(rows, dimension.business_key, "opened_batch", by="source_id")
     return rows.drop("source_id")
 
 
-def from_scratch(dimension: Dimension, clean: DataFrame) -> DataFrame:
-    """The versions that clean rows with a `fecha_carga` open, without keys or unknown member."""
-    return versions(_deliveries(dimension, clean), dimension.business_key, dimension.tracked)
+def versions(dimension: Dimension, delivered: DataFrame) -> DataFrame:
+    """The versions that `deliveries` open, without surrogate keys or unknown member."""
+    return versioning.versions(delivered, dimension.business_key, dimension.tracked)
 
 
-def with_keys(dimension: Dimension, opened: DataFrame, after: int = 0) -> DataFrame:
-    """Give new versions the surrogate keys that follow `after`."""
-    key = dimension.business_key
-    return assign_keys(
-        opened,
-        dimension.surrogate_key,
-        spread_by=key,
-        order_by=key,
-        batch="opened_batch",
-        after=after,
-    )
+def first_versions(delivered: DataFrame) -> DataFrame:
+    """What `versions` gives for a single batch, where there is nothing to compare."""
+    return delivered.drop("run_date").withColumns({"version": F.lit(1), "es_actual": F.lit(True)})
+
+
+def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
+    """The row with key -1 and version 0."""
+    return small_frame(spark, [dimension.unknown_member.values()], dimension.schema)
 
 
-def build(dimension: Dimension, clean: DataFrame) -> DataFrame:
-    """A whole new dimension table: versions with keys from 1, and the unknown member."""
-    opened = with_keys(dimension, materialize(from_scratch(dimension, clean)))
-    return unknown_member(clean.sparkSession, dimension).unionByName(opened)
+def new_table(dimension: Dimension, opened: DataFrame) -> DataFrame:
+    """A whole dimension: the `opened` versions with keys from 1, and the unknown member."""
+    unknown = unknown_member(opened.sparkSession, dimension)
+    return union_all([unknown, _with_keys(dimension, opened)])
 
 
-def merge(dimension: Dimension, stored: DataFrame, clean: DataFrame) -> DataFrame:
-    """The `stored` dimension table after the clean rows of later batches. Stored keys stay."""
+def last_key(dimension: Dimension, stored: DataFrame) -> int:
+    """The highest surrogate key given out so far, or 0."""
+    (highest,) = stored.agg(F.max(dimension.surrogate_key)).first()
+    return max(highest or 0, 0)
+
+
+def merge(dimension: Dimension, stored: DataFrame, delivered: DataFrame, after: int) -> DataFrame:
+    """The `stored` dimension after the `deliveries` of later batches.
+
+    Stored keys stay, and new versions get the keys that follow `after`, the `last_key`.
+    """
     key = dimension.surrogate_key
-    current = stored.where("es_actual AND version > 0")
-    timeline = union_all([_deliveries(dimension, clean), current])
-    touched = versions(timeline, dimension.business_key, dimension.tracked)
-    touched, last_key = in_parallel(
-        stored.sparkSession,
-        lambda: materialize(touched.where(f"{key} IS NULL OR NOT es_actual")),
-        lambda: highest_key(stored, key),
-    )
-    closed = touched.where(f"{key} IS NOT NULL")
-    opened = with_keys(dimension, touched.where(f"{key} IS NULL").drop(key), last_key)
+    is_new = F.isnull(key)
+    timelines = union_all([delivered, stored.where("es_actual AND version > 0")])
+    touched = materialize(versions(dimension, timelines).where(is_new | ~F.col("es_actual")))
+    closed = touched.where(~is_new)
+    opened = _with_keys(dimension, touched.where(is_new).drop(key), after)
     return union_all([stored.join(closed, key, "left_anti"), closed, opened])
+
+
+def _with_keys(dimension: Dimension, opened: DataFrame, after: int = 0) -> DataFrame:
+    return assign_keys(
+        opened,
+        dimension.surrogate_key,
+        spread_by=dimension.business_key,
+        order_by=[dimension.business_key],
+        batch="opened_batch",
+        after=after,
+    )

@@ -1,9 +1,14 @@
-"""The three versioned dimensions: their columns, where these come from, and what opens a version."""
+"""The three versioned dimensions: their columns, their sources, and what opens a version."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import BEGINNING_OF_TIME, age
 from tillhouse.functions.text import trimmed
@@ -13,26 +18,27 @@ from tillhouse.sources.lookups import NOT_REPORTED, UNKNOWN
 from tillhouse.sources.staging import INITIAL_BATCH
 
 UNKNOWN_KEY = -1
+UNKNOWN_CODE = "N/A"
 CENT = Decimal("0.01")
 
 
 @dataclass(frozen=True)
 class Attribute:
-    """A column: its SQL `value` over a clean row and its `run_date`, and that of the unknown member."""
+    """A dimension's column, the `source` column it is filled from, and the unknown member's value."""
 
     name: str
     type: str
-    value: str
-    unknown: str = f"'{UNKNOWN}'"
+    source: str | None = None
+    unknown: Any = UNKNOWN
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A type 2 dimension. Version 0 is the unknown member, which takes the sales nothing else can.
 
-    `first_day` is the SQL expression for the start of a key's first version. `dictionary` names
-    the table that translates source ids into business keys, if the two differ. `version_column`
-    is what the version number is called beside a sale.
+    `derive` gives further source columns over a clean row and its `run_date`, among them the
+    `fecha_inicio` of a key's first version. `dictionary` names the table that translates source ids
+    into business keys, if the two differ. `version_column` is the version's name beside a sale.
     """
 
     name: str
@@ -43,7 +49,7 @@ class Dimension:
     key: Attribute
     attributes: tuple[Attribute, ...]
     tracked: tuple[Tracked, ...]
-    first_day: str
+    derive: Callable[[], dict[str, Column]]
     dictionary: str | None = None
 
     @property
@@ -55,27 +61,48 @@ class Dimension:
         return [attribute.name for attribute in self.attributes]
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind, _ in self._columns)
+    def columns(self) -> list[Attribute]:
+        return [
+            Attribute(self.surrogate_key, ID, unknown=UNKNOWN_KEY),
+            self.key,
+            Attribute("version", "int", unknown=0),
+            *self.attributes,
+            Attribute("fecha_inicio", "date", unknown=BEGINNING_OF_TIME),
+            Attribute("fecha_fin", "date", unknown=None),
+            Attribute("es_actual", "boolean", unknown=True),
+            Attribute("opened_batch", ID, unknown=INITIAL_BATCH),
+            Attribute("closed_batch", ID, unknown=None),
+        ]
 
     @property
-    def unknown_member(self) -> dict[str, str]:
-        """The SQL value of each column for the unknown member."""
-        return {name: f"cast({value} AS {kind})" for name, kind, value in self._columns}
+    def schema(self) -> str:
+        return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
     @property
-    def _columns(self) -> list[tuple[str, str, str]]:
-        return [
-            (self.surrogate_key, ID, str(UNKNOWN_KEY)),
-            (self.key.name, self.key.type, self.key.unknown),
-            ("version", "int", "0"),
-            *((column.name, column.type, column.unknown) for column in self.attributes),
-            ("fecha_inicio", "date", BEGINNING_OF_TIME),
-            ("fecha_fin", "date", "NULL"),
-            ("es_actual", "boolean", "true"),
-            ("opened_batch", ID, str(INITIAL_BATCH)),
-            ("closed_batch", ID, "NULL"),
-        ]
+    def unknown_member(self) -> dict[str, Any]:
+        return {column.name: column.unknown for column in self.columns}
+
+
+def _customer_values() -> dict[str, Column]:
+    return {
+        "age": age("birth_date", "run_date"),
+        "city": F.coalesce("city", F.lit(NOT_REPORTED)),
+        "province": F.coalesce("province", F.lit(NOT_REPORTED)),
+        "fecha_inicio": F.coalesce("registration_date", F.lit(BEGINNING_OF_TIME)),
+    }
+
+
+def _product_values() -> dict[str, Column]:
+    """The initial catalog has always been on sale; a later product is from its first run."""
+    initial, category = F.col("batch_no") == INITIAL_BATCH, F.col("category_name")
+    return {
+        "category_name": F.when(initial, category).otherwise(trimmed(category)),
+        "fecha_inicio": F.when(initial, BEGINNING_OF_TIME).otherwise(F.col("run_date")),
+    }
+
+
+def _store_values() -> dict[str, Column]:
+    return {"fecha_inicio": F.coalesce("opening_date", F.lit(BEGINNING_OF_TIME))}
 
 
 CUSTOMER = Dimension(
@@ -84,16 +111,16 @@ CUSTOMER = Dimension(
     entity=CUSTOMERS,
     surrogate_key="sk_cliente",
     version_column="cliente_version",
-    key=Attribute("id_cliente_bk", TEXT, "customer_code", "'N/A'"),
+    key=Attribute("id_cliente_bk", TEXT, "customer_code", UNKNOWN_CODE),
     attributes=(
-        Attribute("genero", TEXT, "gender", f"'{NOT_REPORTED}'"),
-        Attribute("edad", "int", age("birth_date", "run_date"), "NULL"),
+        Attribute("genero", TEXT, "gender", NOT_REPORTED),
+        Attribute("edad", "int", "age", None),
         Attribute("tipo_cliente", TEXT, "customer_type"),
-        Attribute("ciudad_cliente", TEXT, f"coalesce(city, '{NOT_REPORTED}')"),
-        Attribute("provincia_cliente", TEXT, f"coalesce(province, '{NOT_REPORTED}')"),
+        Attribute("ciudad_cliente", TEXT, "city"),
+        Attribute("provincia_cliente", TEXT, "province"),
     ),
     tracked=(Tracked("ciudad_cliente"), Tracked("provincia_cliente")),
-    first_day=f"coalesce(registration_date, {BEGINNING_OF_TIME})",
+    derive=_customer_values,
     dictionary="dict_clientes",
 )
 
@@ -103,24 +130,20 @@ PRODUCT = Dimension(
     entity=PRODUCTS,
     surrogate_key="sk_producto",
     version_column="producto_version",
-    key=Attribute("id_producto_bk", TEXT, "sku", "'N/A'"),
+    key=Attribute("id_producto_bk", TEXT, "sku", UNKNOWN_CODE),
     attributes=(
         Attribute("producto_nombre", TEXT, "product_name"),
         Attribute("marca_nombre", TEXT, "brand"),
-        Attribute(
-            "categoria_nombre",
-            TEXT,
-            f"if(batch_no = {INITIAL_BATCH}, category_name, {trimmed('category_name')})",
-        ),
-        Attribute("costo_unidad", MONEY, "unit_cost", "0"),
-        Attribute("precio_lista", MONEY, "list_price", "0"),
+        Attribute("categoria_nombre", TEXT, "category_name"),
+        Attribute("costo_unidad", MONEY, "unit_cost", 0),
+        Attribute("precio_lista", MONEY, "list_price", 0),
     ),
     tracked=(
         Tracked("costo_unidad", tolerance=CENT),
         Tracked("precio_lista", tolerance=CENT),
-        Tracked(trimmed("categoria_nombre")),
+        Tracked("categoria_nombre", compared_as=trimmed),
     ),
-    first_day=f"if(batch_no = {INITIAL_BATCH}, {BEGINNING_OF_TIME}, run_date)",
+    derive=_product_values,
     dictionary="dict_productos",
 )
 
@@ -130,14 +153,14 @@ STORE = Dimension(
     entity=STORES,
     surrogate_key="sk_sucursal",
     version_column="sucursal_version",
-    key=Attribute("id_sucursal_bk", ID, "store_id", str(UNKNOWN_KEY)),
+    key=Attribute("id_sucursal_bk", ID, "store_id", UNKNOWN_KEY),
     attributes=(
-        Attribute("superficie_m2", MEASURE, "surface_m2", "0"),
+        Attribute("superficie_m2", MEASURE, "surface_m2", 0),
         Attribute("ciudad_sucursal", TEXT, "city"),
         Attribute("provincia_sucursal", TEXT, "province"),
     ),
     tracked=(Tracked("superficie_m2"), Tracked("ciudad_sucursal"), Tracked("provincia_sucursal")),
-    first_day=f"coalesce(opening_date, {BEGINNING_OF_TIME})",
+    derive=_store_values,
 )
 
 DIMENSIONS = (CUSTOMER, PRODUCT, STORE)

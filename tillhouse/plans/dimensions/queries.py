@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.concurrency import for_each
 from tillhouse.functions.dates import BEGINNING_OF_TIME, month_start
 from tillhouse.operators.deliveries import changes_only, timeline
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.cleaning.tables import active_flag
 from tillhouse.plans.dimensions import calendar, dictionaries, history, replay
 from tillhouse.plans.dimensions.model import (
     CUSTOMER,
@@ -21,48 +20,40 @@ from tillhouse.plans.dimensions.model import (
     Dimension,
 )
 from tillhouse.plans.facts.deliveries import delivered_tickets
-from tillhouse.session import in_parallel
 from tillhouse.sources.entities import ORDERS, PRODUCTS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore
 
 PERIOD = ("fecha_inicio", "fecha_fin", "es_actual")
 
-# Source fields whose changes are reported, and whether the warehouse keeps their history.
+# Source fields whose changes are reported.
 WATCHED_FIELDS = {
-    CUSTOMER: {"city": True, "province": True, "region": False, "customer_type": False},
-    PRODUCT: {
-        "unit_cost": True,
-        "list_price": True,
-        "product_name": False,
-        "brand": False,
-        "active_flag": False,
-    },
-    STORE: {"surface_m2": True, "city": True, "province": True, "store_type": False},
+    CUSTOMER: ("city", "province", "region", "customer_type"),
+    PRODUCT: ("unit_cost", "list_price", "product_name", "brand", "active_flag"),
+    STORE: ("surface_m2", "city", "province", "store_type"),
 }
 
 
 def dim_calendar_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous calendar over the valid orders of the initial batch."""
-    orders = Staging.from_folder(spark, data_dir).initial().checked(ORDERS)
-    return calendar.spanning(orders.where("valid")).drop("added_batch")
+    orders = Staging.from_folder(spark, data_dir).initial().valid_with_repeats(ORDERS)
+    return calendar.spanning(orders).drop("added_batch")
 
 
 def dim_calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The initial calendar and just those further days on which later batches have sales."""
     staging = Staging.from_folder(spark, data_dir)
-    initial = calendar.spanning(staging.initial().checked(ORDERS).where("valid"))
+    initial = calendar.spanning(staging.initial().valid_with_repeats(ORDERS))
     return initial.unionByName(calendar.missing_days(initial, delivered_tickets(staging.later())))
 
 
 def _initial_dimension(staging: Staging, dimension: Dimension) -> DataFrame:
-    return history.build(dimension, replay.clean_rows(staging.initial(), dimension)).select(
-        dimension.business_key,
-        "version",
-        dimension.surrogate_key,
-        *dimension.attribute_names,
-        *PERIOD,
-    )
+    staging = staging.initial()
+    clean = replay.clean_rows(staging, dimension, infer_gender=True)
+    opened = materialize(history.first_versions(history.deliveries(staging, dimension, clean)))
+    keys = (dimension.business_key, "version", dimension.surrogate_key)
+    return history.new_table(dimension, opened).select(*keys, *dimension.attribute_names, *PERIOD)
 
 
 def dim_store_initial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +72,12 @@ def dim_customer_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_history(staging: Staging, dimension: Dimension) -> DataFrame:
-    spark = staging.spark
-    versions = [replay.versions(staging, dimension), history.unknown_member(spark, dimension)]
-    table = union_all(versions).select(
+    clean = replay.clean_rows(staging, dimension, infer_gender=True)
+    unknown = history.unknown_member(staging.spark, dimension)
+    table = union_all([replay.versions(staging, dimension, clean), unknown]).select(
         dimension.business_key, "version", "opened_batch", *dimension.attribute_names, *PERIOD
     )
-    return TableStore.temporary(spark).write(dimension.table, table)
+    return TableStore.temporary(staging.spark).write(dimension.table, table)
 
 
 def scd2_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +86,7 @@ def scd2_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored product history: a new category, or a cost or price over a cent off, opens one."""
+    """The stored product history: a new category, or an amount over a cent off, opens a version."""
     return _stored_history(Staging.from_folder(spark, data_dir), PRODUCT)
 
 
@@ -105,25 +96,25 @@ def scd2_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_product_with_deactivation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product history by id that tracks name and brand too, with gaps while a product is inactive."""
+    """Product history by id that tracks name and brand too, with gaps while it is inactive."""
     staging = Staging.from_folder(spark, data_dir)
     tracked = ("product_name", "brand", "unit_cost", "list_price")
-    rows = staging.with_run_date(staging.valid(PRODUCTS)).withColumns(
-        columns(active="active_flag <=> 'Y'")
+    rows = staging.valid(PRODUCTS).withColumns(
+        {"active": active_flag() == 1, "run_date": staging.run_date}
     )
-    events = changes_only(rows, "product_id", [f"if(active, struct({', '.join(tracked)}), NULL)"])
+    events = changes_only(rows, "product_id", [F.when(F.col("active"), F.struct(*tracked))])
     in_order = timeline("product_id")
-    periods = events.withColumns(
-        columns(fecha_fin=f"lead(run_date) {in_order}", next_active=f"lead(active) {in_order}")
-    )
-    return periods.where("active").selectExpr(
-        "product_id",
-        f"row_number() {in_order} AS version",
-        *tracked,
-        f"if(batch_no = {INITIAL_BATCH}, {BEGINNING_OF_TIME}, run_date) AS fecha_inicio",
-        "fecha_fin",
-        "next_active IS NULL AS es_actual",
-        "CASE WHEN next_active THEN 'UPDATE' WHEN NOT next_active THEN 'DEACTIVATE' END closed_by",
+    initial, next_active = F.col("batch_no") == INITIAL_BATCH, F.lead("active").over(in_order)
+    period = {
+        "fecha_inicio": F.when(initial, BEGINNING_OF_TIME).otherwise(F.col("run_date")),
+        "fecha_fin": F.lead("run_date").over(in_order),
+        "es_actual": next_active.isNull(),
+        "closed_by": F.when(next_active, "UPDATE").when(~next_active, "DEACTIVATE"),
+    }
+    return (
+        events.withColumns(period)
+        .where("active")
+        .select("product_id", F.row_number().over(in_order).alias("version"), *tracked, *period)
     )
 
 
@@ -133,11 +124,11 @@ def id_dictionary_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     with TableStore.temporary(spark).update() as update:
 
         def write(dimension: Dimension) -> DataFrame:
-            dictionary = dictionaries.newest(replay.entries(staging, dimension))
-            stored = update.replace(dimension.dictionary, dictionary)
-            return stored.selectExpr(f"'{dimension.dictionary}' AS dictionary", "*")
+            entries = dictionaries.entries(dimension, replay.clean_rows(staging, dimension))
+            stored = update.replace(dimension.dictionary, dictionaries.newest(entries))
+            return stored.select(F.lit(dimension.dictionary).alias("dictionary"), "*")
 
-        return union_all(in_parallel(spark, *(partial(write, each) for each in TRANSLATED)))
+        return union_all(for_each(spark, TRANSLATED, write))
 
 
 def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +136,17 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
 
     def keys(dimension: Dimension) -> DataFrame:
-        return history.build(dimension, replay.clean_rows(staging, dimension)).selectExpr(
-            f"'{dimension.name}' AS dimension",
-            f"string({dimension.business_key}) AS business_key",
+        versions = replay.versions(staging, dimension)
+        opened = materialize(versions.select(dimension.business_key, "version", "opened_batch"))
+        return history.new_table(dimension, opened).select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.business_key).cast("string").alias("business_key"),
             "version",
             "opened_batch",
-            f"{dimension.surrogate_key} AS sk",
+            F.col(dimension.surrogate_key).alias("sk"),
         )
 
-    return union_all(in_parallel(spark, *(partial(keys, each) for each in DIMENSIONS)))
+    return union_all(for_each(spark, DIMENSIONS, keys))
 
 
 def scd2_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,29 +154,30 @@ def scd2_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
 
     def events(dimension: Dimension) -> DataFrame:
-        keys = replay.entries(staging, dimension).select("batch_no", "business_key")
-        delivered = keys.dropna().distinct().selectExpr("batch_no", "true AS sent")
-        opened = replay.versions(staging, dimension).selectExpr("opened_batch batch_no", "version")
-        all_events = union_all([staging.batches.select("batch_no"), delivered, opened])
+        clean = replay.clean_rows(staging, dimension)
+        delivered = materialize(history.deliveries(staging, dimension, clean))
+        sent = delivered.selectExpr("opened_batch AS batch_no", "true AS sent")
+        versions = history.versions(dimension, delivered)
+        opened = versions.selectExpr("opened_batch AS batch_no", "version")
+        all_events = union_all([staging.batch_numbers, sent, opened])
         return all_events.withColumn("dimension", F.lit(dimension.name))
 
+    version, so_far = F.col("version"), timeline("dimension")
     counts = (
-        union_all(map(events, DIMENSIONS))
+        union_all(for_each(spark, DIMENSIONS, events))
         .groupBy("batch_no", "dimension")
         .agg(
-            *named(
-                delivered="count(sent)",
-                new_keys="count_if(version = 1)",
-                changed_keys="count_if(version > 1)",
-                unchanged_keys="count(sent) - count(version)",
-            )
+            F.count("sent").alias("delivered"),
+            F.count_if(version == 1).alias("new_keys"),
+            F.count_if(version > 1).alias("changed_keys"),
+            (F.count("sent") - F.count(version)).alias("unchanged_keys"),
         )
     )
     return counts.withColumns(
-        columns(
-            current_rows=f"sum(new_keys) {timeline('dimension')}",
-            total_rows=f"sum(new_keys + changed_keys) {timeline('dimension')}",
-        )
+        {
+            "current_rows": F.sum("new_keys").over(so_far),
+            "total_rows": F.sum(F.col("new_keys") + F.col("changed_keys")).over(so_far),
+        }
     )
 
 
@@ -193,54 +187,65 @@ def dimension_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def changes(dimension: Dimension) -> DataFrame:
         fields, key = WATCHED_FIELDS[dimension], dimension.entity.id
-        comparisons = ", ".join(
-            f"""struct('{name}' AS field, string(earlier.{name}) AS old_value,
-                       string({name}) AS new_value, {tracked} AS tracked)"""
-            for name, tracked in fields.items()
-        )
+        versioned = {rule.column for rule in dimension.tracked}
+        tracked = {column.source for column in dimension.attributes if column.name in versioned}
+
+        def comparison(field: str) -> Column:
+            return F.struct(
+                F.lit(field).alias("field"),
+                F.col("earlier")[field].cast("string").alias("old_value"),
+                F.col(field).cast("string").alias("new_value"),
+                F.lit(field in tracked).alias("tracked"),
+            )
+
         return (
             staging.valid(dimension.entity)
-            .withColumns(columns(earlier=f"lag(struct({', '.join(fields)})) {timeline(key)}"))
+            .withColumn("earlier", F.lag(F.struct(*fields)).over(timeline(key)))
             .where("earlier IS NOT NULL")
-            .selectExpr(
-                f"'{dimension.name}' AS entity",
-                f"{key} AS entity_id",
+            .select(
+                F.lit(dimension.name).alias("entity"),
+                F.col(key).alias("entity_id"),
                 "batch_no",
-                f"inline(array({comparisons}))",
+                F.inline(F.array(*map(comparison, fields))),
             )
-            .where("NOT old_value <=> new_value")
         )
 
-    return staging.with_run_date(union_all(map(changes, DIMENSIONS))).selectExpr(
-        "entity",
-        "entity_id",
-        "batch_no",
-        "field",
-        "old_value",
-        "new_value",
-        "run_date AS effective_date",
-        "tracked",
+    return (
+        union_all(map(changes, DIMENSIONS))
+        .where(~F.equal_null("old_value", "new_value"))
+        .select(
+            "entity",
+            "entity_id",
+            "batch_no",
+            "field",
+            "old_value",
+            "new_value",
+            staging.run_date.alias("effective_date"),
+            "tracked",
+        )
     )
 
 
 def customers_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers lived in each province at each month's end, and how many had moved there."""
+    """How many customers lived in each province at each month's end, and how many had moved."""
     staging = Staging.from_folder(spark, data_dir)
-    first_run, last_run = staging.batches.selectExpr("min(run_ts)", "max(run_ts)").first()
+    run_dates = [batch.run_ts.date() for batch in staging.batches]
+    first_run, last_run = F.lit(min(run_dates, default=None)), F.lit(max(run_dates, default=None))
     # A version is in force at the ends of the months from its first up to that before its last.
     # Versions that agree in these months are counted together before the months are spelled out.
-    months = replay.versions(staging, CUSTOMER).select(
-        "provincia_cliente",
-        "version",
-        F.greatest("fecha_inicio", F.lit(first_run and first_run.date())).alias("first"),
-        F.least(F.add_months("fecha_fin", -1), F.lit(last_run and last_run.date())).alias("last"),
+    cohorts = (
+        replay.versions(staging, CUSTOMER)
+        .groupBy(
+            "provincia_cliente",
+            month_start(F.greatest("fecha_inicio", first_run)).alias("first_month"),
+            month_start(F.least(F.add_months("fecha_fin", -1), last_run)).alias("last_month"),
+        )
+        .agg(F.count("*").alias("size"), F.count_if(F.col("version") > 1).alias("moved"))
     )
-    cohorts = months.groupBy(
-        "provincia_cliente", *named(first_month=month_start("first"), last_month=month_start("last"))
-    ).agg(*named(size="count(*)", moved="count_if(version > 1)"))
+    months = F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))
     return (
         cohorts.where("first_month <= last_month")
-        .withColumns(columns(month="explode(sequence(first_month, last_month, INTERVAL 1 MONTH))"))
-        .groupBy(*named(month_end="last_day(month)"), "provincia_cliente")
-        .agg(*named(customers="sum(size)", moved_customers="sum(moved)"))
+        .withColumn("month", F.explode(months))
+        .groupBy(F.last_day("month").alias("month_end"), "provincia_cliente")
+        .agg(F.sum("size").alias("customers"), F.sum("moved").alias("moved_customers"))
     )

@@ -5,35 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.cleaning import tables
-from tillhouse.plans.dimensions import dictionaries, history
-from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, Dimension
+from tillhouse.plans.dimensions import history
+from tillhouse.plans.dimensions.model import Dimension
+from tillhouse.sources.entities import CUSTOMERS, PRODUCTS
 from tillhouse.sources.staging import Staging
 
 
-def clean_rows(
-    staging: Staging, dimension: Dimension, survivors: DataFrame | None = None
-) -> DataFrame:
-    """The clean rows that feed a dimension. Pass the survivor map if it is already at hand."""
-    if dimension is CUSTOMER:
-        rows = tables.customers(staging, survivors or tables.survivors(staging))
-    elif dimension is PRODUCT:
-        rows = tables.products(staging)
-    else:
-        rows = tables.stores(staging)
-    return staging.stamp(rows, "fecha_carga")
+def clean_rows(staging: Staging, dimension: Dimension, *, infer_gender: bool = False) -> DataFrame:
+    """The clean rows that feed a dimension. Customers have a gender only if it is asked for."""
+    if dimension.entity is CUSTOMERS:
+        return tables.customers(staging, infer_gender=infer_gender)
+    return tables.products(staging) if dimension.entity is PRODUCTS else tables.stores(staging)
 
 
-def versions(
-    staging: Staging, dimension: Dimension, survivors: DataFrame | None = None
-) -> DataFrame:
-    """A dimension's versions after all batches, without surrogate keys or unknown member."""
-    return history.from_scratch(dimension, clean_rows(staging, dimension, survivors))
-
-
-def entries(staging: Staging, dimension: Dimension, survivors: DataFrame | None = None) -> DataFrame:
-    """The dictionary entries of all batches."""
-    if dimension is CUSTOMER:
-        rows = tables.surviving_customers(staging, survivors or tables.survivors(staging))
-    else:
-        rows = staging.valid(dimension.entity)
-    return dictionaries.entries(dimension, rows)
+def versions(staging: Staging, dimension: Dimension, clean: DataFrame | None = None) -> DataFrame:
+    """A dimension's versions after all batches. Pass its `clean_rows` if they are at hand."""
+    delivered = history.deliveries(staging, dimension, clean or clean_rows(staging, dimension))
+    return history.versions(dimension, delivered)

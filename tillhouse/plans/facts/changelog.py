@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.numbering import assign_keys, id_block
-from tillhouse.plans.facts.changes import NEW_LINE, NEW_TICKET, UPDATE
-from tillhouse.session import in_parallel
+from tillhouse.plans.facts import changes
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Update
+from tillhouse.storage.tables import TableStore, Update
 
 CHANGELOG = "fact_venta_changelog"
 SCHEMA = (
@@ -24,120 +21,75 @@ SCHEMA = (
     "line_count bigint, net_change decimal(38,2), ejecucion_etl string, detalle string"
 )
 
-# The columns of classified fact rows that entries are made from.
-SOURCE_COLUMNS = (
-    "batch_no",
-    "nro_ticket",
-    "order_detail_id",
-    "action",
-    "row_hash",
-    "hash_anterior",
-    "monto_neto",
-    "neto_anterior",
-)
-
-# Batches hold only new and re-sent tickets, so nearly every stored ticket is absent from them.
-# The log notes the lowest few as a spot check; it never removes a fact row.
-ABSENT_NOTES = 10
-
-
-def _lowest(tickets: DataFrame, per: str) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY {per} ORDER BY nro_ticket)"
-    return tickets.withColumns(columns(place=place)).where(f"place <= {ABSENT_NOTES}").drop("place")
-
-
-def presence(deliveries: DataFrame) -> DataFrame:
-    """Each `nro_ticket` with the sorted numbers of the batches that deliver it, `delivered_in`."""
-    return deliveries.groupBy("nro_ticket").agg(
-        *named(delivered_in="sort_array(collect_set(batch_no))")
+INSERT = "INSERT"
+UPDATE = "UPDATE"
+DELETE = "DELETE"
+
+
+def entries(classified: DataFrame, absent_tickets: DataFrame) -> DataFrame:
+    """One entry per new ticket, new line and updated line, and a note on each absent ticket."""
+    incoming = classified.where(F.col("batch_no") > INITIAL_BATCH)
+    notes = absent_tickets.coalesce(1).withColumns(
+        {
+            "tipo_cambio": F.lit(DELETE),
+            "line_count": F.lit(0),
+            "net_change": F.lit(0),
+            "detalle": F.lit("Ticket guardado que no figura en este lote"),
+        }
     )
+    return union_all([_new_tickets(incoming), _single_lines(incoming), notes])
 
 
-def delivering_batches(deliveries: DataFrame) -> list[int]:
-    """The incremental batches that deliver at least one ticket."""
-    later = deliveries.where(f"batch_no > {INITIAL_BATCH}").select("batch_no").distinct()
-    return sorted(row.batch_no for row in later.collect())
-
-
-def lowest_absent(tickets: DataFrame, batches: Sequence[int]) -> DataFrame:
-    """For each of `batches`, the lowest tickets of `presence` that came before it but not in it.
-
-    Tickets with the same deliveries are absent from the same batches, so only the lowest of each
-    kind are candidates. Spark cuts each kind down to these before it shuffles.
-    """
-    each_batch = f"explode(cast(array({', '.join(map(str, batches))}) AS array<bigint>))"
-    absent = (
-        _lowest(tickets, per="delivered_in")
-        .withColumns(columns(batch_no=each_batch))
-        .where("batch_no > delivered_in[0] AND NOT array_contains(delivered_in, batch_no)")
-    )
-    return _lowest(absent.select("batch_no", "nro_ticket"), per="batch_no")
-
-
-def entries(classified: DataFrame, other_tickets: DataFrame | None = None) -> DataFrame:
-    """One entry per new ticket, new line and updated line, and the notes on absent tickets.
-
-    `other_tickets` (`nro_ticket`, `batch_no`) are tickets of the fact that `classified` lacks.
-    """
-    incoming = classified.where(f"batch_no > {INITIAL_BATCH}")
-    new_tickets = (
-        incoming.where(f"action = '{NEW_TICKET}'")
+def _new_tickets(incoming: DataFrame) -> DataFrame:
+    return (
+        incoming.where(F.col("action") == changes.NEW_TICKET)
         .groupBy("nro_ticket", "batch_no")
         .agg(
-            *named(
-                order_detail_id="min(order_detail_id)",
-                tipo_cambio="'INSERT'",
-                hash_nuevo="min_by(row_hash, order_detail_id)",
-                line_count="count(*)",
-                net_change=total("monto_neto"),
-                detalle="'Insertadas ' || count(*) || ' líneas'",
-            )
+            F.min("order_detail_id").alias("order_detail_id"),
+            F.lit(INSERT).alias("tipo_cambio"),
+            F.min_by("row_hash", "order_detail_id").alias("hash_nuevo"),
+            F.count("*").alias("line_count"),
+            total("monto_neto").alias("net_change"),
         )
+        .withColumn("detalle", F.concat(F.lit("Insertadas "), "line_count", F.lit(" líneas")))
     )
-    single_lines = incoming.where(f"action IN ('{NEW_LINE}', '{UPDATE}')").select(
+
+
+def _single_lines(incoming: DataFrame) -> DataFrame:
+    updated = F.col("action") == changes.UPDATE
+    corrected = F.concat(F.lit("Línea corregida; neto anterior "), "neto_anterior")
+    detail = F.when(updated, corrected).otherwise("Nueva línea agregada a ticket existente")
+    return incoming.where(F.col("action").isin(changes.NEW_LINE, changes.UPDATE)).select(
         "nro_ticket",
         "batch_no",
         "order_detail_id",
+        F.when(updated, UPDATE).otherwise(INSERT).alias("tipo_cambio"),
         "hash_anterior",
-        *named(
-            tipo_cambio=f"if(action = '{UPDATE}', 'UPDATE', 'INSERT')",
-            hash_nuevo="row_hash",
-            line_count="1L",
-            net_change="monto_neto - coalesce(neto_anterior, 0)",
-            detalle=f"""if(action = '{UPDATE}',
-                           'Línea corregida; neto anterior ' || neto_anterior,
-                           'Nueva línea agregada a ticket existente')""",
-        ),
+        F.col("row_hash").alias("hash_nuevo"),
+        F.lit(1).alias("line_count"),
+        (F.col("monto_neto") - F.zeroifnull("neto_anterior")).alias("net_change"),
+        detail.alias("detalle"),
     )
-    tickets = classified.select("nro_ticket", "batch_no")
-    if other_tickets is not None:
-        tickets = tickets.unionByName(other_tickets)
-    notes = lowest_absent(presence(tickets), delivering_batches(classified)).withColumns(
-        columns(
-            tipo_cambio="'DELETE'",
-            line_count="0L",
-            net_change="0",
-            detalle="'Ticket guardado que no figura en este lote'",
-        )
-    )
-    return union_all([new_tickets, single_lines, notes])
+
+
+def last_id(store: TableStore) -> int:
+    """The id of the newest stored entry, or 0."""
+    return store.recall("last_change_id", 0)
 
 
 def append(update: Update, staging: Staging, new_entries: DataFrame, job: str) -> DataFrame:
     """Add entries to the stored log under the next free ids, and return them as read back."""
-    last_id = update.store.recall("last_change_id", 0)
-    stamped = materialize(staging.stamp(new_entries, "fecha_cambio"))
+    new_entries = materialize(new_entries)
     numbered = assign_keys(
-        stamped,
+        new_entries,
         "id_cambio",
-        spread_by=id_block("coalesce(order_detail_id, nro_ticket)"),
-        order_by="nro_ticket, order_detail_id",
-        after=last_id,
-    )
-    stored, added = in_parallel(
-        staging.spark,
-        lambda: update.append(CHANGELOG, numbered.withColumn("ejecucion_etl", F.lit(job))),
-        stamped.count,
+        spread_by=id_block(F.coalesce("order_detail_id", "nro_ticket")),
+        order_by=["nro_ticket", "order_detail_id"],
+        after=last_id(update.store),
     )
-    update.remember(last_change_id=last_id + added)
+    signed = numbered.withColumns({"fecha_cambio": staging.run_ts, "ejecucion_etl": F.lit(job)})
+    with side_by_side(staging.spark) as start:
+        added = start(new_entries.count)
+        stored = update.append(CHANGELOG, signed)
+    update.remember(last_change_id=last_id(update.store) + added.result())
     return stored

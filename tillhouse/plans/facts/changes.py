@@ -3,20 +3,24 @@
 A line is matched by its ticket and its three dimension versions. What a batch does to one such key
 depends only on what earlier batches sent for that key. So instead of applying batch after batch to
 the whole fact, each key's few deliveries are laid out in order and judged together.
+
+Most tickets come only once. Their headers show that, and their lines skip all of this.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.operators.deliveries import timeline
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleaning.quarantine import held_back
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.plans.cleaning.quarantine import AMBIGUOUS_LINE, held_back
 from tillhouse.plans.facts.rows import MEASURES
 from tillhouse.sources.entities import ORDER_DETAILS
+from tillhouse.sources.staging import Staging
+from tillhouse.storage.scratch import materialize
 
 NEW_TICKET = "NEW_TICKET"
 NEW_LINE = "NEW_LINE"
@@ -27,73 +31,90 @@ AMBIGUOUS = "AMBIGUOUS"
 # The batch number under which rows of the stored fact take part: before every real batch.
 STORED = -1
 
-# SQL condition for the classified rows that are, or become, rows of the fact.
-IS_FACT_ROW = f"action IN ('{NEW_TICKET}', '{NEW_LINE}')"
-
 # What an update replaces. Keys and date stay as they were inserted.
 REPLACED = (*MEASURES, "row_hash", "last_updated")
 
 
-def classify(rows: DataFrame, version_key: Sequence[str]) -> DataFrame:
+def flag_resent(orders: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add `resent` to clean orders: whether another batch, or the `stored` fact, has the ticket."""
+    if stored is not None:
+        orders = union_all([orders, stored.selectExpr("nro_ticket AS order_id").distinct()])
+    resent = F.count("*").over(Window.partitionBy("order_id")) > 1
+    return orders.withColumn("resent", resent).where("batch_no IS NOT NULL")
+
+
+def as_stored(fact: DataFrame) -> DataFrame:
+    """Rows of the stored fact as a batch that comes before all others."""
+    return fact.withColumn("batch_no", F.lit(STORED).cast("bigint"))
+
+
+def classify(
+    incoming: DataFrame, version_key: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
     """Add to each fact row what it does to the fact as the lower batches have left it.
 
+    `incoming` comes from `flag_resent` orders and should be materialized. `stored` are the fact's
+    rows of the same tickets; they are returned too, as new tickets of the batch `STORED`.
+
     `action` is the first that applies: NEW_TICKET if no lower batch has the ticket; AMBIGUOUS if
     the key occurs twice in the batch or in the fact; NEW_LINE if the fact lacks the key; else
     UNCHANGED or UPDATE. For these two, `hash_anterior` and `neto_anterior` are the matched row's.
     `correction` holds the values of the key's last UPDATE, if any; see `corrected`.
-
-    `rows` is read three times and should be materialized.
     """
     key = ["nro_ticket", *version_key]
-    return lookup(rows, _verdicts(rows, key), [*key, "batch_no"]).withColumns(
-        columns(action=f"coalesce(action, '{NEW_TICKET}')")
-    )
+    contested = incoming.where("resent")
+    if stored is not None:
+        contested = union_all([contested, as_stored(stored)])
+    judged = materialize(lookup(contested, _verdicts(contested, key), [*key, "batch_no"]))
+    return union_all([judged, incoming.where("NOT resent").withColumn("action", F.lit(NEW_TICKET))])
 
 
 def _verdicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One verdict per key and batch, for just the tickets that come in more than one batch."""
-    resent = (
-        rows.groupBy("nro_ticket")
-        .agg(*named(first_batch="min(batch_no)", last_batch="max(batch_no)"))
-        .where("last_batch > first_batch")
+    """One verdict per key and batch."""
+    first_batches = rows.groupBy("nro_ticket").agg(F.min("batch_no").alias("first_batch"))
+    sendings = rows.groupBy(*key, "batch_no").agg(
+        (F.count("*") > 1).alias("repeated"), F.min(F.struct(*REPLACED)).alias("sent")
     )
-    sendings = (
-        lookup(rows, resent, "nro_ticket", how="inner")
-        .groupBy(*key, "batch_no", *named(opens_ticket="batch_no = first_batch"))
-        .agg(*named(copies="count(*)", sent=f"min(struct({', '.join(REPLACED)}))"))
-    )
-    key_list = ", ".join(key)
+    batch, repeated, sent, held = map(F.col, ("batch_no", "repeated", "sent", "held"))
+    opens_ticket, in_order = batch == F.col("first_batch"), timeline(*key)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # Only a new ticket can put a key into the fact twice, and that blocks the key for good.
     # Otherwise the fact holds what the key's last unambiguous sending said.
-    with_fact = sendings.withColumns(
-        columns(
-            blocked=f"first(opens_ticket AND copies > 1) {timeline(key_list)}",
-            held=f"lag(if(copies = 1, sent, NULL)) IGNORE NULLS {timeline(key_list)}",
-        )
+    in_fact = {
+        "blocked": F.first(opens_ticket & repeated).over(in_order),
+        "held": F.last(F.when(~repeated, sent), ignorenulls=True).over(before),
+    }
+    verdict = (
+        F.when(opens_ticket, NEW_TICKET)
+        .when(F.col("blocked") | repeated, AMBIGUOUS)
+        .when(held.isNull(), NEW_LINE)
+        .when(held["row_hash"] == sent["row_hash"], UNCHANGED)
+        .otherwise(UPDATE)
     )
-    action = f"""CASE WHEN opens_ticket THEN '{NEW_TICKET}'
-                      WHEN blocked OR copies > 1 THEN '{AMBIGUOUS}'
-                      WHEN held IS NULL THEN '{NEW_LINE}'
-                      WHEN held.row_hash = sent.row_hash THEN '{UNCHANGED}'
-                      ELSE '{UPDATE}' END"""
-    matched = f"action IN ('{UPDATE}', '{UNCHANGED}')"
-    return with_fact.withColumns(columns(action=action)).selectExpr(
-        *key,
-        "batch_no",
-        "action",
-        f"if({matched}, held.row_hash, NULL) AS hash_anterior",
-        f"if({matched}, held.monto_neto, NULL) AS neto_anterior",
-        f"""max_by(sent, if(action = '{UPDATE}', batch_no, NULL))
-            OVER (PARTITION BY {key_list}) AS correction""",
+    matched = F.when(F.col("action").isin(UPDATE, UNCHANGED), held)
+    last_update = F.max_by(sent, F.when(F.col("action") == UPDATE, batch))
+    return (
+        lookup(sendings, first_batches, "nro_ticket")
+        .withColumns(in_fact)
+        .withColumn("action", verdict)
+        .select(
+            *key,
+            batch,
+            "action",
+            matched["row_hash"].alias("hash_anterior"),
+            matched["monto_neto"].alias("neto_anterior"),
+            last_update.over(Window.partitionBy(*key)).alias("correction"),
+        )
     )
 
 
 def corrected(classified: DataFrame) -> DataFrame:
-    """The fact rows among classified rows, with the values that their last update gave them."""
-    final = {name: f"coalesce(correction.{name}, {name})" for name in REPLACED}
-    return classified.where(IS_FACT_ROW).withColumns(columns(**final))
+    """The classified rows that are or become fact rows, with the values of their last update."""
+    final = {name: F.coalesce(f"correction.{name}", name) for name in REPLACED}
+    return classified.where(F.col("action").isin(NEW_TICKET, NEW_LINE)).withColumns(final)
 
 
-def ambiguous_lines(classified: DataFrame) -> DataFrame:
+def ambiguous_lines(staging: Staging, classified: DataFrame) -> DataFrame:
     """Quarantine entries for the lines that cannot be matched to one fact row."""
-    return held_back(classified.where(f"action = '{AMBIGUOUS}'"), ORDER_DETAILS, "línea ambigua")
+    ambiguous = classified.where(F.col("action") == AMBIGUOUS)
+    return held_back(staging, ambiguous, ORDER_DETAILS, AMBIGUOUS_LINE)

@@ -11,13 +11,14 @@ from tillhouse.sources.staging import Staging
 TICKET_IN_BATCH = ("order_id", "batch_no")
 
 
-def delivered_lines(staging: Staging) -> DataFrame:
-    """Valid lines as read, with the date, customer and store of their header."""
-    headers = staging.valid(ORDERS).select(*TICKET_IN_BATCH, "order_date", "customer_id", "store_id")
-    return lookup(staging.valid(ORDER_DETAILS), headers, TICKET_IN_BATCH, how="inner")
+def with_header(staging: Staging, lines: DataFrame) -> DataFrame:
+    """Those of the valid `lines` that have a header, with its date, customer and store."""
+    shown = ("order_date", "customer_id", "store_id")
+    headers = staging.valid(ORDERS).select(*TICKET_IN_BATCH, *shown)
+    return lookup(lines, headers, TICKET_IN_BATCH, how="inner")
 
 
 def delivered_tickets(staging: Staging) -> DataFrame:
     """Valid headers that have at least one valid line."""
-    with_lines = staging.checked(ORDER_DETAILS).where("valid").select(*TICKET_IN_BATCH).distinct()
+    with_lines = staging.valid_with_repeats(ORDER_DETAILS).select(*TICKET_IN_BATCH).distinct()
     return staging.valid(ORDERS).join(with_lines, list(TICKET_IN_BATCH), "left_semi")

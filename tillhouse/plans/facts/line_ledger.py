@@ -6,11 +6,12 @@ adds its lines a second time. This table is the view of sales that no correction
 
 from __future__ import annotations
 
-from tillhouse.functions import columns, named
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.operators.deliveries import changes_only
-from tillhouse.plans.cleaning.tables import DISCOUNT
-from tillhouse.plans.facts.deliveries import delivered_lines
-from tillhouse.sources.entities import ID, MEASURE, MONEY, ORDER_DETAILS
+from tillhouse.plans.facts.deliveries import with_header
+from tillhouse.sources.entities import DATE, ID, MEASURE, MONEY, ORDER_DETAILS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.tables import TableStore
 
@@ -18,7 +19,7 @@ LINE_LEDGER = "sales_by_line"
 
 VALUES = {
     "order_id": ID,
-    "order_date": "date",
+    "order_date": DATE,
     "customer_id": ID,
     "store_id": ID,
     "product_id": ID,
@@ -35,36 +36,50 @@ SCHEMA = (
 
 def upsert_lines(store: TableStore, staging: Staging) -> None:
     """Apply the batches that the ledger hasn't seen. Only new and changed lines are written."""
-    applied = store.recall("ledger_batch", INITIAL_BATCH - 1)
-    pending = staging.where(f"batch_no > {applied}")
-    sent = pending.raw(ORDER_DETAILS)
-    (last_batch,) = sent.selectExpr("max(batch_no)").first()
+    next_batch = store.recall("next_ledger_batch", INITIAL_BATCH)
+    pending = staging.between(next_batch)
     with store.update() as update:
         update.create(LINE_LEDGER, SCHEMA, keep_existing=True)
-        if last_batch is None:
+        if not pending.batches:
             return
-        states = (
-            delivered_lines(pending)
-            .withColumns(columns(discount_amount=DISCOUNT))
-            .select(
-                "order_detail_id",
-                *VALUES,
-                *named(inserted_batch="batch_no", changed_batch="batch_no", update_count="0"),
-            )
-        )
+        last_batch = pending.batches[-1].batch_no
+        single_batch = len(pending.batches) == 1
+        pending = staging.between(next_batch, last_batch)
+        lines = _as_inserted(pending)
         if LINE_LEDGER in store.tables:
-            states = states.unionByName(store.read(LINE_LEDGER, sent.select("order_detail_id")))
-        lines = (
-            changes_only(states, "order_detail_id", VALUES, by="changed_batch")
-            .groupBy("order_detail_id")
-            .agg(
-                *named(
-                    **{name: f"max_by({name}, changed_batch)" for name in VALUES},
-                    inserted_batch="min(inserted_batch)",
-                    changed_batch="max(changed_batch)",
-                    update_count="sum(update_count) + count(*) - 1",
-                )
-            )
+            sent_ids = pending.raw(ORDER_DETAILS).select("order_detail_id")
+            lines = _final_states(lines.unionByName(store.read(LINE_LEDGER, sent_ids)))
+        elif not single_batch:
+            lines = _final_states(lines)
+        changed = lines.where(F.col("changed_batch") >= next_batch)
+        update.upsert(LINE_LEDGER, changed, "order_detail_id")
+        update.remember(next_ledger_batch=last_batch + 1)
+
+
+def _as_inserted(staging: Staging) -> DataFrame:
+    """Each delivery of a line as the ledger row that it would be if it were the first."""
+    return (
+        with_header(staging, staging.valid(ORDER_DETAILS))
+        .withColumn("discount_amount", F.zeroifnull("discount_amount"))
+        .selectExpr(
+            "order_detail_id",
+            *VALUES,
+            "batch_no AS inserted_batch",
+            "batch_no AS changed_batch",
+            "0 AS update_count",
+        )
+    )
+
+
+def _final_states(states: DataFrame) -> DataFrame:
+    """One row per line from its successive states, each change of value counting as an update."""
+    return (
+        changes_only(states, "order_detail_id", VALUES, by="changed_batch")
+        .groupBy("order_detail_id")
+        .agg(
+            *(F.max_by(name, "changed_batch").alias(name) for name in VALUES),
+            F.min("inserted_batch").alias("inserted_batch"),
+            F.max("changed_batch").alias("changed_batch"),
+            (F.sum("update_count") + F.count("*") - 1).alias("update_count"),
         )
-        update.upsert(LINE_LEDGER, lines.where(f"changed_batch > {applied}"), "order_detail_id")
-        update.remember(ledger_batch=last_batch)
+    )

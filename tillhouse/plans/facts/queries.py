@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.measures import ratio, total
-from tillhouse.operators.deliveries import WITHIN_BATCH_SPAN
+from tillhouse.operators.deliveries import within_batch_span
 from tillhouse.operators.joins import lookup, union_all, with_batch_facts
 from tillhouse.operators.numbering import assign_keys, id_block, total_so_far
 from tillhouse.operators.versioning import in_force
 from tillhouse.plans.cleaning.quarantine import HELD_BACK
 from tillhouse.plans.dimensions import dictionaries
-from tillhouse.plans.dimensions import replay as master_replay
 from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
-from tillhouse.plans.facts import changelog, changes, line_ledger, replay
-from tillhouse.plans.facts.deliveries import delivered_lines, delivered_tickets
-from tillhouse.plans.facts.rows import MEASURES, with_measures
+from tillhouse.plans.facts import absence, changelog, changes, line_ledger, replay
+from tillhouse.plans.facts.deliveries import delivered_tickets, with_header
+from tillhouse.plans.facts.rows import MEASURES, Extent, with_measures
 from tillhouse.sources.entities import ORDER_DETAILS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
@@ -46,69 +46,66 @@ def fact_delta_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each incoming fact row does to the fact. Ambiguous lines are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    actions = materialize(
-        replay.classified(staging)
-        .where(f"batch_no > {INITIAL_BATCH}")
-        .selectExpr(
-            "batch_no",
-            "order_detail_id",
-            "nro_ticket",
-            "action",
-            "hash_anterior",
-            "row_hash AS hash_nuevo",
-        )
+    classified = replay.classified(staging).where(F.col("batch_no") > INITIAL_BATCH)
+    TableStore.temporary(spark).write(HELD_BACK, changes.ambiguous_lines(staging, classified))
+    return classified.withColumnRenamed("row_hash", "hash_nuevo").select(
+        "batch_no", "order_detail_id", "nro_ticket", "action", "hash_anterior", "hash_nuevo"
     )
-    ambiguous = staging.stamp(changes.ambiguous_lines(actions), "fecha_rechazo")
-    TableStore.temporary(spark).write(HELD_BACK, ambiguous)
-    return actions
 
 
 def cdc_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored change log of all later batches, with notes on tickets that they leave out."""
     staging = Staging.from_folder(spark, data_dir)
-    classified = materialize(replay.classified(staging).select(*changelog.SOURCE_COLUMNS))
+    sales = replay.all_sales(staging)
+    with side_by_side(spark) as start:
+        classified = start(changes.classify, sales, replay.VERSION_KEY)
+        extent = Extent.of(sales)
+        later = [batch_no for batch_no in extent.batches if batch_no > INITIAL_BATCH]
+        absent = absence.find_lowest_absent(sales, later, extent.tickets)
+    entries = changelog.entries(classified.result(), absent)
     with TableStore.temporary(spark).update() as update:
         update.create(changelog.CHANGELOG, changelog.SCHEMA)
-        stored = changelog.append(update, staging, changelog.entries(classified), "cdc_changelog")
+        stored = changelog.append(update, staging, entries, "cdc_changelog")
     return stored.drop("id_cambio", "net_change", "ejecucion_etl")
 
 
 def cdc_absent_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per later batch, its new and re-sent tickets, and the stored ones that it doesn't mention."""
     staging = Staging.from_folder(spark, data_dir)
-    delivered = delivered_tickets(staging).selectExpr("order_id AS nro_ticket", "batch_no")
-    tickets = materialize(changelog.presence(delivered))
-    sendings = tickets.selectExpr("posexplode(delivered_in) AS (times_before, batch_no)")
-    counts = sendings.groupBy("batch_no").agg(
-        *named(new_tickets="count_if(times_before = 0)", resent_tickets="count_if(times_before > 0)")
-    )
-    logged = (
-        changelog.lowest_absent(tickets, changelog.delivering_batches(sendings))
+    delivered = delivered_tickets(staging).withColumnRenamed("order_id", "nro_ticket")
+    tickets = materialize(absence.presence(delivered))
+    events = [
+        staging.batch_numbers,
+        tickets.select(F.posexplode("delivered_in").alias("times_before", "batch_no")),
+        absence.lowest_absent(tickets, [batch.batch_no for batch in staging.batches]),
+    ]
+    # A batch that delivers no ticket at all misses none.
+    delivers, times_before = F.count("times_before") > 0, F.col("times_before")
+    counts = (
+        union_all(events)
         .groupBy("batch_no")
         .agg(
-            *named(
-                logged_tickets="int(count(*))",
-                first_absent="min(nro_ticket)",
-                last_logged="max(nro_ticket)",
-            )
+            delivers.alias("delivers"),
+            F.count_if(times_before == 0).alias("new_tickets"),
+            F.count_if(times_before > 0).alias("resent_tickets"),
+            F.when(delivers, F.count("nro_ticket").cast("int")).alias("logged_tickets"),
+            F.when(delivers, F.min("nro_ticket")).alias("first_absent"),
+            F.when(delivers, F.max("nro_ticket")).alias("last_logged"),
         )
     )
-    return (
-        with_batch_facts(with_batch_facts(staging.batches, counts), logged)
-        .fillna(0, ["new_tickets", "resent_tickets", "logged_tickets"])
-        .withColumns(columns(held=f"{total_so_far('new_tickets')} - new_tickets"))
-        .where(f"batch_no > {INITIAL_BATCH}")
-        .selectExpr(
-            "batch_no",
-            "held AS warehouse_tickets",
-            "new_tickets",
-            "resent_tickets",
-            "if(new_tickets + resent_tickets > 0, held - resent_tickets, 0) AS absent_tickets",
-            "logged_tickets",
-            "first_absent",
-            "last_logged",
-        )
+    held = total_so_far("new_tickets") - F.col("new_tickets")
+    report = counts.select(
+        "batch_no",
+        held.alias("warehouse_tickets"),
+        "new_tickets",
+        "resent_tickets",
+        F.when(F.col("delivers"), held - F.col("resent_tickets")).alias("absent_tickets"),
+        "logged_tickets",
+        "first_absent",
+        "last_logged",
     )
+    later = report.where(F.col("batch_no") > INITIAL_BATCH)
+    return later.fillna(0, ["absent_tickets", "logged_tickets"])
 
 
 def cdc_upsert_by_line_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,18 +118,19 @@ def cdc_upsert_by_line_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless key for each line in the batch it first enters with, and that batch's key range."""
-    lines = delivered_lines(Staging.from_folder(spark, data_dir))
-    entering = materialize(lines.groupBy("order_detail_id").agg(*named(batch_no="min(batch_no)")))
-    ranges = (
-        entering.groupBy("batch_no")
-        .agg(*named(size="count(*)"))
-        .withColumns(columns(last_sk=total_so_far("size")))
+    staging = Staging.from_folder(spark, data_dir)
+    lines = with_header(staging, staging.valid_with_repeats(ORDER_DETAILS))
+    first_batch = F.min("batch_no").alias("batch_no")
+    entering = materialize(lines.groupBy("order_detail_id").agg(first_batch))
+    sizes, last_key = entering.groupBy("batch_no").count(), total_so_far("count")
+    ranges = sizes.coalesce(1).select(
+        "batch_no", (last_key - F.col("count") + 1).alias("first_sk"), last_key.alias("last_sk")
     )
     keyed = assign_keys(
-        entering, "sk_venta", spread_by=id_block("order_detail_id"), order_by="order_detail_id"
+        entering, "sk_venta", spread_by=id_block("order_detail_id"), order_by=["order_detail_id"]
     )
-    return with_batch_facts(keyed, ranges).selectExpr(
-        "order_detail_id", "batch_no", "sk_venta", "last_sk - size + 1 AS first_sk", "last_sk"
+    return with_batch_facts(keyed, ranges).select(
+        "order_detail_id", "batch_no", "sk_venta", "first_sk", "last_sk"
     )
 
 
@@ -141,14 +139,15 @@ def _unknown_members(sales: DataFrame, *carried: str, with_every_sale: bool = Fa
 
     `with_every_sale` adds a row without a dimension for each sale, to count them in the same pass.
     """
-    gaps = [
-        f"""struct('{each.name}' AS dimension, {each.entity.id} AS source_id,
-                   {each.version_column} = 0 AS listed)"""
-        for each in DIMENSIONS
-    ]
+
+    def gap(dimension: str | None, source_id: Column, listed: Column) -> Column:
+        name = F.lit(dimension).alias("dimension")
+        return F.struct(name, source_id.alias("source_id"), listed.alias("listed"))
+
+    gaps = [gap(d.name, F.col(d.entity.id), F.col(d.version_column) == 0) for d in DIMENSIONS]
     if with_every_sale:
-        gaps.append("struct(string(NULL) AS dimension, bigint(NULL) AS source_id, true AS listed)")
-    return sales.selectExpr(*carried, f"inline(array({', '.join(gaps)}))").where("listed")
+        gaps.append(gap(None, F.lit(None), F.lit(True)))
+    return sales.select(*carried, F.inline(F.array(*gaps))).where("listed")
 
 
 def unknown_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,26 +156,31 @@ def unknown_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     master = replay.master_data(staging)
 
     def known_keys(dimension: Dimension) -> DataFrame:
-        keys = dictionaries.over_time(master_replay.entries(staging, dimension, master.survivors))
-        return keys.where("business_key IS NOT NULL").selectExpr(
-            f"'{dimension.name}' AS dimension", "source_id", "from_batch", "until_batch"
-        )
+        keys = dictionaries.over_time(dictionaries.entries(dimension, master.clean[dimension]))
+        return keys.dropna(subset="business_key").withColumn("dimension", F.lit(dimension.name))
 
     sales = replay.incoming(staging.later(), master)
     per_id = (
         _unknown_members(sales, "batch_no", "monto_neto", with_every_sale=True)
         .groupBy("source_id", "dimension", "batch_no")
-        .agg(*named(lines="count(*)", net=total("monto_neto")))
+        .agg(F.count("*").alias("lines"), total("monto_neto").alias("net"))
+    )
+    cause = (
+        F.when(F.isnull("source_id"), "NULL_ID")
+        .when(F.isnull("from_batch"), "NO_KEY")
+        .otherwise("NO_VERSION")
     )
-    cause = """CASE WHEN source_id IS NULL THEN 'NULL_ID'
-                    WHEN from_batch IS NULL THEN 'NO_KEY' ELSE 'NO_VERSION' END"""
     keys = union_all(map(known_keys, DIMENSIONS))
-    all_lines = "sum(if(dimension IS NULL, line_count, 0)) OVER (PARTITION BY batch_no)"
+    all_lines = F.sum(F.when(F.isnull("dimension"), F.col("line_count")))
     return (
-        lookup(per_id, keys, ["source_id", "dimension"], where=WITHIN_BATCH_SPAN)
-        .groupBy("batch_no", "dimension", *named(cause=cause))
-        .agg(*named(line_count="sum(lines)", source_ids="count(source_id)", net_total=total("net")))
-        .withColumns(columns(share=ratio("line_count", all_lines)))
+        lookup(per_id, keys, ["source_id", "dimension"], where=within_batch_span())
+        .groupBy("batch_no", "dimension", cause.alias("cause"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("source_id").alias("source_ids"),
+            total("net").alias("net_total"),
+        )
+        .withColumn("share", ratio("line_count", all_lines.over(Window.partitionBy("batch_no"))))
         .where("dimension IS NOT NULL")
     )
 
@@ -186,10 +190,10 @@ def late_dimension_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
     master = replay.master_data(staging)
     final_versions = union_all(
-        by_id.where("until_batch IS NULL").selectExpr(
-            f"'{dimension.name}' AS dimension",
-            f"{dimension.entity.id} AS source_id",
-            f"string({dimension.business_key}) AS business_key",
+        by_id.where("until_batch IS NULL").select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.entity.id).alias("source_id"),
+            F.col(dimension.business_key).cast("string").alias("business_key"),
             "version",
             "fecha_inicio",
             "fecha_fin",
@@ -198,10 +202,7 @@ def late_dimension_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sales = replay.incoming(staging.later(), master)
     unresolved = _unknown_members(sales, "batch_no", "order_detail_id", "order_date")
+    on_day = in_force("order_date")
     return lookup(
-        unresolved,
-        final_versions,
-        ["source_id", "dimension"],
-        where=in_force("order_date"),
-        how="inner",
+        unresolved, final_versions, ["source_id", "dimension"], where=on_day, how="inner"
     ).select("batch_no", "order_detail_id", "dimension", "business_key", "version")

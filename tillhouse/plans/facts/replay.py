@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.plans.cleaning import tables
-from tillhouse.plans.dimensions import replay
-from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
+from tillhouse.plans.dimensions import dictionaries, replay
+from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from tillhouse.plans.facts import changes
-from tillhouse.plans.facts.rows import fact_rows, versions_by_id
-from tillhouse.session import in_parallel
+from tillhouse.plans.facts.rows import fact_rows, versions_by_id, with_row_hash
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
@@ -23,48 +23,60 @@ VERSION_KEY = tuple(
     name for dimension in DIMENSIONS for name in (dimension.business_key, dimension.version_column)
 )
 
+# Attributes that sales carry along besides the `VERSION_KEY`.
+_CARRIED = {PRODUCT: ["categoria_nombre"]}
+
 
 @dataclass(frozen=True)
 class MasterData:
-    """What sales are resolved against: the survivor map, and each dimension's versions by id."""
+    """What sales are resolved against: each dimension's clean rows and its versions by id."""
 
-    survivors: DataFrame
+    clean: dict[Dimension, DataFrame]
     by_id: dict[Dimension, DataFrame]
+    survivor_ids: DataFrame
 
 
 def master_data(staging: Staging) -> MasterData:
     """Materialize the master data of all batches, so that its joins are planned by true size."""
 
-    def by_id(dimension: Dimension, *shown: str, survivors: DataFrame | None = None) -> DataFrame:
-        versions = replay.versions(staging, dimension, survivors)
-        entries = replay.entries(staging, dimension, survivors)
-        shown = (dimension.business_key, "version", *shown)
-        return materialize(versions_by_id(dimension, versions, entries, shown))
+    def clean_rows(dimension: Dimension) -> DataFrame:
+        rows = replay.clean_rows(staging, dimension)
+        return materialize(rows) if dimension.dictionary else rows
 
-    def customer_data() -> tuple[DataFrame, DataFrame]:
-        survivor_ids = materialize(tables.survivors(staging))
-        return survivor_ids, by_id(CUSTOMER, survivors=survivor_ids)
+    def by_id(dimension: Dimension) -> DataFrame:
+        rows = clean[dimension].result()
+        versions = replay.versions(staging, dimension, rows)
+        shown = (dimension.business_key, "version", *_CARRIED.get(dimension, ()))
+        entries = dictionaries.entries(dimension, rows)
+        return materialize(versions_by_id(dimension, versions, entries, shown))
 
-    (survivors, customers), products, stores = in_parallel(
-        staging.spark,
-        customer_data,
-        lambda: by_id(PRODUCT, "categoria_nombre"),
-        lambda: by_id(STORE),
+    with side_by_side(staging.spark) as start:
+        clean = {dimension: start(clean_rows, dimension) for dimension in DIMENSIONS}
+        resolved = {dimension: start(by_id, dimension) for dimension in DIMENSIONS}
+        survivor_ids = materialize(tables.survivor_ids(staging, clean[CUSTOMER].result()))
+    return MasterData(
+        {dimension: rows.result() for dimension, rows in clean.items()},
+        {dimension: rows.result() for dimension, rows in resolved.items()},
+        survivor_ids,
     )
-    return MasterData(survivors, {CUSTOMER: customers, PRODUCT: products, STORE: stores})
 
 
 def incoming(staging: Staging, master: MasterData) -> DataFrame:
     """The fact rows that the batches of `staging` bring."""
-    orders = staging.stamp(tables.orders(staging, master.survivors), "fecha_carga")
-    return fact_rows(orders, tables.order_details(staging), master.by_id)
+    orders = changes.flag_resent(tables.orders(staging, master.survivor_ids))
+    return fact_rows(staging, orders, tables.order_details(staging), master.by_id)
+
+
+def all_sales(staging: Staging) -> DataFrame:
+    """The `incoming` rows of all batches, materialized. The hash is left to those who need it."""
+    rows = incoming(staging, master_data(staging))
+    source_ids = (dimension.entity.id for dimension in DIMENSIONS)
+    return with_row_hash(materialize(rows.drop("order_date", "row_hash", *source_ids)))
 
 
 def classified(staging: Staging) -> DataFrame:
     """The fact rows of all batches, each with its action. The initial batch is all new tickets."""
-    rows = incoming(staging, master_data(staging))
-    source_columns = ("order_date", *(dimension.entity.id for dimension in DIMENSIONS))
-    return changes.classify(materialize(rows.drop(*source_columns)), VERSION_KEY)
+    return changes.classify(all_sales(staging), VERSION_KEY)
 
 
 def final_fact(staging: Staging) -> DataFrame:

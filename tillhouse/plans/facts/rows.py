@@ -3,36 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.dates import day_key
 from tillhouse.functions.measures import extended_amount, row_hash
-from tillhouse.operators.deliveries import WITHIN_BATCH_SPAN
+from tillhouse.operators.deliveries import within_batch_span
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versioning import in_force_after_batch
-from tillhouse.plans.cleaning.tables import DISCOUNT
 from tillhouse.plans.dimensions import dictionaries
 from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, Dimension
 from tillhouse.plans.facts.deliveries import TICKET_IN_BATCH
-from tillhouse.sources.staging import INITIAL_BATCH
+from tillhouse.sources.staging import INITIAL_BATCH, Staging
 
 # The measures of a sale, in the order in which they are hashed.
-MEASURES = {
-    "cantidad_vendida": "quantity",
-    "precio_unitario": "unit_price",
-    "monto_bruto": extended_amount("quantity", "unit_price"),
-    "descuento_aplicado": DISCOUNT,
-    "monto_neto": "net_amount",
-}
-
-_VALIDITY = ("from_batch", "until_batch", "opened_batch", "closed_batch", "fecha_inicio", "fecha_fin")
+MEASURES = (
+    "cantidad_vendida",
+    "precio_unitario",
+    "monto_bruto",
+    "descuento_aplicado",
+    "monto_neto",
+)
+
+_LINE_VALUES = ("quantity", "unit_price", "discount_amount", "net_amount")
+_VALIDITY = (
+    "from_batch",
+    "until_batch",
+    "opened_batch",
+    "closed_batch",
+    "fecha_inicio",
+    "fecha_fin",
+)
 
 
 def with_measures(lines: DataFrame) -> DataFrame:
-    """Add the five measures and their `row_hash` to typed ticket lines."""
-    return lines.withColumns(columns(**MEASURES)).withColumns(columns(row_hash=row_hash(MEASURES)))
+    """Replace the values of typed ticket lines by the five measures and their `row_hash`."""
+    measures = {
+        "cantidad_vendida": F.col("quantity"),
+        "precio_unitario": F.col("unit_price"),
+        "monto_bruto": extended_amount("quantity", "unit_price"),
+        "descuento_aplicado": F.zeroifnull("discount_amount"),
+        "monto_neto": F.col("net_amount"),
+    }
+    return with_row_hash(lines.withColumns(measures).drop(*_LINE_VALUES))
+
+
+def with_row_hash(sales: DataFrame) -> DataFrame:
+    """Add the hash that says whether a sale has changed: of its values, not of their spelling."""
+    return sales.withColumn("row_hash", row_hash(*MEASURES))
 
 
 def versions_by_id(
@@ -40,7 +60,8 @@ def versions_by_id(
 ) -> DataFrame:
     """The versions that each source id has stood for, and when; `shown` are their columns to use.
 
-    Joining dictionary and dimension first, on the small side, leaves one join for the sales.
+    Joining dictionary `entries` and dimension first, on the small side, leaves one join for the
+    sales. A dimension without a dictionary needs no entries.
     """
     source_id, key = dimension.entity.id, dimension.business_key
     members = versions.where("version > 0")
@@ -49,43 +70,64 @@ def versions_by_id(
         keys = keys.withColumnsRenamed({"source_id": source_id, "business_key": key})
         members = lookup(keys, members, key, how="inner")
     else:
-        always = {source_id: key, "from_batch": str(INITIAL_BATCH), "until_batch": "bigint(NULL)"}
-        members = members.withColumns(columns(**always))
+        always = {"from_batch": F.lit(INITIAL_BATCH), "until_batch": F.lit(None).cast("bigint")}
+        members = members.withColumns({source_id: F.col(key), **always})
     return members.select(source_id, *_VALIDITY, *shown)
 
 
 def as_was(sales: DataFrame, dimension: Dimension, by_id: DataFrame) -> DataFrame:
     """Add the columns of the version in force on the day of sale, as known after the sale's batch.
 
-    A sale without one gets the unknown member; no row is added or lost. The initial batch has no
-    history to go by, so its sales take the only version there is, whatever their date.
+    A sale without one gets the unknown member; no row is added or lost.
     """
-    source_id = dimension.entity.id
-    dated = in_force_after_batch("order_date", "batch_no")
-    applies = f"if(batch_no = {INITIAL_BATCH}, opened_batch = {INITIAL_BATCH}, {dated})"
-    found = lookup(sales, by_id, source_id, where=f"{WITHIN_BATCH_SPAN} AND {applies}")
+    source_id, unknown = dimension.entity.id, dimension.unknown_member
     shown = (name for name in by_id.columns if name not in (source_id, *_VALIDITY))
-    values = {name: f"coalesce({name}, {dimension.unknown_member[name]})" for name in shown}
-    return found.select(*sales.columns, *named(**values)).withColumnRenamed(
-        "version", dimension.version_column
+    return (
+        lookup(sales, by_id, source_id, where=_applies_to_sale())
+        .drop(*_VALIDITY)
+        .withColumns({name: F.coalesce(name, F.lit(unknown[name])) for name in shown})
+        .withColumnRenamed("version", dimension.version_column)
     )
 
 
-def fact_rows(orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]) -> DataFrame:
+@cache
+def _applies_to_sale() -> Column:
+    batch, day = F.col("batch_no"), F.col("order_date")
+    known = within_batch_span() & (F.col("opened_batch") <= batch)
+    still_open = F.isnull("closed_batch") | (F.col("closed_batch") > batch)
+    covers_day = (F.col("fecha_inicio") <= day) & (still_open | (day < F.col("fecha_fin")))
+    # The initial batch has no history to go by: its sales take the only version there is.
+    return known & ((batch == INITIAL_BATCH) | covers_day)
+
+
+def fact_rows(
+    staging: Staging, orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]
+) -> DataFrame:
     """One row per clean line whose batch has its clean order, with source ids and versions.
 
     Customer and store are resolved once per order, before the lines multiply the rows.
     """
-    headers = orders.selectExpr(
-        *TICKET_IN_BATCH,
-        "order_date",
-        "customer_id",
-        "store_id",
-        f"{day_key('order_date')} AS sk_tiempo",
-        "fecha_carga AS last_updated",
-    )
+    headers = orders.drop("source_customer_id", "net_amount")
     headers = as_was(as_was(headers, CUSTOMER, by_id[CUSTOMER]), STORE, by_id[STORE])
-    line_values = ("quantity", "unit_price", "discount_amount", "net_amount")
-    lines = lines.select("order_detail_id", *TICKET_IN_BATCH, "product_id", *line_values)
-    sales = as_was(lookup(lines, headers, TICKET_IN_BATCH, how="inner"), PRODUCT, by_id[PRODUCT])
-    return with_measures(sales).drop(*line_values).withColumnRenamed("order_id", "nro_ticket")
+    sales = lookup(lines.drop("discount_pct"), headers, TICKET_IN_BATCH, how="inner")
+    return (
+        with_measures(as_was(sales, PRODUCT, by_id[PRODUCT]))
+        .withColumns({"sk_tiempo": day_key("order_date"), "last_updated": staging.run_ts})
+        .withColumnRenamed("order_id", "nro_ticket")
+    )
+
+
+@dataclass(frozen=True)
+class Extent:
+    """A number of fact rows, their batches, and their lowest and highest ticket if any."""
+
+    rows: int
+    batches: list[int]
+    tickets: list[int]
+
+    @classmethod
+    def of(cls, sales: DataFrame) -> Extent:
+        rows, batches, *tickets = sales.agg(
+            F.count("*"), F.collect_set("batch_no"), F.min("nro_ticket"), F.max("nro_ticket")
+        ).first()
+        return cls(rows, sorted(batches), tickets if rows else [])

@@ -1 +1 @@
-"""Files that arrive as rows of a landing table: staging them, and trying out testing drops."""
+"""Raw staging of delivered CSV files, from a drop folder or from the rows of a landing table."""

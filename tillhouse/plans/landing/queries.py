@@ -10,7 +10,14 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import checked, with_ids
 from tillhouse.plans.landing import staging
 from tillhouse.sources.csv_text import entity_records
-from tillhouse.sources.entities import CATEGORIES, CUSTOMERS, ORDER_DETAILS, PRODUCTS
+from tillhouse.sources.entities import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_DETAILS,
+    PRODUCTS,
+    SUPPLIERS,
+    Entity,
+)
 from tillhouse.sources.lookups import NO_CATEGORY
 from tillhouse.sources.staging import LANDING_FILES, read_table
 from tillhouse.storage.tables import TableStore
@@ -59,11 +66,43 @@ def category_fallback_from_files(spark: SparkSession, data_dir: str) -> DataFram
     listed = earliest(categories, "drop_id", "category_id", by="record_no").selectExpr(
         "drop_id", "category_id", "category_name AS listed_name"
     )
-    chosen = "if(has_names, category_name, listed_name)"
-    return lookup(with_ids(products, PRODUCTS), listed, ["drop_id", "category_id"]).selectExpr(
+    has_names = F.col("has_names")
+    name = F.when(has_names, F.col("category_name")).otherwise(F.col("listed_name"))
+    origin = F.when(name.isNull(), "DEFAULT").when(has_names, "FILE").otherwise("LOOKUP")
+    return lookup(with_ids(products, PRODUCTS), listed, ["drop_id", "category_id"]).select(
         "file_id",
         "record_no",
         "product_id",
-        f"coalesce({chosen}, '{NO_CATEGORY}') AS category_name",
-        f"if({chosen} IS NULL, 'DEFAULT', if(has_names, 'FILE', 'LOOKUP')) AS origin",
+        F.coalesce(name, F.lit(NO_CATEGORY)).alias("category_name"),
+        origin.alias("origin"),
+    )
+
+
+def supplier_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop, the product records whose supplier is null, only in other drops, or in none.
+
+    Suppliers come only as files, so the check of the batched tables cannot cover this relation.
+    """
+    files = read_table(spark, data_dir, LANDING_FILES)
+
+    def supplier_ids(entity: Entity) -> DataFrame:
+        records = with_ids(staging.records_of(files, entity, "drop_id"), entity)
+        return records.groupBy("supplier_id", "drop_id").count()
+
+    listed = supplier_ids(SUPPLIERS).withColumnRenamed("count", "in_drop")
+    anywhere = listed.groupBy("supplier_id").agg(F.sum("in_drop").alias("in_any_drop"))
+    references = supplier_ids(PRODUCTS).join(listed, ["supplier_id", "drop_id"], "left")
+    kind = (
+        F.when(F.isnull("supplier_id"), "null_refs")
+        .when(F.isnull("in_any_drop"), "dangling_refs")
+        .when(F.isnull("in_drop"), "other_drop_refs")
+    )
+    counts = (
+        F.sum(F.when(kind == name, F.col("count")).otherwise(0)).alias(name)
+        for name in ("null_refs", "other_drop_refs", "dangling_refs")
+    )
+    return (
+        lookup(references, anywhere, "supplier_id")
+        .groupBy("drop_id")
+        .agg(F.sum("count").alias("product_records"), *counts)
     )

@@ -1,24 +1,25 @@
-"""Raw staging of landed files, one table per entity, and validation of testing drops."""
+"""Raw staging of the files in a landing table, and validation of its testing drops."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.frames import schema_of
-from tillhouse.functions import columns
+from tillhouse.concurrency import side_by_side
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.validation import checked, rejects, with_ids
-from tillhouse.session import in_parallel
 from tillhouse.sources.csv_text import entity_records, parse_files
 from tillhouse.sources.entities import ENTITIES, VALIDATED, Entity
 from tillhouse.sources.load_types import LoadType
-from tillhouse.storage.scratch import scratch_path, scratch_scope
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore
 
+LOADED = "LOADED"
+SKIPPED = "SKIPPED"
+ERROR = "ERROR"
+
 FILE_LOG = "staged_files"
 FILE_LOG_SCHEMA = (
     "file_id bigint, drop_id bigint, load_type string, entity string, status string, "
@@ -45,31 +46,33 @@ def records_of(files: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     return entity_records(entity_files(files, [entity]), entity, "file_id", *carried)
 
 
+def _parsed_once(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """`entity_files` from one scan, in scratch partitions so that each entity reads only its own."""
+    return materialize(entity_files(files, entities), partition_by="entity")
+
+
+def _records_in(parsed: DataFrame, entity: Entity) -> DataFrame:
+    return entity_records(parsed.where(F.col("entity") == entity.name), entity, *ORIGIN)
+
+
 def write_staged(files: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    """Pass every entity's raw records and the file log to `write`, and return the written log.
-
-    Files are parsed once, into scratch partitions by entity, so each table reads only its own.
-    """
-    spark = files.sparkSession
-    parsed, path = entity_files(files, ENTITIES), scratch_path(spark)
-    parsed.write.partitionBy("entity").parquet(path)
-    parsed = spark.read.schema(schema_of(parsed)).parquet(path)
-
-    tables = {
-        entity.staged_table: entity_records(
-            parsed.where(f"entity = '{entity.name}'"), entity, *ORIGIN
+    """Pass every entity's raw records and the file log to `write`, and return the written log."""
+    parsed = _parsed_once(files, ENTITIES)
+
+    def write_records(entity: Entity) -> None:
+        write(entity.staged_table, _records_in(parsed, entity))
+
+    with side_by_side(files.sparkSession) as start:
+        for entity in ENTITIES:
+            start(write_records, entity)
+        file_log = parsed.select(
+            *ORIGIN,
+            "entity",
+            F.when(F.isnull("problem"), LOADED).otherwise(ERROR).alias("status"),
+            F.size("records").cast("bigint").alias("rows_loaded"),
+            "problem",
         )
-        for entity in ENTITIES
-    }
-    tables[FILE_LOG] = parsed.selectExpr(
-        *ORIGIN,
-        "entity",
-        "if(problem IS NULL, 'LOADED', 'ERROR') AS status",
-        "bigint(size(records)) AS rows_loaded",
-        "problem",
-    )
-    *_, file_log = in_parallel(spark, *(partial(write, *table) for table in tables.items()))
-    return file_log
+        return write(FILE_LOG, file_log)
 
 
 def stage_files(store: TableStore, files: DataFrame) -> None:
@@ -82,28 +85,25 @@ def drop_report(files: DataFrame, file_log: DataFrame) -> DataFrame:
     """What became of each entity in each drop, absent files included, with the drop's totals."""
     names = F.lit([entity.name for entity in ENTITIES])
     expected = files.select("drop_id").distinct().withColumn("entity", F.explode(names))
-    outcomes = expected.join(file_log, ["drop_id", "entity"], "left").selectExpr(
+    rows_loaded, in_drop = F.zeroifnull("rows_loaded"), Window.partitionBy("drop_id")
+    return expected.join(file_log, ["drop_id", "entity"], "left").select(
         "drop_id",
         "entity",
-        "coalesce(status, 'SKIPPED') AS status",
-        "coalesce(rows_loaded, 0) AS rows_loaded",
-    )
-    return outcomes.withColumns(
-        columns(
-            drop_tables="int(count_if(status = 'LOADED') OVER (PARTITION BY drop_id))",
-            drop_rows="sum(rows_loaded) OVER (PARTITION BY drop_id)",
-        )
+        F.coalesce("status", F.lit(SKIPPED)).alias("status"),
+        rows_loaded.alias("rows_loaded"),
+        F.count_if(F.col("status") == LOADED).over(in_drop).cast("int").alias("drop_tables"),
+        F.sum(rows_loaded).over(in_drop).alias("drop_rows"),
     )
 
 
 def validate_testing_drops(store: TableStore, files: DataFrame) -> DataFrame:
     """Store and return the records of testing drops that a real load would quarantine."""
-    testing = files.where(f"load_type = '{LoadType.TESTING}'")
+    with scratch_scope(store.spark):
+        parsed = _parsed_once(files.where(F.col("load_type") == LoadType.TESTING), VALIDATED)
 
-    def rejected(entity: Entity) -> DataFrame:
-        # Ids are read after the check, so that the stored original keeps an unreadable one.
-        rows = with_ids(checked(records_of(testing, entity, "drop_id"), entity), entity)
-        return rejects(rows, entity, "file_id", "record_no", "drop_id")
+        def rejected(entity: Entity) -> DataFrame:
+            # Ids are read after the check, so that the stored original keeps an unreadable one.
+            rows = with_ids(checked(_records_in(parsed, entity), entity), entity)
+            return rejects(rows, entity, "file_id", "record_no", "drop_id")
 
-    with store.update() as update:
-        return update.replace(TESTING_REJECTS, union_all(map(rejected, VALIDATED)))
+        return store.write(TESTING_REJECTS, union_all(map(rejected, VALIDATED)))

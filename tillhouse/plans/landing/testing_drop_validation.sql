@@ -23,7 +23,8 @@ WITH rules(place, entity, id_column, name, test, reason) AS (VALUES
     WHERE CASE test WHEN 'positive' THEN amount > 0 AND amount < top
                     WHEN 'not negative' THEN amount >= 0 AND amount < top
                     WHEN 'date' THEN as_day IS NOT NULL
-                    ELSE as_day IS NOT NULL OR coalesce(cell[name], '') ~ '[[:space:]]*'
+                    ELSE as_day IS NOT NULL
+                         OR regexp_full_match(coalesce(cell[name], ''), '[[:space:]]*')
           END IS NOT TRUE
 )
 SELECT * EXCLUDE (place, reason), string_agg(reason, ' | ' ORDER BY place) AS error_reason

@@ -11,7 +11,7 @@ WITH sent AS (
            MAP {'quantity': quantity, 'unit_price': unit_price, 'discount_pct': discount_pct,
                 'discount_amount': discount_amount, 'net_amount': net_amount} FROM src_order_details
 ), readings AS (
-    SELECT *, coalesce(cell, '') ~ '[[:space:]]*' AS is_missing,
+    SELECT *, regexp_full_match(coalesce(cell, ''), '[[:space:]]*') AS is_missing,
            if(column_name LIKE '%date', try_cast(regexp_extract(cell, $date, 1) AS date), NULL) d,
            try_cast(regexp_extract(cell, $number, 1) AS decimal(12,2)) AS wide,
            if(abs(wide) < CASE WHEN column_name LIKE '%date' THEN 0

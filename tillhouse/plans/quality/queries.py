@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.measures import total
 from tillhouse.functions.parsing import missing
 from tillhouse.operators.deliveries import once
@@ -41,82 +42,97 @@ FOREIGN_IDS = {
     ORDER_DETAILS: ("order_id", "product_id"),
 }
 
-HEADER_TOLERANCE = "0.01"
+HEADER_TOLERANCE = Decimal("0.01")
 
 
 def batch_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entities each batch delivered, with how many rows, and whether it has sales to load."""
     staging = Staging.from_folder(spark, data_dir)
+    sales_entities = (ORDERS, ORDER_DETAILS)
 
     def rows(entity: Entity) -> DataFrame:
-        sale = "valid" if entity in (ORDERS, ORDER_DETAILS) else "false"
-        return staging.checked(entity).selectExpr(
-            "batch_no", f"'{entity.name}' AS entity", f"{sale} AS valid_sale"
-        )
+        if entity in sales_entities:
+            sent = staging.checked(entity).select("batch_no", F.lit(entity.name), "valid")
+        else:
+            sent = staging.raw(entity).select("batch_no", F.lit(entity.name), F.lit(False))
+        return sent.toDF("batch_no", "entity", "valid_sale")
 
     names = F.lit([entity.name for entity in BATCHED])
-    expected = staging.batches.select("batch_no", F.explode(names).alias("entity"))
+    expected = staging.batch_numbers.withColumn("entity", F.explode(names))
     counts = (
         union_all([*map(rows, BATCHED), expected])
         .groupBy("batch_no", "entity")
-        .agg(*named(row_count="count(valid_sale)", any_valid_sale="max(valid_sale)"))
+        .agg(F.count("valid_sale").alias("row_count"), F.max("valid_sale").alias("any_valid"))
     )
-    in_batch = "OVER (PARTITION BY batch_no)"
+    present, in_batch = F.col("row_count") > 0, Window.partitionBy("batch_no")
     return counts.withColumns(
-        columns(
-            present="row_count > 0",
-            batch_entities=f"int(count_if(row_count > 0) {in_batch})",
-            batch_rows=f"sum(row_count) {in_batch}",
-            has_sales=f"count_if(any_valid_sale) {in_batch} = 2",
-        )
-    ).drop("any_valid_sale")
+        {
+            "present": present,
+            "batch_entities": F.count_if(present).over(in_batch).cast("int"),
+            "batch_rows": F.sum("row_count").over(in_batch),
+            "has_sales": F.count_if("any_valid").over(in_batch) == len(sales_entities),
+        }
+    ).drop("any_valid")
 
 
 def coercion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and number or date column: how much is missing, malformed or readable; its range."""
+    """Per batch and number or date column, how much is missing, malformed or readable."""
     staging = Staging.from_folder(spark, data_dir)
 
+    def figures(name: str) -> Column:
+        extremes = (F.min(name).cast("string"), F.max(name).cast("string"))
+        return F.struct(F.lit(name), F.count_if(f"no_{name}"), F.count(name), *extremes)
+
     def profile(entity: Entity) -> DataFrame:
         names = PROFILED[entity]
-        gaps = {f"no_{name}": f"{name} IS NULL AND {missing(f'sent.{name}')}" for name in names}
-        rows = staging.checked(entity).select(entity.id, "batch_no", *names, *named(**gaps))
-        figures = ", ".join(
-            f"""struct('{name}' AS column_name,
-                       count(*) AS row_count,
-                       count_if(no_{name}) AS missing_count,
-                       count(*) - count_if(no_{name}) - count({name}) AS malformed_count,
-                       count({name}) AS readable_count,
-                       string(min({name})) AS min_value,
-                       string(max({name})) AS max_value)"""
-            for name in names
-        )
+        gaps = {f"no_{name}": F.isnull(name) & missing(f"sent.{name}") for name in names}
         return (
-            once(rows, entity.id)
-            .groupBy("batch_no")
-            .agg(*named(figures=f"array({figures})"))
-            .selectExpr("batch_no", f"'{entity.source_table}' AS table_name", "inline(figures)")
+            once(staging.checked(entity).withColumns(gaps), entity.id)
+            .groupBy("batch_no", F.lit(entity.source_table).alias("table_name"))
+            .agg(F.count("*").alias("row_count"), F.array(*map(figures, names)).alias("figures"))
         )
 
-    return union_all(map(profile, PROFILED))
+    shown = ("column_name", "missing_count", "readable_count", "min_value", "max_value")
+    return (
+        union_all(map(profile, PROFILED))
+        .select("*", F.inline("figures").alias(*shown))
+        .selectExpr(
+            "batch_no",
+            "table_name",
+            "column_name",
+            "row_count",
+            "missing_count",
+            "row_count - missing_count - readable_count AS malformed_count",
+            "readable_count",
+            "min_value",
+            "max_value",
+        )
+    )
 
 
 def source_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that several ids share, and ids whose key has changed."""
     staging = Staging.from_folder(spark, data_dir)
-    sightings = union_all(
-        staging.raw(entity).selectExpr(
-            f"'{entity.name}' AS entity", f"{entity.id} AS id", f"{key} AS key", "batch_no"
-        )
-        for entity, key in BUSINESS_KEYS.items()
+
+    def sightings(entity: Entity) -> DataFrame:
+        key = BUSINESS_KEYS[entity]
+        rows = staging.raw(entity).select(F.lit(entity.name), entity.id, key, "batch_no")
+        return rows.toDF("entity", "id", "key", "batch_no").where("key IS NOT NULL")
+
+    pairs = (
+        union_all(map(sightings, BUSINESS_KEYS))
+        .groupBy("entity", "id", "key")
+        .agg(F.min("batch_no").alias("first"), F.max("batch_no").alias("last"))
     )
-    both_ways = "stack(2, 'SHARED_KEY', key, 'CHANGED_KEY', string(id)) AS (problem, offender)"
+    both_ways = [F.col("key").alias("SHARED_KEY"), F.col("id").cast("string").alias("CHANGED_KEY")]
     return (
-        sightings.where("key IS NOT NULL")
-        .groupBy("entity", "id", "key")
-        .agg(*named(first="min(batch_no)", last="max(batch_no)"))
-        .selectExpr("entity", both_ways, "first", "last")
+        pairs.unpivot(["entity", "first", "last"], both_ways, "problem", "offender")
         .groupBy("entity", "problem", "offender")
-        .agg(*named(partners="count(*)", first_batch="min(first)", last_batch="max(last)"))
+        .agg(
+            F.count("*").alias("partners"),
+            F.min("first").alias("first_batch"),
+            F.max("last").alias("last_batch"),
+        )
         .where("partners > 1")
     )
 
@@ -125,40 +141,40 @@ def source_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and relation, the rows whose parent id is null, comes only later, or never does."""
     staging = Staging.from_folder(spark, data_dir)
 
-    def links(entity: Entity) -> DataFrame:
-        names = FOREIGN_IDS[entity]
-        each = ", ".join(f"'{entity.name}.{name}', '{name}', {name}" for name in names)
-        return once(staging.raw(entity), entity.id).selectExpr(
-            "batch_no", f"stack({len(names)}, {each}) AS (relation, parent, parent_id)"
-        )
+    def references(entity: Entity) -> DataFrame:
+        rows = once(staging.raw(entity), entity.id)
+        links = rows.unpivot("batch_no", FOREIGN_IDS[entity], "id_column", "parent_id")
+        return links.withColumn("relation", F.concat(F.lit(f"{entity.name}."), "id_column"))
 
-    wanted = {name for names in FOREIGN_IDS.values() for name in names}
+    referenced = {name for names in FOREIGN_IDS.values() for name in names}
     parents = (
         union_all(
-            staging.raw(each).selectExpr(f"{each.id} parent_id", f"'{each.id}' parent", "batch_no")
-            for each in BATCHED
-            if each.id in wanted
+            staging.raw(entity).unpivot("batch_no", entity.id, "id_column", "parent_id")
+            for entity in BATCHED
+            if entity.id in referenced
         )
-        .groupBy("parent_id", "parent")
-        .agg(*named(known_from="min(batch_no)"))
+        .groupBy("parent_id", "id_column")
+        .agg(F.min("batch_no").alias("known_from"))
     )
     children = (
-        union_all(map(links, FOREIGN_IDS))
-        .groupBy("parent_id", "parent", "batch_no", "relation")
-        .agg(*named(size="count(*)"))
+        union_all(map(references, FOREIGN_IDS))
+        .groupBy("parent_id", "id_column", "batch_no", "relation")
+        .count()
     )
-    dangling = "parent_id IS NOT NULL AND known_from IS NULL"
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    dangling = F.isnotnull("parent_id") & F.isnull("known_from")
     return (
-        lookup(children, parents, ["parent_id", "parent"])
+        lookup(children, parents, ["parent_id", "id_column"])
         .groupBy("batch_no", "relation")
         .agg(
-            *named(
-                child_rows="sum(size)",
-                null_refs="sum(if(parent_id IS NULL, size, 0))",
-                early_refs="sum(if(known_from > batch_no, size, 0))",
-                dangling_refs=f"sum(if({dangling}, size, 0))",
-                dangling_ids=f"count_if({dangling})",
-            )
+            F.sum("count").alias("child_rows"),
+            rows_where(F.isnull("parent_id")).alias("null_refs"),
+            rows_where(F.col("known_from") > F.col("batch_no")).alias("early_refs"),
+            rows_where(dangling).alias("dangling_refs"),
+            F.count_if(dangling).alias("dangling_ids"),
         )
     )
 
@@ -166,54 +182,58 @@ def source_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets whose header total is more than a cent off the valid lines of the same batch."""
     staging = Staging.from_folder(spark, data_dir)
+    valid, net = F.col("valid"), F.col("net_amount")
     lines = (
         once(staging.checked(ORDER_DETAILS), "order_detail_id")
         .groupBy("order_id", "batch_no")
         .agg(
-            *named(
-                lines_net=total("if(valid, net_amount, NULL)"),
-                valid_lines="count_if(valid)",
-                rejected_lines="count_if(NOT valid)",
-            )
+            total(F.when(valid, net)).alias("lines_net"),
+            F.count_if(valid).alias("valid_lines"),
+            F.count_if(~valid).alias("rejected_lines"),
         )
     )
     return (
         staging.valid(ORDERS)
         .join(lines, ["order_id", "batch_no"])
-        .selectExpr(
+        .select(
             "batch_no",
             "order_id",
-            "net_amount AS header_net",
+            net.alias("header_net"),
             "lines_net",
-            "cast(net_amount - lines_net AS decimal(38,2)) AS difference",
+            (net - F.col("lines_net")).alias("difference"),
             "valid_lines",
             "rejected_lines",
         )
-        .where(f"abs(difference) > {HEADER_TOLERANCE}")
+        .where(F.abs("difference") > HEADER_TOLERANCE)
     )
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered ticket line and its money by fate: repeated, rejected, orphaned or accepted."""
+    """Every delivered line and its money by fate: repeated, rejected, orphaned or accepted."""
     staging = Staging.from_folder(spark, data_dir)
     copies = (
         staging.checked(ORDER_DETAILS)
         .groupBy("order_detail_id", "batch_no", "order_id", "valid", "net_amount")
-        .agg(*named(copies="count(*)"))
+        .count()
     )
     # A valid first copy has no fate yet; its header decides.
-    own_fates = "stack(2, if(valid, NULL, 'REJECTED'), 1L, 'REPEAT', copies - 1) AS (fate, size)"
+    valid = F.col("valid")
+    first_copy = (F.when(~valid, "REJECTED"), F.lit(1).cast("bigint"))
+    other_copies = (F.lit("REPEAT"), F.col("count") - 1)
     per_ticket = (
-        copies.selectExpr("batch_no", "order_id", "net_amount", own_fates)
+        copies.select("*", F.stack(F.lit(2), *first_copy, *other_copies).alias("fate", "size"))
         .where("size > 0")
         .groupBy("order_id", "batch_no", "fate")
-        .agg(*named(size="sum(size)", net=total("net_amount * size")))
+        .agg(F.sum("size").alias("size"), total(F.col("net_amount") * F.col("size")).alias("net"))
     )
     headers = staging.checked(ORDERS).select("order_id", "batch_no", "valid").distinct()
-    by_header = """CASE WHEN valid THEN 'ACCEPTED'
-                        WHEN NOT valid THEN 'HEADER_REJECTED' ELSE 'NO_HEADER' END"""
+    by_header = F.when(valid, "ACCEPTED").when(~valid, "HEADER_REJECTED").otherwise("NO_HEADER")
     return (
         per_ticket.join(headers, ["order_id", "batch_no"], "left")
-        .groupBy("batch_no", *named(fate=f"coalesce(fate, {by_header})"))
-        .agg(*named(line_count="sum(size)", tickets="count(order_id)", net_total=total("net")))
+        .groupBy("batch_no", F.coalesce("fate", by_header).alias("fate"))
+        .agg(
+            F.sum("size").alias("line_count"),
+            F.count("order_id").alias("tickets"),
+            total("net").alias("net_total"),
+        )
     )

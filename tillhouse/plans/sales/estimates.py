@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
 from tillhouse.functions.dates import month_start
+from tillhouse.plans.dimensions.model import UNKNOWN_KEY
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
 # A theta sketch of 2^13 hashes is exact up to that many ids and about 1% off beyond. It keeps the
 # lowest hashes, so unlike an HLL sketch it gives the same estimate in any row order.
-DISTINCT_SKETCH_BITS = 13
+SKETCH_BITS = 13
 
 # Percentiles are off by at most 1 / PERCENTILE_ACCURACY in rank.
 PERCENTILE_ACCURACY = 2000
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Tracking this many products keeps every count within 0.025% of the batch's lines.
 TRACKED_PRODUCTS = 10_000
@@ -25,30 +26,36 @@ TOP_PRODUCTS = 20
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and tickets per month, for each store and for the chain."""
-    orders = Staging.from_folder(spark, data_dir).checked(ORDERS).where("valid")
+    orders = Staging.from_folder(spark, data_dir).valid_with_repeats(ORDERS)
     counted = {"customers": "customer_id", "tickets": "order_id"}
-    bits = DISTINCT_SKETCH_BITS
-    sketches = orders.groupBy(
-        *named(month_start=month_start("order_date"), store="coalesce(store_id, -1)")
-    ).agg(*named(**{name: f"theta_sketch_agg({key}, {bits})" for name, key in counted.items()}))
-    scopes = "stack(2, 'STORE', store, 'CHAIN', -1L) AS (scope, store_id)"
-    estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {bits}))" for name in counted}
+    sketches = (
+        orders.fillna({"store_id": UNKNOWN_KEY})
+        .groupBy(month_start("order_date").alias("month_start"), "store_id")
+        .agg(*(F.theta_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()))
+    )
+    scopes = [F.col("store_id").alias("STORE"), F.lit(UNKNOWN_KEY).alias("CHAIN")]
+    estimates = (
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+        for name in counted
+    )
     return (
-        sketches.selectExpr("month_start", scopes, *counted)
+        sketches.unpivot(["month_start", *counted], scopes, "scope", "store_id")
         .groupBy("month_start", "scope", "store_id")
-        .agg(*named(**estimates))
+        .agg(*estimates)
     )
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of ticket value per store and year."""
     tickets = Staging.from_folder(spark, data_dir).latest_if_valid(ORDERS)
-    percentiles = f"percentile_approx(net_amount, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+    estimates = F.percentile_approx("net_amount", [*PERCENTILES.values()], PERCENTILE_ACCURACY)
     return (
-        tickets.groupBy(*named(store_id="coalesce(store_id, -1)", order_year="year(order_date)"))
-        .agg(*named(tickets="count(*)", p=percentiles))
-        .withColumns(columns(p50="p[0]", p90="p[1]", p99="p[2]"))
-        .drop("p")
+        tickets.fillna({"store_id": UNKNOWN_KEY})
+        .groupBy("store_id", F.year("order_date").alias("order_year"))
+        .agg(
+            F.count("*").alias("tickets"),
+            *(estimates[position].alias(name) for position, name in enumerate(PERCENTILES)),
+        )
     )
 
 
@@ -58,26 +65,27 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     The sketch reports only products that stand out from its error. Where sales are so even that
     fewer than twenty do, that batch alone is counted exactly.
     """
-    lines = Staging.from_folder(spark, data_dir).checked(ORDER_DETAILS)
-    lines = lines.where("valid AND product_id IS NOT NULL")
-    frequent = f"approx_top_k(product_id, {TOP_PRODUCTS}, {TRACKED_PRODUCTS})"
+    lines = Staging.from_folder(spark, data_dir).valid_with_repeats(ORDER_DETAILS)
+    lines = lines.dropna(subset="product_id")
+    sizes = (F.lit(TOP_PRODUCTS), F.lit(TRACKED_PRODUCTS))
+    frequent = F.call_function("approx_top_k", "product_id", *sizes).alias("frequent")
     sketched = materialize(
-        lines.groupBy("batch_no").agg(*named(frequent=frequent, batch_lines="count(*)"))
+        lines.groupBy("batch_no").agg(frequent, F.count("*").alias("batch_lines"))
     )
-    reported = "aggregate(frequent, 0L, (lines, product) -> lines + product.count)"
-    settled = f"size(frequent) = {TOP_PRODUCTS} OR {reported} = batch_lines"
-    counts = sketched.where(settled).selectExpr(
-        "batch_no", "inline(frequent) AS (product_id, line_count)"
+    reported = F.aggregate("frequent", F.lit(0).cast("bigint"), lambda n, top: n + top["count"])
+    settled = (F.size("frequent") == TOP_PRODUCTS) | (reported == F.col("batch_lines"))
+    counts = sketched.where(settled).select(
+        "batch_no", F.inline("frequent").alias("product_id", "line_count")
     )
-    too_even = [row.batch_no for row in sketched.where(f"NOT ({settled})").collect()]
+    too_even = [row.batch_no for row in sketched.where(~settled).collect()]
     if too_even:
         exact = lines.where(F.col("batch_no").isin(too_even)).groupBy("batch_no", "product_id")
-        counts = counts.unionByName(exact.agg(*named(line_count="count(*)")))
+        counts = counts.unionByName(exact.agg(F.count("*").alias("line_count")))
 
-    top_rank = "row_number() OVER (PARTITION BY batch_no ORDER BY line_count DESC, product_id)"
+    by_lines = Window.partitionBy("batch_no").orderBy(F.desc("line_count"), "product_id")
     return (
-        counts.withColumns(columns(top_rank=top_rank))
-        .where(f"top_rank <= {TOP_PRODUCTS}")
+        counts.withColumn("top_rank", F.row_number().over(by_lines))
+        .where(F.col("top_rank") <= TOP_PRODUCTS)
         .join(sketched, "batch_no")
         .select("batch_no", "top_rank", "product_id", "line_count", "batch_lines")
     )

@@ -1,24 +1,24 @@
 """Exact sales reports.
 
-Two are made from the star's fact. The others need what the star doesn't keep, such as regions,
-employees or discount rates, and read each ticket and line as last delivered.
+The first three are made from the star's fact. The others need what the star doesn't keep, such as
+regions, employees or discount rates, and read each ticket and line as last delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns, named
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import age, month_start, season
-from tillhouse.functions.measures import extended_amount, ratio, total
+from tillhouse.functions.measures import extended_amount, ratio, total, totals
 from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import rank_descending
 from tillhouse.operators.versioning import in_force
-from tillhouse.plans.cleaning import tables
 from tillhouse.plans.customers import gender
 from tillhouse.plans.dimensions import dictionaries, replay
-from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE
+from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, UNKNOWN_KEY
 from tillhouse.plans.facts.replay import final_fact
 from tillhouse.plans.sales import star_reports
 from tillhouse.sources.entities import (
@@ -35,12 +35,15 @@ from tillhouse.sources.lookups import NOT_REPORTED, UNKNOWN
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
-ON_DAY_OF_SALE = in_force("order_date")
-MONTH = month_start("order_date")
+AGE_BAND_YEARS = 10
 
 
-def _or_unknown(text: str) -> str:
-    return f"coalesce({text}, '{UNKNOWN}')"
+def _month() -> Column:
+    return month_start("order_date").alias("month_start")
+
+
+def _or_unknown(text: ColumnOrName) -> Column:
+    return F.coalesce(text, F.lit(UNKNOWN))
 
 
 def _sold_lines(staging: Staging) -> DataFrame:
@@ -51,7 +54,7 @@ def _sold_lines(staging: Staging) -> DataFrame:
 
 def _with_category(staging: Staging, lines: DataFrame) -> DataFrame:
     products = staging.latest_valid(PRODUCTS).select("product_id", "category_id")
-    return lookup(lines, products, "product_id").fillna({"category_id": -1})
+    return lookup(lines, products, "product_id").fillna({"category_id": UNKNOWN_KEY})
 
 
 def _store_versions(staging: Staging) -> DataFrame:
@@ -68,26 +71,29 @@ def avg_ticket_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_reports.average_ticket(final_fact(Staging.from_folder(spark, data_dir)))
 
 
+def double_counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the star holds more than once, and by how much they overstate its sales.
+
+    A re-sent line that resolves to another customer, product or store version is inserted anew.
+    """
+    fact = final_fact(Staging.from_folder(spark, data_dir))
+    return star_reports.double_counted(fact.withColumnRenamed("batch_no", "inserted_batch"))
+
+
 def product_rank_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by net sales within each store region, with their share of it."""
     staging = Staging.from_folder(spark, data_dir)
     regions = staging.latest_valid(STORES).select("store_id", "region")
     sales = materialize(
-        lookup(_sold_lines(staging).where("product_id IS NOT NULL"), regions, "store_id")
-        .groupBy(*named(region=_or_unknown("region")), "product_id")
-        .agg(
-            *named(
-                quantity=total("quantity"),
-                net_amount=total("net_amount"),
-                ticket_count="count(DISTINCT order_id)",
-            )
-        )
+        lookup(_sold_lines(staging).dropna(subset="product_id"), regions, "store_id")
+        .groupBy(_or_unknown("region").alias("region"), "product_id")
+        .agg(*totals("quantity", "net_amount"), F.count_distinct("order_id").alias("ticket_count"))
     )
-    totals = sales.groupBy("region").agg(*named(region_net=total("net_amount")))
+    region_totals = sales.groupBy("region").agg(total("net_amount").alias("region_net"))
     ranked = rank_descending(sales, ["region"], "net_amount", "sales_rank")
     return (
-        lookup(ranked, totals, "region")
-        .withColumns(columns(share=ratio("net_amount", "region_net")))
+        lookup(ranked, region_totals, "region")
+        .withColumn("share", ratio("net_amount", "region_net"))
         .drop("region_net")
     )
 
@@ -97,54 +103,48 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
     rates = (
         _with_category(staging, _sold_lines(staging))
+        .withColumn("gross_amount", extended_amount("quantity", "unit_price"))
         .groupBy("category_id", "discount_pct")
         .agg(
-            *named(
-                line_count="count(*)",
-                ticket_count="count(DISTINCT order_id)",
-                quantity=total("quantity"),
-                gross_amount=total(extended_amount("quantity", "unit_price")),
-                discount_amount=total("discount_amount"),
-                net_amount=total("net_amount"),
-                avg_quantity=ratio(total("quantity"), "count(*)"),
-                avg_net=ratio(total("net_amount"), "count(*)"),
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_id").alias("ticket_count"),
+            *totals("quantity", "gross_amount", "discount_amount", "net_amount"),
         )
     )
 
-    def lift(average: str) -> str:
-        undiscounted = f"max(if(discount_pct = 0, {average}, NULL)) OVER (PARTITION BY category_id)"
-        return ratio(average, undiscounted)
+    def lift(average: str) -> Column:
+        undiscounted = F.max(F.when(F.col("discount_pct") == 0, F.col(average)))
+        return ratio(average, undiscounted.over(Window.partitionBy("category_id")))
 
-    return rates.withColumns(columns(quantity_lift=lift("avg_quantity"), net_lift=lift("avg_net")))
+    return rates.withColumns(
+        {
+            "avg_quantity": ratio("quantity", "line_count"),
+            "avg_net": ratio("net_amount", "line_count"),
+        }
+    ).withColumns({"quantity_lift": lift("avg_quantity"), "net_lift": lift("avg_net")})
 
 
 def sales_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales per southern season and year, per trading day and as a share."""
     staging = Staging.from_folder(spark, data_dir)
-    period = named(anio_nro="year(order_date)", temporada=season("order_date"))
-    # A season has at most 92 days, which bounds the collected sets.
+    period = (F.year("order_date").alias("anio_nro"), season("order_date").alias("temporada"))
+    amounts = totals("quantity", "net_amount")
+    # A season has at most 92 days, which bounds the collected lists.
     sales = (
         _with_category(staging, _sold_lines(staging))
         .groupBy("order_date", "category_id")
-        .agg(*named(quantity=total("quantity"), net_amount=total("net_amount")))
+        .agg(*amounts)
         .groupBy(*period, "category_id")
-        .agg(
-            *named(
-                quantity=total("quantity"),
-                net_amount=total("net_amount"),
-                days="sort_array(collect_list(order_date))",
-            )
-        )
+        .agg(*amounts, F.sort_array(F.collect_list("order_date")).alias("days"))
     )
-    in_season = "OVER (PARTITION BY anio_nro, temporada)"
-    trading_days = f"size(array_distinct(flatten(collect_set(days) {in_season})))"
+    in_season = Window.partitionBy("anio_nro", "temporada")
+    trading_days = F.size(F.array_distinct(F.flatten(F.collect_set("days").over(in_season))))
     return sales.withColumns(
-        columns(
-            trading_days=trading_days,
-            net_per_day=ratio("net_amount", trading_days),
-            season_share=ratio("net_amount", f"sum(net_amount) {in_season}"),
-        )
+        {
+            "trading_days": trading_days,
+            "net_per_day": ratio("net_amount", trading_days),
+            "season_share": ratio("net_amount", F.sum("net_amount").over(in_season)),
+        }
     ).drop("days")
 
 
@@ -154,18 +154,24 @@ def margin_by_category_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
     skus = staging.latest_valid(PRODUCTS).selectExpr("product_id", "sku AS id_producto_bk")
     costs = lookup(skus, replay.versions(staging, PRODUCT), "id_producto_bk", how="inner")
     return (
-        lookup(_sold_lines(staging), costs, "product_id", where=ON_DAY_OF_SALE, how="inner")
-        .withColumns(columns(cost=extended_amount("quantity", "costo_unidad")))
-        .groupBy(*named(month_start=MONTH), "categoria_nombre")
+        lookup(_sold_lines(staging), costs, "product_id", where=in_force("order_date"), how="inner")
+        .withColumn("cost_amount", extended_amount("quantity", "costo_unidad"))
+        .groupBy(_month(), "categoria_nombre")
         .agg(
-            *named(
-                line_count="count(*)",
-                net_amount=total("net_amount"),
-                cost_amount=total("cost"),
-                margin=f"{total('net_amount')} - {total('cost')}",
-                margin_rate=ratio(f"{total('net_amount')} - {total('cost')}", total("net_amount")),
-                loss_lines="count_if(cost > net_amount)",
-            )
+            F.count("*").alias("line_count"),
+            *totals("net_amount", "cost_amount"),
+            F.count_if(F.col("cost_amount") > F.col("net_amount")).alias("loss_lines"),
+        )
+        .withColumn("margin", F.col("net_amount") - F.col("cost_amount"))
+        .select(
+            "month_start",
+            "categoria_nombre",
+            "line_count",
+            "net_amount",
+            "cost_amount",
+            "margin",
+            ratio("margin", "net_amount").alias("margin_rate"),
+            "loss_lines",
         )
     )
 
@@ -173,12 +179,12 @@ def margin_by_category_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sales_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly sales over the floor area that it had when they were made."""
     staging = Staging.from_folder(spark, data_dir)
-    tickets = staging.latest_if_valid(ORDERS)
+    tickets, versions = staging.latest_if_valid(ORDERS), _store_versions(staging)
     return (
-        lookup(tickets, _store_versions(staging), "store_id", where=ON_DAY_OF_SALE, how="inner")
-        .groupBy("store_id", "version", *named(month_start=MONTH), "superficie_m2")
-        .agg(*named(ticket_count="count(*)", net_amount=total("net_amount")))
-        .withColumns(columns(net_per_m2=ratio("net_amount", "superficie_m2")))
+        lookup(tickets, versions, "store_id", where=in_force("order_date"), how="inner")
+        .groupBy("store_id", "version", _month(), "superficie_m2")
+        .agg(F.count("*").alias("ticket_count"), *totals("net_amount"))
+        .withColumn("net_per_m2", ratio("net_amount", "superficie_m2"))
     )
 
 
@@ -189,23 +195,24 @@ def as_was_closed_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging.from_folder(spark, data_dir)
     # A store has at most one version per batch, which bounds its list.
-    histories = (
-        _store_versions(staging)
-        .groupBy("store_id")
-        .agg(*named(history="collect_list(struct(version, fecha_inicio, fecha_fin))"))
-    )
-    covers = "order_date BETWEEN v.fecha_inicio AND coalesce(v.fecha_fin, order_date)"
+    history = F.collect_list(F.struct("version", "fecha_inicio", "fecha_fin")).alias("history")
+    histories = _store_versions(staging).groupBy("store_id").agg(history)
+    day = F.col("order_date")
+
+    def covers(version: Column) -> Column:
+        return day.between(version["fecha_inicio"], F.coalesce(version["fecha_fin"], day))
+
     return (
         lookup(staging.latest_if_valid(ORDERS), histories, "store_id")
-        .withColumns(columns(matches=f"filter(history, v -> {covers})"))
-        .withColumns(columns(match="explode_outer(matches)"))
-        .selectExpr(
+        .withColumn("matches", F.filter("history", covers))
+        .withColumn("match", F.explode_outer("matches"))
+        .select(
             "order_id",
-            "coalesce(match.version, 0) AS version",
+            F.zeroifnull("match.version").alias("version"),
             "store_id",
-            "order_date",
-            "coalesce(array_size(matches), 0) AS match_count",
-            "order_date <=> match.fecha_fin AS on_closing_day",
+            day,
+            F.zeroifnull(F.array_size("matches")).alias("match_count"),
+            F.equal_null(day, "match.fecha_fin").alias("on_closing_day"),
         )
     )
 
@@ -213,31 +220,32 @@ def as_was_closed_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_as_was_vs_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the province that the customer lived in then, and the one they live in now."""
     staging = Staging.from_folder(spark, data_dir)
-    survivors = materialize(tables.survivors(staging))
-    codes = dictionaries.newest(replay.entries(staging, CUSTOMER, survivors)).selectExpr(
+    customers = materialize(replay.clean_rows(staging, CUSTOMER))
+    codes = dictionaries.newest(dictionaries.entries(CUSTOMER, customers)).selectExpr(
         "source_id AS customer_id", "business_key AS id_cliente_bk"
     )
     # A customer has at most one version per batch, which bounds the list.
+    home = F.struct("provincia_cliente", "fecha_inicio", "fecha_fin")
     homes = (
-        replay.versions(staging, CUSTOMER, survivors)
+        replay.versions(staging, CUSTOMER, customers)
         .groupBy("id_cliente_bk")
         .agg(
-            *named(
-                history="collect_list(struct(provincia_cliente, fecha_inicio, fecha_fin))",
-                now="max_by(provincia_cliente, version)",
-            )
+            F.collect_list(home).alias("history"),
+            F.max_by("provincia_cliente", "version").alias("now"),
         )
     )
-    then = f"get(filter(history, v -> {in_force('order_date', of='v')}), 0).provincia_cliente"
+    then = F.get(F.filter("history", lambda version: in_force("order_date", version)), 0)
+    homes_by_id = lookup(codes, homes, "id_cliente_bk")
     return (
-        lookup(staging.latest_if_valid(ORDERS), lookup(codes, homes, "id_cliente_bk"), "customer_id")
-        .groupBy(*named(province_then=_or_unknown(then), province_now=_or_unknown("now")))
+        lookup(staging.latest_if_valid(ORDERS), homes_by_id, "customer_id")
+        .groupBy(
+            _or_unknown(then["provincia_cliente"]).alias("province_then"),
+            _or_unknown("now").alias("province_now"),
+        )
         .agg(
-            *named(
-                ticket_count="count(*)",
-                customers="count(DISTINCT id_cliente_bk)",
-                net_amount=total("net_amount"),
-            )
+            F.count("*").alias("ticket_count"),
+            F.count_distinct("id_cliente_bk").alias("customers"),
+            *totals("net_amount"),
         )
     )
 
@@ -248,46 +256,42 @@ def sales_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = gender.by_any_name(staging.latest_valid(CUSTOMERS), staging.name_dictionary).select(
         "customer_id", "gender", "birth_date", "customer_type"
     )
-    segment = named(
-        gender=f"coalesce(gender, '{NOT_REPORTED}')",
-        age_band="if(age >= 0, age - age % 10, -1)",
-        customer_type=_or_unknown("customer_type"),
-    )
+    years = F.col("age")
+    age_band = F.when(years >= 0, years - years % AGE_BAND_YEARS).otherwise(UNKNOWN_KEY)
     return (
         lookup(staging.latest_if_valid(ORDERS), customers, "customer_id")
-        .withColumns(columns(age=age("birth_date", "order_date")))
-        .groupBy(*segment)
+        .fillna({"gender": NOT_REPORTED, "customer_type": UNKNOWN})
+        .withColumn("age", age("birth_date", "order_date"))
+        .groupBy("gender", age_band.alias("age_band"), "customer_type")
         .agg(
-            *named(
-                ticket_count="count(*)",
-                customers="count(DISTINCT customer_id)",
-                net_amount=total("net_amount"),
-            )
+            F.count("*").alias("ticket_count"),
+            F.count_distinct("customer_id").alias("customers"),
+            *totals("net_amount"),
         )
-        .withColumns(columns(avg_ticket=ratio("net_amount", "ticket_count")))
+        .withColumn("avg_ticket", ratio("net_amount", "ticket_count"))
     )
 
 
 def sales_by_payment_and_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by payment method and promotion under their latest names; -1 where unknown."""
     staging = Staging.from_folder(spark, data_dir)
-    amounts = {name: total(name) for name in ("net_amount", "discount_amount")}
+    amounts = totals("net_amount", "discount_amount")
     sales = (
         staging.latest_if_valid(ORDERS)
-        .groupBy(*named(month_start=MONTH), "payment_method_id", "promotion_id")
-        .agg(*named(tickets="count(*)", **amounts))
+        .groupBy(_month(), "payment_method_id", "promotion_id")
+        .agg(F.count("*").alias("tickets"), *amounts)
     )
     labels = {PAYMENT_METHODS: "payment_method_name", PROMOTIONS: "promotion_name"}
     for entity, label in labels.items():
-        listed = staging.raw(entity).where(f"{entity.id} <> -1")
-        known = latest(listed, entity.id).selectExpr(entity.id, label, "true AS known")
-        shown = {entity.id: f"if(known, {entity.id}, -1)", label: _or_unknown(label)}
-        sales = lookup(sales, known, entity.id).withColumns(columns(**shown)).drop("known")
-    month_net = "sum(net_amount) OVER (PARTITION BY month_start)"
+        listed = latest(staging.raw(entity).where(F.col(entity.id) != UNKNOWN_KEY), entity.id)
+        known = listed.select(entity.id, label, F.col(entity.id).alias("known_id"))
+        shown = {entity.id: F.coalesce("known_id", F.lit(UNKNOWN_KEY)), label: _or_unknown(label)}
+        sales = lookup(sales, known, entity.id).withColumns(shown).drop("known_id")
+    month_net = F.sum("net_amount").over(Window.partitionBy("month_start"))
     return (
         sales.groupBy("month_start", "payment_method_id", "promotion_id", *labels.values())
-        .agg(*named(ticket_count="sum(tickets)", **amounts))
-        .withColumns(columns(month_share=ratio("net_amount", month_net)))
+        .agg(F.sum("tickets").alias("ticket_count"), *amounts)
+        .withColumn("month_share", ratio("net_amount", month_net))
     )
 
 
@@ -299,24 +303,24 @@ def sales_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sales = (
         staging.latest_if_valid(ORDERS)
-        .where("store_id IS NOT NULL AND employee_id IS NOT NULL")
+        .dropna(subset=["store_id", "employee_id"])
         .groupBy("store_id", "employee_id")
         .agg(
-            *named(
-                ticket_count="count(*)",
-                days_worked="count(DISTINCT order_date)",
-                net_amount=total("net_amount"),
-            )
+            F.count("*").alias("ticket_count"),
+            F.count_distinct("order_date").alias("days_worked"),
+            *totals("net_amount"),
         )
     )
-    return lookup(sales, staff, "employee_id").selectExpr(
+    # The window holds one row per member of a store's staff, however much the store sells.
+    by_sales = Window.partitionBy("store_id").orderBy(F.desc("net_amount"))
+    return lookup(sales, staff, "employee_id").select(
         "store_id",
         "employee_id",
         "employee_name",
         "role",
-        "home_store_id = store_id AS home_store",
+        (F.col("home_store_id") == F.col("store_id")).alias("home_store"),
         "ticket_count",
         "days_worked",
         "net_amount",
-        "bigint(rank() OVER (PARTITION BY store_id ORDER BY net_amount DESC)) AS sales_rank",
+        F.rank().over(by_sales).cast("bigint").alias("sales_rank"),
     )

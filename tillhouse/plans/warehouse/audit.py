@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.frames import small_frame
 from tillhouse.sources.staging import Batch
 from tillhouse.storage.tables import TableStore, Update
 
+log = logging.getLogger(__name__)
+
 RUN_LOG = "etl_logs"
 SCHEMA = (
-    "id_log bigint, batch_no bigint, fecha_carga timestamp_ntz, script_nombre string, "
+    "batch_no bigint, id_log bigint, fecha_carga timestamp_ntz, script_nombre string, "
     "estado string, filas_procesadas bigint, mensaje string, "
     "inserted bigint, updated bigint, unchanged bigint, ambiguous bigint"
 )
+ACTION_COUNTS = ("inserted", "updated", "unchanged", "ambiguous")
 
 INITIAL_JOB = "initial_load"
 INCREMENTAL_JOB = "incremental_load"
@@ -39,23 +44,30 @@ class Outcome:
     ambiguous: int = 0
     state: str = SUCCESS
 
+    def as_row(self, id_log: int, job: str) -> tuple:
+        """The values of the log's columns, in their order."""
+        run = (self.batch.batch_no, id_log, self.batch.run_ts, job)
+        result = (self.state, self.inserted + self.updated, self.message[:MAX_MESSAGE])
+        return (*run, *result, self.inserted, self.updated, self.unchanged, self.ambiguous)
+
+
+def last_id(store: TableStore) -> int:
+    """The id of the newest stored row, or 0."""
+    return store.recall("last_log_id", 0)
+
 
 def record(update: Update, job: str, outcomes: Sequence[Outcome]) -> None:
-    """Append a row per outcome. Published with the load itself, a success is logged exactly once."""
-    last_id = update.store.recall("last_log_id", 0)
-    rows = [
-        (id_log, *run.batch, job, run.state, run.inserted + run.updated, run.message[:MAX_MESSAGE])
-        + (run.inserted, run.updated, run.unchanged, run.ambiguous)
-        for id_log, run in enumerate(outcomes, start=last_id + 1)
-    ]
+    """Append a row per outcome. Published with the load itself, a success is logged just once."""
+    before = last_id(update.store)
+    rows = [outcome.as_row(id_log, job) for id_log, outcome in enumerate(outcomes, before + 1)]
     update.create(RUN_LOG, SCHEMA, keep_existing=True)
     update.append(RUN_LOG, small_frame(update.store.spark, rows, SCHEMA).coalesce(1))
-    update.remember(last_log_id=last_id + len(rows))
+    update.remember(last_log_id=before + len(rows))
 
 
 def incremental_runs(store: TableStore) -> DataFrame:
     """The logged attempts of incremental loads."""
-    return store.read(RUN_LOG).where(f"script_nombre = '{INCREMENTAL_JOB}'")
+    return store.read(RUN_LOG).where(F.col("script_nombre") == INCREMENTAL_JOB)
 
 
 @contextmanager
@@ -68,6 +80,6 @@ def failures_logged(store: TableStore, job: str, batches: Sequence[Batch]) -> It
         try:
             with store.update() as update:
                 record(update, job, [Outcome(batch, message, state=FAILURE) for batch in batches])
-        except Exception as log_error:
-            error.add_note(f"The failure could not be written to {RUN_LOG}: {log_error}")
+        except Exception:
+            log.exception("the failure could not be written to %s", RUN_LOG)
         raise

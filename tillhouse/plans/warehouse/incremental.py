@@ -4,37 +4,41 @@ A pass publishes twice: first the clean tables and dimensions, then everything a
 with the logs. Each publication records how far it got, so a run that is started again skips what
 is stored and applies the rest once.
 
-A pass takes many batches at the cost of one, and leaves the same tables as a run per batch.
+A pass takes many batches at the cost of one, and leaves the same tables as a run per batch. It
+neither shuffles nor rewrites the stored fact: it fetches the rows of the delivered tickets,
+appends new rows, and writes the updated ones as a patch.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import columns
+from tillhouse.concurrency import Start, side_by_side
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.cleaning import quarantine
-from tillhouse.plans.cleaning.job import CleanTables, write_clean_tables
+from tillhouse.plans.cleaning.job import Cleaning
 from tillhouse.plans.dimensions import calendar, dictionaries, history
-from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
-from tillhouse.plans.facts import changelog, changes
-from tillhouse.plans.facts.rows import fact_rows, versions_by_id
+from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED, Dimension
+from tillhouse.plans.facts import absence, changelog, changes
+from tillhouse.plans.facts.rows import Extent, fact_rows
 from tillhouse.plans.warehouse import audit, star
 from tillhouse.plans.warehouse.initial import initial_load
 from tillhouse.plans.warehouse.progress import Progress
 from tillhouse.plans.warehouse.schema import FACT
-from tillhouse.session import in_parallel
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Batch, Staging
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore, Update
 
+log = logging.getLogger(__name__)
+
 # Bounds the work that a failure can lose during a long backfill.
 BATCHES_PER_PASS = 32
 
@@ -42,19 +46,27 @@ NO_SALES = "Carga finalizada. No se detectaron ventas nuevas en el staging."
 
 
 def incremental_load(
-    store: TableStore, staging: Staging, batches_per_pass: int = BATCHES_PER_PASS
+    store: TableStore,
+    staging: Staging,
+    *,
+    batches_per_pass: int = BATCHES_PER_PASS,
+    before_sales: Callable[[TableStore], None] | None = None,
 ) -> list[audit.Outcome]:
-    """Apply, in order, the batches of `staging` that come after the last one loaded."""
-    loaded = Progress.of_loaded(store).loaded.batch_no
+    """Apply, in order, the batches of `staging` that come after the last one loaded.
+
+    `before_sales` is called once a pass has published its dimensions. It may check them, and raise
+    to stop the run before any sale is tied to them.
+    """
+    pending = staging.between(Progress.of_loaded(store).loaded.batch_no + 1)
     outcomes = []
-    for batches in batched(staging.where(f"batch_no > {loaded}").batch_list(), batches_per_pass):
-        pending = staging.where(f"batch_no BETWEEN {batches[0].batch_no} AND {batches[-1].batch_no}")
-        with (
-            audit.failures_logged(store, audit.INCREMENTAL_JOB, batches),
-            scratch_scope(store.spark),
-        ):
-            clean = _publish_dimensions(store, pending, batches[-1])
-            outcomes += _publish_sales(store, pending, clean, batches)
+    for batches in batched(pending.batches, batches_per_pass):
+        first, last = batches[0].batch_no, batches[-1].batch_no
+        log.info("loading batches %d to %d", first, last)
+        with audit.failures_logged(store, audit.INCREMENTAL_JOB, batches), scratch_scope(store.spark):
+            prepared = _publish_dimensions(store, pending.between(first, last))
+            if before_sales:
+                before_sales(store)
+            outcomes += _publish_sales(store, prepared)
     return outcomes
 
 
@@ -64,110 +76,134 @@ def catch_up(store: TableStore, staging: Staging) -> list[audit.Outcome]:
     return first + incremental_load(store, staging)
 
 
-def _publish_dimensions(store: TableStore, staging: Staging, last: Batch) -> CleanTables:
+@dataclass(frozen=True)
+class _Prepared:
+    """What the first half of a pass hands to the second. Without sales files, only `clean`."""
+
+    staging: Staging
+    clean: Cleaning
+    keys_by_id: dict[Dimension, DataFrame] | None = None
+    stored_sales: DataFrame | None = None
+
+
+def _publish_dimensions(store: TableStore, staging: Staging) -> _Prepared:
     progress = Progress.of(store)
-    with store.update() as update:
-        clean = write_clean_tables(update, staging)
+    with store.update() as update, side_by_side(store.spark) as start:
+        replace(progress, merged=max(progress.merged, staging.batches[-1])).save(update)
+        clean = Cleaning(start, update, staging)
+        tables = {d: start(_merge_dimension, update, staging, clean, d) for d in DIMENSIONS}
+        if staging.absent & {ORDERS, ORDER_DETAILS}:
+            return _Prepared(staging, clean)
+
+        def keys_by_id(dimension: Dimension) -> DataFrame:
+            entries = _all_entries(store, clean, dimension) if dimension.dictionary else None
+            return star.keys_by_id(dimension, tables[dimension].result(), entries)
+
+        keys = {dimension: start(keys_by_id, dimension) for dimension in DIMENSIONS}
+        stored_sales = _stored_sales(store, clean.rows(ORDERS))
+        return _Prepared(staging, clean, {d: keys[d].result() for d in keys}, stored_sales)
+
+
+def _merge_dimension(
+    update: Update, staging: Staging, clean: Cleaning, dimension: Dimension
+) -> DataFrame:
+    """Merge the batches that a failed run hasn't merged already, and return the whole dimension."""
+    stored, merged = update.store.read(dimension.table), Progress.of(update.store).merged
+    if dimension.entity in staging.absent or merged.batch_no >= staging.batches[-1].batch_no:
+        return stored
+    last_key = history.last_key(dimension, stored)
+    rows = clean.rows(dimension.entity).where(F.col("batch_no") > merged.batch_no)
+    delivered = history.deliveries(staging, dimension, rows)
+    return update.replace(dimension.table, history.merge(dimension, stored, delivered, last_key))
+
+
+def _all_entries(store: TableStore, clean: Cleaning, dimension: Dimension) -> DataFrame:
+    sent = dictionaries.entries(dimension, clean.rows(dimension.entity))
+    return store.read(dimension.dictionary).unionByName(sent)
+
+
+def _stored_sales(store: TableStore, orders: DataFrame) -> DataFrame:
+    """The fact's rows of the delivered tickets. Those above its highest needn't be looked for."""
+    highest = max(Progress.of(store).tickets, default=None)
+    tickets = orders.where(F.col("order_id") <= highest).selectExpr("order_id AS nro_ticket")
+    return materialize(store.read(FACT, ids=tickets))
+
+
+def _publish_sales(store: TableStore, prepared: _Prepared) -> list[audit.Outcome]:
+    staging, clean = prepared.staging, prepared.clean
+    progress = replace(Progress.of(store), loaded=staging.batches[-1])
+    with store.update() as update, side_by_side(store.spark) as start:
+        # A dictionary keeps only each id's newest key. It is published here, not with its
+        # dimension, because a restart still needs the keys that stood before the pass.
+        for dimension in TRANSLATED:
+            start(_write_dictionary, update, clean, dimension)
+        start(_append_quarantine, update, staging, clean)
+
+        outcomes = [audit.Outcome(batch, NO_SALES) for batch in staging.batches]
+        if prepared.keys_by_id:
+            classified, extent = _merge_sales(start, update, prepared)
+            outcomes = _outcomes(staging, clean, classified)
+            progress = progress.with_sales(sum(run.inserted for run in outcomes), extent.tickets)
+        audit.record(update, audit.INCREMENTAL_JOB, outcomes)
+        progress.save(update)
+    return outcomes
 
-        def merge(dimension: Dimension) -> None:
-            rows = clean[dimension.entity.clean_table].where(f"batch_no > {progress.merged.batch_no}")
-            update.replace(dimension.table, history.merge(dimension, store.read(dimension.table), rows))
 
-        if last.batch_no > progress.merged.batch_no:
-            in_parallel(store.spark, *(partial(merge, dimension) for dimension in DIMENSIONS))
-            replace(progress, merged=last).save(update)
-    return clean
+def _write_dictionary(update: Update, clean: Cleaning, dimension: Dimension) -> None:
+    entries = _all_entries(update.store, clean, dimension)
+    update.replace(dimension.dictionary, dictionaries.newest(entries))
 
 
-def _publish_sales(
-    store: TableStore, staging: Staging, clean: CleanTables, batches: Sequence[Batch]
-) -> list[audit.Outcome]:
-    spark, progress = store.spark, Progress.of(store)
-    orders, lines = clean[ORDERS.clean_table], clean[ORDER_DETAILS.clean_table]
-    with store.update() as update:
-        by_id = in_parallel(spark, *(partial(_sync_ids, update, clean, d) for d in DIMENSIONS))
-        incoming = materialize(fact_rows(orders, lines, dict(zip(DIMENSIONS, by_id))))
-        classified = _meet_fact(store, incoming)
-
-        def hold_back() -> None:
-            rows = quarantine.orphans(orders, lines).unionByName(changes.ambiguous_lines(classified))
-            update.append(quarantine.HELD_BACK, staging.stamp(rows, "fecha_rechazo"))
-
-        def log_changes() -> None:
-            entries = changelog.entries(classified, _lowest_unmentioned(store, incoming))
-            changelog.append(update, staging, entries, audit.INCREMENTAL_JOB)
-
-        def log_runs() -> list[audit.Outcome]:
-            runs = _outcomes(batches, classified, orders, lines)
-            audit.record(update, audit.INCREMENTAL_JOB, runs)
-            return runs
-
-        new_days = calendar.missing_days(store.read(calendar.CALENDAR), incoming)
-        final = changes.corrected(classified)
-        inserted = final.where(f"batch_no <> {changes.STORED}").select(*incoming.columns)
-        updated = final.where(f"batch_no = {changes.STORED} AND correction IS NOT NULL")
-        outcomes, *_ = in_parallel(
-            spark,
-            log_runs,
-            log_changes,
-            lambda: star.insert_sales(update, inserted, progress.last_sale_key),
-            lambda: update.upsert(FACT, updated, "sk_venta"),
-            lambda: update.append(calendar.CALENDAR, new_days),
-            lambda: update.append(quarantine.REJECT_HISTORY, clean[quarantine.REJECTED_RECORDS]),
-            hold_back,
-        )
-        last_key = progress.last_sale_key + sum(outcome.inserted for outcome in outcomes)
-        replace(progress, loaded=batches[-1], last_sale_key=last_key).save(update)
-    return outcomes
+def _append_quarantine(update: Update, staging: Staging, clean: Cleaning) -> None:
+    update.append(quarantine.REJECT_HISTORY, clean.table(quarantine.REJECTED_RECORDS))
+    orphans = quarantine.orphans(staging, clean.rows(ORDERS), clean.rows(ORDER_DETAILS))
+    update.append(quarantine.HELD_BACK, orphans)
 
 
-def _sync_ids(update: Update, clean: CleanTables, dimension: Dimension) -> DataFrame:
-    """Update a dimension's dictionary, and return its versions by source id.
+def _merge_sales(start: Start, update: Update, prepared: _Prepared) -> tuple[DataFrame, Extent]:
+    """Classify the incoming sales, and start writing what they change."""
+    store, staging, stored = update.store, prepared.staging, prepared.stored_sales
+    orders = changes.flag_resent(prepared.clean.rows(ORDERS), stored)
+    lines = prepared.clean.rows(ORDER_DETAILS)
+    incoming = materialize(fact_rows(staging, orders, lines, prepared.keys_by_id))
+    extent = start(Extent.of, incoming)
+    absent = start(lambda: _absent_tickets(store, incoming, extent.result()))
+    start(_extend_calendar, update, incoming)
 
-    The dictionary is published with the sales, not with the dimension: it keeps only each id's
-    newest key, and a restart still needs the keys that stood before the pass.
-    """
-    store, entries, jobs = update.store, None, []
-    if dimension.dictionary:
-        sent = dictionaries.entries(dimension, clean[dimension.entity.clean_table])
-        entries = store.read(dimension.dictionary).unionByName(sent)
-        jobs.append(lambda: update.replace(dimension.dictionary, dictionaries.newest(entries)))
-    versions = store.read(dimension.table)
-    by_id = versions_by_id(dimension, versions, entries, [dimension.surrogate_key])
-    return in_parallel(store.spark, lambda: materialize(by_id), *jobs)[0]
-
-
-def _meet_fact(store: TableStore, incoming: DataFrame) -> DataFrame:
-    """Classify incoming rows together with the stored rows of their tickets, and no others."""
-    held = materialize(store.read(FACT, ids=incoming.select("nro_ticket")))
-    held = held.withColumns(columns(batch_no=f"bigint({changes.STORED})"))
-    return materialize(changes.classify(union_all([incoming, held]), star.SURROGATE_KEYS))
-
-
-def _lowest_unmentioned(store: TableStore, incoming: DataFrame) -> DataFrame:
-    """The only stored tickets outside the pass that a note on absent tickets could name."""
-    return (
-        store.read_unpatched(FACT)
-        .select("nro_ticket")
-        .distinct()
-        .join(incoming.select("nro_ticket").distinct(), "nro_ticket", "left_anti")
-        .orderBy("nro_ticket")
-        .limit(changelog.ABSENT_NOTES)
-        .withColumns(columns(batch_no=f"bigint({changes.STORED})"))
-    )
-
-
-def _outcomes(
-    batches: Sequence[Batch], classified: DataFrame, orders: DataFrame, lines: DataFrame
-) -> list[audit.Outcome]:
-    kinds = union_all(
-        [
-            classified.selectExpr("batch_no", "action AS kind"),
-            orders.selectExpr("batch_no", "'order' AS kind"),
-            lines.selectExpr("batch_no", "'line' AS kind"),
-        ]
-    )
-    tally = kinds.groupBy("batch_no", "kind").count().collect()
+    classified = changes.classify(incoming, star.SURROGATE_KEYS, stored)
+    start(lambda: _log_changes(update, staging, classified, absent.result()))
+    final, was_stored = changes.corrected(classified), F.col("batch_no") == changes.STORED
+    inserted = final.where(~was_stored).select(*incoming.columns)
+    start(star.insert_sales, update, inserted, Progress.of(store).last_sale_key)
+    start(update.upsert, FACT, final.where(was_stored & F.isnotnull("correction")), "sk_venta")
+    start(update.append, quarantine.HELD_BACK, changes.ambiguous_lines(staging, classified))
+    return classified, extent.result()
+
+
+def _extend_calendar(update: Update, sales: DataFrame) -> None:
+    days = update.store.read(calendar.CALENDAR)
+    update.append(calendar.CALENDAR, calendar.missing_days(days, sales))
+
+
+def _absent_tickets(store: TableStore, incoming: DataFrame, extent: Extent) -> DataFrame:
+    deliveries = union_all([incoming, changes.as_stored(store.read_unpatched(FACT))])
+    bounds = [*Progress.of(store).tickets, *extent.tickets]
+    return absence.find_lowest_absent(deliveries, extent.batches, bounds)
+
+
+def _log_changes(
+    update: Update, staging: Staging, classified: DataFrame, absent: DataFrame
+) -> None:
+    changelog.append(update, staging, changelog.entries(classified, absent), audit.INCREMENTAL_JOB)
+
+
+def _outcomes(staging: Staging, clean: Cleaning, classified: DataFrame) -> list[audit.Outcome]:
+    kinds = [
+        classified.selectExpr("batch_no", "action AS kind"),
+        clean.rows(ORDERS).selectExpr("batch_no", "'order' AS kind"),
+        clean.rows(ORDER_DETAILS).selectExpr("batch_no", "'line' AS kind"),
+    ]
+    tally = union_all(kinds).groupBy("batch_no", "kind").count().collect()
 
     def outcome(batch: Batch) -> audit.Outcome:
         rows = Counter({kind: count for number, kind, count in tally if number == batch.batch_no})
@@ -179,4 +215,4 @@ def _outcomes(
             batch, message, inserted, updated, rows[changes.UNCHANGED], rows[changes.AMBIGUOUS]
         )
 
-    return [outcome(batch) for batch in batches]
+    return [outcome(batch) for batch in staging.batches]

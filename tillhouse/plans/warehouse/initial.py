@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.plans.cleaning import quarantine
-from tillhouse.plans.cleaning.job import CleanTables, write_clean_tables
+from tillhouse.plans.cleaning.job import Cleaning
 from tillhouse.plans.dimensions import calendar, dictionaries, history
-from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
-from tillhouse.plans.facts.rows import fact_rows, versions_by_id
+from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED, Dimension
+from tillhouse.plans.facts.rows import Extent, fact_rows
 from tillhouse.plans.warehouse import audit, star
 from tillhouse.plans.warehouse.progress import LoadRefused, Progress
 from tillhouse.plans.warehouse.schema import declare_empty_star
-from tillhouse.session import in_parallel
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import INITIAL_BATCH, Batch, Staging
 from tillhouse.storage.scratch import materialize, scratch_scope
@@ -28,52 +26,52 @@ def initial_load(store: TableStore, staging: Staging) -> audit.Outcome:
     earlier star. A second run gives the same tables, surrogate keys included.
     """
     staging = staging.initial()
-    batches = staging.batch_list()
-    if not batches:
+    if not staging.batches:
         raise LoadRefused(f"staging has no batch {INITIAL_BATCH}")
     with (
-        audit.failures_logged(store, audit.INITIAL_JOB, batches),
+        audit.failures_logged(store, audit.INITIAL_JOB, staging.batches),
         scratch_scope(store.spark),
         store.update() as update,
+        side_by_side(store.spark) as start,
     ):
         declare_empty_star(update)
-        clean = write_clean_tables(update, staging)
-        orders, lines = clean[ORDERS.clean_table], clean[ORDER_DETAILS.clean_table]
-        orphans = staging.stamp(quarantine.orphans(orders, lines), "fecha_rechazo")
-        outcome, *_ = in_parallel(
-            store.spark,
-            lambda: _write_sales(update, clean, batches[0]),
-            lambda: update.append(calendar.CALENDAR, calendar.spanning(orders)),
-            lambda: update.replace(quarantine.HELD_BACK, orphans),
-            lambda: update.replace(quarantine.REJECT_HISTORY, clean[quarantine.REJECTED_RECORDS]),
-        )
-    return outcome
+        clean = Cleaning(start, update, staging)
+        written = {d: start(_write_dimension, update, staging, clean, d) for d in DIMENSIONS}
+        for dimension in TRANSLATED:
+            start(_write_dictionary, update, clean, dimension)
+        start(_write_quarantine, update, staging, clean)
+        start(lambda: update.append(calendar.CALENDAR, calendar.spanning(clean.rows(ORDERS))))
+
+        by_id = {dimension: keys.result() for dimension, keys in written.items()}
+        orders, lines = clean.rows(ORDERS), clean.rows(ORDER_DETAILS)
+        sales = materialize(fact_rows(staging, orders, lines, by_id))
+        start(star.insert_sales, update, sales, 0)
+        return _log_run(update, staging.batches[0], Extent.of(sales))
+
+
+def _write_dimension(
+    update: Update, staging: Staging, clean: Cleaning, dimension: Dimension
+) -> DataFrame:
+    """Write a dimension, and return its surrogate keys by source id."""
+    rows = clean.rows(dimension.entity)
+    opened = history.first_versions(history.deliveries(staging, dimension, rows))
+    table = update.append(dimension.table, history.new_table(dimension, opened))
+    return star.keys_by_id(dimension, table, dictionaries.entries(dimension, rows))
 
 
-def _write_dimension(update: Update, clean: CleanTables, dimension: Dimension) -> DataFrame:
-    """Write a dimension and its dictionary, and return its versions by source id."""
-    rows = clean[dimension.entity.clean_table]
-    entries = dictionaries.entries(dimension, rows)
-    jobs = [lambda: update.append(dimension.table, history.build(dimension, rows))]
-    if dimension.dictionary:
-        jobs.append(lambda: update.replace(dimension.dictionary, entries))
-    versions, *_ = in_parallel(rows.sparkSession, *jobs)
-    return materialize(versions_by_id(dimension, versions, entries, [dimension.surrogate_key]))
+def _write_dictionary(update: Update, clean: Cleaning, dimension: Dimension) -> None:
+    entries = dictionaries.entries(dimension, clean.rows(dimension.entity))
+    update.replace(dimension.dictionary, entries)
 
 
-def _write_sales(update: Update, clean: CleanTables, batch: Batch) -> audit.Outcome:
-    """Write the dimensions, then the fact that points to them, and log the run."""
-    spark = update.store.spark
-    by_id = in_parallel(spark, *(partial(_write_dimension, update, clean, d) for d in DIMENSIONS))
-    orders, lines = clean[ORDERS.clean_table], clean[ORDER_DETAILS.clean_table]
-    sales = materialize(fact_rows(orders, lines, dict(zip(DIMENSIONS, by_id))))
+def _write_quarantine(update: Update, staging: Staging, clean: Cleaning) -> None:
+    update.replace(quarantine.REJECT_HISTORY, clean.table(quarantine.REJECTED_RECORDS))
+    orphans = quarantine.orphans(staging, clean.rows(ORDERS), clean.rows(ORDER_DETAILS))
+    update.replace(quarantine.HELD_BACK, orphans)
 
-    def log_run() -> audit.Outcome:
-        count = sales.count()
-        outcome = audit.Outcome(batch, f"Carga inicial finalizada. {count} insertadas", count)
-        audit.record(update, audit.INITIAL_JOB, [outcome])
-        Progress(merged=batch, loaded=batch, last_sale_key=count).save(update)
-        return outcome
 
-    outcome, _ = in_parallel(spark, log_run, lambda: star.insert_sales(update, sales, last_key=0))
+def _log_run(update: Update, batch: Batch, sales: Extent) -> audit.Outcome:
+    outcome = audit.Outcome(batch, f"Carga inicial finalizada. {sales.rows} insertadas", sales.rows)
+    audit.record(update, audit.INITIAL_JOB, [outcome])
+    Progress(merged=batch, loaded=batch).with_sales(sales.rows, sales.tickets).save(update)
     return outcome

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from tillhouse.sources.staging import Batch
@@ -17,20 +18,27 @@ class LoadRefused(RuntimeError):
 class Progress:
     """The last batch `merged` into the dimensions, and the last one `loaded` in full.
 
-    They differ only after a run that failed between its two publications.
+    They differ only after a run that failed between its two publications. The fact's last
+    surrogate key and its lowest and highest ticket are kept so that no load has to scan for them.
     """
 
     merged: Batch | None = None
     loaded: Batch | None = None
     last_sale_key: int = 0
+    tickets: Sequence[int] = ()
 
     @classmethod
     def of(cls, store: TableStore) -> Progress:
         def batch(note: str) -> Batch | None:
             saved = store.recall(note)
-            return saved and Batch(saved[0], datetime.fromisoformat(saved[1]))
+            return saved and Batch(saved["batch_no"], datetime.fromisoformat(saved["run_ts"]))
 
-        return cls(batch("merged"), batch("loaded"), store.recall("last_sale_key", 0))
+        return cls(
+            batch("merged"),
+            batch("loaded"),
+            store.recall("last_sale_key", 0),
+            store.recall("tickets", ()),
+        )
 
     @classmethod
     def of_loaded(cls, store: TableStore) -> Progress:
@@ -41,13 +49,22 @@ class Progress:
         return progress
 
     def save(self, update: Update) -> None:
-        def note(batch: Batch | None) -> list | None:
-            return batch and [batch.batch_no, batch.run_ts.isoformat()]
+        def note(batch: Batch | None) -> dict | None:
+            return batch and {"batch_no": batch.batch_no, "run_ts": batch.run_ts.isoformat()}
 
         update.remember(
-            merged=note(self.merged), loaded=note(self.loaded), last_sale_key=self.last_sale_key
+            merged=note(self.merged),
+            loaded=note(self.loaded),
+            last_sale_key=self.last_sale_key,
+            tickets=list(self.tickets),
         )
 
+    def with_sales(self, inserted: int, tickets: Sequence[int]) -> Progress:
+        """The progress after `inserted` more fact rows, whose extreme `tickets` are given."""
+        known = [*self.tickets, *tickets]
+        extremes = [min(known), max(known)] if known else []
+        return replace(self, last_sale_key=self.last_sale_key + inserted, tickets=extremes)
+
     def batch_at(self, run_ts: datetime) -> Batch:
         """The batch that a run at `run_ts` loads: the last one again, or else the next."""
         if run_ts == self.merged.run_ts:

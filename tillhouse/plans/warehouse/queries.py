@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-from tillhouse.operators.joins import union_all
+from tillhouse.frames import small_frame
+from tillhouse.operators.deliveries import timeline
+from tillhouse.operators.joins import union_all, with_batch_facts
 from tillhouse.plans.dimensions.model import DIMENSIONS
 from tillhouse.plans.facts.rows import MEASURES
-from tillhouse.plans.warehouse import audit, incremental, initial, schema, star
-from tillhouse.sources.staging import Staging
+from tillhouse.plans.warehouse import audit, incremental, initial, integrity, schema, star
+from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.tables import TableStore
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    store = TableStore.temporary(spark)
+def _loaded_warehouse(staging: Staging) -> TableStore:
+    store = TableStore.temporary(staging.spark)
     schema.create_warehouse(store)
-    incremental.catch_up(store, Staging.from_folder(spark, data_dir))
+    incremental.catch_up(store, staging)
     return store
 
 
@@ -32,42 +34,75 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the initial batch, merge all later ones into the stored star, and return its fact."""
-    return star.sales_by_version(_loaded_warehouse(spark, data_dir))
+    return star.sales_by_version(_loaded_warehouse(Staging.from_folder(spark, data_dir)))
 
 
 def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run log of the incremental loads: state, rows processed and message per batch."""
-    return audit.incremental_runs(_loaded_warehouse(spark, data_dir)).select(
-        "batch_no", "id_log", "fecha_carga", "script_nombre", "estado", "filas_procesadas", "mensaje"
-    )
+    store = _loaded_warehouse(Staging.from_folder(spark, data_dir))
+    return audit.incremental_runs(store).drop(*audit.ACTION_COUNTS)
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded star checked against its not-null, length, key and range constraints."""
-    return schema.check_constraints(_loaded_warehouse(spark, data_dir))
+    return integrity.check_constraints(_loaded_warehouse(Staging.from_folder(spark, data_dir)))
+
+
+def warehouse_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded warehouse checked for unbroken histories, true hashes and well-formed logs."""
+    return integrity.check_invariants(_loaded_warehouse(Staging.from_folder(spark, data_dir)))
 
 
 def warehouse_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the loaded star after each batch: versions, rows, tickets and money."""
-    return star.growth(_loaded_warehouse(spark, data_dir))
+    return star.growth(_loaded_warehouse(Staging.from_folder(spark, data_dir)))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-create the schema of a loaded warehouse, and count each table's rows before and after."""
-    store = _loaded_warehouse(spark, data_dir)
+    store = _loaded_warehouse(Staging.from_folder(spark, data_dir))
+    names = (*schema.STAR_TABLES, *schema.LOG_TABLES)
 
-    def sizes(column: str) -> list[DataFrame]:
-        tables = {name: store.read(name) for name in (*schema.STAR_TABLES, *schema.LOG_TABLES)}
-        tables[audit.RUN_LOG] = audit.incremental_runs(store)
-        return [
-            rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}")
-            for name, rows in tables.items()
-        ]
+    def stored_rows(name: str, moment: str) -> DataFrame:
+        rows = audit.incremental_runs(store) if name == audit.RUN_LOG else store.read(name)
+        return rows.select(F.lit(name).alias("table_name"), F.lit(True).alias(moment))
 
-    before = sizes("rows_before")
+    before = [stored_rows(name, "before") for name in names]
     schema.create_warehouse(store)
+    after = [stored_rows(name, "after") for name in names]
     return (
-        union_all(before + sizes("rows_after"))
+        union_all([small_frame(spark, zip(names), "table_name string"), *before, *after])
         .groupBy("table_name")
-        .agg(*named(rows_before="max(rows_before)", rows_after="max(rows_after)"))
+        .agg(F.count("before").alias("rows_before"), F.count("after").alias("rows_after"))
+    )
+
+
+def _interrupt(_store: TableStore) -> None:
+    raise InterruptedError("stopped by the recovery drill")
+
+
+def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the last run is stopped between dimensions and sales, and started again.
+
+    Returns each logged attempt with the size of the star after it, which must be as without a stop.
+    """
+    staging = Staging.from_folder(spark, data_dir)
+    before_last = max(staging.batches[-1].batch_no - 1, INITIAL_BATCH)
+    store = _loaded_warehouse(staging.between(INITIAL_BATCH, before_last))
+    try:
+        incremental.incremental_load(store, staging, before_sales=_interrupt)
+    except InterruptedError:
+        store = TableStore(spark, store.folder.location)
+        incremental.incremental_load(store, staging)
+
+    dimension_rows = sum(F.col(f"{dimension.name}_versions") for dimension in DIMENSIONS)
+    sizes = star.growth(store).withColumn("dimension_rows", dimension_rows)
+    succeeded = F.col("estado") == audit.SUCCESS
+    state = ("dimension_rows", "fact_rows", "net_total", "changelog_rows")
+    return with_batch_facts(audit.incremental_runs(store), sizes).select(
+        "batch_no",
+        F.row_number().over(timeline("batch_no", by="id_log")).alias("attempt"),
+        "estado",
+        "filas_procesadas",
+        *(F.when(succeeded, F.col(name)).alias(name) for name in state),
     )

@@ -1,13 +1,9 @@
-"""The seven tables of the warehouse, and the constraints that a loaded star should meet."""
+"""The seven tables of the warehouse: four dimensions, the sales fact, and two logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from tillhouse.operators.constraints import Constraints, RowRule, required_text, violations
-from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions.calendar import CALENDAR, CALENDAR_SCHEMA
-from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE
+from tillhouse.plans.dimensions.model import DIMENSIONS
 from tillhouse.plans.facts import changelog
 from tillhouse.plans.warehouse import audit
 from tillhouse.plans.warehouse.progress import Progress
@@ -29,41 +25,6 @@ STAR_TABLES = {
 }
 LOG_TABLES = {changelog.CHANGELOG: changelog.SCHEMA, audit.RUN_LOG: audit.SCHEMA}
 
-CONSTRAINTS = (
-    Constraints(CALENDAR, "sk_tiempo"),
-    Constraints(
-        CUSTOMER.table,
-        CUSTOMER.surrogate_key,
-        (
-            *required_text("id_cliente_bk", 10),
-            *required_text("tipo_cliente", 50),
-            *required_text("ciudad_cliente", 100),
-            *required_text("provincia_cliente", 100),
-        ),
-    ),
-    Constraints(
-        PRODUCT.table,
-        PRODUCT.surrogate_key,
-        (
-            *required_text("id_producto_bk", 8),
-            *required_text("producto_nombre", 150),
-            *required_text("marca_nombre", 100),
-            *required_text("categoria_nombre", 100),
-        ),
-    ),
-    Constraints(
-        STORE.table,
-        STORE.surrogate_key,
-        (*required_text("ciudad_sucursal", 100), *required_text("provincia_sucursal", 50)),
-    ),
-    Constraints(
-        FACT,
-        "sk_venta",
-        [RowRule("cantidad_vendida", "CHECK", "(cantidad_vendida > 0) IS NOT TRUE")],
-        [("sk_tiempo", CALENDAR), *((each.surrogate_key, each.table) for each in DIMENSIONS)],
-    ),
-)
-
 
 def declare_empty_star(update: Update) -> None:
     """Empty the five star tables and restart their keys. The two logs keep their history."""
@@ -73,8 +34,8 @@ def declare_empty_star(update: Update) -> None:
         update.create(name, schema, keep_existing=True)
     Progress().save(update)
     update.remember(
-        changes_before_star=update.store.recall("last_change_id", 0),
-        runs_before_star=update.store.recall("last_log_id", 0),
+        changes_before_star=changelog.last_id(update.store),
+        runs_before_star=audit.last_id(update.store),
     )
 
 
@@ -82,8 +43,3 @@ def create_warehouse(store: TableStore) -> None:
     """Create or re-create the schema, on an empty location as well as on a loaded one."""
     with store.update() as update:
         declare_empty_star(update)
-
-
-def check_constraints(store: TableStore) -> DataFrame:
-    """Every declared constraint with the number of stored rows that break it."""
-    return union_all(violations(constraints, store.read) for constraints in CONSTRAINTS)

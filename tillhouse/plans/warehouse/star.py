@@ -1,51 +1,59 @@
-"""Resolving sales against the stored dimensions, adding them to the fact, and reading it back."""
+"""Adding sales to the stored fact, and reading the star back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.numbering import assign_keys, id_block, total_so_far
 from tillhouse.plans.dimensions.calendar import CALENDAR
-from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
+from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
 from tillhouse.plans.facts.changelog import CHANGELOG
 from tillhouse.plans.facts.replay import VERSION_KEY
-from tillhouse.plans.facts.rows import MEASURES
+from tillhouse.plans.facts.rows import MEASURES, versions_by_id
 from tillhouse.plans.warehouse.audit import RUN_LOG, SUCCESS
 from tillhouse.plans.warehouse.schema import FACT
+from tillhouse.sources.staging import INITIAL_BATCH
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
 
 SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
 
+def keys_by_id(dimension: Dimension, table: DataFrame, entries: DataFrame | None) -> DataFrame:
+    """The surrogate keys that each source id has stood for, materialized to be joined by size."""
+    return materialize(versions_by_id(dimension, table, entries, [dimension.surrogate_key]))
+
+
 def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
     """Append fact rows under the keys that follow `last_key`.
 
-    Each file is written in date order, so that queries on a period skip most of its row groups.
+    Each file is written in ticket order. Tickets are numbered as they are sold, so loads that look
+    for a range of tickets and reports on a period both skip most of its row groups.
     """
     keyed = assign_keys(
         sales,
         "sk_venta",
         spread_by=id_block("order_detail_id"),
-        order_by="order_detail_id",
+        order_by=["order_detail_id"],
         after=last_key,
     )
     stored = keyed.withColumnRenamed("batch_no", "inserted_batch")
-    update.append(FACT, stored.sortWithinPartitions("sk_tiempo", "sk_venta"))
+    update.append(FACT, stored.sortWithinPartitions("nro_ticket"))
 
 
 def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The fact, with the business key, version number and attributes of its dimension rows."""
     rows = store.read(FACT)
     for dimension in dimensions:
-        members = store.read(dimension.table).selectExpr(
+        members = store.read(dimension.table).select(
             dimension.surrogate_key,
             dimension.business_key,
-            f"version AS {dimension.version_column}",
+            F.col("version").alias(dimension.version_column),
             *dimension.attribute_names,
         )
         rows = lookup(rows, members, dimension.surrogate_key)
@@ -66,30 +74,61 @@ def sales_by_version(store: TableStore) -> DataFrame:
     )
 
 
+def sizes(snapshots: Mapping[int, TableStore]) -> DataFrame:
+    """Control totals of the star, counted in stores that were opened after the given batches."""
+    counted = {
+        "calendar_days": CALENDAR,
+        **{f"{d.name}_versions": d.table for d in (STORE, PRODUCT, CUSTOMER)},
+        "fact_rows": FACT,
+    }
+
+    def stored_rows(batch_no: int, table: str) -> DataFrame:
+        sale = ("nro_ticket", "monto_neto") if table == FACT else (F.lit(None), F.lit(None))
+        rows = snapshots[batch_no].read(table).select(F.lit(batch_no), F.lit(table), *sale)
+        return rows.toDF("batch_no", "table", "nro_ticket", "monto_neto")
+
+    return (
+        union_all(stored_rows(number, table) for number in snapshots for table in counted.values())
+        .groupBy(F.col("batch_no").cast("bigint"))
+        .agg(
+            *(F.count_if(F.col("table") == table).alias(name) for name, table in counted.items()),
+            F.count_distinct("nro_ticket").alias("tickets"),
+            total("monto_neto").alias("net_total"),
+        )
+    )
+
+
 def growth(store: TableStore) -> DataFrame:
-    """The size of the star after each loaded batch, from what its rows say about their origin."""
-    fact = store.read(FACT)
-    runs = store.read(RUN_LOG).where(f"id_log > {store.recall('runs_before_star')}")
-    changes = store.read(CHANGELOG).where(f"id_cambio > {store.recall('changes_before_star')}")
-    tickets = store.read_unpatched(FACT).groupBy("nro_ticket").agg(*named(b="min(inserted_batch)"))
+    """Control totals after every loaded batch, from what today's rows say about their origin.
+
+    Unlike `sizes` it also covers batches that were loaded together in one pass.
+    """
+    runs = store.read(RUN_LOG).where(F.col("id_log") > store.recall("runs_before_star"))
+    changes = store.read(CHANGELOG).where(F.col("id_cambio") > store.recall("changes_before_star"))
+    inserted = store.read_unpatched(FACT)
     origins = {
+        "runs": runs.where(F.col("estado") == SUCCESS).select("batch_no"),
         "calendar_days": store.read(CALENDAR).select("added_batch"),
         **{f"{d.name}_versions": store.read(d.table).select("opened_batch") for d in DIMENSIONS},
-        "fact_rows": store.read_unpatched(FACT).select("inserted_batch"),
-        "tickets": tickets.select("b"),
+        "fact_rows": inserted.select("inserted_batch"),
+        "tickets": inserted.groupBy("nro_ticket").agg(F.min("inserted_batch")).drop("nro_ticket"),
         "changelog_rows": changes.select("batch_no"),
     }
     additions = [
-        rows.toDF("batch_no").selectExpr("batch_no", f"'{name}' AS kind")
-        for name, rows in origins.items()
+        rows.toDF("batch_no").withColumn("kind", F.lit(kind)) for kind, rows in origins.items()
     ]
     # Updates overwrite amounts. The initial total is therefore today's less all logged changes.
-    additions += [
-        runs.where(f"estado = '{SUCCESS}'").selectExpr("batch_no", "'run' AS kind"),
-        fact.selectExpr("0L AS batch_no", "monto_neto AS net"),
-        changes.selectExpr("stack(2, 0L, -net_change, batch_no, net_change) AS (batch_no, net)"),
+    initial = F.lit(INITIAL_BATCH)
+    amounts = [
+        store.read(FACT).select(initial, "monto_neto"),
+        changes.select(initial, -F.col("net_change")),
+        changes.select("batch_no", "net_change"),
     ]
-    counts = {name: f"count_if(kind = '{name}')" for name in (*origins, "run")}
-    added = union_all(additions).groupBy("batch_no").agg(*named(**counts, net_total=total("net")))
-    sizes = {name: total_so_far(name) for name in (*origins, "net_total")}
-    return added.where("run > 0").select("batch_no", *named(**sizes))
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in origins)
+    added = (
+        union_all([*additions, *(rows.toDF("batch_no", "net") for rows in amounts)])
+        .groupBy("batch_no")
+        .agg(*counts, total("net").alias("net_total"))
+    )
+    so_far = (total_so_far(name).alias(name) for name in (*origins, "net_total"))
+    return added.where("runs > 0").select("batch_no", *so_far).drop("runs")

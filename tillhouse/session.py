@@ -1,17 +1,11 @@
-"""The Spark session that the jobs are tuned for, and running independent jobs side by side."""
+"""The Spark session that the jobs are tuned for."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # A load generates several hundred classes, and the next load needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Stream state is kept for good, as no delivery is too late, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,15 +33,3 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
-
-
-def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Submit independent Spark jobs together, so that small ones fill the gaps of large ones.
-
-    Returns their results in order. Every job runs to its end before a failure is raised.
-    """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
-        ]
-    return [job.result() for job in running]

@@ -10,12 +10,18 @@ a quote may hold both, with `""` for a quote; every other quote is plain text.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import columns
 from tillhouse.sources.entities import Entity
 
+NO_CONTENT = "no content"
+NO_HEADER = "no header"
+OPEN_QUOTE = "a quote is left open"
+SURPLUS_FIELDS = "a record has more fields than the header"
+
 # All quantifiers are possessive, so matching takes linear time and no stack, whatever the file.
 _QUOTED = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -29,57 +35,80 @@ _NEXT_FIELD = rf"\G,({FIELD})"
 _QUOTED_FIELD = rf'\A"({_QUOTED})"(?s:(.*+))'
 
 
-def _fields(record: str) -> str:
-    """SQL expression: the values of a record, with quoting undone."""
-    inside = f"""replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), '""', '"')"""
-    after = f"regexp_extract(field, r'{_QUOTED_FIELD}', 2)"
-    unquoted = f"""transform(regexp_extract_all(',' || {record}, r'{_NEXT_FIELD}', 1),
-                             field -> if(startswith(field, '"'), {inside} || {after}, field))"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `header`, its `records` and its `problem`, if any.
 
     A file with a problem is broken and has no records.
     """
-    texts = f"regexp_extract_all(content, r'{_NEXT_RECORD}', 1)"
-    lines = f"transform({texts}, text -> if(text = '', NULL, {_fields('text')}))"
-    problem = """CASE WHEN _lines IS NULL THEN 'no content'
-                      WHEN size(_lines) = 0 THEN 'no header'
-                      WHEN element_at(_lines, -1) IS NULL THEN 'a quote is left open'
-                      WHEN exists(_lines, line -> size(line) > size(_lines[0]))
-                      THEN 'a record has more fields than the header' END"""
+    body = F.slice("_lines", 2, F.size("_lines"))
     return (
-        files.withColumn("_lines", _evaluated_once(lines))
-        .withColumn("problem", _evaluated_once(problem))
+        files.withColumn("_lines", _evaluated_once(_lines()))
+        .withColumn("problem", _evaluated_once(_problem()))
         .withColumns(
-            columns(
-                header="get(_lines, 0)",
-                records="if(problem IS NULL, slice(_lines, 2, size(_lines)), array())",
-            )
+            {
+                "header": F.get("_lines", 0),
+                "records": F.when(F.isnull("problem"), body).otherwise(F.array()),
+            }
         )
         .drop("content", "_lines")
     )
 
 
-def _evaluated_once(expression: str) -> Column:
-    """A one-row generator, which keeps the optimizer from copying the expression into filters."""
-    return F.expr(f"explode(array({expression}))")
-
-
 def entity_records(parsed: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     """One row per record of parsed files: `carried`, `record_no` and the entity's columns as text.
 
     Columns go by header name. An empty field, an absent column and a field that a short record
     lacks are null.
     """
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in entity.columns)
-    values = (
-        f"nullif(get(_fields, _places[{i}]), '') AS {name}" for i, name in enumerate(entity.columns)
+    places, values = _by_header(entity)
+    return (
+        parsed.withColumn("_places", _evaluated_once(places))
+        .select(*carried, "_places", F.posexplode("records").alias("_index", "_fields"))
+        .select(*carried, (F.col("_index") + 1).alias("record_no"), *values)
     )
+
+
+def _evaluated_once(value: Column) -> Column:
+    """A one-row generator, which keeps the optimizer from copying the expression into filters."""
+    return F.explode(F.array(value))
+
+
+@cache
+def _lines() -> Column:
+    """The fields of each record of `content`; null for a record that leaves a quote open."""
+    records = F.regexp_extract_all("content", F.lit(_NEXT_RECORD), 1)
+    return F.transform(records, lambda record: F.when(record != "", _fields(record)))
+
+
+def _fields(record: Column) -> Column:
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
+    with_quotes = F.transform(as_written, _unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
+
+
+@cache
+def _problem() -> Column:
+    lines = F.col("_lines")
     return (
-        parsed.withColumn("_places", _evaluated_once(f"array({places})"))
-        .selectExpr(*carried, "_places", "posexplode(records) AS (_index, _fields)")
-        .selectExpr(*carried, "_index + 1 AS record_no", *values)
+        F.when(lines.isNull(), NO_CONTENT)
+        .when(F.size(lines) == 0, NO_HEADER)
+        .when(F.element_at(lines, -1).isNull(), OPEN_QUOTE)
+        .when(F.exists(lines, lambda line: F.size(line) > F.size(lines[0])), SURPLUS_FIELDS)
     )
+
+
+@cache
+def _by_header(entity: Entity) -> tuple[Column, list[Column]]:
+    """Where the entity's columns are in a file's header, and their values in one of its records."""
+    places = [(F.array_position("header", name) - 1).cast("int") for name in entity.columns]
+    values = [
+        F.nullif(F.get("_fields", F.get("_places", i)), F.lit("")).alias(name)
+        for i, name in enumerate(entity.columns)
+    ]
+    return F.array(*places), values

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillhouse.functions.parsing import missing
 
 ID = "bigint"
@@ -17,13 +20,13 @@ PERCENT = "decimal(5,2)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A row is rejected for `reason` unless the SQL condition `requires` is true.
+    """A row is rejected for `reason` unless the condition that `requires` builds is true.
 
     The condition sees each column's reading under its name and its text as `sent.<name>`.
     """
 
     reason: str
-    requires: str
+    requires: Callable[[], Column]
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,10 +76,9 @@ class Entity:
 INVALID_DATE = "Fecha inválida"
 
 
-def _optional_dates(*names: str) -> Rule:
-    """The dates may be missing, but not malformed."""
-    conditions = (f"({name} IS NOT NULL OR {missing(f'sent.{name}')})" for name in names)
-    return Rule(INVALID_DATE, " AND ".join(conditions))
+def _not_malformed(name: str) -> Column:
+    """The value may be missing, but if there is one it must read."""
+    return F.isnotnull(name) | missing(F.col("sent")[name])
 
 
 CATEGORIES = Entity(
@@ -96,7 +98,11 @@ CUSTOMERS = Entity(
         "customer_type": TEXT,
         "registration_date": DATE,
     },
-    (_optional_dates("birth_date", "registration_date"),),
+    (
+        Rule(
+            INVALID_DATE, lambda: _not_malformed("birth_date") & _not_malformed("registration_date")
+        ),
+    ),
 )
 EMPLOYEES = Entity(
     "employees",
@@ -123,10 +129,10 @@ ORDER_DETAILS = Entity(
         "net_amount": MONEY,
     },
     (
-        Rule("Cantidad<=0", "quantity > 0"),
-        Rule("Precio<0", "unit_price >= 0"),
-        Rule("Descuento<0", "discount_pct >= 0"),
-        Rule("Neto<0", "net_amount >= 0"),
+        Rule("Cantidad<=0", lambda: F.col("quantity") > 0),
+        Rule("Precio<0", lambda: F.col("unit_price") >= 0),
+        Rule("Descuento<0", lambda: F.col("discount_pct") >= 0),
+        Rule("Neto<0", lambda: F.col("net_amount") >= 0),
     ),
 )
 ORDERS = Entity(
@@ -145,7 +151,10 @@ ORDERS = Entity(
         "discount_amount": MONEY,
         "net_amount": MONEY,
     },
-    (Rule("Monto Neto<0/Nulo", "net_amount >= 0"), Rule(INVALID_DATE, "order_date IS NOT NULL")),
+    (
+        Rule("Monto Neto<0/Nulo", lambda: F.col("net_amount") >= 0),
+        Rule(INVALID_DATE, lambda: F.isnotnull("order_date")),
+    ),
 )
 PAYMENT_METHODS = Entity("payment_methods", {"payment_method_id": ID, "payment_method_name": TEXT})
 PRODUCTS = Entity(
@@ -163,7 +172,10 @@ PRODUCTS = Entity(
         "list_price": MONEY,
         "active_flag": TEXT,
     },
-    (Rule("Costo<0/Nulo", "unit_cost >= 0"), Rule("Precio<0/Nulo", "list_price >= 0")),
+    (
+        Rule("Costo<0/Nulo", lambda: F.col("unit_cost") >= 0),
+        Rule("Precio<0/Nulo", lambda: F.col("list_price") >= 0),
+    ),
 )
 PROMOTIONS = Entity(
     "promotions", {"promotion_id": ID, "promotion_name": TEXT, "discount_pct": PERCENT}
@@ -180,7 +192,10 @@ STORES = Entity(
         "surface_m2": MEASURE,
         "opening_date": DATE,
     },
-    (Rule("Superficie<=0/Nula", "surface_m2 > 0"), _optional_dates("opening_date")),
+    (
+        Rule("Superficie<=0/Nula", lambda: F.col("surface_m2") > 0),
+        Rule(INVALID_DATE, lambda: _not_malformed("opening_date")),
+    ),
 )
 SUPPLIERS = Entity(
     "suppliers", {"supplier_id": ID, "supplier_name": TEXT, "city": TEXT, "country": TEXT}
@@ -200,3 +215,5 @@ BATCHED = (
 )
 ENTITIES = (*BATCHED, SUPPLIERS)
 VALIDATED = (PRODUCTS, STORES, CUSTOMERS, ORDERS, ORDER_DETAILS)
+# The entities that the star is made from. The others are only staged.
+LOADED = (*VALIDATED, CATEGORIES)

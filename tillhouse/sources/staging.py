@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.frames import empty_frame
+from tillhouse.frames import empty_frame, small_frame
 from tillhouse.operators import deliveries
-from tillhouse.operators.joins import with_batch_facts
 from tillhouse.operators.validation import checked
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.lookups import NAME_DICTIONARY_SCHEMA, builtin_name_dictionary
@@ -35,7 +35,7 @@ SCHEMAS = {
 
 
 class Batch(NamedTuple):
-    """One delivery and the time at which it is loaded."""
+    """One delivery and the local time at which it is loaded."""
 
     batch_no: int
     run_ts: datetime
@@ -52,11 +52,13 @@ class Staging:
 
     Ids are never null, and rows with the same id and batch are exact repeats. Records that never
     got that far, because their id didn't read, are the quarantine entries in `unidentified`.
+    The entities in `absent` are known to have no rows, which saves the loads some work.
     """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     unidentified: DataFrame | None = None
+    absent: frozenset[Entity] = frozenset()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -74,60 +76,66 @@ class Staging:
     def from_frames(
         cls,
         spark: SparkSession,
-        frames: Mapping[str, DataFrame],
+        batches: Iterable[Batch],
+        rows: Mapping[Entity, DataFrame],
+        *,
+        name_dictionary: DataFrame | None = None,
         unidentified: DataFrame | None = None,
     ) -> Staging:
-        """Staging from frames by table name. An entity that is left out has no rows."""
+        """Staging from a frame per delivered entity, each with the entity's `raw_schema`."""
+        frames = {entity.source_table: frame for entity, frame in rows.items()}
+        frames[LOAD_BATCHES] = small_frame(spark, batches, SCHEMAS[LOAD_BATCHES])
+        frames[NAME_DICTIONARY] = name_dictionary or builtin_name_dictionary(spark)
 
-        @cache
         def table(name: str) -> DataFrame:
-            if name in frames:
-                return frames[name]
-            if name == NAME_DICTIONARY:
-                return builtin_name_dictionary(spark)
-            return empty_frame(spark, SCHEMAS[name])
+            return frames[name] if name in frames else empty_frame(spark, SCHEMAS[name])
 
-        return cls(spark, table, unidentified)
+        return cls(spark, table, unidentified, frozenset(ENTITIES).difference(rows))
 
-    def where(self, batch_condition: str) -> Staging:
-        """Only the batches whose `batch_no` meets a SQL condition, which reaches the scans."""
+    def between(self, first: int, last: int | None = None) -> Staging:
+        """Only the batches from `first` on, up to and including `last`. The scans are filtered."""
+        number = F.col("batch_no")
+        wanted = number >= first if last is None else number.between(first, last)
 
         @cache
         def table(name: str) -> DataFrame:
             rows = self.table(name)
-            return rows if name == NAME_DICTIONARY else rows.where(batch_condition)
+            return rows if name == NAME_DICTIONARY else rows.where(wanted)
 
-        if self.unidentified is None:
-            return Staging(self.spark, table)
-        return Staging(self.spark, table, self.unidentified.where(batch_condition))
+        unidentified = None if self.unidentified is None else self.unidentified.where(wanted)
+        return replace(self, table=table, unidentified=unidentified)
 
     def initial(self) -> Staging:
-        return self.where(f"batch_no = {INITIAL_BATCH}")
+        return self.between(INITIAL_BATCH, INITIAL_BATCH)
 
     def later(self) -> Staging:
-        return self.where(f"batch_no > {INITIAL_BATCH}")
+        return self.between(INITIAL_BATCH + 1)
+
+    @cached_property
+    def batches(self) -> list[Batch]:
+        """The batches in order. This is the control table, with one row per load."""
+        return sorted({Batch(*row) for row in self.table(LOAD_BATCHES).collect()})
+
+    @cached_property
+    def run_ts(self) -> Column:
+        """The time at which the batch in a row's `batch_no` is loaded."""
+        numbers = F.lit([batch.batch_no for batch in self.batches])
+        times = F.lit([batch.run_ts.isoformat() for batch in self.batches])
+        by_number = F.map_from_arrays(numbers, times).cast("map<bigint, timestamp_ntz>")
+        return by_number[F.col("batch_no")]
+
+    @property
+    def run_date(self) -> Column:
+        return self.run_ts.cast("date")
 
     @property
-    def batches(self) -> DataFrame:
-        return self.table(LOAD_BATCHES)
+    def batch_numbers(self) -> DataFrame:
+        return self.table(LOAD_BATCHES).select("batch_no")
 
     @property
     def name_dictionary(self) -> DataFrame:
         return self.table(NAME_DICTIONARY)
 
-    def batch_list(self) -> list[Batch]:
-        """The batches in order: the control table, with one row per load."""
-        return sorted(Batch(row.batch_no, row.run_ts) for row in self.batches.collect())
-
-    def stamp(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the run time of each row's batch as `column`."""
-        return with_batch_facts(rows, self.batches.selectExpr("batch_no", f"run_ts AS {column}"))
-
-    def with_run_date(self, rows: DataFrame) -> DataFrame:
-        """Add the day on which each row's batch is loaded as `run_date`."""
-        run_dates = self.batches.selectExpr("batch_no", "date(run_ts) AS run_date")
-        return with_batch_facts(rows, run_dates)
-
     def raw(self, entity: Entity) -> DataFrame:
         """Every row as sent, repeats included."""
         return self.table(entity.source_table)
@@ -136,8 +144,13 @@ class Staging:
         """Every row typed, with `valid` and the row as `sent`; repeats included."""
         return checked(self.raw(entity), entity)
 
+    def valid_with_repeats(self, entity: Entity) -> DataFrame:
+        """The valid rows, typed. It spares a shuffle where the next step ignores repeats anyway."""
+        return _valid(self.checked(entity).drop("sent"))
+
     def valid(self, entity: Entity) -> DataFrame:
         """The valid rows, typed, one per id and batch."""
+        # Filtering last keeps the optimizer from parsing each value a second time for the filter.
         return _valid(deliveries.once(self.checked(entity).drop("sent"), entity.id))
 
     def latest(self, entity: Entity) -> DataFrame:
@@ -150,7 +163,7 @@ class Staging:
 
     def latest_valid(self, entity: Entity) -> DataFrame:
         """The newest of each id's valid rows: a bad correction leaves master data as it was."""
-        return deliveries.latest(_valid(self.checked(entity).drop("sent")), entity.id)
+        return deliveries.latest(self.valid_with_repeats(entity), entity.id)
 
 
 def _valid(rows: DataFrame) -> DataFrame:

@@ -24,19 +24,20 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob."""
-        return len(self._files.globStatus(self._at(pattern)) or ())
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
 
     def names(self, pattern: str) -> list[str]:
-        """The last path segments of the entries that match a glob."""
-        found = self._files.globStatus(self._at(pattern)) or ()
-        return sorted(entry.getPath().getName() for entry in found)
+        """The last path segments of the entries that match a glob, in order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
-    def mean_file_size(self, name: str) -> int:
-        """The size in bytes of a file, or the mean size of the files in a subfolder."""
-        summary = self._files.getContentSummary(self._at(name))
-        return summary.getLength() // max(summary.getFileCount(), 1)
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._at(pattern)) or ()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -62,7 +63,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}")
-        self._files.mkdirs(self._at(""))
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._at(""), True)

@@ -11,7 +11,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import schema_of
 from tillhouse.storage.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -53,13 +52,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and read that back, in `spark` if given.
+def materialize(
+    rows: DataFrame, *, partition_by: str | None = None, read_in: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that back, by default in their session.
 
     Besides cutting the lineage, this tells the optimizer the real size of the result and lets
     each later step read only its own columns.
     """
-    spark = spark or rows.sparkSession
+    spark = read_in or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(schema_of(rows)).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -14,32 +14,28 @@ from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.frames import empty_frame, schema_of
-from tillhouse.operators.joins import rows_with_ids
+from tillhouse.operators.joins import id_filter
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_path
 
-# Beyond this many patches, an upsert folds the earlier ones into its own.
+# With this many patches, the next upsert first merges them into one.
 MAX_PATCHES = 16
 
 
-def _manifest_name(revision: int) -> str:
-    return f"_manifests/{revision:010d}.json"
-
-
 class TableStore:
-    """The tables published at `location`. One job at a time may write to them."""
+    """The tables published at `location` when it is opened. One job at a time may write to them."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._revision = self.folder.count("_manifests/*.json")
-        self._manifest = {"tables": {}, "notes": {}}
-        if self._revision:
-            self._manifest = json.loads(self.folder.read_text(_manifest_name(self._revision)))
+        self._manifest = {"revision": 0, "tables": {}, "notes": {}}
+        if newest := self.folder.last_name("_manifests/*.json"):
+            self._manifest = json.loads(self.folder.read_text(f"_manifests/{newest}"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> TableStore:
@@ -55,21 +51,20 @@ class TableStore:
         return self._manifest["notes"].get(note, default)
 
     def read(self, name: str, ids: DataFrame | None = None) -> DataFrame:
-        """The table's current rows.
+        """The table's current rows. The frame stays valid whatever is published later.
 
         With `ids`, a frame of one integer column of the table, only the rows that hold one of its
         values; the others are sifted out at the scan, before any shuffle.
         """
         table = self._manifest["tables"][name]
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if ids is None else rows_with_ids(rows, ids)
-
-        rows = wanted(self.read_unpatched(name))
-        if not table["patches"]:
+        rows = self.read_unpatched(name)
+        if not table["parts"]:
             return rows
+        wanted = id_filter(ids) if ids is not None else lambda all_rows: all_rows
+        if not table["patches"]:
+            return wanted(rows)
         patched_keys = self._scan(table["patches"], table["schema"]).select(table["key"])
-        untouched = rows.join(patched_keys, table["key"], "left_anti")
+        untouched = wanted(rows).join(patched_keys, table["key"], "left_anti")
         return wanted(self._newest_patches(table)).unionByName(untouched)
 
     def read_unpatched(self, name: str) -> DataFrame:
@@ -77,23 +72,30 @@ class TableStore:
         table = self._manifest["tables"][name]
         return self._scan(table["parts"], table["schema"])
 
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect writes and publish them at the end of the block, unless it raises."""
         manifest = deepcopy(self._manifest)
-        revision = self._revision + 1
-        yield Update(self, manifest, revision)
-        self.folder.publish_text(_manifest_name(revision), json.dumps(manifest, indent=1))
-        self._manifest, self._revision = manifest, revision
+        manifest["revision"] += 1
+        yield Update(self, manifest)
+        name = f"_manifests/{manifest['revision']:010d}.json"
+        self.folder.publish_text(name, json.dumps(manifest, indent=1))
+        self._manifest = manifest
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table, and return them as read back."""
         with self.update() as update:
             return update.replace(name, rows)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one part of evenly sized files, with its upserts folded in."""
-        self.write(name, self.read(name).hint("rebalance"))
+    def compact(self, name: str, order_by: list[str] | None = None) -> None:
+        """Rewrite a table as evenly sized files with its upserts folded in, in order if asked."""
+        rows = self.read(name)
+        self.write(name, rows.orderBy(order_by) if order_by else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by replaced states and failed runs, for a retention policy to clear."""
@@ -111,19 +113,19 @@ class TableStore:
     def _newest_patches(self, table: dict) -> DataFrame:
         if len(table["patches"]) == 1:
             return self._scan(table["patches"], table["schema"])
-        age = F.expr(f"rank() OVER (PARTITION BY {table['key']} ORDER BY _revision DESC)")
+        age = F.rank().over(Window.partitionBy(table["key"]).orderBy(F.desc("_revision")))
         patches = self._scan(table["patches"], table["schema"] + ", _revision int")
         return patches.withColumn("_age", age).where("_age = 1").drop("_age", "_revision")
 
 
 class Update:
-    """Writes that wait for one publication. Different threads may write different tables."""
+    """Writes that wait for one publication. They may come from several threads."""
 
-    def __init__(self, store: TableStore, manifest: dict, revision: int):
+    def __init__(self, store: TableStore, manifest: dict):
         self.store = store
         self._tables = manifest["tables"]
         self._notes = manifest["notes"]
-        self._revision = revision
+        self._revision = manifest["revision"]
 
     def remember(self, **notes: Any) -> None:
         """Publish JSON values together with the tables."""
@@ -146,29 +148,30 @@ class Update:
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same non-null `key`.
 
-        Only `rows` are written, and returned as read back; readers lay them over the rest.
+        Only `rows` are written, as a patch that readers lay over the rest, and they are returned
+        as read back. A table takes one upsert per publication.
         """
         table = self._tables[name]
-        rows = self._conformed(name, rows)
-        kept = table["patches"]
-        if not (kept or table["parts"]):
-            return self._add_part(name, rows)
-        if len(kept) >= MAX_PATCHES:
-            earlier = self.store._newest_patches(table).join(rows, key, "left_anti")
-            rows, kept = rows.unionByName(earlier), []
-        patch = self._write(name, rows.withColumn("_revision", F.lit(self._revision)))
-        table.update(key=key, patches=[*kept, patch])
+        if not table["parts"]:
+            return self.append(name, rows)
+        if len(table["patches"]) >= MAX_PATCHES:
+            merged = self.store._newest_patches(table)
+            table["patches"] = [self._write_patch(name, merged, self._revision - 1)]
+        patch = self._write_patch(name, self._conformed(name, rows), self._revision)
+        table.update(key=key, patches=[*table["patches"], patch])
         return self.store._scan([patch], table["schema"])
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        declared = empty_frame(self.store.spark, self._tables[name]["schema"]).dtypes
-        return rows.selectExpr(*(f"cast({col} AS {kind}) AS {col}" for col, kind in declared))
+        return rows.to(StructType.fromDDL(self._tables[name]["schema"]))
 
     def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
         part = self._write(name, rows)
         self._tables[name]["parts"].append(part)
         return self.store._scan([part], self._tables[name]["schema"])
 
+    def _write_patch(self, name: str, rows: DataFrame, revision: int) -> str:
+        return self._write(name, rows.withColumn("_revision", F.lit(revision)))
+
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{self._revision:06d}-{uuid4().hex[:12]}"
         rows.write.parquet(self.store.folder.path(part))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import named
 from tillhouse.functions.dates import BEGINNING_OF_TIME
 from tillhouse.operators.joins import with_batch_facts
 from tillhouse.operators.validation import checked
@@ -40,24 +40,28 @@ def start(
     `read_batches` gives the run times and is called for each micro-batch. A row whose batch isn't
     listed yet stops the stream, which takes the row up again when it is restarted.
     """
+    delivery = F.struct("batch_no", "city", "province", "registration_date")
     deliveries = (
         checked(customers, CUSTOMERS)
         .where("valid")
         .groupBy("customer_id")
-        .agg(*named(sent="collect_set(struct(batch_no, city, province, registration_date))"))
+        .agg(F.collect_set(delivery).alias("deliveries"))
     )
 
-    def rewrite_histories(update: Update, touched: DataFrame) -> None:
-        rows = with_batch_facts(touched.selectExpr("customer_id", "inline(sent)"), read_batches())
-        dated = rows.selectExpr(
-            "customer_id",
-            "city",
-            "province",
-            "batch_no AS opened_batch",
-            "coalesce(date(run_ts), raise_error('batch ' || batch_no || ' is not listed')) run_date",
-            f"coalesce(registration_date, {BEGINNING_OF_TIME}) AS fecha_inicio",
-        )
-        history = versions(dated, "customer_id", [Tracked("city"), Tracked("province")])
-        update.upsert(ADDRESS_HISTORY, history, "customer_id")
-
-    return maintain(deliveries, store, TABLES, rewrite_histories, name="customer_moves", every=every)
+    def rewrite(update: Update, touched: DataFrame) -> None:
+        rows = touched.select("customer_id", F.inline("deliveries"))
+        update.upsert(ADDRESS_HISTORY, _history(rows, read_batches()), "customer_id")
+
+    return maintain(deliveries, store, TABLES, rewrite, name="customer_moves", every=every)
+
+
+def _history(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    not_listed = F.raise_error(F.format_string("batch %d is not listed", "batch_no"))
+    dated = with_batch_facts(rows, batches).withColumns(
+        {
+            "opened_batch": F.col("batch_no"),
+            "run_date": F.coalesce(F.col("run_ts").cast("date"), not_listed),
+            "fecha_inicio": F.coalesce("registration_date", F.lit(BEGINNING_OF_TIME)),
+        }
+    )
+    return versions(dated, "customer_id", [Tracked("city"), Tracked("province")])

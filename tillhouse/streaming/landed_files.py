@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import named
 from tillhouse.plans.landing.staging import FILE_LOG, FILE_LOG_SCHEMA, staged_schema, write_staged
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.storage.tables import TableStore, Update
@@ -30,21 +30,22 @@ def start(files: DataFrame, store: TableStore, every: str | None = None) -> Stre
 
 def _stage(update: Update, files: DataFrame) -> None:
     store = update.store
+    # The source knows a Parquet file by its name, so a copy under another name comes again.
     staged_before = store.read(FILE_LOG, ids=files.select("file_id"))
     new_files = files.dropDuplicates(["file_id"]).join(staged_before, "file_id", "left_anti")
-    added = write_staged(new_files, update.append).selectExpr(
+    added = write_staged(new_files, update.append).select(
         "load_type",
         "entity",
-        "bigint(problem IS NULL) AS files_loaded",
-        "bigint(problem IS NOT NULL) AS files_failed",
+        F.isnull("problem").cast("bigint").alias("files_loaded"),
+        F.isnotnull("problem").cast("bigint").alias("files_failed"),
         "rows_loaded",
-        "rows_loaded AS largest_file",
+        F.col("rows_loaded").alias("largest_file"),
     )
-    sums = {name: f"sum({name})" for name in ("files_loaded", "files_failed", "rows_loaded")}
+    sums = (F.sum(name).alias(name) for name in ("files_loaded", "files_failed", "rows_loaded"))
     totals = (
         store.read(TOTALS)
         .unionByName(added)
         .groupBy("load_type", "entity")
-        .agg(*named(**sums, largest_file="max(largest_file)"))
+        .agg(*sums, F.max("largest_file").alias("largest_file"))
     )
     update.replace(TOTALS, totals)

@@ -7,9 +7,9 @@ line is stored as an orphan at once, and paired whenever its header does come.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import columns
 from tillhouse.operators.deliveries import earliest
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.validation import checked
@@ -31,9 +31,6 @@ TABLES = {
 
 _HEADER = ("order_id", "header_batch", "order_date")
 _LINE = ("order_detail_id", "order_id", "line_batch", "net_amount")
-_STATUS = """CASE WHEN header_batch = line_batch THEN 'SAME_BATCH'
-                  WHEN header_batch < line_batch THEN 'HEADER_EARLIER'
-                  WHEN header_batch > line_batch THEN 'HEADER_LATER' ELSE 'ORPHAN' END"""
 
 
 def start(
@@ -63,5 +60,12 @@ def _match(update: Update, arrived: DataFrame) -> None:
     candidates = union_all(rows.select(*_LINE) for rows in (new_lines, known, waiting))
     lines = materialize(earliest(candidates, "order_detail_id", by="line_batch"))
 
+    header_batch, line_batch = F.col("header_batch"), F.col("line_batch")
+    status = (
+        F.when(header_batch == line_batch, "SAME_BATCH")
+        .when(header_batch < line_batch, "HEADER_EARLIER")
+        .when(header_batch > line_batch, "HEADER_LATER")
+        .otherwise("ORPHAN")
+    )
     paired = lookup(lines, first_headers(headers, lines), "order_id")
-    update.upsert(MATCHED_LINES, paired.withColumns(columns(status=_STATUS)), "order_detail_id")
+    update.upsert(MATCHED_LINES, paired.withColumn("status", status), "order_detail_id")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import columns, named
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.measures import total
 from tillhouse.operators.deliveries import once
-from tillhouse.operators.validation import ORIGINAL_ROW, checked, error_reason
-from tillhouse.session import in_parallel
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.validation import checked, error_reason, original_row
 from tillhouse.sources.entities import ORDER_DETAILS
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
@@ -33,13 +34,13 @@ def start(lines: DataFrame, store: TableStore, every: str | None = None) -> Stre
     Repeats are recognised by the tables themselves, not by stream state, which would have to hold
     the id of every line ever sold.
     """
-    judged = checked(lines, ORDER_DETAILS).withColumns(
-        columns(
-            error_reason=f"if(valid, NULL, {error_reason(ORDER_DETAILS)})",
-            raw_data=f"if(valid, NULL, {ORIGINAL_ROW})",
-        )
-    )
-    return maintain(judged.drop("sent"), store, TABLES, _route, name="line_quarantine", every=every)
+    rejected = ~F.col("valid")
+    findings = {
+        "error_reason": F.when(rejected, error_reason(ORDER_DETAILS)),
+        "raw_data": F.when(rejected, original_row()),
+    }
+    judged = checked(lines, ORDER_DETAILS).withColumns(findings).drop("sent")
+    return maintain(judged, store, TABLES, _route, name="line_quarantine", every=every)
 
 
 def _route(update: Update, lines: DataFrame) -> None:
@@ -50,19 +51,15 @@ def _route(update: Update, lines: DataFrame) -> None:
         )
         update.append(table, unseen)
 
-    in_parallel(
-        update.store.spark,
-        lambda: append_new(VALID_LINES, lines.where("valid")),
-        lambda: append_new(REJECTED_LINES, lines.where("NOT valid")),
-    )
+    with side_by_side(update.store.spark) as start:
+        start(append_new, VALID_LINES, lines.where("valid"))
+        start(append_new, REJECTED_LINES, lines.where("NOT valid"))
 
 
 def outcomes(store: TableStore) -> DataFrame:
     """Lines and their money per batch and outcome: 'OK', or the reasons for rejection."""
-    valid = store.read(VALID_LINES).selectExpr("batch_no", "'OK' AS outcome", "net_amount")
-    rejected = store.read(REJECTED_LINES).selectExpr("batch_no", "error_reason outcome", "net_amount")
     return (
-        valid.unionByName(rejected)
-        .groupBy("batch_no", "outcome")
-        .agg(*named(line_count="count(*)", net_total=total("net_amount")))
+        union_all([store.read(VALID_LINES), store.read(REJECTED_LINES)])
+        .groupBy("batch_no", F.coalesce("error_reason", F.lit("OK")).alias("outcome"))
+        .agg(F.count("*").alias("line_count"), total("net_amount").alias("net_total"))
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import columns, named
 from tillhouse.operators.validation import checked
-from tillhouse.plans.cleaning.tables import ACTIVE_FLAG
+from tillhouse.plans.cleaning.tables import active_flag
 from tillhouse.sources.entities import PRODUCTS
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
@@ -24,13 +24,13 @@ TABLES = {
 
 def start(products: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each product's valid row of the highest batch, whichever batch arrives first."""
-    values = "batch_no, sku, product_name, unit, unit_cost, list_price, active_flag"
+    values = ("batch_no", "sku", "product_name", "unit", "unit_cost", "list_price")
+    newest = F.max_by(F.struct(*values, active_flag().alias("active_flag")), "batch_no")
     winners = (
         checked(products, PRODUCTS)
         .where("valid")
-        .withColumns(columns(active_flag=ACTIVE_FLAG))
         .groupBy("product_id")
-        .agg(*named(first_batch="min(batch_no)", newest=f"max_by(struct({values}), batch_no)"))
+        .agg(F.min("batch_no").alias("first_batch"), newest.alias("newest"))
         .select("product_id", "first_batch", "newest.*")
     )
     return maintain(winners, store, TABLES, _upsert, name="products", every=every)

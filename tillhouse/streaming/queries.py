@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.warehouse import star
-from tillhouse.sources.entities import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
-from tillhouse.sources.staging import LANDING_FILES, LOAD_BATCHES, read_table
 from tillhouse.storage.tables import TableStore
-from tillhouse.streaming import (
-    customer_moves,
-    landed_files,
-    line_matching,
-    line_quarantine,
-    products,
-    store_sales,
-    warehouse,
-)
-from tillhouse.streaming.runner import arrivals
+from tillhouse.streaming import line_quarantine, warehouse
+from tillhouse.streaming.customer_moves import ADDRESS_HISTORY
+from tillhouse.streaming.jobs import STREAMS
+from tillhouse.streaming.landed_files import TOTALS
+from tillhouse.streaming.line_matching import MATCHED_LINES
+from tillhouse.streaming.products import CURRENT_PRODUCTS
+from tillhouse.streaming.store_sales import DAILY_SALES
+
+
+def _after_running(stream: str, spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore.temporary(spark)
+    STREAMS[stream](data_dir, store).awaitTermination()
+    return store
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,48 +30,29 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows staged per load type and entity, each landed file counting once."""
-    store = TableStore.temporary(spark)
-    landed_files.start(arrivals(spark, data_dir, LANDING_FILES), store).awaitTermination()
-    return store.read(landed_files.TOTALS)
+    return _after_running("landed_files", spark, data_dir).read(TOTALS)
 
 
 def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and money per batch and validation outcome, from the two tables the stream writes."""
-    store = TableStore.temporary(spark)
-    lines = arrivals(spark, data_dir, ORDER_DETAILS.source_table)
-    line_quarantine.start(lines, store).awaitTermination()
-    return line_quarantine.outcomes(store)
+    return line_quarantine.outcomes(_after_running("line_quarantine", spark, data_dir))
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of products, each as last delivered valid."""
-    store = TableStore.temporary(spark)
-    products.start(arrivals(spark, data_dir, PRODUCTS.source_table), store).awaitTermination()
-    return store.read(products.CURRENT_PRODUCTS)
+    return _after_running("products", spark, data_dir).read(CURRENT_PRODUCTS)
 
 
 def stream_customer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored address history of every customer id."""
-    store = TableStore.temporary(spark)
-    customer_moves.start(
-        arrivals(spark, data_dir, CUSTOMERS.source_table),
-        lambda: read_table(spark, data_dir, LOAD_BATCHES),
-        store,
-    ).awaitTermination()
-    return store.read(customer_moves.ADDRESS_HISTORY)
+    return _after_running("customer_moves", spark, data_dir).read(ADDRESS_HISTORY)
 
 
 def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals per day and store, with late and corrected tickets taken into account."""
-    store = TableStore.temporary(spark)
-    store_sales.start(arrivals(spark, data_dir, ORDERS.source_table), store).awaitTermination()
-    return store.read(store_sales.DAILY_SALES)
+    return _after_running("store_sales", spark, data_dir).read(DAILY_SALES)
 
 
 def stream_order_line_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line with its header from any batch, or as an orphan if none has come."""
-    store = TableStore.temporary(spark)
-    orders = arrivals(spark, data_dir, ORDERS.source_table)
-    lines = arrivals(spark, data_dir, ORDER_DETAILS.source_table)
-    line_matching.start(orders, lines, store).awaitTermination()
-    return store.read(line_matching.MATCHED_LINES)
+    return _after_running("line_matching", spark, data_dir).read(MATCHED_LINES)

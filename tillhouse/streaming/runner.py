@@ -54,7 +54,7 @@ def maintain(
     def apply_once(micro_batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
             # Read even if it is then skipped, because reading is what commits a stream's state.
-            arrived = materialize(micro_batch, store.spark)
+            arrived = materialize(micro_batch, read_in=store.spark)
             if number > store.recall(note, -1):
                 with store.update() as update:
                     apply(update, arrived)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import named
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.validation import checked
+from tillhouse.plans.dimensions.model import UNKNOWN_KEY
 from tillhouse.sources.entities import ORDERS
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
@@ -28,6 +29,8 @@ TABLES = {
     ),
 }
 
+_VALUES = ("batch_no", "order_date", "store_id", "net_amount")
+
 
 def start(orders: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the totals, counting each ticket once by its valid row of the highest batch.
@@ -38,14 +41,8 @@ def start(orders: DataFrame, store: TableStore, every: str | None = None) -> Str
     tickets = (
         checked(orders, ORDERS)
         .where("valid")
-        .selectExpr(
-            "order_id",
-            "batch_no AS first_batch",
-            "batch_no",
-            "order_date",
-            "coalesce(store_id, -1) AS store_id",
-            "net_amount",
-        )
+        .select("order_id", F.col("batch_no").alias("first_batch"), *_VALUES)
+        .fillna({"store_id": UNKNOWN_KEY})
     )
     return maintain(tickets, store, TABLES, _correct_totals, name="store_sales", every=every)
 
@@ -53,33 +50,31 @@ def start(orders: DataFrame, store: TableStore, every: str | None = None) -> Str
 def _correct_totals(update: Update, arrived: DataFrame) -> None:
     store = update.store
     before = materialize(store.read(COUNTED_TICKETS, ids=arrived.select("order_id")))
-    values = ("batch_no", "order_date", "store_id", "net_amount")
-    newest = {name: f"max_by({name}, batch_no)" for name in values}
+    newest = (F.max_by(name, "batch_no").alias(name) for name in _VALUES)
     merged = (
         before.unionByName(arrived)
         .groupBy("order_id")
-        .agg(*named(first_batch="min(first_batch)", **newest))
+        .agg(F.min("first_batch").alias("first_batch"), *newest)
     )
     after = update.upsert(COUNTED_TICKETS, merged, "order_id")
     totals = (
         union_all([store.read(DAILY_SALES), _counted(before, -1), _counted(after, 1)])
         .groupBy("order_date", "store_id")
         .agg(
-            *named(
-                ticket_count="sum(ticket_count)",
-                net_amount=total("net_amount"),
-                corrected_tickets="sum(corrected_tickets)",
-            )
+            F.sum("ticket_count").alias("ticket_count"),
+            total("net_amount").alias("net_amount"),
+            F.sum("corrected_tickets").alias("corrected_tickets"),
         )
     )
     update.replace(DAILY_SALES, totals.where("ticket_count > 0"))
 
 
 def _counted(tickets: DataFrame, sign: int) -> DataFrame:
-    return tickets.selectExpr(
+    corrected = F.col("batch_no") > F.col("first_batch")
+    return tickets.select(
         "order_date",
         "store_id",
-        f"{sign}L AS ticket_count",
-        f"{sign} * net_amount AS net_amount",
-        f"if(batch_no > first_batch, {sign}L, 0L) AS corrected_tickets",
+        F.lit(sign).alias("ticket_count"),
+        (F.col("net_amount") * sign).alias("net_amount"),
+        F.when(corrected, sign).otherwise(0).alias("corrected_tickets"),
     )

@@ -11,23 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.frames import small_frame
+from tillhouse.concurrency import for_each
 from tillhouse.plans.warehouse.incremental import catch_up
 from tillhouse.plans.warehouse.schema import FACT, create_warehouse
-from tillhouse.sources.entities import CATEGORIES, VALIDATED
-from tillhouse.sources.staging import (
-    INITIAL_BATCH,
-    LOAD_BATCHES,
-    NAME_DICTIONARY,
-    SCHEMAS,
-    Batch,
-    Staging,
-)
+from tillhouse.sources.entities import LOADED, Entity
+from tillhouse.sources.staging import INITIAL_BATCH, LOAD_BATCHES, Batch, Staging
 from tillhouse.storage.tables import TableStore
 from tillhouse.streaming.runner import arrivals, writer
 
-LOADED_TABLES = tuple(entity.source_table for entity in (*VALIDATED, CATEGORIES))
-
 
 def start(
     folder: str, store: TableStore, every: str | None = None, *, allow_gaps: bool = False
@@ -42,15 +33,13 @@ def start(
         create_warehouse(store)
 
     def load_announced(_announcements: DataFrame, _number: int) -> None:
-        # The batches are listed before the rows are collected, so that no row of theirs is missed.
+        # The batches are listed before the rows are gathered, so that no row of theirs is missed.
         source = Staging.from_folder(spark, folder)
-        announced = sorted(set(source.batch_list()))
-        ready = announced if allow_gaps else _up_to_first_gap(announced)
+        ready = source.batches if allow_gaps else _up_to_first_gap(source.batches)
         if ready:
-            frames = _collect_rows(folder, store)
-            frames[LOAD_BATCHES] = small_frame(spark, ready, SCHEMAS[LOAD_BATCHES])
-            frames[NAME_DICTIONARY] = source.name_dictionary
-            catch_up(store, Staging.from_frames(spark, frames))
+            inboxes = for_each(spark, LOADED, lambda entity: _inbox(folder, store, entity))
+            rows, names = dict(zip(LOADED, inboxes)), source.name_dictionary
+            catch_up(store, Staging.from_frames(spark, ready, rows, name_dictionary=names))
 
     announcements = arrivals(spark, folder, LOAD_BATCHES)
     return writer(announcements, store, LOAD_BATCHES, every).foreachBatch(load_announced).start()
@@ -60,20 +49,10 @@ def _up_to_first_gap(batches: Sequence[Batch]) -> list[Batch]:
     return [batch for due, batch in enumerate(batches, INITIAL_BATCH) if batch.batch_no == due]
 
 
-def _collect_rows(folder: str, store: TableStore) -> dict[str, DataFrame]:
-    """Move newly arrived rows into the inbox, where a load finds its batches by partition."""
-    spark = store.spark
-    paths = {table: store.folder.path(f"_inbox/{table}") for table in LOADED_TABLES}
-    collecting = [
-        writer(arrivals(spark, folder, table), store, table, every=None)
-        .partitionBy("batch_no")
-        .start(path, format="parquet")
-        for table, path in paths.items()
-    ]
-    try:
-        for query in collecting:
-            query.awaitTermination()
-    finally:
-        for query in collecting:
-            query.stop()
-    return {table: spark.read.schema(SCHEMAS[table]).parquet(path) for table, path in paths.items()}
+def _inbox(folder: str, store: TableStore, entity: Entity) -> DataFrame:
+    """Stream an entity's new rows into its inbox, where a load finds its batches by partition."""
+    table = entity.source_table
+    path = store.folder.path(f"_inbox/{table}")
+    gathering = writer(arrivals(store.spark, folder, table), store, table, every=None)
+    gathering.partitionBy("batch_no").start(path, format="parquet").awaitTermination()
+    return store.spark.read.schema(entity.raw_schema).parquet(path)
