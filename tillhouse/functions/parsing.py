@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
+# Nearly all numbers are of this form, which is quicker to match.
+_PLAIN = r"\A[.\d]++\z"
 _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = rf"{_MANTISSA}(?:[eE][+-]?+0*\d{{1,4}})?+"
 # These are zero, but the cast would refuse 0e99 and stall a task over 1e-999999999.
@@ -33,7 +35,7 @@ def as_number(text: ColumnOrName, decimal_type: str) -> Column:
     """The number written in `text`, rounded half up; null if it overflows `decimal_type`."""
     text = as_column(text)
     return F.coalesce(
-        F.when(_has_form(text, _NUMBER), text.try_cast(decimal_type)),
+        F.when(text.rlike(_PLAIN) | _has_form(text, _NUMBER), text.try_cast(decimal_type)),
         F.when(_has_form(text, _VANISHING), F.lit(0).cast(decimal_type)),
     )
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import row_hash, total
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.numbering import assign_keys, id_block
 from tillhouse.plans.facts import changes
+from tillhouse.plans.facts.rows import MEASURES
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
@@ -41,13 +42,14 @@ def entries(classified: DataFrame, absent_tickets: DataFrame) -> DataFrame:
 
 
 def _new_tickets(incoming: DataFrame) -> DataFrame:
+    first_line = (F.min_by(name, "order_detail_id") for name in MEASURES)
     return (
         incoming.where(F.col("action") == changes.NEW_TICKET)
         .groupBy("nro_ticket", "batch_no")
         .agg(
             F.min("order_detail_id").alias("order_detail_id"),
             F.lit(INSERT).alias("tipo_cambio"),
-            F.min_by("row_hash", "order_detail_id").alias("hash_nuevo"),
+            row_hash(*first_line).alias("hash_nuevo"),
             F.count("*").alias("line_count"),
             total("monto_neto").alias("net_change"),
         )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.deliveries import timeline
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.cleaning.quarantine import AMBIGUOUS_LINE, held_back
-from tillhouse.plans.facts.rows import MEASURES
+from tillhouse.plans.facts.rows import MEASURES, with_row_hash
 from tillhouse.sources.entities import ORDER_DETAILS
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
@@ -34,6 +34,9 @@ STORED = -1
 # What an update replaces. Keys and date stay as they were inserted.
 REPLACED = (*MEASURES, "row_hash", "last_updated")
 
+# The columns of the stored fact that matching has no use for, since the hash stands for them.
+UNMATCHED = tuple(name for name in REPLACED if name not in ("row_hash", "monto_neto"))
+
 
 def flag_resent(orders: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add `resent` to clean orders: whether another batch, or the `stored` fact, has the ticket."""
@@ -51,7 +54,7 @@ def as_stored(fact: DataFrame) -> DataFrame:
 def classify(
     incoming: DataFrame, version_key: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each fact row what it does to the fact as the lower batches have left it.
+    """Add to each fact row its hash, and what it does to the fact as lower batches left it.
 
     `incoming` comes from `flag_resent` orders and should be materialized. `stored` are the fact's
     rows of the same tickets; they are returned too, as new tickets of the batch `STORED`.
@@ -61,7 +64,7 @@ def classify(
     UNCHANGED or UPDATE. For these two, `hash_anterior` and `neto_anterior` are the matched row's.
     `correction` holds the values of the key's last UPDATE, if any; see `corrected`.
     """
-    key = ["nro_ticket", *version_key]
+    key, incoming = ["nro_ticket", *version_key], with_row_hash(incoming)
     contested = incoming.where("resent")
     if stored is not None:
         contested = union_all([contested, as_stored(stored)])

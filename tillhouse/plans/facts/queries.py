@@ -16,7 +16,7 @@ from tillhouse.plans.dimensions import dictionaries
 from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
 from tillhouse.plans.facts import absence, changelog, changes, line_ledger, replay
 from tillhouse.plans.facts.deliveries import delivered_tickets, with_header
-from tillhouse.plans.facts.rows import MEASURES, Extent, with_measures
+from tillhouse.plans.facts.rows import MEASURES, Extent, with_measures, with_row_hash
 from tillhouse.sources.entities import ORDER_DETAILS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
@@ -26,13 +26,13 @@ from tillhouse.storage.tables import TableStore
 def line_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross amount and change-detection hash of every valid line, with its quantity as sent."""
     lines = with_measures(Staging.from_folder(spark, data_dir).valid(ORDER_DETAILS))
-    return lines.select("batch_no", "order_detail_id", "monto_bruto", "row_hash")
+    return with_row_hash(lines).select("batch_no", "order_detail_id", "monto_bruto", "row_hash")
 
 
 def fact_delta_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later batch's fact rows, on the customer, product and store versions of their day."""
     staging = Staging.from_folder(spark, data_dir)
-    return replay.incoming(staging.later(), replay.master_data(staging)).select(
+    return with_row_hash(replay.incoming(staging.later(), replay.master_data(staging))).select(
         "batch_no",
         "order_detail_id",
         "nro_ticket",

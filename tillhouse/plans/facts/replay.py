@@ -15,7 +15,7 @@ from tillhouse.plans.cleaning import tables
 from tillhouse.plans.dimensions import dictionaries, replay
 from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from tillhouse.plans.facts import changes
-from tillhouse.plans.facts.rows import fact_rows, versions_by_id, with_row_hash
+from tillhouse.plans.facts.rows import fact_rows, versions_by_id
 from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
@@ -68,10 +68,10 @@ def incoming(staging: Staging, master: MasterData) -> DataFrame:
 
 
 def all_sales(staging: Staging) -> DataFrame:
-    """The `incoming` rows of all batches, materialized. The hash is left to those who need it."""
+    """The `incoming` rows of all batches, materialized."""
     rows = incoming(staging, master_data(staging))
     source_ids = (dimension.entity.id for dimension in DIMENSIONS)
-    return with_row_hash(materialize(rows.drop("order_date", "row_hash", *source_ids)))
+    return materialize(rows.drop("order_date", *source_ids))
 
 
 def classified(staging: Staging) -> DataFrame:

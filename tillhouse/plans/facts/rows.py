@@ -27,7 +27,7 @@ MEASURES = (
     "monto_neto",
 )
 
-_LINE_VALUES = ("quantity", "unit_price", "discount_amount", "net_amount")
+_LINE_VALUES = ("quantity", "unit_price", "discount_pct", "discount_amount", "net_amount")
 _VALIDITY = (
     "from_batch",
     "until_batch",
@@ -39,7 +39,7 @@ _VALIDITY = (
 
 
 def with_measures(lines: DataFrame) -> DataFrame:
-    """Replace the values of typed ticket lines by the five measures and their `row_hash`."""
+    """Replace the values of typed ticket lines by the five measures."""
     measures = {
         "cantidad_vendida": F.col("quantity"),
         "precio_unitario": F.col("unit_price"),
@@ -47,11 +47,14 @@ def with_measures(lines: DataFrame) -> DataFrame:
         "descuento_aplicado": F.zeroifnull("discount_amount"),
         "monto_neto": F.col("net_amount"),
     }
-    return with_row_hash(lines.withColumns(measures).drop(*_LINE_VALUES))
+    return lines.withColumns(measures).drop(*_LINE_VALUES)
 
 
 def with_row_hash(sales: DataFrame) -> DataFrame:
-    """Add the hash that says whether a sale has changed: of its values, not of their spelling."""
+    """Add the hash that says whether a sale has changed: of its values, not of their spelling.
+
+    It is the widest column of a sale, and so it is best added after shuffles and scratch tables.
+    """
     return sales.withColumn("row_hash", row_hash(*MEASURES))
 
 
@@ -109,7 +112,8 @@ def fact_rows(
     """
     headers = orders.drop("source_customer_id", "net_amount")
     headers = as_was(as_was(headers, CUSTOMER, by_id[CUSTOMER]), STORE, by_id[STORE])
-    sales = lookup(lines.drop("discount_pct"), headers, TICKET_IN_BATCH, how="inner")
+    # Orders and lines grow together. Left to its estimates, Spark may broadcast the larger side.
+    sales = lookup(lines, headers.hint("merge"), TICKET_IN_BATCH, how="inner")
     return (
         with_measures(as_was(sales, PRODUCT, by_id[PRODUCT]))
         .withColumns({"sk_tiempo": day_key("order_date"), "last_updated": staging.run_ts})

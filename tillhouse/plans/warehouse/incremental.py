@@ -126,7 +126,7 @@ def _stored_sales(store: TableStore, orders: DataFrame) -> DataFrame:
     """The fact's rows of the delivered tickets. Those above its highest needn't be looked for."""
     highest = max(Progress.of(store).tickets, default=None)
     tickets = orders.where(F.col("order_id") <= highest).selectExpr("order_id AS nro_ticket")
-    return materialize(store.read(FACT, ids=tickets))
+    return materialize(store.read(FACT, ids=tickets).drop(*changes.UNMATCHED))
 
 
 def _publish_sales(store: TableStore, prepared: _Prepared) -> list[audit.Outcome]:

@@ -14,7 +14,7 @@ from tillhouse.plans.dimensions.calendar import CALENDAR
 from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
 from tillhouse.plans.facts.changelog import CHANGELOG
 from tillhouse.plans.facts.replay import VERSION_KEY
-from tillhouse.plans.facts.rows import MEASURES, versions_by_id
+from tillhouse.plans.facts.rows import MEASURES, versions_by_id, with_row_hash
 from tillhouse.plans.warehouse.audit import RUN_LOG, SUCCESS
 from tillhouse.plans.warehouse.schema import FACT
 from tillhouse.sources.staging import INITIAL_BATCH
@@ -43,7 +43,7 @@ def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
         after=last_key,
     )
     stored = keyed.withColumnRenamed("batch_no", "inserted_batch")
-    update.append(FACT, stored.sortWithinPartitions("nro_ticket"))
+    update.append(FACT, with_row_hash(stored.sortWithinPartitions("nro_ticket")))
 
 
 def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:

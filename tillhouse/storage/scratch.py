@@ -62,5 +62,6 @@ def materialize(
     """
     spark = read_in or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    # Plain encoding is quicker to write, and keeps the file size near what a broadcast would take.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
