@@ -1,5 +1,6 @@
 """Streams that get their rows shuffled over several runs must end as if all had come at once."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,16 @@ def test_a_corrected_ticket_leaves_its_old_day(run, folder):
     assert (str(day), *totals) == ("2024-01-05", -1, 1, 7, 1)
 
 
+def test_a_file_with_an_old_timestamp_is_not_too_late(run, folder):
+    add_rows(folder, [order(1)])
+    run("store_sales")
+    before = set(folder.glob("*/*.parquet"))
+    add_rows(folder, [order(2)])
+    for file in set(folder.glob("*/*.parquet")) - before:
+        os.utime(file, (0, 0))
+    assert rows(run("store_sales").read("daily_store_sales"), "ticket_count") == [(2,)]
+
+
 def test_a_customer_of_an_unlisted_batch_is_not_lost(run, folder):
     announce(folder, 0)
     add_rows(folder, [customer(1, 0), customer(1, 1, city="Oberá")])

@@ -48,7 +48,7 @@ def assign_keys(
     spread = F.xxhash64(spread_by)
     placed = rows.withColumn("_bucket", F.shiftright(spread, 64 - bits))
 
-    sizes = placed.groupBy("_bucket", batch).count().coalesce(1)
+    sizes = placed.groupBy("_bucket", batch).count()
     rows_before = F.sum("count").over(Window.orderBy(batch, "_bucket")) - F.col("count")
     starts = sizes.select("_bucket", batch, (rows_before + after).alias("_start"))
     position = F.row_number().over(Window.partitionBy("_bucket", batch).orderBy(spread, *order_by))

@@ -44,8 +44,8 @@ class Cleaning:
         self._written: dict[str, Future[DataFrame]] = {}
         self._write_clean(CUSTOMERS, lambda: tables.customers(staging))
         self._write_clean(ORDER_DETAILS, lambda: tables.order_details(staging))
-        self._write_clean(PRODUCTS, lambda: tables.products(staging))
-        self._write_clean(STORES, lambda: tables.stores(staging))
+        self._write_clean(PRODUCTS, lambda: tables.stamped(staging, tables.products(staging)))
+        self._write_clean(STORES, lambda: tables.stamped(staging, tables.stores(staging)))
         self._write(SURVIVORS, lambda: tables.survivor_ids(staging, self.rows(CUSTOMERS)))
         self._write_clean(ORDERS, lambda: tables.orders(staging, self.table(SURVIVORS)))
         self._write(REJECTED_RECORDS, lambda: rejected_records(staging))

@@ -22,12 +22,17 @@ LINE_WITHOUT_ORDER = "detalle sin orden"
 AMBIGUOUS_LINE = "línea ambigua"
 
 
-def rejected_records(staging: Staging, entities: Sequence[Entity] = VALIDATED) -> DataFrame:
+def invalid_rows(staging: Staging, entities: Sequence[Entity]) -> DataFrame:
     """Each invalid row once, with all its failed rules and its values as sent."""
     entries = [rejects(staging.checked(entity), entity, "batch_no") for entity in entities]
     if staging.unidentified is not None:
         entries.append(staging.unidentified)
-    return union_all(entries).distinct().withColumn("rejection_time", staging.run_ts)
+    return union_all(entries).distinct()
+
+
+def rejected_records(staging: Staging) -> DataFrame:
+    """The `invalid_rows` of all validated entities, with the time of their load."""
+    return invalid_rows(staging, VALIDATED).withColumn("rejection_time", staging.run_ts)
 
 
 def held_back(staging: Staging, rows: DataFrame, entity: Entity, reason: str) -> DataFrame:

@@ -48,7 +48,7 @@ def _with_quarantine(staging: Staging, entity: Entity) -> Iterator[Update]:
     spark = staging.spark
     with TableStore.temporary(spark).update() as update, side_by_side(spark) as start:
         name = quarantine.REJECTED_RECORDS
-        start(lambda: update.replace(name, quarantine.rejected_records(staging, [entity])))
+        start(lambda: update.replace(name, quarantine.invalid_rows(staging, [entity])))
         yield update
 
 
@@ -56,14 +56,15 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid products, typed and with a category; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
     with _with_quarantine(staging, PRODUCTS) as update:
-        return update.replace(PRODUCTS.clean_table, tables.products(staging))
+        products = tables.stamped(staging, tables.products(staging))
+        return update.replace(PRODUCTS.clean_table, products)
 
 
 def clean_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's valid stores, typed; the others are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
     with _with_quarantine(staging, STORES) as update:
-        return update.replace(STORES.clean_table, tables.stores(staging))
+        return update.replace(STORES.clean_table, tables.stamped(staging, tables.stores(staging)))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

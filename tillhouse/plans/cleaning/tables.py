@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tillhouse.sources.entities import (
 from tillhouse.sources.lookups import NO_CATEGORY
 from tillhouse.sources.staging import Staging
 
+_OF_SURVIVOR = ("customer_code", "gender", "customer_type", "registration_date")
+
 
 def active_flag() -> Column:
     """1 for a product that is marked exactly 'Y', else 0."""
@@ -46,30 +50,42 @@ def products(staging: Staging) -> DataFrame:
         "unit_cost",
         "list_price",
         active_flag().alias("active_flag"),
-        staging.run_ts.alias("fecha_carga"),
     )
 
 
 def stores(staging: Staging) -> DataFrame:
     """Valid stores."""
     return staging.valid(STORES).select(
-        "batch_no",
-        "store_id",
-        "surface_m2",
-        "city",
-        "province",
-        "opening_date",
-        staging.run_ts.alias("fecha_carga"),
+        "batch_no", "store_id", "surface_m2", "city", "province", "opening_date"
     )
 
 
-def customers(staging: Staging, *, infer_gender: bool = True) -> DataFrame:
+def stamped(staging: Staging, clean: DataFrame) -> DataFrame:
+    """Add `fecha_carga`, the time of the load, with which products and stores are stored."""
+    return clean.withColumn("fecha_carga", staging.run_ts)
+
+
+def customers(staging: Staging, without: Collection[str] = ()) -> DataFrame:
     """One row per person and batch, with the inferred gender and a believable registration date.
 
-    Nobody registers after buying, so the date is lowered to the batch's first purchase under any
-    of the person's ids. An order with a bad amount still proves the visit.
+    The columns named in `without` are left null. That spares the name dictionary for `gender`,
+    and a pass over the orders for `registration_date`.
+    """
+    if "registration_date" in without:
+        people = duplicates.oldest_per_person(staging.valid_with_repeats(CUSTOMERS), _OF_SURVIVOR)
+    else:
+        people = _registered_before_buying(staging)
+    if "gender" not in without:
+        people = gender.by_any_name(people, staging.name_dictionary)
+    blanks = {name: F.lit(None).cast(CUSTOMERS.columns[name]) for name in without}
+    columns = (name for name in CUSTOMERS.columns if name != "region")
+    return people.withColumns(blanks).select("batch_no", *columns)
+
 
-    A caller that has no use for gender can leave it null with `infer_gender=False`.
+def _registered_before_buying(staging: Staging) -> DataFrame:
+    """The survivors, registered no later than the batch's first purchase under any of their ids.
+
+    An order with a bad amount still proves the visit.
     """
     visits = (
         staging.checked(ORDERS)
@@ -78,25 +94,12 @@ def customers(staging: Staging, *, infer_gender: bool = True) -> DataFrame:
     )
     people = duplicates.oldest_per_person(
         staging.valid(CUSTOMERS).join(visits, ["customer_id", "batch_no"], "left"),
-        kept=["customer_code", "gender", "customer_type", "registration_date"],
+        _OF_SURVIVOR,
         aggregates=[F.min("first_visit").alias("first_purchase")],
     )
-    if infer_gender:
-        people = gender.by_any_name(people, staging.name_dictionary)
-    else:
-        people = people.withColumn("gender", F.lit(None).cast("string"))
     bought, registered = F.col("first_purchase"), F.col("registration_date")
-    return people.select(
-        "batch_no",
-        "customer_id",
-        "customer_code",
-        "customer_name",
-        "gender",
-        "birth_date",
-        "city",
-        "province",
-        "customer_type",
-        F.when(bought < registered, bought).otherwise(registered).alias("registration_date"),
+    return people.withColumn(
+        "registration_date", F.when(bought < registered, bought).otherwise(registered)
     )
 
 
@@ -106,8 +109,9 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
     The survivors are the clean customers; pass them if they are already written.
     """
     valid = staging.valid_with_repeats(CUSTOMERS)
-    survivors = clean_customers or duplicates.oldest_per_person(valid)
-    return duplicates.survivor_map(valid, survivors).distinct()
+    if clean_customers is None:
+        clean_customers = duplicates.oldest_per_person(valid)
+    return duplicates.survivor_map(valid, clean_customers).distinct()
 
 
 def orders(staging: Staging, survivors: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import small_frame
@@ -11,11 +11,10 @@ from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.numbering import assign_keys
 from tillhouse.plans.dimensions.model import Dimension
-from tillhouse.sources.staging import Staging
 from tillhouse.storage.scratch import materialize
 
 
-def deliveries(staging: Staging, dimension: Dimension, clean: DataFrame) -> DataFrame:
+def deliveries(dimension: Dimension, clean: DataFrame, run_date: Column) -> DataFrame:
     """Clean rows in the dimension's columns, one per business key and `opened_batch`.
 
     Of several ids with one key, the highest speaks for it.
@@ -24,7 +23,7 @@ def deliveries(staging: Staging, dimension: Dimension, clean: DataFrame) -> Data
     sources |= {"opened_batch": "batch_no", "source_id": dimension.entity.id}
     rows = (
         clean.dropna(subset=dimension.key.source)
-        .withColumn("run_date", staging.run_date)
+        .withColumn("run_date", run_date)
         .withColumns(dimension.derive())
         .select(*sources.values(), "run_date", "fecha_inicio")
         .toDF(*sources, "run_date", "fecha_inicio")

@@ -11,14 +11,7 @@ from tillhouse.operators.deliveries import changes_only, timeline
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.cleaning.tables import active_flag
 from tillhouse.plans.dimensions import calendar, dictionaries, history, replay
-from tillhouse.plans.dimensions.model import (
-    CUSTOMER,
-    DIMENSIONS,
-    PRODUCT,
-    STORE,
-    TRANSLATED,
-    Dimension,
-)
+from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
 from tillhouse.plans.facts.deliveries import delivered_tickets
 from tillhouse.sources.entities import ORDERS, PRODUCTS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
@@ -50,8 +43,10 @@ def dim_calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _initial_dimension(staging: Staging, dimension: Dimension) -> DataFrame:
     staging = staging.initial()
-    clean = replay.clean_rows(staging, dimension, infer_gender=True)
-    opened = materialize(history.first_versions(history.deliveries(staging, dimension, clean)))
+    # Of the first versions, only a customer's age depends on the day of the run.
+    run_date = staging.run_date if dimension is CUSTOMER else F.lit(None)
+    delivered = history.deliveries(dimension, replay.clean_rows(staging, dimension), run_date)
+    opened = materialize(history.first_versions(delivered))
     keys = (dimension.business_key, "version", dimension.surrogate_key)
     return history.new_table(dimension, opened).select(*keys, *dimension.attribute_names, *PERIOD)
 
@@ -72,9 +67,8 @@ def dim_customer_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_history(staging: Staging, dimension: Dimension) -> DataFrame:
-    clean = replay.clean_rows(staging, dimension, infer_gender=True)
     unknown = history.unknown_member(staging.spark, dimension)
-    table = union_all([replay.versions(staging, dimension, clean), unknown]).select(
+    table = union_all([replay.versions(staging, dimension), unknown]).select(
         dimension.business_key, "version", "opened_batch", *dimension.attribute_names, *PERIOD
     )
     return TableStore.temporary(staging.spark).write(dimension.table, table)
@@ -121,14 +115,18 @@ def scd2_product_with_deactivation(spark: SparkSession, data_dir: str) -> DataFr
 def id_dictionary_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored id dictionaries after all batches."""
     staging = Staging.from_folder(spark, data_dir)
+    sources = {
+        CUSTOMER: replay.clean_rows(staging, CUSTOMER, replay.FOR_KEYS),
+        PRODUCT: staging.valid_with_repeats(PRODUCTS),
+    }
     with TableStore.temporary(spark).update() as update:
 
         def write(dimension: Dimension) -> DataFrame:
-            entries = dictionaries.entries(dimension, replay.clean_rows(staging, dimension))
+            entries = dictionaries.entries(dimension, sources[dimension])
             stored = update.replace(dimension.dictionary, dictionaries.newest(entries))
             return stored.select(F.lit(dimension.dictionary).alias("dictionary"), "*")
 
-        return union_all(for_each(spark, TRANSLATED, write))
+        return union_all(for_each(spark, sources, write))
 
 
 def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +134,8 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
 
     def keys(dimension: Dimension) -> DataFrame:
-        versions = replay.versions(staging, dimension)
+        clean = replay.clean_rows(staging, dimension, replay.FOR_KEYS)
+        versions = replay.versions(staging, dimension, clean)
         opened = materialize(versions.select(dimension.business_key, "version", "opened_batch"))
         return history.new_table(dimension, opened).select(
             F.lit(dimension.name).alias("dimension"),
@@ -154,8 +153,8 @@ def scd2_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
 
     def events(dimension: Dimension) -> DataFrame:
-        clean = replay.clean_rows(staging, dimension)
-        delivered = materialize(history.deliveries(staging, dimension, clean))
+        clean = replay.clean_rows(staging, dimension, replay.FOR_KEYS)
+        delivered = materialize(history.deliveries(dimension, clean, staging.run_date))
         sent = delivered.selectExpr("opened_batch AS batch_no", "true AS sent")
         versions = history.versions(dimension, delivered)
         opened = versions.selectExpr("opened_batch AS batch_no", "version")
@@ -234,7 +233,7 @@ def customers_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     # A version is in force at the ends of the months from its first up to that before its last.
     # Versions that agree in these months are counted together before the months are spelled out.
     cohorts = (
-        replay.versions(staging, CUSTOMER)
+        replay.versions(staging, CUSTOMER, replay.clean_rows(staging, CUSTOMER, replay.FOR_PERIODS))
         .groupBy(
             "provincia_cliente",
             month_start(F.greatest("fecha_inicio", first_run)).alias("first_month"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.cleaning import tables
@@ -10,15 +12,21 @@ from tillhouse.plans.dimensions.model import Dimension
 from tillhouse.sources.entities import CUSTOMERS, PRODUCTS
 from tillhouse.sources.staging import Staging
 
+# The costly customer columns that a report can do `without`: if it needs the periods of versions,
+# and if it needs only to know which versions there are.
+FOR_PERIODS = ("gender",)
+FOR_KEYS = ("gender", "registration_date")
+
 
-def clean_rows(staging: Staging, dimension: Dimension, *, infer_gender: bool = False) -> DataFrame:
-    """The clean rows that feed a dimension. Customers have a gender only if it is asked for."""
+def clean_rows(staging: Staging, dimension: Dimension, without: Collection[str] = ()) -> DataFrame:
+    """The clean rows that feed a dimension."""
     if dimension.entity is CUSTOMERS:
-        return tables.customers(staging, infer_gender=infer_gender)
+        return tables.customers(staging, without)
     return tables.products(staging) if dimension.entity is PRODUCTS else tables.stores(staging)
 
 
 def versions(staging: Staging, dimension: Dimension, clean: DataFrame | None = None) -> DataFrame:
-    """A dimension's versions after all batches. Pass its `clean_rows` if they are at hand."""
-    delivered = history.deliveries(staging, dimension, clean or clean_rows(staging, dimension))
-    return history.versions(dimension, delivered)
+    """A dimension's versions after all batches, from the given `clean_rows` or the full ones."""
+    if clean is None:
+        clean = clean_rows(staging, dimension)
+    return history.versions(dimension, history.deliveries(dimension, clean, staging.run_date))

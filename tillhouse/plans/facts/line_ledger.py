@@ -38,18 +38,17 @@ def upsert_lines(store: TableStore, staging: Staging) -> None:
     """Apply the batches that the ledger hasn't seen. Only new and changed lines are written."""
     next_batch = store.recall("next_ledger_batch", INITIAL_BATCH)
     pending = staging.between(next_batch)
+    sent = pending.raw(ORDER_DETAILS)
+    first_batch, last_batch = sent.agg(F.min("batch_no"), F.max("batch_no")).first()
     with store.update() as update:
         update.create(LINE_LEDGER, SCHEMA, keep_existing=True)
-        if not pending.batches:
+        if last_batch is None:
             return
-        last_batch = pending.batches[-1].batch_no
-        single_batch = len(pending.batches) == 1
-        pending = staging.between(next_batch, last_batch)
         lines = _as_inserted(pending)
         if LINE_LEDGER in store.tables:
-            sent_ids = pending.raw(ORDER_DETAILS).select("order_detail_id")
-            lines = _final_states(lines.unionByName(store.read(LINE_LEDGER, sent_ids)))
-        elif not single_batch:
+            stored = store.read(LINE_LEDGER, ids=sent.select("order_detail_id"))
+            lines = _final_states(lines.unionByName(stored))
+        elif first_batch < last_batch:
             lines = _final_states(lines)
         changed = lines.where(F.col("changed_batch") >= next_batch)
         update.upsert(LINE_LEDGER, changed, "order_detail_id")

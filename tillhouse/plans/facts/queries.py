@@ -123,7 +123,7 @@ def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     first_batch = F.min("batch_no").alias("batch_no")
     entering = materialize(lines.groupBy("order_detail_id").agg(first_batch))
     sizes, last_key = entering.groupBy("batch_no").count(), total_so_far("count")
-    ranges = sizes.coalesce(1).select(
+    ranges = sizes.select(
         "batch_no", (last_key - F.col("count") + 1).alias("first_sk"), last_key.alias("last_sk")
     )
     keyed = assign_keys(

@@ -40,7 +40,7 @@ def master_data(staging: Staging) -> MasterData:
     """Materialize the master data of all batches, so that its joins are planned by true size."""
 
     def clean_rows(dimension: Dimension) -> DataFrame:
-        rows = replay.clean_rows(staging, dimension)
+        rows = replay.clean_rows(staging, dimension, replay.FOR_PERIODS)
         return materialize(rows) if dimension.dictionary else rows
 
     def by_id(dimension: Dimension) -> DataFrame:

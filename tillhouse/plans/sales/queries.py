@@ -220,7 +220,7 @@ def as_was_closed_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_as_was_vs_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the province that the customer lived in then, and the one they live in now."""
     staging = Staging.from_folder(spark, data_dir)
-    customers = materialize(replay.clean_rows(staging, CUSTOMER))
+    customers = materialize(replay.clean_rows(staging, CUSTOMER, replay.FOR_PERIODS))
     codes = dictionaries.newest(dictionaries.entries(CUSTOMER, customers)).selectExpr(
         "source_id AS customer_id", "business_key AS id_cliente_bk"
     )

@@ -113,7 +113,7 @@ def _merge_dimension(
         return stored
     last_key = history.last_key(dimension, stored)
     rows = clean.rows(dimension.entity).where(F.col("batch_no") > merged.batch_no)
-    delivered = history.deliveries(staging, dimension, rows)
+    delivered = history.deliveries(dimension, rows, staging.run_date)
     return update.replace(dimension.table, history.merge(dimension, stored, delivered, last_key))
 
 

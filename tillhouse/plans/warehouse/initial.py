@@ -54,7 +54,7 @@ def _write_dimension(
 ) -> DataFrame:
     """Write a dimension, and return its surrogate keys by source id."""
     rows = clean.rows(dimension.entity)
-    opened = history.first_versions(history.deliveries(staging, dimension, rows))
+    opened = history.first_versions(history.deliveries(dimension, rows, staging.run_date))
     table = update.append(dimension.table, history.new_table(dimension, opened))
     return star.keys_by_id(dimension, table, dictionaries.entries(dimension, rows))
 

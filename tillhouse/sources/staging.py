@@ -85,7 +85,9 @@ class Staging:
         """Staging from a frame per delivered entity, each with the entity's `raw_schema`."""
         frames = {entity.source_table: frame for entity, frame in rows.items()}
         frames[LOAD_BATCHES] = small_frame(spark, batches, SCHEMAS[LOAD_BATCHES])
-        frames[NAME_DICTIONARY] = name_dictionary or builtin_name_dictionary(spark)
+        if name_dictionary is None:
+            name_dictionary = builtin_name_dictionary(spark)
+        frames[NAME_DICTIONARY] = name_dictionary
 
         def table(name: str) -> DataFrame:
             return frames[name] if name in frames else empty_frame(spark, SCHEMAS[name])

@@ -11,15 +11,19 @@ from tillhouse.sources.staging import SCHEMAS
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore, Update
 
+SOURCE_OPTIONS = {
+    # A backlog is worked off in steps, which bounds the work that a failure can lose.
+    "maxBytesPerTrigger": 2**39,
+    # By default Spark ignores a file whose timestamp is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
-def arrivals(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
-    """Stream `<folder>/<table>.parquet` with its declared schema as files are added to it.
 
-    `options` go to the file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
-    """
+def arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream `<folder>/<table>.parquet` with its declared schema as files are added to it."""
     # Written as a glob, the path may be a single file, a folder, or not there yet.
     pattern = f"{folder}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS).parquet(pattern)
 
 
 def writer(rows: DataFrame, store: TableStore, name: str, every: str | None) -> DataStreamWriter:
