@@ -2,14 +2,15 @@ from datetime import date, timedelta
 from random import Random
 
 from tests.support.results import evaluate
-from tillhouse.functions.dates import age, age_by_days, day_key, season
+from tillhouse.functions.dates import age, age_by_days, day_key, day_of_key, season
 
 TWO_DAYS = "born date, today date"
 
 
-def test_day_key(spark):
+def test_day_key_and_back(spark):
     days = [(date(2025, 3, 9),), (date.min,)]
     assert evaluate(spark, day_key("d"), "d date", days) == [20250309, 10101]
+    assert evaluate(spark, day_of_key(day_key("d")), "d date", days) == [day for (day,) in days]
 
 
 def test_seasons_are_southern(spark):

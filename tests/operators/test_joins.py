@@ -54,6 +54,13 @@ def test_id_filter_without_ids_keeps_nothing(spark):
     assert rows(id_filter(spark.range(0))(spark.range(5))) == []
 
 
+def test_id_filter_sifts_the_table_before_any_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(id_filter(spark.range(40, 43))(materialize(spark.range(100))))
+    above_scan = plan[: plan.index("FileScan")]
+    assert above_scan.rindex("BroadcastHashJoin") > above_scan.rindex("Exchange hashpartitioning")
+
+
 def test_id_filter_pushes_its_range_into_the_scan(spark):
     found = id_filter(spark.range(40, 43))(materialize(spark.range(100)))
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in final_plan(found)

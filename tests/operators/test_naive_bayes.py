@@ -26,7 +26,7 @@ def test_each_row_gets_the_answer_of_a_model_fitted_without_it(spark):
     for (i, _, features), (predicted, probability) in zip(examples, predictions(spark, examples)):
         scores = {}
         for label in "xyz":
-            others = [other for j, other_label, other in examples if j != i and other_label == label]
+            others = [other for j, known, other in examples if j != i and known == label]
             size = sum(map(len, others)) + SMOOTHING * vocabulary
             seen = (sum(feature in other for other in others) for feature in features)
             scores[label] = (len(others) + 1) * prod((count + SMOOTHING) / size for count in seen)

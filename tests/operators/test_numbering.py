@@ -43,7 +43,8 @@ def test_no_rows_get_no_keys(spark):
 def test_ranks_agree_with_counting_greater_amounts(spark):
     random = Random(3)
     cents = [0, 1, -1, 100, 101, 102, -250, 10**30, 10**30 + 1, *random.sample(range(10**6), 200)]
-    sales = [(random.choice(["a", None]), Decimal(f"{random.choice(cents)}e-2")) for _ in range(900)]
+    amounts = [Decimal(f"{number}e-2") for number in random.choices(cents, k=900)]
+    sales = [(random.choice(["a", None]), amount) for amount in amounts]
     frame = small_frame(spark, sales, "region string, net decimal(38,2)")
     ranked = rows(rank_descending(frame, ["region"], "net", "place"))
     assert len(ranked) == len(sales)

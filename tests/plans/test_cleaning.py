@@ -90,7 +90,7 @@ def test_duplicates_hand_their_orders_and_first_purchase_to_the_oldest(spark):
     assert rows(orders, "order_id", "customer_id") == [(1, 2), (3, 4), (4, 1)]
 
 
-def test_orphans_are_judged_within_their_batch(spark):
+def test_orphans_are_found_within_their_batch(spark):
     staging = staging_of(
         spark,
         *(order(1), line(11, order_id=1)),

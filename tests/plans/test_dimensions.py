@@ -60,7 +60,8 @@ def test_the_highest_id_speaks_for_a_shared_sku(spark):
 
 def test_a_store_starts_with_its_first_valid_row(spark):
     sent = [shop(1, 0, surface_m2="0"), shop(1, 1, opening_date=None), shop(1, 2, surface_m2="1e2")]
-    assert history(spark, STORE, sent, "opened_batch", "fecha_inicio") == [(1, 1, BEGINNING_OF_TIME)]
+    versions = history(spark, STORE, sent, "opened_batch", "fecha_inicio")
+    assert versions == [(1, 1, BEGINNING_OF_TIME)]
 
 
 def test_a_discontinued_product_has_a_gap(spark, tmp_path):

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support.deliveries import (
     shop,
     staging_of,
 )
-from tests.support.results import assert_same_as_sql, rows
+from tests.support.results import assert_same_as_sql, final_plan, rows
 from tillhouse import Staging
 from tillhouse.frames import small_frame
 from tillhouse.plans.facts import absence, changes, line_ledger, queries, replay
@@ -94,6 +95,12 @@ def test_the_search_for_absent_tickets_widens_until_it_has_enough(spark):
     assert rows(found) == [(1, ticket) for ticket in expected]
 
 
+def test_absent_tickets_are_cut_down_before_the_shuffle(spark):
+    tickets = spark.range(100).selectExpr("id AS nro_ticket", "array(id % 2) AS delivered_in")
+    plan = final_plan(absence.lowest_absent(tickets, [1]))
+    assert re.search(r"WindowGroupLimit \[delivered_in.*Partial", plan)
+
+
 def test_the_line_ledger_is_the_same_batch_by_batch_and_after_a_repeat(spark, dirty_dir, store):
     staging = Staging.from_folder(spark, dirty_dir)
     for last_batch in (1, 2, 3, 5, 5):

@@ -84,7 +84,8 @@ def test_dictionaries_and_held_back_rows_are_stored(spark, loaded, dirty_dir):
     assert entries == rows(dimensions.id_dictionary_sync(spark, dirty_dir))
     held, ambiguous = loaded.read(HELD_BACK), F.col("razon_rechazo") == AMBIGUOUS_LINE
     assert rows(held.where(~ambiguous)) == rows(orphan_quarantine(spark, dirty_dir))
-    assert rows(loaded.read(audit.RUN_LOG), F.sum("ambiguous")) == [(held.where(ambiguous).count(),)]
+    (logged,) = loaded.read(audit.RUN_LOG).agg(F.sum("ambiguous")).first()
+    assert held.where(ambiguous).count() == logged
 
 
 def test_a_failed_pass_finished_in_smaller_passes_ends_the_same(spark, staging, loaded, store):

@@ -31,8 +31,8 @@ def test_model_beats_the_commonest_label(spark, samples, model, scale, margin):
 def test_an_unseen_name_goes_by_its_ending(spark, tmp_path):
     names = {"Ana": "F", "Luisa": "F", "Marta": "F", "Hugo": "M", "Pablo": "M", "Mario": "M"}
     people = [*names.items(), ("ZULEMA Gil", None), ("Tito", "m"), (None, None)]
-    history = [customer(i, customer_name=name, gender=code) for i, (name, code) in enumerate(people)]
-    *_, zulema, tito, nameless = rows(gender_from_name_model(spark, write_tables(tmp_path, history)))
+    given = [customer(i, customer_name=name, gender=code) for i, (name, code) in enumerate(people)]
+    *_, zulema, tito, nameless = rows(gender_from_name_model(spark, write_tables(tmp_path, given)))
     assert (zulema[1:3], tito[1:3]) == ((None, "Femenino"), (None, "Masculino"))
     assert nameless[3] == pytest.approx(0.5)
 

@@ -30,7 +30,7 @@ def test_quotes_hold_commas_quotes_and_line_breaks(spark):
 
 
 def test_columns_go_by_their_first_exact_name(spark):
-    content = "other,category_name,Category_Id,category_name,category_id\nx,first,8,second,1\nx,short"
+    content = "z,category_name,Category_Id,category_name,category_id\nx,first,8,second,1\nx,short"
     assert records(spark, content) == [(1, "1", "first", None), (2, None, "short", None)]
 
 

@@ -26,7 +26,8 @@ def test_tables_and_notes_are_published_together(store):
         update.remember(step=1)
         assert reopened(store).tables == []
     later = reopened(store)
-    assert (rows(later.read("a")), rows(later.read("b")), later.recall("step")) == ([(1, "x")], [], 1)
+    assert (rows(later.read("a")), rows(later.read("b"))) == ([(1, "x")], [])
+    assert later.recall("step") == 1
     assert later.read("b").dtypes == later.read("a").dtypes
 
 
@@ -58,7 +59,7 @@ def test_the_second_of_two_writers_is_refused(store):
 def test_appended_rows_take_the_declared_columns(store):
     with store.update() as update:
         update.create("a", SCHEMA)
-        update.append("a", small_frame(store.spark, [("x", 0, 1)], "name string, other int, id int"))
+        update.append("a", small_frame(store.spark, [("x", 0, 1)], "name string, age int, id int"))
         update.create("a", SCHEMA, keep_existing=True)
     assert rows(store.read("a")) == [(1, "x")]
 

@@ -10,7 +10,14 @@ from decimal import ROUND_HALF_UP, Decimal
 from hashlib import md5
 
 from tests.support.deliveries import Sent, run_date, run_ts, values_of
-from tillhouse.sources.entities import CATEGORIES, CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, STORES
+from tillhouse.sources.entities import (
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_DETAILS,
+    ORDERS,
+    PRODUCTS,
+    STORES,
+)
 
 BLANKS = " \t\n\v\f\r"
 CENT = Decimal("0.01")
@@ -129,7 +136,8 @@ class Warehouse:
         for (_, *place), ids in groups.items():
             oldest = min(ids, key=lambda i: (day(customers[i]["birth_date"]) or date.max, i))
             survivors |= dict.fromkeys(ids, oldest)
-            visits = [day(row["order_date"]) for row in orders.values() if row["customer_id"] in ids]
+            bought = (row for row in orders.values() if row["customer_id"] in ids)
+            visits = [day(row["order_date"]) for row in bought]
             registered = day(customers[oldest]["registration_date"])
             start = min([registered, *filter(None, visits)]) if registered else ALWAYS
             place = ["No Informado" if part is None else part for part in place]

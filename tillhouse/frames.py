@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from joins and unions."""
-    return spark.sql(f"SELECT nothing.* FROM (SELECT cast(NULL AS struct<{schema}>) nothing) LIMIT 0")
+    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions import ColumnOrName, as_column
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
 DAYS_PER_YEAR = 365.25
@@ -18,6 +18,12 @@ def day_key(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
+def day_of_key(key: ColumnOrName) -> Column:
+    """The day that a yyyyMMdd number stands for."""
+    key = as_column(key)
+    return F.make_date((key / 10000).cast("int"), (key % 10000 / 100).cast("int"), key % 100)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

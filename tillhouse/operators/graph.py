@@ -44,7 +44,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """For undirected (`a`, `b`) links, each `node` with the lowest id of its group, `group_id`.
 
     The lowest ids themselves are left out. Every pass hooks each node to its lowest neighbour,
-    follows these pointers to their ends and contracts the trees. That at least halves the linked
+    follows these pointers to their ends and collapses the trees. That at least halves the linked
     nodes every second pass.
     """
     groups = None

@@ -29,6 +29,9 @@ def lookup(
     shares the join's partitioning, which an aggregate on the same key would. Null-safe equality
     partitions by expressions of its own and so always leaves that way open.
 
+    Spark finds hot keys by compressed size, which many identical rows hardly add to. Count or drop
+    such copies before the join.
+
     `where` is a further condition over the columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)

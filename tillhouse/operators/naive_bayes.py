@@ -1,4 +1,4 @@
-"""Naive Bayes in which no row is judged by a model that has seen its own label.
+"""Naive Bayes in which no row is predicted by a model that has seen its own label.
 
 The model is a table of counts, so leaving a row out is a subtraction: one pass gives every row its
 own leave-one-out prediction, where MLlib would need a fit per fold.

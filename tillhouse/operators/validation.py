@@ -1,4 +1,4 @@
-"""Typing raw rows, judging them by their entity's rules, and describing those that fail."""
+"""Typing raw rows, checking them against their entity's rules, and describing those that fail."""
 
 from __future__ import annotations
 

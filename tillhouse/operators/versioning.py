@@ -51,7 +51,8 @@ def versions(deliveries: DataFrame, key: str, tracked: Sequence[Tracked]) -> Dat
         opening = _beyond_tolerance(opening, key, tracked)
     history = timeline(key, by="opened_batch")
     number, closed_batch = F.row_number().over(history), F.lead("opened_batch").over(history)
-    earlier = F.zeroifnull(F.min("version").over(history) - 1) if "version" in opening.columns else 0
+    continued = "version" in deliveries.columns
+    earlier = F.zeroifnull(F.min("version").over(history) - 1) if continued else 0
     return opening.withColumns(
         {
             "version": number + earlier,
@@ -85,7 +86,7 @@ def _beyond_tolerance(deliveries: DataFrame, key: str, tracked: Sequence[Tracked
 
 
 def in_force(day: str, version: Column | None = None) -> Column:
-    """Whether the joined version, or the given struct, applies on `day`. At most one per key does."""
+    """Whether the joined version, or the given struct, is its key's one version on `day`."""
     start, end = (
         F.col(name) if version is None else version[name] for name in ("fecha_inicio", "fecha_fin")
     )

@@ -82,7 +82,7 @@ def clean(store: TableStore, staging: Staging) -> None:
 
 
 def row_account(store: TableStore, staging: Staging) -> DataFrame:
-    """Per batch and table, the rows delivered, and how many are stored clean, rejected or merged."""
+    """Per batch and table, the rows delivered, and those stored as clean, rejected or merged."""
 
     def tagged(rows: DataFrame, entity: Entity, fate: str) -> DataFrame:
         table_name = F.lit(entity.staged_table).alias("table_name")

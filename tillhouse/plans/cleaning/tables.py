@@ -108,10 +108,9 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
 
     The survivors are the clean customers; pass them if they are already written.
     """
-    valid = staging.valid_with_repeats(CUSTOMERS)
     if clean_customers is None:
-        clean_customers = duplicates.oldest_per_person(valid)
-    return duplicates.survivor_map(valid, clean_customers).distinct()
+        clean_customers = duplicates.oldest_per_person(staging.valid_with_repeats(CUSTOMERS))
+    return duplicates.survivor_map(staging.valid(CUSTOMERS), clean_customers)
 
 
 def orders(staging: Staging, survivors: DataFrame) -> DataFrame:

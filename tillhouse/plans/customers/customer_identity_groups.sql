@@ -6,7 +6,8 @@ WITH RECURSIVE spelled AS (
             FOR part IN [customer_name, city, province] IF part IS NOT NULL] AS person
     FROM typed_customers WHERE error_reason = ''
 ), links AS (
-    SELECT a.customer_id AS a, b.customer_id AS b FROM spelled a JOIN spelled b USING (customer_code)
+    SELECT a.customer_id AS a, b.customer_id AS b
+    FROM spelled a JOIN spelled b USING (customer_code)
     WHERE regexp_matches(customer_code, '[^[:space:]]')
     UNION SELECT a.customer_id, b.customer_id FROM spelled a JOIN spelled b USING (person)
     WHERE len(person) = 3 AND NOT list_contains(person, '')

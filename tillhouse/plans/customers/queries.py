@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates
 from tillhouse.operators.deliveries import latest, once
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.cleaning.tables import survivor_ids
 from tillhouse.plans.customers import duplicates, gender
 from tillhouse.sources.entities import CUSTOMERS, ORDERS
 from tillhouse.sources.staging import Staging
@@ -47,9 +48,7 @@ def customer_survivor_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survivor_map_carried(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer merges carried across batches and followed to whoever finally survives."""
-    customers = Staging.from_folder(spark, data_dir).valid_with_repeats(CUSTOMERS)
-    survivors = duplicates.oldest_per_person(customers)
-    return duplicates.carried_survivors(duplicates.survivor_map(customers, survivors))
+    return duplicates.carried_survivors(survivor_ids(Staging.from_folder(spark, data_dir)))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +61,16 @@ def registration_date_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who bought before they registered, in any batch, with the corrected date."""
     staging = Staging.from_folder(spark, data_dir)
     registered = staging.latest_valid(CUSTOMERS).select("customer_id", "registration_date")
-    orders = staging.latest(ORDERS).select("customer_id", "order_date")
+    visits = staging.latest(ORDERS).groupBy("customer_id", "order_date").count()
     too_early = F.col("order_date") < F.col("registration_date")
     first_purchase = F.min("order_date")
     return (
-        lookup(orders, registered, "customer_id", where=too_early, how="inner")
+        lookup(visits, registered, "customer_id", where=too_early, how="inner")
         .groupBy("customer_id", "registration_date")
         .agg(
             first_purchase.alias("corrected_date"),
             F.datediff("registration_date", first_purchase).alias("days_early"),
-            F.count("*").alias("early_orders"),
+            F.sum("count").alias("early_orders"),
         )
     )
 

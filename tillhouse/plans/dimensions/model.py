@@ -24,7 +24,7 @@ CENT = Decimal("0.01")
 
 @dataclass(frozen=True)
 class Attribute:
-    """A dimension's column, the `source` column it is filled from, and the unknown member's value."""
+    """A column, the `source` column it is filled from, and its value for the unknown member."""
 
     name: str
     type: str

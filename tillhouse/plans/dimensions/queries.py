@@ -149,7 +149,7 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and dimension, the keys that were new, changed or unchanged, and the sizes after."""
+    """Per batch and dimension, the new, changed and unchanged keys, and the sizes afterwards."""
     staging = Staging.from_folder(spark, data_dir)
 
     def events(dimension: Dimension) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A line is matched by its ticket and its three dimension versions. What a batch does to one such key
 depends only on what earlier batches sent for that key. So instead of applying batch after batch to
-the whole fact, each key's few deliveries are laid out in order and judged together.
+the whole fact, each key's few deliveries are laid out in order and decided together.
 
 Most tickets come only once. Their headers show that, and their lines skip all of this.
 """
@@ -68,8 +68,9 @@ def classify(
     contested = incoming.where("resent")
     if stored is not None:
         contested = union_all([contested, as_stored(stored)])
-    judged = materialize(lookup(contested, _verdicts(contested, key), [*key, "batch_no"]))
-    return union_all([judged, incoming.where("NOT resent").withColumn("action", F.lit(NEW_TICKET))])
+    decided = materialize(lookup(contested, _verdicts(contested, key), [*key, "batch_no"]))
+    sent_once = incoming.where("NOT resent").withColumn("action", F.lit(NEW_TICKET))
+    return union_all([decided, sent_once])
 
 
 def _verdicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

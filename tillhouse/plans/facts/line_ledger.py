@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.deliveries import changes_only
-from tillhouse.plans.facts.deliveries import with_header
+from tillhouse.plans.facts.deliveries import delivered_lines
 from tillhouse.sources.entities import DATE, ID, MEASURE, MONEY, ORDER_DETAILS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.tables import TableStore
@@ -58,7 +58,7 @@ def upsert_lines(store: TableStore, staging: Staging) -> None:
 def _as_inserted(staging: Staging) -> DataFrame:
     """Each delivery of a line as the ledger row that it would be if it were the first."""
     return (
-        with_header(staging, staging.valid(ORDER_DETAILS))
+        delivered_lines(staging)
         .withColumn("discount_amount", F.zeroifnull("discount_amount"))
         .selectExpr(
             "order_detail_id",

@@ -47,7 +47,7 @@ def records_of(files: DataFrame, entity: Entity, *carried: str) -> DataFrame:
 
 
 def _parsed_once(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """`entity_files` from one scan, in scratch partitions so that each entity reads only its own."""
+    """`entity_files` from one scan, partitioned so that each entity reads only its own."""
     return materialize(entity_files(files, entities), partition_by="entity")
 
 

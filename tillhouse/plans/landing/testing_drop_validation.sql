@@ -14,7 +14,8 @@ WITH rules(place, entity, id_column, name, test, reason) AS (VALUES
 ), readings AS (
     SELECT *, try_cast(regexp_extract(cell[name], $date, 1) AS date) AS as_day,
            try_cast(regexp_extract(cell[name], $number, 1) AS decimal(12,2)) AS amount,
-           CASE WHEN name = 'discount_pct' THEN 1e3 WHEN test = 'positive' THEN 1e8 ELSE 1e10 END top
+           CASE WHEN name = 'discount_pct' THEN 1e3 WHEN test = 'positive' THEN 1e8
+                ELSE 1e10 END AS top
     FROM landed_records JOIN rules ON file_name = entity || '.csv' WHERE load_type = 't'
 ), failures AS (
     SELECT DISTINCT file_id, record_no, drop_id, 'stg_' || entity AS table_name,

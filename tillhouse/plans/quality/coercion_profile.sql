@@ -12,11 +12,13 @@ WITH sent AS (
                 'discount_amount': discount_amount, 'net_amount': net_amount} FROM src_order_details
 ), readings AS (
     SELECT *, regexp_full_match(coalesce(cell, ''), '[[:space:]]*') AS is_missing,
-           if(column_name LIKE '%date', try_cast(regexp_extract(cell, $date, 1) AS date), NULL) d,
+           if(column_name LIKE '%date',
+              try_cast(regexp_extract(cell, $date, 1) AS date), NULL) AS d,
            try_cast(regexp_extract(cell, $number, 1) AS decimal(12,2)) AS wide,
            if(abs(wide) < CASE WHEN column_name LIKE '%date' THEN 0
                                WHEN column_name IN ('quantity', 'surface_m2') THEN 1e8
-                               WHEN column_name = 'discount_pct' THEN 1e3 ELSE 1e10 END, wide, NULL) n
+                               WHEN column_name = 'discount_pct' THEN 1e3 ELSE 1e10 END,
+              wide, NULL) AS n
     FROM (SELECT *, unnest(map_keys(cells)) AS column_name, unnest(map_values(cells)) AS cell
           FROM sent)
 )

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, year(order_date)::int AS anio_nro,
-           ['Verano', 'Otoño', 'Invierno', 'Primavera'][month(order_date) % 12 // 3 + 1] AS temporada
+           ['Verano', 'Otoño', 'Invierno', 'Primavera'][month(order_date) % 12 // 3 + 1]
+               AS temporada
     FROM current_lines
 )
 SELECT c.*, trading_days, net_amount::double / trading_days AS net_per_day,

@@ -5,8 +5,8 @@ with the logs. Each publication records how far it got, so a run that is started
 is stored and applies the rest once.
 
 A pass takes many batches at the cost of one, and leaves the same tables as a run per batch. It
-neither shuffles nor rewrites the stored fact: it fetches the rows of the delivered tickets,
-appends new rows, and writes the updated ones as a patch.
+never rewrites the stored fact: it sifts out the rows of the delivered tickets at the scan, appends
+new rows, and writes the updated ones as a patch.
 """
 
 from __future__ import annotations
@@ -62,7 +62,10 @@ def incremental_load(
     for batches in batched(pending.batches, batches_per_pass):
         first, last = batches[0].batch_no, batches[-1].batch_no
         log.info("loading batches %d to %d", first, last)
-        with audit.failures_logged(store, audit.INCREMENTAL_JOB, batches), scratch_scope(store.spark):
+        with (
+            audit.failures_logged(store, audit.INCREMENTAL_JOB, batches),
+            scratch_scope(store.spark),
+        ):
             prepared = _publish_dimensions(store, pending.between(first, last))
             if before_sales:
                 before_sales(store)

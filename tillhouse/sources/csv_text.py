@@ -1,7 +1,7 @@
 """CSV files that arrive as one text value each, split into records inside the JVM.
 
 Spark's `from_csv` reads a single record by position, and cannot say that a file is broken. Here a
-file is one row until it has been judged, so many small files need neither a shuffle nor Python.
+file is one row until it has been checked, so many small files need neither a shuffle nor Python.
 Files too large for a row belong in a folder; see `csv_folder`.
 
 Commas separate fields, and LF, CRLF or the end of the text ends a record. A field that starts with

@@ -216,4 +216,4 @@ BATCHED = (
 ENTITIES = (*BATCHED, SUPPLIERS)
 VALIDATED = (PRODUCTS, STORES, CUSTOMERS, ORDERS, ORDER_DETAILS)
 # The entities that the star is made from. The others are only staged.
-LOADED = (*VALIDATED, CATEGORIES)
+STAR_SOURCES = (*VALIDATED, CATEGORIES)

@@ -147,7 +147,7 @@ class Staging:
         return checked(self.raw(entity), entity)
 
     def valid_with_repeats(self, entity: Entity) -> DataFrame:
-        """The valid rows, typed. It spares a shuffle where the next step ignores repeats anyway."""
+        """The valid rows, typed. It spares a shuffle before an aggregate that ignores repeats."""
         return _valid(self.checked(entity).drop("sent"))
 
     def valid(self, entity: Entity) -> DataFrame:

@@ -39,8 +39,8 @@ def start(lines: DataFrame, store: TableStore, every: str | None = None) -> Stre
         "error_reason": F.when(rejected, error_reason(ORDER_DETAILS)),
         "raw_data": F.when(rejected, original_row()),
     }
-    judged = checked(lines, ORDER_DETAILS).withColumns(findings).drop("sent")
-    return maintain(judged, store, TABLES, _route, name="line_quarantine", every=every)
+    typed = checked(lines, ORDER_DETAILS).withColumns(findings).drop("sent")
+    return maintain(typed, store, TABLES, _route, name="line_quarantine", every=every)
 
 
 def _route(update: Update, lines: DataFrame) -> None:

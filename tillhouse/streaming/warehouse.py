@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.concurrency import for_each
 from tillhouse.plans.warehouse.incremental import catch_up
 from tillhouse.plans.warehouse.schema import FACT, create_warehouse
-from tillhouse.sources.entities import LOADED, Entity
+from tillhouse.sources.entities import STAR_SOURCES, Entity
 from tillhouse.sources.staging import INITIAL_BATCH, LOAD_BATCHES, Batch, Staging
 from tillhouse.storage.tables import TableStore
 from tillhouse.streaming.runner import arrivals, writer
@@ -37,8 +37,8 @@ def start(
         source = Staging.from_folder(spark, folder)
         ready = source.batches if allow_gaps else _up_to_first_gap(source.batches)
         if ready:
-            inboxes = for_each(spark, LOADED, lambda entity: _inbox(folder, store, entity))
-            rows, names = dict(zip(LOADED, inboxes)), source.name_dictionary
+            inboxes = for_each(spark, STAR_SOURCES, lambda entity: _inbox(folder, store, entity))
+            rows, names = dict(zip(STAR_SOURCES, inboxes)), source.name_dictionary
             catch_up(store, Staging.from_frames(spark, ready, rows, name_dictionary=names))
 
     announcements = arrivals(spark, folder, LOAD_BATCHES)
