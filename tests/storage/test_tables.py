@@ -2,6 +2,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.results import rows
 from tillhouse import TableStore
@@ -85,6 +86,26 @@ def test_upserts_agree_with_a_dictionary_also_when_patches_are_merged(store, mon
     assert all(Path(folder).exists() for folder in store.unused_folders())
 
 
+def test_rows_known_to_be_new_stay_out_of_the_patch(store):
+    store.write("a", frame(store, (1, "old")))
+    sent = [(1, "changed"), (2, "added")]
+    with store.update() as update:
+        assert rows(update.upsert("a", frame(store, *sent), "id", new=F.col("id") > 1)) == sent
+    with store.update() as update:
+        assert rows(update.upsert("a", frame(store), "id")) == []
+    assert rows(store.read_unpatched("a")) == [(1, "old"), (2, "added")]
+    assert rows(store.read("a")) == sent
+
+
+def test_no_file_in_use_is_listed_as_unused(store):
+    store.write("a", frame(store, (0, "replaced")))
+    store.write("a", frame(store, (1, "old")))
+    with store.update() as update:
+        update.upsert("a", frame(store, (1, "changed"), (2, "added")), "id", new=F.col("id") > 1)
+    (unused,) = store.unused_folders()
+    assert not any(unused in file for file in store.read("a").inputFiles())
+
+
 def test_tables_can_be_queried_by_name(store):
     store.write("visitors", frame(store, (1, "x"), (2, "y")))
     store.create_views()

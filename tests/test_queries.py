@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result, on sample tables and on much dirtier ones."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.results import assert_same_as_sql, final_plan
@@ -46,6 +48,11 @@ def test_query_agrees_with_its_sql(spark, samples, dirty_dir, name, tables):
     assert not [step for step in UNSCALABLE_STEPS if step in final_plan(result)]
 
 
-def test_no_query_is_left_untested_or_undescribed():
+def test_no_query_is_left_untested():
     assert {name for name in QUERIES if not has_statement(name)} == WITHOUT_SQL
-    assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing

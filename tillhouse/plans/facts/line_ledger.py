@@ -51,7 +51,8 @@ def upsert_lines(store: TableStore, staging: Staging) -> None:
         elif first_batch < last_batch:
             lines = _final_states(lines)
         changed = lines.where(F.col("changed_batch") >= next_batch)
-        update.upsert(LINE_LEDGER, changed, "order_detail_id")
+        new = F.col("inserted_batch") >= next_batch
+        update.upsert(LINE_LEDGER, changed, "order_detail_id", new)
         update.remember(next_ledger_batch=last_batch + 1)
 
 

@@ -127,25 +127,20 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales per southern season and year, per trading day and as a share."""
     staging = Staging.from_folder(spark, data_dir)
-    period = (F.year("order_date").alias("anio_nro"), season("order_date").alias("temporada"))
+    period = {"anio_nro": F.year("order_date"), "temporada": season("order_date")}
     amounts = totals("quantity", "net_amount")
-    # A season has at most 92 days, which bounds the collected lists.
-    sales = (
-        _with_category(staging, _sold_lines(staging))
-        .groupBy("order_date", "category_id")
-        .agg(*amounts)
-        .groupBy(*period, "category_id")
-        .agg(*amounts, F.sort_array(F.collect_list("order_date")).alias("days"))
+    lines = _with_category(staging, _sold_lines(staging))
+    days = materialize(lines.groupBy("order_date", "category_id").agg(*amounts)).withColumns(period)
+    seasons = days.groupBy(*period).agg(
+        F.count_distinct("order_date").cast("int").alias("trading_days"),
+        total("net_amount").alias("season_net"),
+    )
+    return (
+        lookup(days.groupBy(*period, "category_id").agg(*amounts), seasons, list(period))
+        .withColumn("net_per_day", ratio("net_amount", "trading_days"))
+        .withColumn("season_share", ratio("net_amount", "season_net"))
+        .drop("season_net")
     )
-    in_season = Window.partitionBy("anio_nro", "temporada")
-    trading_days = F.size(F.array_distinct(F.flatten(F.collect_set("days").over(in_season))))
-    return sales.withColumns(
-        {
-            "trading_days": trading_days,
-            "net_per_day": ratio("net_amount", trading_days),
-            "season_share": ratio("net_amount", F.sum("net_amount").over(in_season)),
-        }
-    ).drop("days")
 
 
 def margin_by_category_as_was(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,9 +101,10 @@ class TableStore:
         """Subfolders left by replaced states and failed runs, for a retention policy to clear."""
         unused = []
         for name, table in sorted(self._manifest["tables"].items()):
-            written = {f"{name}/{part}" for part in self.folder.names(f"{name}/*")}
-            unused += sorted(written - {*table["parts"], *table["patches"]})
-        return [self.folder.path(part) for part in unused]
+            used = {part.split("/")[1] for part in (*table["parts"], *table["patches"])}
+            written = self.folder.names(f"{name}/*")
+            unused += [f"{name}/{folder}" for folder in written if folder not in used]
+        return [self.folder.path(folder) for folder in unused]
 
     def _scan(self, parts: list[str], schema: str) -> DataFrame:
         if not parts:
@@ -143,36 +144,39 @@ class Update:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, in the declared columns of the table, and return them as read back."""
-        return self._add_part(name, self._conformed(name, rows))
+        return self._add_part(name, rows.to(StructType.fromDDL(self._tables[name]["schema"])))
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str, new: Column | None = None) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same non-null `key`.
 
         Only `rows` are written, as a patch that readers lay over the rest, and they are returned
-        as read back. A table takes one upsert per publication.
+        as read back. Where `new` is true the key is known not to be stored, and the row is simply
+        appended; that keeps patches small. A table takes one upsert per publication.
         """
         table = self._tables[name]
         if not table["parts"]:
             return self.append(name, rows)
         if len(table["patches"]) >= MAX_PATCHES:
             merged = self.store._newest_patches(table)
-            table["patches"] = [self._write_patch(name, merged, self._revision - 1)]
-        patch = self._write_patch(name, self._conformed(name, rows), self._revision)
-        table.update(key=key, patches=[*table["patches"], patch])
-        return self.store._scan([patch], table["schema"])
-
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self._tables[name]["schema"]))
+            older = merged.withColumn("_revision", F.lit(self._revision - 1))
+            table["patches"] = [self._write(name, older)]
+
+        kind = F.lit("patches") if new is None else F.when(new, "parts").otherwise("patches")
+        marked = rows.withColumns({"_revision": F.lit(self._revision), "kind": kind})
+        marked = marked.to(StructType.fromDDL(table["schema"] + ", _revision int, kind string"))
+        folder, written = self._write(name, marked, partition_by="kind"), []
+        for subfolder in self.store.folder.names(f"{folder}/kind=*"):
+            written.append(f"{folder}/{subfolder}")
+            table[subfolder.removeprefix("kind=")].append(written[-1])
+        table["key"] = key
+        return self.store._scan(written, table["schema"])
 
     def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
         part = self._write(name, rows)
         self._tables[name]["parts"].append(part)
         return self.store._scan([part], self._tables[name]["schema"])
 
-    def _write_patch(self, name: str, rows: DataFrame, revision: int) -> str:
-        return self._write(name, rows.withColumn("_revision", F.lit(revision)))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{self._revision:06d}-{uuid4().hex[:12]}"
-        rows.write.parquet(self.store.folder.path(part))
-        return part
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"{name}/{self._revision:06d}-{uuid4().hex[:12]}"
+        rows.write.parquet(self.store.folder.path(folder), partitionBy=partition_by)
+        return folder

@@ -6,11 +6,12 @@ line is stored as an orphan at once, and paired whenever its header does come.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.deliveries import earliest
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.validation import checked
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
@@ -29,8 +30,9 @@ TABLES = {
     ),
 }
 
+# The id and its batch come first.
 _HEADER = ("order_id", "header_batch", "order_date")
-_LINE = ("order_detail_id", "order_id", "line_batch", "net_amount")
+_LINE = ("order_detail_id", "line_batch", "order_id", "net_amount")
 
 
 def start(
@@ -44,28 +46,39 @@ def start(
 
 
 def _match(update: Update, arrived: DataFrame) -> None:
-    store = update.store
-
-    def first_headers(new: DataFrame, wanted: DataFrame) -> DataFrame:
-        stored = store.read(FIRST_HEADERS, ids=wanted.select("order_id"))
-        return earliest(stored.unionByName(new), "order_id", by="header_batch")
+    def stored(table: str, rows: DataFrame, column: str) -> DataFrame:
+        """The table's rows that share a value of `column` with `rows`."""
+        found = update.store.read(table, ids=rows.select(column))
+        return found.withColumn("stored", F.lit(True))
 
-    new_headers = arrived.where("header_batch IS NOT NULL").select(*_HEADER)
-    headers = update.upsert(FIRST_HEADERS, first_headers(new_headers, new_headers), "order_id")
+    new = F.isnull("stored")
+    sent_headers = arrived.where("header_batch IS NOT NULL")
+    headers = _first(_HEADER, sent_headers, stored(FIRST_HEADERS, sent_headers, "order_id"))
+    headers = update.upsert(FIRST_HEADERS, headers, "order_id", new)
 
     # To be paired afresh: the lines that arrived, and the stored lines whose header did.
-    new_lines = arrived.where("line_batch IS NOT NULL")
-    known = store.read(MATCHED_LINES, ids=new_lines.select("order_detail_id"))
-    waiting = store.read(MATCHED_LINES, ids=headers.select("order_id"))
-    candidates = union_all(rows.select(*_LINE) for rows in (new_lines, known, waiting))
-    lines = materialize(earliest(candidates, "order_detail_id", by="line_batch"))
+    sent_lines = arrived.where("line_batch IS NOT NULL")
+    known = stored(MATCHED_LINES, sent_lines, "order_detail_id")
+    waiting = stored(MATCHED_LINES, headers, "order_id")
+    lines = materialize(_first(_LINE, sent_lines, known, waiting))
+
+    their_headers = _first(_HEADER, headers, stored(FIRST_HEADERS, lines, "order_id"))
+    paired = lookup(lines, their_headers.drop("stored"), "order_id")
+    update.upsert(MATCHED_LINES, paired.withColumn("status", _status()), "order_detail_id", new)
+
+
+def _first(columns: Sequence[str], *sources: DataFrame) -> DataFrame:
+    """Each id's row of the lowest batch, and whether the id is `stored`."""
+    key, batch, *_ = columns
+    values = (F.min_by(name, batch).alias(name) for name in columns if name != key)
+    return union_all(sources).groupBy(key).agg(*values, F.max("stored").alias("stored"))
+
 
+def _status() -> Column:
     header_batch, line_batch = F.col("header_batch"), F.col("line_batch")
-    status = (
+    return (
         F.when(header_batch == line_batch, "SAME_BATCH")
         .when(header_batch < line_batch, "HEADER_EARLIER")
         .when(header_batch > line_batch, "HEADER_LATER")
         .otherwise("ORPHAN")
     )
-    paired = lookup(lines, first_headers(headers, lines), "order_id")
-    update.upsert(MATCHED_LINES, paired.withColumn("status", status), "order_detail_id")

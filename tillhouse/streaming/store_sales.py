@@ -52,11 +52,11 @@ def _correct_totals(update: Update, arrived: DataFrame) -> None:
     before = materialize(store.read(COUNTED_TICKETS, ids=arrived.select("order_id")))
     newest = (F.max_by(name, "batch_no").alias(name) for name in _VALUES)
     merged = (
-        before.unionByName(arrived)
+        union_all([before.withColumn("stored", F.lit(True)), arrived])
         .groupBy("order_id")
-        .agg(F.min("first_batch").alias("first_batch"), *newest)
+        .agg(F.min("first_batch").alias("first_batch"), F.max("stored").alias("stored"), *newest)
     )
-    after = update.upsert(COUNTED_TICKETS, merged, "order_id")
+    after = update.upsert(COUNTED_TICKETS, merged, "order_id", new=F.isnull("stored"))
     totals = (
         union_all([store.read(DAILY_SALES), _counted(before, -1), _counted(after, 1)])
         .groupBy("order_date", "store_id")
