@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, so that a run time that is wrongly taken for an instant shows.
             "spark.sql.session.timeZone": "America/Argentina/Buenos_Aires",

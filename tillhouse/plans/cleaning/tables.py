@@ -113,8 +113,8 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
     return duplicates.survivor_map(staging.valid(CUSTOMERS), clean_customers)
 
 
-def orders(staging: Staging, survivors: DataFrame) -> DataFrame:
-    """Valid orders, those of duplicate customers moved as the map `survivors` says."""
+def orders(staging: Staging, survivor_map: DataFrame) -> DataFrame:
+    """Valid orders, those of duplicate customers moved to their survivor; see `survivor_ids`."""
     valid = staging.valid(ORDERS).selectExpr(
         "batch_no",
         "order_id",
@@ -124,7 +124,7 @@ def orders(staging: Staging, survivors: DataFrame) -> DataFrame:
         "store_id",
         "net_amount",
     )
-    return duplicates.to_survivors(valid, survivors)
+    return duplicates.to_survivors(valid, survivor_map)
 
 
 def with_sold_quantity(staging: Staging, lines: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # A lookup whose table turns out small in every partition needn't sort the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates several hundred classes, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Stream state is kept for good, as no delivery is too late, so it belongs on disk.

@@ -157,19 +157,26 @@ class Update:
         if not table["parts"]:
             return self.append(name, rows)
         if len(table["patches"]) >= MAX_PATCHES:
-            merged = self.store._newest_patches(table)
-            older = merged.withColumn("_revision", F.lit(self._revision - 1))
-            table["patches"] = [self._write(name, older)]
-
-        kind = F.lit("patches") if new is None else F.when(new, "parts").otherwise("patches")
-        marked = rows.withColumns({"_revision": F.lit(self._revision), "kind": kind})
-        marked = marked.to(StructType.fromDDL(table["schema"] + ", _revision int, kind string"))
-        folder, written = self._write(name, marked, partition_by="kind"), []
-        for subfolder in self.store.folder.names(f"{folder}/kind=*"):
-            written.append(f"{folder}/{subfolder}")
-            table[subfolder.removeprefix("kind=")].append(written[-1])
+            self._merge_patches(name)
         table["key"] = key
-        return self.store._scan(written, table["schema"])
+
+        is_new = F.lit(False) if new is None else new.eqNullSafe(True)
+        marked = rows.withColumns({"_revision": F.lit(self._revision), "is_new": is_new})
+        columns = StructType.fromDDL(table["schema"] + ", _revision int, is_new boolean")
+        folder = self._write(name, marked.to(columns), partition_by="is_new")
+
+        def if_written(subfolder: str) -> list[str]:
+            return [subfolder] if self.store.folder.exists(subfolder) else []
+
+        added, patch = if_written(f"{folder}/is_new=true"), if_written(f"{folder}/is_new=false")
+        table["parts"] += added
+        table["patches"] += patch
+        return self.store._scan(added + patch, table["schema"])
+
+    def _merge_patches(self, name: str) -> None:
+        table = self._tables[name]
+        rows = self.store._newest_patches(table).withColumn("_revision", F.lit(self._revision - 1))
+        table["patches"] = [self._write(name, rows)]
 
     def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
         part = self._write(name, rows)
