@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -15,6 +16,7 @@ from tests.support.deliveries import (
 )
 from tests.support.results import assert_same_as_sql, rows
 from tillhouse.functions.dates import BEGINNING_OF_TIME
+from tillhouse.operators.versioning import Tracked
 from tillhouse.plans.dimensions import queries, replay
 from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE
 from tillhouse.plans.statements import with_sources
@@ -37,6 +39,12 @@ def test_only_a_move_opens_a_customer_version(spark):
     ]
 
 
+def test_the_tracked_columns_can_be_chosen(spark):
+    by_type = replace(CUSTOMER, tracked=(Tracked("tipo_cliente"),))
+    sent = [customer(1, 0), customer(1, 1, city="Oberá"), customer(1, 2, customer_type="Empresa")]
+    assert history(spark, by_type, sent, "opened_batch") == [(1, 0), (2, 2)]
+
+
 def test_creeping_prices_are_compared_with_the_version_in_force(spark):
     prices = ["10.00", "10.01", "10.02", "10.03", "10.01", "10.00"]
     sent = [product(1, batch_no, list_price=price) for batch_no, price in enumerate(prices)]

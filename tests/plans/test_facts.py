@@ -16,6 +16,7 @@ from tests.support.deliveries import (
 from tests.support.results import assert_same_as_sql, final_plan, rows
 from tillhouse import Staging
 from tillhouse.frames import small_frame
+from tillhouse.plans.dimensions.model import DIMENSIONS
 from tillhouse.plans.facts import absence, changes, line_ledger, queries, replay
 from tillhouse.plans.statements import statement, with_sources
 
@@ -86,6 +87,18 @@ def test_a_row_ends_with_the_values_of_its_last_update(classified):
     ]
 
 
+def test_matching_by_business_keys_survives_a_change_of_version(spark):
+    staging = staging_of(
+        spark,
+        *(customer(1, 0), order(1, 0), line(1, 0)),
+        *(customer(1, 1, city="Oberá"), order(1, 1, order_date=str(run_date(1))), line(1, 1)),
+    )
+    sales = replay.all_sales(staging)
+    business_keys = [dimension.business_key for dimension in DIMENSIONS]
+    for key, action in ((replay.VERSION_KEY, "NEW_LINE"), (business_keys, "UNCHANGED")):
+        assert rows(changes.classify(sales, key).where("batch_no = 1"), "action") == [(action,)]
+
+
 def test_the_search_for_absent_tickets_widens_until_it_has_enough(spark):
     stored = [-(2**63), *range(8), *(10**power for power in range(5, 19))]
     sent = [(ticket, changes.STORED) for ticket in stored] + [(ticket, 1) for ticket in range(6)]

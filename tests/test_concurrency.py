@@ -1,3 +1,4 @@
+import time
 from threading import Barrier
 
 import pytest
@@ -23,8 +24,18 @@ def test_more_jobs_than_threads_may_each_wait_for_the_one_before(spark):
     assert last.result() == 3 * MAX_RUNNING_JOBS
 
 
-def test_a_failure_is_raised_after_all_jobs_have_ended(spark):
-    with pytest.raises(ZeroDivisionError), side_by_side(spark) as start:
-        start(lambda: 1 / 0)
-        other = start(spark.range(5).count)
-    assert other.done() and other.result() == 5
+def test_the_first_failure_stops_the_other_jobs(spark):
+    def fail_once_the_other_runs():
+        while not spark.sparkContext.statusTracker().getActiveJobsIds():
+            time.sleep(0.05)
+        raise OSError("the disk is full")
+
+    ran_later = []
+    with pytest.raises(OSError, match="disk"), side_by_side(spark) as start:
+        long_job = start(spark.range(10**10).selectExpr("max(xxhash64(id))").collect)
+        start(fail_once_the_other_runs).exception()
+        start(ran_later.append, True)
+        long_job.result()
+    assert "cancelled" in str(long_job.exception())
+    assert ran_later == []
+    assert spark.range(5).count() == 5

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,20 +23,38 @@ Start = Callable[..., Future]
 def side_by_side(spark: SparkSession) -> Iterator[Start]:
     """Give a function `start(job, *args)` that runs a job in a thread and returns its future.
 
-    A job may wait for any that was started before it. The block ends when all have ended, and
-    then raises the first failure.
+    A job may wait for any that was started before it, and the block ends when all have ended.
+    The first failure cancels the block's running Spark jobs, keeps further ones from starting,
+    and is the one that is raised.
     """
-    started: list[Future] = []
-    with ThreadPoolExecutor(MAX_RUNNING_JOBS) as pool:
+    context, tag = spark.sparkContext, uuid4().hex
+    failures: list[BaseException] = []
+
+    def give_up(error: BaseException) -> None:
+        failures.append(error)
+        context.cancelJobsWithTag(tag)
 
-        def start(job: Callable[..., Any], *args: Any) -> Future:
-            future = pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *args)
-            started.append(future)
-            return future
+    def run(job: Callable[..., Any], *args: Any) -> Any:
+        if failures:
+            raise CancelledError("another job has failed")
+        try:
+            return job(*args)
+        except BaseException as error:
+            give_up(error)
+            raise
 
-        yield start
-    for future in started:
-        future.result()
+    def start(job: Callable[..., Any], *args: Any) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(run), job, *args)
+
+    context.addJobTag(tag)
+    with ThreadPoolExecutor(MAX_RUNNING_JOBS) as pool:
+        try:
+            yield start
+        except BaseException as error:
+            give_up(error)
+    context.removeJobTag(tag)
+    if failures:
+        raise failures[0]
 
 
 def for_each(
