@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import dirty
-from tests.support.deliveries import add_file, add_rows, announce, customer, order
+from tests.support.deliveries import add_file, add_rows, announce, customer, order, product
 from tests.support.results import assert_same_as_sql, rows
 from tillhouse import TableStore
 from tillhouse.plans.statements import statement
@@ -101,6 +101,14 @@ def test_a_customer_of_an_unlisted_batch_is_not_lost(run, folder):
     assert rows(history, "version", "city") == [(1, "Posadas"), (2, "Oberá")]
 
 
+def test_state_has_one_partition_per_core(spark, run, folder, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    add_rows(folder, [product(1)])
+    state = Path(run("products").folder.path("_checkpoints/products/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_stream_with_an_interval_keeps_running(folder, store):
     add_rows(folder, [order(1)])
     query = STREAMS["store_sales"](str(folder), store, "100 milliseconds")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -64,4 +65,24 @@ def maintain(
                     apply(update, arrived)
                     update.remember(**{note: number})
 
-    return writer(rows, store, name, every).outputMode("update").foreachBatch(apply_once).start()
+    updates = writer(rows, store, name, every).outputMode("update").foreachBatch(apply_once)
+    with _state_partitions_by_cores(rows.sparkSession):
+        return updates.start()
+
+
+@contextmanager
+def _state_partitions_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts in the block have at most one state partition per core.
+
+    A stream takes that number from the shuffle partitions, once and for all. Each commits a file
+    per micro-batch, so the thousands that suit a load would slow it down. With dynamic allocation
+    the cores aren't known yet, and the setting stands.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        spark.conf.set(setting, min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, partitions)
