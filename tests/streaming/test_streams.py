@@ -13,9 +13,10 @@ from tillhouse import TableStore
 from tillhouse.plans.statements import statement
 from tillhouse.plans.warehouse import audit, star
 from tillhouse.plans.warehouse.progress import Progress
+from tillhouse.sources.entities import PRODUCTS
 from tillhouse.sources.staging import LANDING_FILES
 from tillhouse.storage import tables
-from tillhouse.streaming import line_quarantine
+from tillhouse.streaming import line_quarantine, warehouse
 from tillhouse.streaming.jobs import STREAMS
 
 RUNS = 4
@@ -140,3 +141,16 @@ def test_the_warehouse_takes_announced_batches_in_order_once(run, folder, dirty_
     assert_same_as_sql(star.sales_by_version(store), dirty_dir, statement("incremental_load"))
     logged = rows(store.read(audit.RUN_LOG), "batch_no", "estado")
     assert logged == [(batch_no, "EXITO") for batch_no in range(dirty.BATCHES)]
+
+
+@pytest.mark.slow
+def test_rows_that_miss_their_batch_are_reported(run, folder, caplog):
+    add_file(folder, PRODUCTS.source_table, [product(1, 0).values])
+    announce(folder, 0)
+    run("warehouse")
+    add_file(folder, PRODUCTS.source_table, [product(2, 0).values, product(3, 1).values])
+    announce(folder, 1)
+    store = run("warehouse")
+    assert rows(store.read("dict_productos"), "source_id") == [(1,), (3,)]
+    assert rows(warehouse.stragglers(store, PRODUCTS), "product_id") == [(2,)]
+    assert "some rows of src_products came after" in caplog.text

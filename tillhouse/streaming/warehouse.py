@@ -1,24 +1,30 @@
 """The warehouse kept current from batches that arrive as streams of rows.
 
 Rows may come in any order and in any number of files; they wait in an inbox. A batch's row in
-`load_batches` is the sender's word that the batch is complete, and is to be written last.
+`load_batches` is the sender's word that the batch is complete, and is to be written last. Rows
+that come after their batch was loaded all the same are reported, and kept as `stragglers`.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import for_each
 from tillhouse.plans.warehouse.incremental import catch_up
+from tillhouse.plans.warehouse.progress import Progress
 from tillhouse.plans.warehouse.schema import FACT, create_warehouse
 from tillhouse.sources.entities import STAR_SOURCES, Entity
 from tillhouse.sources.staging import INITIAL_BATCH, LOAD_BATCHES, Batch, Staging
 from tillhouse.storage.tables import TableStore
 from tillhouse.streaming.runner import arrivals, writer
 
+log = logging.getLogger(__name__)
+
 
 def start(
     folder: str, store: TableStore, every: str | None = None, *, allow_gaps: bool = False
@@ -37,7 +43,7 @@ def start(
         source = Staging.from_folder(spark, folder)
         ready = source.batches if allow_gaps else _up_to_first_gap(source.batches)
         if ready:
-            inboxes = for_each(spark, STAR_SOURCES, lambda entity: _inbox(folder, store, entity))
+            inboxes = for_each(spark, STAR_SOURCES, lambda entity: _gather(folder, store, entity))
             rows, names = dict(zip(STAR_SOURCES, inboxes)), source.name_dictionary
             catch_up(store, Staging.from_frames(spark, ready, rows, name_dictionary=names))
 
@@ -45,14 +51,31 @@ def start(
     return writer(announcements, store, LOAD_BATCHES, every).foreachBatch(load_announced).start()
 
 
+def stragglers(store: TableStore, entity: Entity) -> DataFrame:
+    """The entity's rows that missed the load of their batch, and have to be sent in a new one."""
+    return _inbox(store, entity).where("straggler").drop("straggler")
+
+
 def _up_to_first_gap(batches: Sequence[Batch]) -> list[Batch]:
     return [batch for due, batch in enumerate(batches, INITIAL_BATCH) if batch.batch_no == due]
 
 
-def _inbox(folder: str, store: TableStore, entity: Entity) -> DataFrame:
+def _gather(folder: str, store: TableStore, entity: Entity) -> DataFrame:
     """Stream an entity's new rows into its inbox, where a load finds its batches by partition."""
-    table = entity.source_table
-    path = store.folder.path(f"_inbox/{table}")
-    gathering = writer(arrivals(store.spark, folder, table), store, table, every=None)
-    gathering.partitionBy("batch_no").start(path, format="parquet").awaitTermination()
-    return store.spark.read.schema(entity.raw_schema).parquet(path)
+    table, merged = entity.source_table, Progress.of(store).merged
+    missed = F.col("batch_no") <= merged.batch_no if merged else F.lit(False)
+    rows = arrivals(store.spark, folder, table).withColumn("straggler", missed)
+    gathering = writer(rows, store, table, every=None).partitionBy("straggler", "batch_no")
+    gathering.start(_inbox_path(store, entity), format="parquet").awaitTermination()
+    if merged and not stragglers(store, entity).isEmpty():
+        log.warning("some rows of %s came after their batch was loaded", table)
+    return _inbox(store, entity).drop("straggler")
+
+
+def _inbox(store: TableStore, entity: Entity) -> DataFrame:
+    schema = f"{entity.raw_schema}, straggler boolean"
+    return store.spark.read.schema(schema).parquet(_inbox_path(store, entity))
+
+
+def _inbox_path(store: TableStore, entity: Entity) -> str:
+    return store.folder.path(f"_inbox/{entity.source_table}")
