@@ -25,14 +25,18 @@ def test_more_jobs_than_threads_may_each_wait_for_the_one_before(spark):
 
 
 def test_the_first_failure_stops_the_other_jobs(spark):
+    def run_for_long():
+        spark.sparkContext.setJobGroup("long", "a job to be cancelled")
+        spark.range(10**10).selectExpr("max(xxhash64(id))").collect()
+
     def fail_once_the_other_runs():
-        while not spark.sparkContext.statusTracker().getActiveJobsIds():
+        while not spark.sparkContext.statusTracker().getJobIdsForGroup("long"):
             time.sleep(0.05)
         raise OSError("the disk is full")
 
     ran_later = []
     with pytest.raises(OSError, match="disk"), side_by_side(spark) as start:
-        long_job = start(spark.range(10**10).selectExpr("max(xxhash64(id))").collect)
+        long_job = start(run_for_long)
         start(fail_once_the_other_runs).exception()
         start(ran_later.append, True)
         long_job.result()
