@@ -17,7 +17,9 @@ def ranks(tokenizer_dir):
 
 
 def whole_text_ids(ranks, texts) -> list[bytes]:
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     all_ids = (encoding.encode_ordinary(text or "") for text in texts)
     return [struct.pack(f"<{len(ids)}I", *ids) for ids in all_ids]
 

@@ -48,7 +48,7 @@ def test_finds_every_window_and_nothing_shorter(spark, settings):
     for _ in range(300):
         source = words_of(random.choice(items)[1])
         start = random.choice([0, random.randrange(len(source) + 1)])
-        passage = random.choice([" ", ", ", "\n"]).join(source[start : start + random.randint(7, 14)])
+        passage = random.choice([" ", ", ", "\n"]).join(source[start:][: random.randint(7, 14)])
         around = [prose(random, random.choice([0, 1, 20])) for _ in range(2)]
         texts.append(f" {passage.title()} ".join(around))
     found = benchmark_overlap(documents(spark, texts), benchmark(spark, items), **settings)

@@ -59,7 +59,8 @@ def test_spans_of_a_mixed_text(spark, model):
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
-    text = f"{prose(Random(2), 20_000, SYLLABLES['aa'])} {prose(Random(2), 30_000, SYLLABLES['bb'])}"
+    random = Random(2)
+    text = f"{prose(random, 20_000, SYLLABLES['aa'])} {prose(random, 30_000, SYLLABLES['bb'])}"
     assert identified(spark, model, [text, text])[1][0] == "bb"
 
 

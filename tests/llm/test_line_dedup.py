@@ -49,7 +49,7 @@ def test_the_band_agrees_with_the_full_table_on_long_near_strings():
         first = "".join(random.choices("ab", k=random.randint(20, 80)))
         second = mutated(random, first, random.randint(0, 6), "ab")
         distance = edit_distance(first, second)
-        assert [within_edits(first, second, n) for n in range(6)] == [distance <= n for n in range(6)]
+        assert all(within_edits(first, second, limit) == (distance <= limit) for limit in range(6))
 
 
 @pytest.mark.parametrize(("max_edits", "slice_rows"), [(3, 1024), (3, 3), (2, 1024)])

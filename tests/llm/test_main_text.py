@@ -75,7 +75,7 @@ def test_empty_tables(spark, tree):
 
 
 BROKEN = {
-    "stray signs and end tags": ("1 < 2 </b></div> a<3 &nope; &lt;p&gt;", ["1 < 2", "a<3 &nope; <p>"]),
+    "stray signs and tags": ("1 < 2 </b></div> a<3 &nope; &lt;p&gt;", ["1 < 2", "a<3 &nope; <p>"]),
     "a bracket in a value": ("<P title='a > b' x=\"'\">text", ["text"]),
     "an open script": ("shown<script>if (a < b) <p>no", ["shown"]),
     "an open comment": ("shown<!-- <p>no", ["shown"]),

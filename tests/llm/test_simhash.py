@@ -44,7 +44,7 @@ def test_every_change_of_two_bits_leaves_a_key_in_common():
 def test_changes_of_five_bits_leave_a_key_in_common():
     random = Random(0)
     values = np.array([random.getrandbits(64) for _ in range(5000)], np.uint64)
-    changes = np.array([sum(1 << n for n in random.sample(range(64), 5)) for _ in values], np.uint64)
+    changes = np.uint64([sum(1 << n for n in random.sample(range(64), 5)) for _ in values])
     before, after = (fuzzy_keys(side.view(np.int64), 5) for side in (values, values ^ changes))
     assert (before[:, :, None] == after[:, None, :]).any(axis=(1, 2)).all()
 

@@ -77,7 +77,8 @@ def test_sequences_are_views_of_the_file(spark, tmp_path, tokenizer_file):
     (middle, whole), (last, padded) = shard[5], shard[len(shard) - 1]
     assert pa.total_allocated_bytes() <= allocated
     assert middle.dtype == np.uint16 and middle.tolist() == ids[320:384] and not whole.false_count
-    assert len(last) == 64 and last[padded.to_pylist()].tolist() == [*ids, 7][64 * len(shard) - 64 :]
+    assert len(last) == 64
+    assert last[padded.to_pylist()].tolist() == [*ids, 7][64 * len(shard) - 64 :]
 
 
 def test_an_empty_table(spark, tmp_path, tokenizer_file):

@@ -28,9 +28,8 @@ def test_finds_what_scoring_every_row_finds(spark, spread, shard_rows):
     lengths = random.choices([0, 3, 6], [1, 2, 20], k=300)
     given = [(n, [random.randint(-spread, spread) for _ in range(lengths[n])]) for n in range(300)]
     queries, candidates = given[::7], given + given[:30] + [given[1]] * 20
-    found = top_inner_products(
-        vectors(spark, queries * 2), vectors(spark, candidates), 8, block_rows=4, shard_rows=shard_rows
-    )
+    sides = (vectors(spark, queries * 2), vectors(spark, candidates))
+    found = top_inner_products(*sides, 8, block_rows=4, shard_rows=shard_rows)
     assert rows(found) == by_brute_force(queries, candidates, 8)
 
 

@@ -41,7 +41,8 @@ _IN_WORD = np.array([bool(_WORD.match(chr(point))) for point in range(129)], np.
 _ANCHOR = "struct<print:long,window:long,before:string,onward:string>"
 _ANCHOR_OVERHEAD_BYTES = 32
 _OVERLAP = (
-    "struct<n_words:long,n_hit:long,item_ids:array<string>,spans:array<struct<start:long,end:long>>>"
+    "struct<n_words:long,n_hit:long,item_ids:array<string>,"
+    "spans:array<struct<start:long,end:long>>>"
 )
 
 

@@ -30,7 +30,10 @@ def held_out() -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated, and orders them by id."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+    # A key read back from Parquet has nullable fields. Unless this one has too, a join of the two
+    # casts it, and so cannot reuse its partitioning.
+    digest = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("id"), digest.alias("digest"))
 
 
 def spare_name() -> str:

@@ -44,7 +44,8 @@ SILENT_TAGS = frozenset("audio button canvas datalist object select svg template
 # The elements and roles, and the words of class names and ids, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
@@ -52,8 +53,8 @@ ADVERT_WORDS = frozenset(
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """alert aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
     disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup related replies reply respond share sharing side sidebar
-    signup social subscribe toolbar topbar widget""".split()
+    newsletter notice pager pagination popup related replies reply respond share sharing side
+    sidebar signup social subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Class names that start with one of these describe a state or a topic, not a part of the page.

@@ -17,8 +17,8 @@ PAGES_PER_LAYOUT = 24
 # In each layout, the main text is the {headline} and the {body}.
 MARKED_LAYOUTS = (
     """<header><h1>{label}</h1><p>{line}</p><nav>{menu}</nav></header><div>{prose}</div>
-    <article>{headline}{body}</article><div>{line}</div><aside><h3>{label}</h3><p>{prose}</p></aside>
-    <footer>{line}</footer>""",
+    <article>{headline}{body}</article><div>{line}</div><aside><h3>{label}</h3><p>{prose}</p>
+    </aside><footer>{line}</footer>""",
     """<nav>{menu}</nav><div class="ad">{prose}</div><div>{line}</div><main>
     <article><header>{headline}<p>{label}</p></header>{body}<div class="ad">{prose}</div>{menu}
     <footer>{line}</footer></article><section><h2>{label}</h2><p>{prose}</p><p>{line}</p></section>
@@ -96,7 +96,8 @@ class _Parts:
 
     def body(self) -> str:
         """Paragraphs, subheadings and lists. Only markup can make an article of a few words."""
-        edge = self.random.choice([self.label, self.line, self.prose]) if self.marked else self.prose
+        edges = [self.label, self.line, self.prose]
+        edge = self.random.choice(edges) if self.marked else self.prose
         blocks = [self._main("p", edge())]
         for _ in range(self.random.randrange(5)):
             tag, count, linked_words = self.random.choice(

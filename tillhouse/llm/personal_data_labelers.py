@@ -39,7 +39,8 @@ def _passes_mod_97(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(25[0-5]|2[0-4].|1?.?.?)$"))
+    up_to_255 = r"^0*+(?:25[0-5]|2[0-4]\d|1?\d?\d?)$"
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(up_to_255))
 
 
 def _is_card(value: Column) -> Column:
@@ -87,7 +88,9 @@ PROPOSERS = (
         "phone",
         r"(?=[(0-9])(?<![\w+])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}(?!\w)",
     ),
-    Proposer("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    Proposer(
+        "iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?(?!\w)"
+    ),
     Proposer("ssn", r"[0-9](?<!\w.)[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?!\w)"),
     Proposer("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
     Proposer("name", rf"{_NAME_WORD} {_NAME_WORD}(?:-{_NAME_WORD})?", hint=" "),
@@ -99,11 +102,11 @@ def _any_of(words: str) -> str:
 
 
 # Common given names in English, Spanish, French and German.
-GIVEN_NAMES = """Alice Ana Andreas Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire
-    Daniel David Elena Elizabeth Emily Emma François Hans Isabel Jacques James Jane Javier Jean
-    Jennifer John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucía Luis Lukas Maria María
-    Marie Mary Michael Michel Miguel Monika Nathalie Nicolas Olivia Pablo Patricia Paul Peter Pierre
-    Richard Robert Sabine Sarah Sofía Sophie Stefan Susan Thomas Ursula William Wolfgang"""
+GIVEN_NAMES = """Alice Ana Andreas Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles
+    Claire Daniel David Elena Elizabeth Emily Emma François Hans Isabel Jacques James Jane Javier
+    Jean Jennifer John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucía Luis Lukas Maria
+    María Marie Mary Michael Michel Miguel Monika Nathalie Nicolas Olivia Pablo Patricia Paul Peter
+    Pierre Richard Robert Sabine Sarah Sofía Sophie Stefan Susan Thomas Ursula William Wolfgang"""
 # Words that make a capitalised pair a place or an organisation.
 PLACE_WORDS = """Airport Avenue Bank Bay City College Company Corp County GmbH Hospital Hotel Inc
     Island Lake Ltd Museum Park River Road School Square Station Street University"""

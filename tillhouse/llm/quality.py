@@ -39,7 +39,7 @@ def train_word_vectors(docs: DataFrame) -> np.ndarray:
     """A vector per word slot, from the whole `text` of all rows. No labels are needed.
 
     Words keep their case, and runs of symbols are words too, as both tell junk from prose. A word's
-    own index vector is added to its context, so that words in like contexts can still be told apart.
+    own index vector is added to its context, so that words in like contexts still differ.
     """
     add_up = partial(_context_sums, _character_kinds())
     parts = docs.select(whole_text()).mapInArrow(add_up, "slot long, context array<long>")

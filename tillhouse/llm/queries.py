@@ -1,6 +1,6 @@
 """Each corpus operator on its whole table, with production settings: `(spark, data_dir)`.
 
-Where a result is bulky, such as token ids, the query reports a digest by which runs can be compared.
+Where a result is bulky, such as token ids, the query reports a digest to compare runs by.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, as plain text."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extract_main_text(pages, train_block_tree(example_pages(spark)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_file_index(
