@@ -41,7 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with near SimHash fingerprints, keep the one with the lowest id."""
+    """Of each group of documents with near SimHash fingerprints, keep the lowest id."""
     return drop_near_duplicates(docs)
 
 
