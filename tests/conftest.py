@@ -2,13 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import dirty
 from tests.support.deliveries import write_tables
+from tests.support.results import final_plan
 from tillhouse import TableStore, build_session
 
-pytest.register_assert_rewrite("tests.support.results")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +52,19 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all frames that are written during the test, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""

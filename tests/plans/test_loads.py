@@ -1,29 +1,34 @@
 """The stored loads on dirty batches."""
 
 import shutil
+from dataclasses import fields
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_hand, dirty
-from tests.support.deliveries import Sent, staging_of
-from tests.support.results import rows
+from tests.support.deliveries import Sent, customer, line, order, product, run_ts, shop, staging_of
+from tests.support.results import assert_columns, final_plan, rows
 from tillhouse import (
+    LoadOptions,
     Staging,
     TableStore,
     catch_up,
     create_warehouse,
     incremental_load,
     initial_load,
+    publish_reports,
+    repair_unknown_members,
 )
-from tillhouse.plans.cleaning.quarantine import AMBIGUOUS_LINE, HELD_BACK, REJECT_HISTORY
+from tillhouse.plans.cleaning.quarantine import AMBIGUOUS_LINE, HELD_BACK, REFUSED, REJECT_HISTORY
 from tillhouse.plans.cleaning.queries import orphan_quarantine, rejected_records
 from tillhouse.plans.dimensions import queries as dimensions
 from tillhouse.plans.facts.changelog import CHANGELOG
-from tillhouse.plans.facts.queries import cdc_changelog
-from tillhouse.plans.warehouse import audit, integrity, queries, star
+from tillhouse.plans.facts.queries import cdc_absent_tickets, cdc_changelog
+from tillhouse.plans.warehouse import audit, incremental, integrity, queries, star
 from tillhouse.plans.warehouse.progress import LoadRefused
-from tillhouse.plans.warehouse.schema import FACT, STAR_TABLES
+from tillhouse.plans.warehouse.schema import FACT, REPAIR_CONFLICTS, STAR_TABLES
+from tillhouse.storage.blocks import Blocks
 
 pytestmark = pytest.mark.slow
 
@@ -45,6 +50,7 @@ def loaded(spark, staging, tmp_path_factory):
     """The warehouse after all batches. Tests that write take a `copy`."""
     store = TableStore(spark, str(tmp_path_factory.mktemp("warehouse")))
     catch_up(store, staging)
+    assert store.revision == 3, "the later batches should take one pass"
     return store
 
 
@@ -99,11 +105,99 @@ def test_a_failed_pass_finished_in_smaller_passes_ends_the_same(spark, staging,
     store = TableStore(spark, store.folder.location)
     assert rows(store.read(FACT)) == initial_fact
     failures = rows(audit.incremental_runs(store), "batch_no", "estado", F.length("mensaje"))
-    assert failures == [(batch_no, "ERROR", 4000) for batch_no in (1, 2, 3)]
+    assert failures == [(1, "ERROR", 4000)]
 
     incremental_load(store, staging, batches_per_pass=2)
-    assert contents(store) == contents(loaded)
-    assert rows(store.read(audit.RUN_LOG), "id_log") == [(n,) for n in range(1, 10)]
+    all_but_the_log = set(loaded.tables) - {audit.RUN_LOG}
+    assert contents(store, all_but_the_log) == contents(loaded, all_but_the_log)
+    assert rows(store.read(audit.RUN_LOG), "id_log") == [(n,) for n in range(1, 8)]
+
+
+def test_a_run_per_batch_leaves_the_same_tables_as_one_pass(staging, loaded, store):
+    initial_load(store, staging)
+    incremental_load(store, staging, batches_per_pass=1)
+    assert contents(store, store.tables) == contents(loaded, loaded.tables)
+
+
+def test_each_run_counts_its_new_and_absent_tickets(spark, loaded, dirty_dir):
+    columns = ("batch_no", *audit.TICKET_COUNTS)
+    expected = rows(cdc_absent_tickets(spark, dirty_dir), *columns)
+    assert rows(audit.incremental_runs(loaded), *columns) == expected
+
+
+def test_a_load_touches_only_the_partitions_of_its_tickets(spark, store, monkeypatch):
+    def sale(ticket, batch_no, net):
+        return [order(ticket, batch_no), line(ticket, batch_no, order_id=ticket, net_amount=net)]
+
+    def files(*names):
+        return {file for name in names for file in store.read(name).inputFiles()}
+
+    def blocks(paths):
+        return sorted(path.split("/")[-2] for path in paths if f"/{FACT}/" in path)
+
+    def watched(frame, materialize=incremental.materialize):
+        read.extend(frame.inputFiles())
+        return materialize(frame)
+
+    old, middle, recent = (1 + number * Blocks("").width for number in range(3))
+    first = [customer(1), product(1), shop(1)]
+    first += [row for ticket in (old, middle, recent) for row in sale(ticket, 0, "10")]
+    staging = staging_of(spark, *sale(old, 1, "7"), *sale(recent, 1, "8"))
+    initial_load(store, staging_of(spark, *first))
+    master_data = [*DICTIONARIES, "dim_cliente", "dim_producto", "dim_sucursal"]
+    fact_before, master_before, read = files(FACT), files(*master_data), []
+    monkeypatch.setattr(incremental, "materialize", watched)
+    incremental_load(store, staging)
+
+    assert blocks(read) == blocks(fact_before - files(FACT)) == ["block=0", "block=2"]
+    assert files(*master_data) == master_before
+    amounts = rows(store.read(FACT), "nro_ticket", "monto_neto")
+    assert amounts == [(old, 7), (middle, 10), (recent, 8)]
+    assert "Join" not in final_plan(store.read(FACT))
+
+
+def test_options_hold_from_run_to_run_and_the_gate_leaves_no_violation(spark, staging, store):
+    options = LoadOptions(**{option.name: True for option in fields(LoadOptions)})
+    at_once, early = TableStore.temporary(spark), staging.between(0, 3)
+    catch_up(at_once, early, options)
+    initial_load(store, early, options)
+    incremental_load(store, early, batches_per_pass=2)
+    assert contents(store, store.tables) == contents(at_once, at_once.tables)
+    assert rows(integrity.check_constraints(store).where("violations > 0")) == []
+
+
+def test_the_gate_quarantines_rows_with_every_broken_constraint(spark, store):
+    sent = [product(1, sku="much too long", brand=None), order(1), line(1)]
+    sent += [line(2, quantity="99999999.5", unit_price="1000")]
+    initial_load(store, staging_of(spark, *sent), LoadOptions(enforce_constraints=True))
+    refused = store.read(REFUSED)
+    assert rows(refused, "table_name", "source_id", "error_reason") == [
+        ("dim_producto", 1, "id_producto_bk LENGTH | marca_nombre NOT_NULL"),
+        (FACT, 2, "cantidad_vendida RANGE | monto_bruto RANGE"),
+    ]
+    assert '"sku":"much too long"' in rows(refused, "table_name", "raw_data")[0][1]
+    assert rows(store.read(FACT), "order_detail_id", "sk_producto") == [(1, -1)]
+
+
+def test_the_shape_of_the_star_is_set_by_the_initial_load(staging, copy):
+    with pytest.raises(LoadRefused, match="extended_star"):
+        incremental_load(copy, staging, LoadOptions(extended_star=True))
+    with pytest.raises(LoadRefused, match="keep_history"):
+        publish_reports(copy)
+
+
+def test_a_repair_is_logged_and_a_second_one_changes_nothing(loaded, copy):
+    first = repair_unknown_members(copy, run_ts(10))
+    repaired = contents(copy)
+    assert first.updated > 0 and first.ambiguous == copy.read(REPAIR_CONFLICTS).count()
+    assert copy.read(CHANGELOG).count() == loaded.read(CHANGELOG).count() + first.updated
+    unchanged = ("sk_venta", "monto_neto", "row_hash")
+    assert rows(copy.read(FACT), *unchanged) == rows(loaded.read(FACT), *unchanged)
+    assert rows(integrity.check_invariants(copy).where("violations > 0")) == []
+
+    second = repair_unknown_members(copy, run_ts(11))
+    assert (second.updated, second.ambiguous) == (0, first.ambiguous)
+    assert contents(copy) == repaired
 
 
 def test_loaded_batches_are_skipped(staging, copy):
@@ -149,7 +243,9 @@ def test_an_emptied_warehouse_refuses_an_incremental_load(staging, copy):
 
 
 def test_invariants_hold_after_dirty_loads(spark, dirty_dir):
-    findings = rows(queries.warehouse_invariant_check(spark, dirty_dir))
+    result = queries.warehouse_invariant_check(spark, dirty_dir)
+    assert_columns(result, "warehouse_invariant_check")
+    findings = rows(result)
     assert all(checked > 0 and broken == 0 for *_, checked, broken in findings)
     assert len({table for table, *_ in findings}) == 7
 

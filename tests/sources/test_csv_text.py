@@ -54,10 +54,14 @@ def test_a_huge_quoted_value_is_read_whole(spark):
     assert records(spark, content) == [(1, None, value, None)]
 
 
-def test_random_texts_agree_with_reading_by_character(spark):
+def random_texts():
     random = Random(4)
     pieces = ["a", "b", " ", ",", ",", '"', '""', "\n", "\r\n", "\r", "\ufeff"]
-    texts = ["".join(random.choices(pieces, k=random.randint(0, 14))) for _ in range(4000)]
+    return ["".join(random.choices(pieces, k=random.randint(0, 14))) for _ in range(4000)]
+
+
+def test_random_texts_agree_with_reading_by_character(spark):
+    texts = random_texts()
     found = rows(parsed(spark, *texts), "file_id", "problem", "header", "records")
     for text, (_, problem, header, body) in zip(texts, found, strict=True):
         lines = by_hand.csv_lines(text)

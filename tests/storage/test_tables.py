@@ -2,12 +2,11 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support.results import rows
+from tests.support.results import final_plan, rows
 from tillhouse import TableStore
 from tillhouse.frames import small_frame
-from tillhouse.storage import tables
+from tillhouse.storage.blocks import MAX_BLOCKS, Blocks
 
 SCHEMA = "id bigint, name string"
 
@@ -65,16 +64,15 @@ def test_appended_rows_take_the_declared_columns(store):
     assert rows(store.read("a")) == [(1, "x")]
 
 
-def test_upserts_agree_with_a_dictionary_also_when_patches_are_merged(store, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    random, expected = Random(6), {}
-    for step in range(6):
+@pytest.mark.parametrize("blocks", [None, Blocks("id", width=3)], ids=["whole", "in blocks"])
+def test_upserts_agree_with_a_dictionary(store, blocks):
+    random, expected, ids = Random(6), {}, [*range(-2, 8), 2 + 3 * MAX_BLOCKS, 2**63 - 1, -(2**63)]
+    for step in range(5):
         names = ["a", "b"][: random.randint(1, 2)]
-        sent = {i: [(i, f"{name}{step}") for name in names] for i in random.sample(range(8), 3)}
-        new_rows = sorted(sum(sent.values(), []))
+        sent = {i: [(i, f"{name}{step}") for name in names] for i in random.sample(ids, 5)}
         with store.update() as update:
-            update.create("a", SCHEMA, keep_existing=True)
-            assert rows(update.upsert("a", frame(store, *new_rows), "id")) == new_rows
+            update.create("a", SCHEMA, blocks, keep_existing=True)
+            update.upsert("a", frame(store, *sum(sent.values(), [])), "id")
         expected |= sent
     everything = sorted(sum(expected.values(), []))
     assert rows(reopened(store).read("a")) == everything
@@ -82,28 +80,42 @@ def test_upserts_agree_with_a_dictionary_also_when_patches_are_merged(store, mon
     assert rows(some) == [row for row in everything if 2 <= row[0] < 5]
 
     store.compact("a")
-    assert rows(store.read_unpatched("a")) == everything
+    assert rows(store.read("a")) == everything
     assert all(Path(folder).exists() for folder in store.unused_folders())
 
 
-def test_rows_known_to_be_new_stay_out_of_the_patch(store):
-    store.write("a", frame(store, (1, "old")))
-    sent = [(1, "changed"), (2, "added")]
+def test_only_touched_blocks_are_read_rewritten_and_then_unused(store):
     with store.update() as update:
-        assert rows(update.upsert("a", frame(store, *sent), "id", new=F.col("id") > 1)) == sent
+        update.create("a", SCHEMA, Blocks("id", width=10))
+        update.append("a", frame(store, (1, "old"), (11, "old"), (21, "old"), (None, "no id")))
+    before = set(store.read("a").inputFiles())
+    (touched,) = store.read("a", ids=store.spark.range(11, 13)).inputFiles()
     with store.update() as update:
-        assert rows(update.upsert("a", frame(store), "id")) == []
-    assert rows(store.read_unpatched("a")) == [(1, "old"), (2, "added")]
-    assert rows(store.read("a")) == sent
+        update.upsert("a", frame(store, (11, "changed")), "id", frame(store, (22, "added")))
 
+    assert before - set(store.read("a").inputFiles()) == {touched}
+    (unused,) = store.unused_folders()
+    assert unused.endswith("block=1") and unused in touched
+    with store.update() as update:
+        update.upsert("a", frame(store), "id")
+    names = [name for _, name in rows(store.read("a"))]
+    assert names == ["no id", "old", "changed", "old", "added"]
+    assert "Join" not in final_plan(store.read("a"))
 
-def test_no_file_in_use_is_listed_as_unused(store):
-    store.write("a", frame(store, (0, "replaced")))
-    store.write("a", frame(store, (1, "old")))
+
+def test_tables_can_be_put_back(store):
+    store.write("a", frame(store, (1, "first")))
+    store.write("a", frame(store, (1, "second")))
+    store.write("b", frame(store, (2, "later")))
     with store.update() as update:
-        update.upsert("a", frame(store, (1, "changed"), (2, "added")), "id", new=F.col("id") > 1)
-    (unused,) = store.unused_folders()
-    assert not any(unused in file for file in store.read("a").inputFiles())
+        update.restore(["a", "b"], store.as_of(1))
+    assert (store.tables, rows(store.read("a"))) == (["a"], [(1, "first")])
+
+
+def test_a_store_of_another_layout_is_refused(store):
+    store.folder.publish_text("_manifests/0000000001.json", '{"revision": 1, "tables": {}}')
+    with pytest.raises(ValueError, match="another version"):
+        reopened(store)
 
 
 def test_tables_can_be_queried_by_name(store):

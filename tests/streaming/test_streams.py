@@ -1,22 +1,30 @@
 """Streams that get their rows shuffled over several runs must end as if all had come at once."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import dirty
-from tests.support.deliveries import add_file, add_rows, announce, customer, order, product
+from tests.support.deliveries import (
+    NAME_ENTRIES,
+    add_file,
+    add_rows,
+    announce,
+    customer,
+    order,
+    product,
+    staging_of,
+)
 from tests.support.results import assert_same_as_sql, rows
-from tillhouse import TableStore
+from tillhouse import Staging, TableStore, catch_up
 from tillhouse.plans.statements import statement
-from tillhouse.plans.warehouse import audit, star
+from tillhouse.plans.warehouse import audit
 from tillhouse.plans.warehouse.progress import Progress
-from tillhouse.sources.entities import PRODUCTS
-from tillhouse.sources.staging import LANDING_FILES
-from tillhouse.storage import tables
-from tillhouse.streaming import line_quarantine, warehouse
+from tillhouse.sources.staging import LANDING_FILES, NAME_DICTIONARY
+from tillhouse.streaming import jobs, line_quarantine, warehouse
 from tillhouse.streaming.jobs import STREAMS
 
 RUNS = 4
@@ -58,10 +66,11 @@ def forget_last_commit(store: TableStore, stream: str) -> None:
 
 
 @pytest.mark.parametrize("name", RESULTS)
-def test_order_restarts_and_replays_change_nothing(
-    run, folder, dirty_rows, dirty_dir, monkeypatch, name
-):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+def test_order_restarts_and_replays_change_nothing(run, folder, store, dirty_rows, dirty_dir, name):
+    # Narrow blocks, so that a micro-batch touches only some of them.
+    with store.update() as update:
+        for table, (schema, blocks) in getattr(jobs, name).TABLES.items():
+            update.create(table, schema, blocks and blocks._replace(width=32))
     files = dirty.landed_files(seed=7)
     announce(folder, *range(dirty.BATCHES))
     for number in range(RUNS):
@@ -102,12 +111,13 @@ def test_a_customer_of_an_unlisted_batch_is_not_lost(run, folder):
     assert rows(history, "version", "city") == [(1, "Posadas"), (2, "Oberá")]
 
 
-def test_state_has_one_partition_per_core(spark, run, folder, configure):
-    configure({"spark.sql.shuffle.partitions": "200"})
+def test_state_partitions_are_a_parameter_of_the_stream_alone(spark, folder, store):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     add_rows(folder, [product(1)])
-    state = Path(run("products").folder.path("_checkpoints/products/state/0"))
-    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    STREAMS["products"](str(folder), store, state_partitions=3).awaitTermination()
+    state = Path(store.folder.path("_checkpoints/products/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
 def test_a_stream_with_an_interval_keeps_running(folder, store):
@@ -122,35 +132,59 @@ def test_a_stream_with_an_interval_keeps_running(folder, store):
     assert rows(store.read("daily_store_sales"), "ticket_count") == [(2,)]
 
 
+def successes(store):
+    return rows(store.read(audit.RUN_LOG), "batch_no", "estado")
+
+
 @pytest.mark.slow
-def test_the_warehouse_takes_announced_batches_in_order_once(run, folder, dirty_rows, dirty_dir):
-    early = [row for i, row in enumerate(dirty_rows) if row.values["batch_no"] < 2 or i % 2]
-    late = [row for i, row in enumerate(dirty_rows) if row.values["batch_no"] >= 2 and not i % 2]
-    add_rows(folder, early)
-    announce(folder, 1)
-    assert Progress.of(run("warehouse")).loaded is None
-    announce(folder, 0)
-    store = run("warehouse")
-    assert Progress.of(store).loaded.batch_no == 1
+def test_the_warehouse_ends_the_same_however_rows_arrive(spark, run, folder, dirty_rows, dirty_dir):
+    add_file(folder, NAME_DICTIONARY, NAME_ENTRIES)
+    announce(folder, *range(dirty.BATCHES))
+    last = [row for row in dirty_rows[-200:] if row.values["batch_no"] >= 4]
+    others = [row for row in dirty_rows if row not in last]
+    for number, arriving in enumerate([others[0::3], others[1::3], others[2::3], last]):
+        add_rows(folder, arriving + others[:50])
+        store = run("warehouse")
+        if number == 1:
+            forget_last_commit(store, "warehouse")
 
-    forget_last_commit(store, "load_batches")
-    run("warehouse")
-    add_rows(folder, late)
-    announce(folder, *range(1, dirty.BATCHES))
+    at_once = TableStore.temporary(spark)
+    catch_up(at_once, Staging.from_folder(spark, dirty_dir))
+    for name in at_once.tables:
+        streamed, expected = (rows(each.read(name).drop("id_log")) for each in (store, at_once))
+        assert streamed == expected, name
+
+    logs = [rows(store.read(name)) for name in (audit.RUN_LOG, warehouse.WITHDRAWN_RUNS)]
+    add_rows(folder, dirty_rows)
+    announce(folder, *range(dirty.BATCHES))
     store = run("warehouse")
-    assert_same_as_sql(star.sales_by_version(store), dirty_dir, statement("incremental_load"))
-    logged = rows(store.read(audit.RUN_LOG), "batch_no", "estado")
-    assert logged == [(batch_no, "EXITO") for batch_no in range(dirty.BATCHES)]
+    assert [rows(store.read(name)) for name in (audit.RUN_LOG, warehouse.WITHDRAWN_RUNS)] == logs
 
 
 @pytest.mark.slow
-def test_rows_that_miss_their_batch_are_reported(run, folder, caplog):
-    add_file(folder, PRODUCTS.source_table, [product(1, 0).values])
+@pytest.mark.parametrize("cleared", [False, True], ids=["earlier states kept", "cleared"])
+def test_a_batch_that_is_listed_late_takes_its_place(run, folder, cleared):
+    add_rows(folder, [product(1, batch_no, list_price=str(batch_no)) for batch_no in range(3)])
+    announce(folder, 2)
+    assert Progress.of(run("warehouse")).loaded is None
     announce(folder, 0)
-    run("warehouse")
-    add_file(folder, PRODUCTS.source_table, [product(2, 0).values, product(3, 1).values])
+    store = run("warehouse")
+    assert successes(store) == [(0, "EXITO"), (2, "EXITO")]
+    for unused in store.unused_folders() if cleared else ():
+        shutil.rmtree(unused)
+
     announce(folder, 1)
     store = run("warehouse")
-    assert rows(store.read("dict_productos"), "source_id") == [(1,), (3,)]
-    assert rows(warehouse.stragglers(store, PRODUCTS), "product_id") == [(2,)]
-    assert "some rows of src_products came after" in caplog.text
+    versions = rows(store.read("dim_producto"), "sk_producto", "version", "precio_lista")
+    assert versions == [(-1, 0, 0), (1, 1, 0), (2, 2, 1), (3, 3, 2)]
+    assert successes(store) == [(batch_no, "EXITO") for batch_no in range(3)]
+    assert rows(store.read(warehouse.WITHDRAWN_RUNS), "batch_no") == [(0,)] * cleared + [(2,)]
+
+
+@pytest.mark.slow
+def test_batches_loaded_before_the_stream_are_left_alone(spark, run, folder, store, caplog):
+    catch_up(store, staging_of(spark, product(1)))
+    add_rows(folder, [product(2, 0), product(3, 1)])
+    announce(folder, 0, 1)
+    assert rows(run("warehouse").read("dict_productos"), "source_id") == [(1,), (3,)]
+    assert "batches before 1 were loaded without this stream" in caplog.text

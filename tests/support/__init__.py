@@ -1 +1,5 @@
 """Builders of test input, and plain Python versions of the rules to compare results with."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.results")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -28,6 +29,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_columns(result: DataFrame, query: str) -> None:
+    """The names, order and types of the columns are those that the documentation promises."""
+    listing = (Path(__file__).parents[2] / "docs" / "columns.md").read_text("utf-8")
+    promised = listing.split(f"\n## {query}\n")[1].split("\n## ")[0]
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(promised.split())
+
+
+def assert_scalable(plans: list[str]) -> None:
+    """No plan pairs all rows with all, runs Python per row, or hides its work in an RDD."""
+    steps = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD")
+    # A stream hands over each micro-batch as a bare RDD scan.
+    own = [plan for plan in plans if not re.fullmatch(r"\S* ?Scan ExistingRDD.*", plan.strip())]
+    assert not [step for step in steps for plan in own if step in plan]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of staged tables."""
     with duckdb.connect() as database:

@@ -39,6 +39,31 @@ def test_from_two_drops_to_reports(tmp_path, result_of):
     sql = "SELECT genero, count(*) n FROM fact_venta JOIN dim_cliente USING (sk_cliente) GROUP BY 1"
     assert rows(result_of("sql", warehouse, sql)) == [("Masculino", 2)]
 
+    ranks = rows(result_of("report", warehouse, "product_rank_by_region"))
+    assert ranks == [("NEA", 1, 2, 18, 2, 1, 1.0)]
+    assert main(["publish", warehouse]) == 0
+    discounts = rows(result_of("sql", warehouse, "SELECT * FROM report_discount_impact"))
+    assert discounts == [(1, 0, 2, 2, 2, 20, 0, 18, 1.0, 9.0, 1.0, 1.0)]
+
+
+@pytest.mark.slow
+def test_options_last_from_run_to_run(tmp_path, result_of, caplog):
+    warehouse = str(tmp_path / "warehouse")
+    twins = [customer(number, customer_name="Mariano Gil") for number in (1, 2)]
+    first = write_drop(tmp_path / "first", *twins, product(1, unit="kg"), order(1), line(1))
+    sale = [order(2, customer_id=2), line(2, order_id=2, quantity="0.93")]
+    second = write_drop(tmp_path / "second", product(2), shop(1), *sale)
+    flags = ["--full-catalog-units", "--carry-merges", "--gender-by-first-name"]
+    assert main(["load", warehouse, first, "--type", "f", "--run-time", "2024-01-10", *flags]) == 0
+    assert main(["load", warehouse, second, "--type", "i"]) == 0
+    assert "1 stored tickets absent" in caplog.text
+    assert main(["repair", warehouse]) == 0
+
+    sql = """SELECT nro_ticket, string(cantidad_vendida) AS sold, id_cliente_bk, genero, sk_sucursal
+             FROM fact_venta JOIN dim_cliente USING (sk_cliente)"""
+    expected = [(1, "1.00", "C1", "Masculino", 1), (2, "0.93", "C1", "Masculino", 1)]
+    assert rows(result_of("sql", warehouse, sql)) == expected
+
 
 @pytest.mark.slow
 def test_a_broken_constraint_fails_the_check(spark, tmp_path, capsys):

@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.results import assert_same_as_sql, final_plan
+from tests.support.results import assert_columns, assert_same_as_sql, assert_scalable, final_plan
 from tillhouse.catalog import QUERIES
 from tillhouse.plans.statements import has_statement, statement
 
-# Results that SQL cannot state, because they are estimates or leave the order of keys open.
-# Each has tests of its own.
+# Results that SQL cannot state, because they are estimates, leave the order of keys open or parse
+# their own input. Each has tests of its own.
 WITHOUT_SQL = {
     "approx_distinct_customers",
     "approx_ticket_percentiles",
@@ -21,11 +21,10 @@ WITHOUT_SQL = {
     "dimension_surrogate_keys",
     "fact_surrogate_keys",
     "gender_from_name_model",
+    "landing_backlog_load",
     "warehouse_invariant_check",
 }
 
-UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD")
-
 
 def loads_a_warehouse(name: str) -> bool:
     return ".warehouse." in QUERIES[name].__module__ or name == "stream_incremental_load"
@@ -41,11 +40,19 @@ def cases():
 
 
 @pytest.mark.parametrize(("name", "tables"), list(cases()))
-def test_query_agrees_with_its_sql(spark, samples, dirty_dir, name, tables):
-    data_dir = dirty_dir if tables == "dirty" else str(samples / tables)
+def test_query_agrees_with_its_sql(spark, request, dirty_dir, written_plans, name, tables):
+    data_dir = dirty_dir if tables == "dirty" else str(request.getfixturevalue("samples") / tables)
     result = QUERIES[name](spark, data_dir)
     assert_same_as_sql(result, data_dir, statement(name))
-    assert not [step for step in UNSCALABLE_STEPS if step in final_plan(result)]
+    assert_columns(result, name)
+    assert_scalable([*written_plans, final_plan(result)])
+
+
+@pytest.mark.parametrize("name", sorted(n for n in WITHOUT_SQL if not loads_a_warehouse(n)))
+def test_columns_and_plans_of_the_other_queries(spark, dirty_dir, written_plans, name):
+    result = QUERIES[name](spark, dirty_dir)
+    assert_columns(result, name)
+    assert_scalable([*written_plans, final_plan(result)])
 
 
 def test_no_query_is_left_untested():

@@ -1,17 +1,22 @@
 """Tillhouse: builds a retail star schema from CSV deliveries and keeps it current, on Spark."""
 
+from tillhouse.plans.options import LoadOptions
+from tillhouse.plans.warehouse.backlog import load_backlog
 from tillhouse.plans.warehouse.drops import load_drop
 from tillhouse.plans.warehouse.incremental import catch_up, incremental_load
 from tillhouse.plans.warehouse.initial import initial_load
+from tillhouse.plans.warehouse.repair import repair_unknown_members
+from tillhouse.plans.warehouse.reports import publish_reports
 from tillhouse.plans.warehouse.schema import create_warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.staging import Batch, Staging
 from tillhouse.storage.tables import TableStore
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Batch",
+    "LoadOptions",
     "Staging",
     "TableStore",
     "build_session",
@@ -19,5 +24,8 @@ __all__ = [
     "create_warehouse",
     "incremental_load",
     "initial_load",
+    "load_backlog",
     "load_drop",
+    "publish_reports",
+    "repair_unknown_members",
 ]

@@ -3,39 +3,36 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
 from tillhouse.plans.cleaning.quarantine import REJECTED_RECORDS
-from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE
-from tillhouse.plans.sales import star_reports
-from tillhouse.plans.warehouse import integrity, star
+from tillhouse.plans.options import STANDARD, LoadOptions
+from tillhouse.plans.warehouse import integrity
+from tillhouse.plans.warehouse.audit import Outcome
+from tillhouse.plans.warehouse.backlog import load_backlog
 from tillhouse.plans.warehouse.drops import TESTING_AREA, load_drop
 from tillhouse.plans.warehouse.incremental import catch_up
-from tillhouse.plans.warehouse.progress import LoadRefused
+from tillhouse.plans.warehouse.progress import LoadRefused, Progress
+from tillhouse.plans.warehouse.repair import repair_unknown_members
+from tillhouse.plans.warehouse.reports import REPORTS, publish_reports
 from tillhouse.plans.warehouse.schema import FACT, create_warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.csv_folder import BrokenFile
 from tillhouse.sources.load_types import LoadType
 from tillhouse.sources.lookups import NAME_DICTIONARY_SCHEMA
-from tillhouse.sources.staging import Staging
+from tillhouse.sources.staging import LANDING_FILES, Staging
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore
-from tillhouse.streaming.jobs import STREAMS
+from tillhouse.streaming.jobs import STATE_PARTITIONS, STATEFUL, STREAMS
 
 log = logging.getLogger(__name__)
 
-# Reports over the stored star, with the dimensions that each needs.
-REPORTS = {
-    "sales_by_month_store_category": (star_reports.by_month_store_category, [PRODUCT, STORE]),
-    "avg_ticket_by_customer": (star_reports.average_ticket, [CUSTOMER]),
-    "double_counted_lines": (star_reports.double_counted, []),
-}
-
 
 class CheckFailed(RuntimeError):
     """Stored rows break a constraint."""
@@ -66,13 +63,14 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         spark,
         options.folder,
         options.type,
-        options.run_time or datetime.now().replace(microsecond=0),
+        options.run_time,
         options.location,
+        options=_load_options(spark, options, afresh=options.type == LoadType.INITIAL),
         name_dictionary=names,
         skip_broken=options.skip_broken,
     )
     if report.outcome:
-        log.info("run of %s: %s", report.outcome.batch.run_ts, report.outcome.message)
+        _log_outcome(report.outcome)
     if options.type == LoadType.TESTING:
         rejected = TableStore(spark, f"{options.location}/{TESTING_AREA}").read(REJECTED_RECORDS)
         summary = rejected.groupBy("table_name", "error_reason").count()
@@ -82,14 +80,37 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load all batches of a folder of staged Parquet tables that the warehouse lacks."""
     staging = Staging.from_folder(spark, options.folder)
-    for outcome in catch_up(TableStore(spark, options.location), staging):
-        log.info("batch %d: %s", outcome.batch.batch_no, outcome.message)
+    store = TableStore(spark, options.location)
+    for outcome in catch_up(store, staging, _load_options(spark, options)):
+        _log_outcome(outcome)
+
+
+def _backlog(spark: SparkSession, options: Namespace) -> None:
+    """Load all incremental drops of a folder's table of landed files in one run."""
+    source = Staging.from_folder(spark, options.folder)
+    outcome = load_backlog(
+        _existing_store(spark, options),
+        source.table(LANDING_FILES),
+        options.run_time,
+        _load_options(spark, options),
+        name_dictionary=source.name_dictionary,
+    )
+    _log_outcome(outcome)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Move sales from unknown members to master data that has arrived since."""
+    log.info(repair_unknown_members(_existing_store(spark, options), options.run_time).message)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from Parquet files as they arrive in a folder."""
-    store = TableStore(spark, options.location)
-    STREAMS[options.name](options.folder, store, options.every).awaitTermination()
+    store, settings = TableStore(spark, options.location), {}
+    if options.name in STATEFUL:
+        settings["state_partitions"] = options.state_partitions
+    elif options.name == "warehouse":
+        settings["options"] = _load_options(spark, options)
+    STREAMS[options.name](options.folder, store, options.every, **settings).awaitTermination()
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -103,9 +124,13 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Run a sales report over the stored star."""
-    report, dimensions = REPORTS[options.name]
-    _deliver(report(star.sales(_existing_store(spark, options), dimensions)), options)
+    """Run a sales report over the stored warehouse."""
+    _deliver(REPORTS[options.name](_existing_store(spark, options)), options)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Store the four sales analyses as tables of the warehouse, in place of earlier ones."""
+    publish_reports(_existing_store(spark, options))
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -120,13 +145,26 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold a table's updates into its files, and print the folders that are no longer used."""
+    """Rewrite a table as evenly sized files, and print the folders that are no longer used."""
     store = _existing_store(spark, options)
-    order = ["nro_ticket", "sk_venta"] if options.table == FACT else None
-    store.compact(options.table, order)
+    # A run that is to be repeated still needs the folders of the state before it.
+    Progress.of(store).require_finished()
+    store.compact(options.table)
     print(*store.unused_folders(), sep="\n")
 
 
+def _load_options(spark: SparkSession, options: Namespace, afresh: bool = False) -> LoadOptions:
+    """The options of the warehouse's last run, or the standard ones, changed by the given flags."""
+    given = {option.name: getattr(options, option.name) for option in fields(LoadOptions)}
+    before = STANDARD if afresh else LoadOptions.of(TableStore(spark, options.location))
+    return replace(before, **{name: on for name, on in given.items() if on is not None})
+
+
+def _log_outcome(outcome: Outcome) -> None:
+    summary = "batch %d of %s: %s (%d stored tickets absent)"
+    log.info(summary, *outcome.batch, outcome.message, outcome.absent_tickets)
+
+
 def _existing_store(spark: SparkSession, options: Namespace) -> TableStore:
     store = TableStore(spark, options.location)
     if not store.tables:
@@ -152,6 +190,17 @@ def _parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=100, help="rows to print without --output")
+    timed = ArgumentParser(add_help=False)
+    timed.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now().replace(microsecond=0),
+        help="the local time that names the run, by default now; give it again to retry the run",
+    )
+    loading = ArgumentParser(add_help=False, parents=[stored, source])
+    for option in fields(LoadOptions):
+        flag = f"--{option.name.replace('_', '-')}"
+        loading.add_argument(flag, action=BooleanOptionalAction, help=option.metadata["purpose"])
 
     def add(name: str, command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         purpose = command.__doc__
@@ -160,21 +209,25 @@ def _parser() -> ArgumentParser:
         return added
 
     add("create", _create, stored)
-    load = add("load", _load, stored, source)
+    load = add("load", _load, loading, timed)
     load.add_argument(
         "--type", required=True, choices=list(LoadType), help="f: first, i: incremental, t: testing"
     )
-    load.add_argument(
-        "--run-time",
-        type=datetime.fromisoformat,
-        help="the local time that names the run, by default now; give it again to retry the run",
-    )
     load.add_argument("--names", help="a CSV name dictionary: entry_no, name_key, gender")
     load.add_argument("--skip-broken", action="store_true", help="treat broken files as absent")
-    add("catch-up", _catch_up, stored, source)
-    stream = add("stream", _stream, stored, source)
+    add("catch-up", _catch_up, loading)
+    add("backlog", _backlog, loading, timed)
+    add("repair", _repair, stored, timed)
+    stream = add("stream", _stream, loading)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument(
+        "--state-partitions",
+        type=int,
+        default=STATE_PARTITIONS,
+        help=f"for {' and '.join(STATEFUL)}; fixed by a stream's first start",
+    )
+    add("publish", _publish, stored)
     add("check", _check, stored, result)
     add("report", _report, stored, result).add_argument("name", choices=REPORTS)
     add("sql", _sql, stored, result).add_argument("statement")

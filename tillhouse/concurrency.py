@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_RUNNING_JOBS = 16
+MAX_RUNNING_JOBS = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ BEGINNING_OF_TIME = date(1900, 1, 1)
 DAYS_PER_YEAR = 365.25
 
 
+def local_time(moment: datetime) -> Column:
+    """A time without a zone as a literal, which no time zone of the session or the host shifts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_key(day: ColumnOrName) -> Column:
     """The day as the number yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)

@@ -19,6 +19,9 @@ class RowRule:
     rule: str
     broken: Callable[[Column], Column]
 
+    def __str__(self) -> str:
+        return f"{self.column} {self.rule}"
+
 
 def not_null(*columns: str) -> list[RowRule]:
     return [RowRule(column, "NOT_NULL", F.isnull) for column in columns]
@@ -29,6 +32,11 @@ def required_text(column: str, max_length: int) -> list[RowRule]:
     return [*not_null(column), RowRule(column, "LENGTH", lambda text: F.length(text) > max_length)]
 
 
+def fits(column: str, data_type: str) -> RowRule:
+    """The value must be within the range of a narrower type."""
+    return RowRule(column, "RANGE", lambda v: v.isNotNull() & v.try_cast(data_type).isNull())
+
+
 def check(column: str, holds: Callable[[Column], Column]) -> RowRule:
     """A condition that must be true; a null result breaks it."""
     return RowRule(column, "CHECK", lambda value: ~holds(value).eqNullSafe(True))

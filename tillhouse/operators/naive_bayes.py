@@ -9,45 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.storage.scratch import materialize
 
 # Log weights are added as whole numbers of this unit, so that their order cannot tip a tie.
 LOG_UNIT = 1e-9
 
-# Every row has this feature. Its counts are the class sizes, and joining it gives each row one
-# score per class; other features meet only the classes they were seen with.
-_ANY = ""
+# Every row is scored for every class, so the totals of the classes go to all tasks.
+MAX_CLASSES = 10_000
 
 
 def predict_leaving_one_out(examples: DataFrame, key: str, *, smoothing: float) -> DataFrame:
-    """Predict `label`, one of a few classes, from `features`, an array of non-empty strings.
+    """Predict `label`, one of a few classes, from `features`, an array of strings.
 
     Returns `key`, `label`, the likeliest label as `predicted`, and its `probability`. Both are null
     if no other row has a label. Of equally likely labels the lowest is predicted.
     """
-    features = F.array_union("features", F.lit([_ANY]))
-    examples = materialize(examples.select(key, "label", features.alias("features")))
-    tokens = examples.selectExpr(
-        key, "label", "size(features) - 1 AS own_tokens", "explode(features) AS feature"
+    features = F.array_distinct("features")
+    examples = materialize(
+        examples.select(key, "label", features.alias("features"), F.size(features).alias("tokens"))
     )
-    vocabulary = max(tokens.select("feature").distinct().count() - 1, 1)
-    counts = (
-        tokens.where("label IS NOT NULL")
-        .groupBy("feature", F.col("label").alias("candidate"))
-        .agg(F.count("*").alias("seen"), F.sum("own_tokens").alias("class_tokens"))
+    tokens = examples.select(key, "label", F.explode("features").alias("feature"))
+    vocabulary = max(tokens.select("feature").distinct().count(), 1)
+    candidate, seen = F.col("label").alias("candidate"), F.count("*").alias("seen")
+    counts = tokens.dropna(subset="label").groupBy("feature", candidate).agg(seen)
+    classes = materialize(
+        examples.dropna(subset="label").groupBy(candidate).agg(seen, F.sum("tokens").alias("size"))
     )
+    if classes.count() > MAX_CLASSES:
+        raise ValueError(f"the labels have more than {MAX_CLASSES} classes")
 
-    own, own_tokens = F.equal_null("label", "candidate").cast("int"), F.col("own_tokens")
-    others = F.col("seen") - own
-    class_size = F.col("class_tokens") - own * own_tokens + smoothing * vocabulary
-    if_all_unseen = F.log1p(others) + own_tokens * F.log(smoothing / class_size)
-    weight = F.when(F.col("feature") == _ANY, if_all_unseen).otherwise(F.log1p(others / smoothing))
+    own = F.equal_null("label", "candidate").cast("int")
+    others = (F.col("seen") - own).alias("others")
+    class_size = F.col("size") - own * F.col("tokens") + smoothing * vocabulary
+    # A row starts in each class as if none of its features had been seen there.
+    if_all_unseen = F.log1p(others) + F.col("tokens") * F.log(smoothing / class_size)
+    all_classes = classes.agg(F.collect_list(F.struct("*"))).scalar()
+    in_each_class = examples.withColumn("all", all_classes).select("*", F.inline_outer("all"))
+    matched = lookup(tokens, counts, "feature", how="inner")
+    weights = union_all(
+        rows.select(key, "label", "candidate", others, (weight / LOG_UNIT).alias("weight"))
+        for rows, weight in ((in_each_class, if_all_unseen), (matched, F.log1p(others / smoothing)))
+    )
     # A class that has no other member is unknown to this row's model.
-    class_score = F.when(F.max(others) > 0, F.sum((weight / LOG_UNIT).cast("bigint")))
+    class_score = F.when(F.max("others") > 0, F.sum(F.col("weight").cast("bigint")))
     scores = (
-        lookup(tokens, counts, "feature")
-        .groupBy(key, "label", "candidate")
+        weights.groupBy(key, "label", "candidate")
         .agg(class_score.alias("score"))
         .withColumn("behind", F.max("score").over(Window.partitionBy(key)) - F.col("score"))
     )

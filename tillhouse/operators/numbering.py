@@ -60,6 +60,12 @@ def assign_keys(
     )
 
 
+def last_key(stored: DataFrame, key: str) -> int:
+    """The highest key given out so far, or 0."""
+    (highest,) = stored.agg(F.max(key)).first()
+    return max(highest or 0, 0)
+
+
 def total_so_far(column: str) -> Column:
     """The running total of a column, for frames with one row per batch."""
     return F.sum(column).over(Window.orderBy("batch_no"))

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import Start, side_by_side
 from tillhouse.frames import empty_frame, schema_of
+from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.cleaning import tables
 from tillhouse.plans.cleaning.quarantine import REJECTED_RECORDS, rejected_records
-from tillhouse.plans.customers.duplicates import merges
+from tillhouse.plans.customers.duplicates import merges, merges_so_far
+from tillhouse.plans.dimensions.labels import LABEL_DIMENSIONS
+from tillhouse.plans.options import STANDARD, LoadOptions
 from tillhouse.sources.entities import (
     CUSTOMERS,
     ORDER_DETAILS,
@@ -25,32 +28,49 @@ from tillhouse.sources.entities import (
 )
 from tillhouse.sources.lookups import gender_codes
 from tillhouse.sources.staging import Staging
+from tillhouse.storage.blocks import Blocks
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
 
 SURVIVORS = "lkp_duplicados"
 GENDER_CODES = "lkp_genero_codigos"
 GIVEN_NAMES = "lkp_diccionario_nombres"
 
+# What two of the options need to know of earlier runs: the newest entry of each id.
+KNOWN_UNITS = "lkp_unidades"
+KNOWN_SURVIVORS = "lkp_duplicados_acumulados"
+
 
 class Cleaning:
     """Starts replacing the clean tables, lookups and rejects; others, like dictionaries, stay.
 
     Asking for a table waits until it is written. A load can thus go on with the products while
-    the much larger ticket lines are still being cleaned.
+    the much larger ticket lines are still being cleaned. With `last_batch_only` it still gets all
+    batches, but the stored tables are left as a run of just the last one would leave them.
     """
 
-    def __init__(self, start: Start, update: Update, staging: Staging):
-        self._start, self._update, self._staging = start, update, staging
+    def __init__(
+        self,
+        start: Start,
+        update: Update,
+        staging: Staging,
+        options: LoadOptions = STANDARD,
+        *,
+        last_batch_only: bool = False,
+    ):
+        self._start, self._update, self._staging, self._options = start, update, staging, options
+        self._store_all = not last_batch_only or len(staging.batches) == 1
         self._written: dict[str, Future[DataFrame]] = {}
-        self._write_clean(CUSTOMERS, lambda: tables.customers(staging))
-        self._write_clean(ORDER_DETAILS, lambda: tables.order_details(staging))
+        by_first_name = options.gender_by_first_name
+        self._write_clean(CUSTOMERS, lambda: tables.customers(staging, by_first_name=by_first_name))
+        self._write_clean(ORDER_DETAILS, self._order_details)
         self._write_clean(PRODUCTS, lambda: tables.stamped(staging, tables.products(staging)))
         self._write_clean(STORES, lambda: tables.stamped(staging, tables.stores(staging)))
         self._write(SURVIVORS, lambda: tables.survivor_ids(staging, self.rows(CUSTOMERS)))
-        self._write_clean(ORDERS, lambda: tables.orders(staging, self.table(SURVIVORS)))
+        self._write_clean(ORDERS, self._orders)
         self._write(REJECTED_RECORDS, lambda: rejected_records(staging))
-        self._write(GENDER_CODES, lambda: gender_codes(staging.spark).coalesce(1))
-        self._write(GIVEN_NAMES, lambda: staging.name_dictionary)
+        start(lambda: update.replace(GENDER_CODES, gender_codes(staging.spark).coalesce(1)))
+        start(lambda: update.replace(GIVEN_NAMES, staging.name_dictionary))
 
     def table(self, name: str) -> DataFrame:
         """A written table, as read back."""
@@ -60,8 +80,44 @@ class Cleaning:
         """An entity's clean rows, as read back. An absent entity has an empty table."""
         return self.table(entity.clean_table)
 
+    def _order_details(self) -> DataFrame:
+        staging, wanted = self._staging, self._options.full_catalog_units
+        if not (wanted or KNOWN_UNITS in self._update.tables):
+            return tables.order_details(staging)
+        sent, sold = tables.sent_units(staging), staging.raw(ORDER_DETAILS).select(PRODUCTS.id)
+        known = self._remember(KNOWN_UNITS, PRODUCTS, sent, needed=sold)
+        return tables.order_details(staging, known.unionByName(sent) if wanted else None)
+
+    def _orders(self) -> DataFrame:
+        survivors, wanted = self.table(SURVIVORS), self._options.carry_merges
+        if wanted or KNOWN_SURVIVORS in self._update.tables:
+            known = merges(self._remember(KNOWN_SURVIVORS, CUSTOMERS, survivors))
+            if wanted:
+                numbers = [batch.batch_no for batch in self._staging.batches]
+                survivors = merges_so_far(known.unionByName(survivors), numbers)
+        further = LABEL_DIMENSIONS if self._options.extended_star else ()
+        return tables.orders(self._staging, survivors, [each.entity.id for each in further])
+
+    def _remember(
+        self, name: str, entity: Entity, sent: DataFrame, needed: DataFrame | None = None
+    ) -> DataFrame:
+        """Add to a table that lasts from run to run, and return what it said before."""
+        self._update.create(name, schema_of(sent), Blocks(entity.id), keep_existing=True)
+        before = self._update.read(name, needed)
+        if entity not in self._staging.absent:
+            self._update.upsert(name, materialize(latest(sent, entity.id)), entity.id)
+        return before
+
     def _write(self, name: str, plan: Callable[[], DataFrame]) -> None:
-        self._written[name] = self._start(lambda: self._update.replace(name, plan()))
+        def store_last_batch() -> None:
+            last = F.col("batch_no") == self._staging.batches[-1].batch_no
+            self._update.replace(name, self.table(name).where(last))
+
+        if self._store_all:
+            self._written[name] = self._start(lambda: self._update.replace(name, plan()))
+        else:
+            self._written[name] = self._start(lambda: materialize(plan()))
+            self._start(store_last_batch)
 
     def _write_clean(self, entity: Entity, plan: Callable[[], DataFrame]) -> None:
         def declare_empty() -> DataFrame:
@@ -83,21 +139,44 @@ def clean(store: TableStore, staging: Staging) -> None:
 
 def row_account(store: TableStore, staging: Staging) -> DataFrame:
     """Per batch and table, the rows delivered, and those stored as clean, rejected or merged."""
+    delivered = (
+        _tagged(staging.raw(entity).select(entity.id, "batch_no").distinct(), entity, "in")
+        for entity in VALIDATED
+    )
+    per_table = union_all([*delivered, *_fates(store)]).groupBy("batch_no", "table_name")
+    return per_table.agg(*_counts("in", "clean", "rejected", "merged"))
 
-    def tagged(rows: DataFrame, entity: Entity, fate: str) -> DataFrame:
-        table_name = F.lit(entity.staged_table).alias("table_name")
-        return rows.select("batch_no", table_name, F.lit(fate).alias("fate"))
 
-    fates = [
-        tagged(merges(store.read(SURVIVORS)), CUSTOMERS, "merged"),
-        store.read(REJECTED_RECORDS).selectExpr("batch_no", "table_name", "'rejected' AS fate"),
-    ]
+def record_account(store: TableStore) -> DataFrame:
+    """What became of the records that the last run staged from files, per table.
+
+    Each number is counted by itself, and those after `rows_staged` add up to it.
+    """
+    fates = _fates(store)
     for entity in VALIDATED:
-        delivered = staging.raw(entity).select(entity.id, "batch_no").distinct()
-        fates.append(tagged(delivered, entity, "in"))
-        fates.append(tagged(store.read(entity.clean_table), entity, "clean"))
-    counts = (
-        F.count_if(F.col("fate") == fate).alias(f"rows_{fate}")
-        for fate in ("in", "clean", "rejected", "merged")
+        staged = store.read(entity.staged_table).select(*entity.columns)
+        fates += [_tagged(staged, entity, "staged"), _tagged(staged.distinct(), entity, "distinct")]
+    return (
+        union_all(rows.select("table_name", "fate") for rows in fates)
+        .where(F.col("table_name").isin([entity.staged_table for entity in VALIDATED]))
+        .groupBy("table_name")
+        .agg(*_counts("staged", "distinct", "clean", "rejected", "merged"))
+        .withColumn("rows_repeated", F.col("rows_staged") - F.col("rows_distinct"))
+        .drop("rows_distinct")
     )
-    return union_all(fates).groupBy("batch_no", "table_name").agg(*counts)
+
+
+def _fates(store: TableStore) -> list[DataFrame]:
+    return [
+        _tagged(merges(store.read(SURVIVORS)).select("batch_no"), CUSTOMERS, "merged"),
+        store.read(REJECTED_RECORDS).selectExpr("batch_no", "table_name", "'rejected' AS fate"),
+        *(_tagged(store.read(e.clean_table).select("batch_no"), e, "clean") for e in VALIDATED),
+    ]
+
+
+def _tagged(rows: DataFrame, entity: Entity, fate: str) -> DataFrame:
+    return rows.withColumns({"table_name": F.lit(entity.staged_table), "fate": F.lit(fate)})
+
+
+def _counts(*fates: str) -> list[Column]:
+    return [F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in fates]

@@ -16,6 +16,17 @@ from tillhouse.sources.staging import Staging
 REJECTED_RECORDS = "rejected_records"
 REJECT_HISTORY = "rejected_history"
 HELD_BACK = "staging_clean_rechazados"
+# The valid rows that broke a constraint, in loads that enforce them.
+REFUSED = "refused_rows"
+
+REJECTS_SCHEMA = (
+    "table_name string, batch_no bigint, source_id bigint, error_reason string, raw_data string, "
+    "rejection_time timestamp_ntz"
+)
+HELD_BACK_SCHEMA = (
+    "batch_no bigint, tabla_origen string, identificador bigint, razon_rechazo string, "
+    "fecha_rechazo timestamp_ntz"
+)
 
 ORDER_WITHOUT_LINES = "orden sin detalle"
 LINE_WITHOUT_ORDER = "detalle sin orden"
@@ -25,8 +36,8 @@ AMBIGUOUS_LINE = "línea ambigua"
 def invalid_rows(staging: Staging, entities: Sequence[Entity]) -> DataFrame:
     """Each invalid row once, with all its failed rules and its values as sent."""
     entries = [rejects(staging.checked(entity), entity, "batch_no") for entity in entities]
-    if staging.unidentified is not None:
-        entries.append(staging.unidentified)
+    if staging.set_aside is not None:
+        entries.append(staging.set_aside)
     return union_all(entries).distinct()
 
 

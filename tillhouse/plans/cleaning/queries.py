@@ -17,7 +17,7 @@ from tillhouse.functions.measures import (
     whole_units,
 )
 from tillhouse.operators import deliveries
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.validation import verdicts
 from tillhouse.plans.cleaning import categories, job, quarantine, tables
 from tillhouse.sources.entities import (
@@ -143,15 +143,6 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_catalog_unit(staging: Staging, lines: DataFrame) -> DataFrame:
-    """Add the `unit` that the line's product had in the newest delivery up to the line's batch."""
-    units = staging.raw(PRODUCTS).select("product_id", "batch_no", "unit").distinct()
-    catalog = deliveries.with_batch_span(
-        deliveries.changes_only(units, "product_id", ["unit"]), "product_id"
-    )
-    return lookup(lines, catalog, "product_id", where=deliveries.within_batch_span())
-
-
 def unit_rounding_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit rule with all products delivered so far, not only those of the line's own batch.
 
@@ -159,7 +150,8 @@ def unit_rounding_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging = Staging.from_folder(spark, data_dir)
     sent, quantity = F.col("quantity"), whole_units("quantity", unless=sold_by_weight("unit"))
-    return _with_catalog_unit(staging, staging.valid(ORDER_DETAILS)).select(
+    lines = tables.with_catalog_unit(staging.valid(ORDER_DETAILS), tables.sent_units(staging))
+    return lines.select(
         "batch_no",
         "order_detail_id",
         "unit",
@@ -180,7 +172,7 @@ def unit_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     sent, sold = F.col("quantity"), F.col("sold_quantity")
     added_gross = extended_amount(sold, "unit_price") - extended_amount(sent, "unit_price")
     return (
-        _with_catalog_unit(staging, lines.where(sold != sent))
+        tables.with_catalog_unit(lines.where(sold != sent), tables.sent_units(staging))
         .groupBy("batch_no", sold_by_weight("unit").eqNullSafe(True).alias("weighed"))
         .agg(
             F.count("*").alias("rounded_lines"),

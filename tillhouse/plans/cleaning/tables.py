@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sold_by_weight, whole_units
+from tillhouse.operators import deliveries
 from tillhouse.operators.joins import lookup, with_batch_facts
 from tillhouse.plans.customers import duplicates, gender
 from tillhouse.sources.entities import (
@@ -65,7 +66,9 @@ def stamped(staging: Staging, clean: DataFrame) -> DataFrame:
     return clean.withColumn("fecha_carga", staging.run_ts)
 
 
-def customers(staging: Staging, without: Collection[str] = ()) -> DataFrame:
+def customers(
+    staging: Staging, without: Collection[str] = (), *, by_first_name: bool = False
+) -> DataFrame:
     """One row per person and batch, with the inferred gender and a believable registration date.
 
     The columns named in `without` are left null. That spares the name dictionary for `gender`,
@@ -76,7 +79,8 @@ def customers(staging: Staging, without: Collection[str] = ()) -> DataFrame:
     else:
         people = _registered_before_buying(staging)
     if "gender" not in without:
-        people = gender.by_any_name(people, staging.name_dictionary)
+        infer = gender.by_first_name if by_first_name else gender.by_any_name
+        people = infer(people, staging.name_dictionary)
     blanks = {name: F.lit(None).cast(CUSTOMERS.columns[name]) for name in without}
     columns = (name for name in CUSTOMERS.columns if name != "region")
     return people.withColumns(blanks).select("batch_no", *columns)
@@ -113,7 +117,7 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
     return duplicates.survivor_map(staging.valid(CUSTOMERS), clean_customers)
 
 
-def orders(staging: Staging, survivor_map: DataFrame) -> DataFrame:
+def orders(staging: Staging, survivor_map: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Valid orders, those of duplicate customers moved to their survivor; see `survivor_ids`."""
     valid = staging.valid(ORDERS).selectExpr(
         "batch_no",
@@ -123,6 +127,7 @@ def orders(staging: Staging, survivor_map: DataFrame) -> DataFrame:
         "customer_id",
         "store_id",
         "net_amount",
+        *carried,
     )
     return duplicates.to_survivors(valid, survivor_map)
 
@@ -145,9 +150,31 @@ def with_sold_quantity(staging: Staging, lines: DataFrame) -> DataFrame:
     )
 
 
-def order_details(staging: Staging) -> DataFrame:
-    """Valid ticket lines with the quantity as sold. Their amounts are not recomputed."""
-    return with_sold_quantity(staging, staging.valid(ORDER_DETAILS)).select(
+def sent_units(staging: Staging) -> DataFrame:
+    """The `unit` that each batch gives each of its products, valid or not."""
+    return staging.raw(PRODUCTS).select("product_id", "batch_no", "unit").distinct()
+
+
+def with_catalog_unit(lines: DataFrame, units: DataFrame) -> DataFrame:
+    """Add the `unit` of the line's product by the newest of `units` up to the line's batch."""
+    catalog = deliveries.with_batch_span(
+        deliveries.changes_only(units, "product_id", ["unit"]), "product_id"
+    )
+    return lookup(lines, catalog, "product_id", where=deliveries.within_batch_span())
+
+
+def order_details(staging: Staging, units: DataFrame | None = None) -> DataFrame:
+    """Valid ticket lines with the quantity as sold. Their amounts are not recomputed.
+
+    What is sold by weight is told by each batch's own products, or else by a catalog of `units`.
+    """
+    lines = staging.valid(ORDER_DETAILS)
+    if units is None:
+        lines = with_sold_quantity(staging, lines)
+    else:
+        sold = whole_units("quantity", unless=sold_by_weight("unit"))
+        lines = with_catalog_unit(lines, units).withColumn("sold_quantity", sold)
+    return lines.select(
         "batch_no",
         "order_detail_id",
         "order_id",

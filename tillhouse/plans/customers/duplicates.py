@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import missing
 from tillhouse.functions.text import normalized
-from tillhouse.operators.deliveries import latest
+from tillhouse.operators.deliveries import latest, with_batch_span, within_batch_span
 from tillhouse.operators.graph import connected_groups, follow_chains
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
@@ -67,6 +67,22 @@ def carried_survivors(survivor_ids: DataFrame) -> DataFrame:
     )
 
 
+def merges_so_far(survivor_ids: DataFrame, batches: Sequence[int]) -> DataFrame:
+    """A survivor map for each of `batches` that follows all merges up to it to their ends."""
+    standing = (
+        merges(with_batch_span(survivor_ids, "customer_id"))
+        .withColumn("batch_no", F.explode(F.lit(list(batches)).cast("array<bigint>")))
+        .where(within_batch_span())
+    )
+    pointers = standing.selectExpr(
+        "struct(batch_no, customer_id AS id) AS node",
+        "struct(batch_no, id_sobreviviente AS id) AS target",
+    )
+    return follow_chains(materialize(pointers)).selectExpr(
+        "node.batch_no", "node.id AS customer_id", "target.id AS id_sobreviviente"
+    )
+
+
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group ids that share a code, or a name and place in any spelling, directly or not.
 

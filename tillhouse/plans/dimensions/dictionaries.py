@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.deliveries import changes_only, latest, with_batch_span
 from tillhouse.plans.dimensions.model import Dimension
 
+SCHEMA = "source_id bigint, business_key string, batch_no bigint"
+
 
 def entries(dimension: Dimension, clean: DataFrame) -> DataFrame:
     """What each clean row says about its id."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.frames import small_frame
 from tillhouse.operators import versioning
 from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.numbering import assign_keys
+from tillhouse.operators.numbering import assign_keys, last_key
 from tillhouse.plans.dimensions.model import Dimension
 from tillhouse.storage.scratch import materialize
 
@@ -54,24 +55,22 @@ def new_table(dimension: Dimension, opened: DataFrame) -> DataFrame:
     return union_all([unknown, _with_keys(dimension, opened)])
 
 
-def last_key(dimension: Dimension, stored: DataFrame) -> int:
-    """The highest surrogate key given out so far, or 0."""
-    (highest,) = stored.agg(F.max(dimension.surrogate_key)).first()
-    return max(highest or 0, 0)
+def closed_and_opened(
+    dimension: Dimension, stored: DataFrame, delivered: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `stored` versions that the `deliveries` of later batches close, and those they open.
 
-
-def merge(dimension: Dimension, stored: DataFrame, delivered: DataFrame, after: int) -> DataFrame:
-    """The `stored` dimension after the `deliveries` of later batches.
-
-    Stored keys stay, and new versions get the keys that follow `after`, the `last_key`.
+    Only the delivered keys are compared. New versions get the keys after the last stored one.
     """
-    key = dimension.surrogate_key
+    key, business_key = dimension.surrogate_key, dimension.business_key
     is_new = F.isnull(key)
-    timelines = union_all([delivered, stored.where("es_actual AND version > 0")])
-    touched = materialize(versions(dimension, timelines).where(is_new | ~F.col("es_actual")))
-    closed = touched.where(~is_new)
-    opened = _with_keys(dimension, touched.where(is_new).drop(key), after)
-    return union_all([stored.join(closed, key, "left_anti"), closed, opened])
+    current = stored.where("es_actual AND version > 0").join(delivered, business_key, "left_semi")
+    timelines = versions(dimension, union_all([delivered, current]))
+    with side_by_side(stored.sparkSession) as start:
+        after = start(last_key, stored, key)
+        touched = materialize(timelines.where(is_new | ~F.col("es_actual")))
+    opened = _with_keys(dimension, touched.where(is_new).drop(key), after.result())
+    return touched.where(~is_new), opened
 
 
 def _with_keys(dimension: Dimension, opened: DataFrame, after: int = 0) -> DataFrame:

@@ -56,6 +56,11 @@ class Dimension:
     def business_key(self) -> str:
         return self.key.name
 
+    @property
+    def unresolved_id(self) -> str:
+        """The column in which a sale on the unknown member keeps the id that it was sent with."""
+        return f"unresolved_{self.entity.id}"
+
     @property
     def attribute_names(self) -> list[str]:
         return [attribute.name for attribute in self.attributes]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
@@ -11,9 +11,9 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.numbering import assign_keys, id_block
 from tillhouse.plans.facts import changes
 from tillhouse.plans.facts.rows import MEASURES
-from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.sources.staging import INITIAL_BATCH
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import TableStore, Update
+from tillhouse.storage.tables import Tables, Update
 
 CHANGELOG = "fact_venta_changelog"
 SCHEMA = (
@@ -74,23 +74,23 @@ def _single_lines(incoming: DataFrame) -> DataFrame:
     )
 
 
-def last_id(store: TableStore) -> int:
+def last_id(store: Tables) -> int:
     """The id of the newest stored entry, or 0."""
     return store.recall("last_change_id", 0)
 
 
-def append(update: Update, staging: Staging, new_entries: DataFrame, job: str) -> DataFrame:
+def append(update: Update, new_entries: DataFrame, run_ts: Column, job: str) -> DataFrame:
     """Add entries to the stored log under the next free ids, and return them as read back."""
     new_entries = materialize(new_entries)
     numbered = assign_keys(
         new_entries,
         "id_cambio",
         spread_by=id_block(F.coalesce("order_detail_id", "nro_ticket")),
-        order_by=["nro_ticket", "order_detail_id"],
+        order_by=["nro_ticket", "order_detail_id", "detalle"],
         after=last_id(update.store),
     )
-    signed = numbered.withColumns({"fecha_cambio": staging.run_ts, "ejecucion_etl": F.lit(job)})
-    with side_by_side(staging.spark) as start:
+    signed = numbered.withColumns({"fecha_cambio": run_ts, "ejecucion_etl": F.lit(job)})
+    with side_by_side(update.spark) as start:
         added = start(new_entries.count)
         stored = update.append(CHANGELOG, signed)
     update.remember(last_change_id=last_id(update.store) + added.result())

@@ -13,6 +13,8 @@ from tillhouse.operators.deliveries import changes_only
 from tillhouse.plans.facts.deliveries import delivered_lines
 from tillhouse.sources.entities import DATE, ID, MEASURE, MONEY, ORDER_DETAILS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.storage.blocks import Blocks
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore
 
 LINE_LEDGER = "sales_by_line"
@@ -35,24 +37,23 @@ SCHEMA = (
 
 
 def upsert_lines(store: TableStore, staging: Staging) -> None:
-    """Apply the batches that the ledger hasn't seen. Only new and changed lines are written."""
+    """Apply the batches that the ledger hasn't seen. Only blocks that change are written."""
     next_batch = store.recall("next_ledger_batch", INITIAL_BATCH)
     pending = staging.between(next_batch)
     sent = pending.raw(ORDER_DETAILS)
     first_batch, last_batch = sent.agg(F.min("batch_no"), F.max("batch_no")).first()
     with store.update() as update:
-        update.create(LINE_LEDGER, SCHEMA, keep_existing=True)
+        update.create(LINE_LEDGER, SCHEMA, Blocks("order_detail_id"), keep_existing=True)
         if last_batch is None:
             return
         lines = _as_inserted(pending)
         if LINE_LEDGER in store.tables:
             stored = store.read(LINE_LEDGER, ids=sent.select("order_detail_id"))
             lines = _final_states(lines.unionByName(stored))
-        elif first_batch < last_batch:
-            lines = _final_states(lines)
-        changed = lines.where(F.col("changed_batch") >= next_batch)
-        new = F.col("inserted_batch") >= next_batch
-        update.upsert(LINE_LEDGER, changed, "order_detail_id", new)
+            changed = materialize(lines.where(F.col("changed_batch") >= next_batch))
+            update.upsert(LINE_LEDGER, changed, "order_detail_id")
+        else:
+            update.append(LINE_LEDGER, _final_states(lines) if first_batch < last_batch else lines)
         update.remember(next_ledger_batch=last_batch + 1)
 
 

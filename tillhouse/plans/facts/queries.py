@@ -46,7 +46,7 @@ def fact_delta_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each incoming fact row does to the fact. Ambiguous lines are quarantined."""
     staging = Staging.from_folder(spark, data_dir)
-    classified = replay.classified(staging).where(F.col("batch_no") > INITIAL_BATCH)
+    classified = replay.later_classified(staging)
     TableStore.temporary(spark).write(HELD_BACK, changes.ambiguous_lines(staging, classified))
     return classified.withColumnRenamed("row_hash", "hash_nuevo").select(
         "batch_no", "order_detail_id", "nro_ticket", "action", "hash_anterior", "hash_nuevo"
@@ -65,7 +65,7 @@ def cdc_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = changelog.entries(classified.result(), absent)
     with TableStore.temporary(spark).update() as update:
         update.create(changelog.CHANGELOG, changelog.SCHEMA)
-        stored = changelog.append(update, staging, entries, "cdc_changelog")
+        stored = changelog.append(update, entries, staging.run_ts, "cdc_changelog")
     return stored.drop("id_cambio", "net_change", "ejecucion_etl")
 
 

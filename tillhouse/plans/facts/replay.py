@@ -6,17 +6,20 @@ by surrogate key, which tells versions apart just as well.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import tables
 from tillhouse.plans.dimensions import dictionaries, replay
 from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from tillhouse.plans.facts import changes
 from tillhouse.plans.facts.rows import fact_rows, versions_by_id
-from tillhouse.sources.staging import Staging
+from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
+from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
 
 VERSION_KEY = tuple(
@@ -69,16 +72,37 @@ def incoming(staging: Staging, master: MasterData) -> DataFrame:
 
 def all_sales(staging: Staging) -> DataFrame:
     """The `incoming` rows of all batches, materialized."""
-    rows = incoming(staging, master_data(staging))
-    source_ids = (dimension.entity.id for dimension in DIMENSIONS)
-    return materialize(rows.drop("order_date", *source_ids))
+    return _materialized(incoming(staging, master_data(staging)))
 
 
-def classified(staging: Staging) -> DataFrame:
-    """The fact rows of all batches, each with its action. The initial batch is all new tickets."""
-    return changes.classify(all_sales(staging), VERSION_KEY)
+def later_classified(staging: Staging) -> DataFrame:
+    """The fact rows of the batches after the initial one, each with its action."""
+    with side_by_side(staging.spark) as start:
+        relevant = start(_without_settled_tickets, staging)
+        master = master_data(staging)
+    sales = _materialized(incoming(relevant.result(), master))
+    return changes.classify(sales, VERSION_KEY).where(F.col("batch_no") > INITIAL_BATCH)
 
 
 def final_fact(staging: Staging) -> DataFrame:
     """The fact after all batches, with business keys and the category at the time of sale."""
-    return changes.corrected(classified(staging))
+    return changes.corrected(changes.classify(all_sales(staging), VERSION_KEY))
+
+
+def _materialized(sales: DataFrame) -> DataFrame:
+    return materialize(sales.drop("order_date", *(dimension.entity.id for dimension in DIMENSIONS)))
+
+
+def _without_settled_tickets(staging: Staging) -> Staging:
+    """Staging without the initial sales of tickets that no later batch sends again."""
+    initial, later = staging.initial(), staging.later()
+    tickets = later.raw(ORDERS).select(ORDERS.id).intersect(initial.raw(ORDERS).select(ORDERS.id))
+    resent = materialize(tickets)
+
+    def table(name: str) -> DataFrame:
+        if name not in (ORDERS.source_table, ORDER_DETAILS.source_table):
+            return staging.table(name)
+        contested = lookup(initial.table(name), resent, ORDERS.id, how="left_semi")
+        return later.table(name).unionByName(contested)
+
+    return replace(staging, table=table)

@@ -5,20 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.deliveries import earliest
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import checked, with_ids
 from tillhouse.plans.landing import staging
-from tillhouse.sources.csv_text import entity_records
-from tillhouse.sources.entities import (
-    CATEGORIES,
-    CUSTOMERS,
-    ORDER_DETAILS,
-    PRODUCTS,
-    SUPPLIERS,
-    Entity,
-)
-from tillhouse.sources.lookups import NO_CATEGORY
+from tillhouse.sources.entities import CUSTOMERS, ORDER_DETAILS, PRODUCTS, SUPPLIERS, Entity
 from tillhouse.sources.staging import LANDING_FILES, read_table
 from tillhouse.storage.tables import TableStore
 
@@ -58,24 +48,8 @@ def category_fallback_from_files(spark: SparkSession, data_dir: str) -> DataFram
     Only a file without a `category_name` column falls back on its drop's `categories.csv`.
     """
     files = read_table(spark, data_dir, LANDING_FILES)
-    product_files = staging.entity_files(files, [PRODUCTS]).withColumn(
-        "has_names", F.array_contains("header", "category_name")
-    )
-    products = entity_records(product_files, PRODUCTS, "file_id", "drop_id", "has_names")
-    categories = with_ids(staging.records_of(files, CATEGORIES, "drop_id"), CATEGORIES)
-    listed = earliest(categories, "drop_id", "category_id", by="record_no").selectExpr(
-        "drop_id", "category_id", "category_name AS listed_name"
-    )
-    has_names = F.col("has_names")
-    name = F.when(has_names, F.col("category_name")).otherwise(F.col("listed_name"))
-    origin = F.when(name.isNull(), "DEFAULT").when(has_names, "FILE").otherwise("LOOKUP")
-    return lookup(with_ids(products, PRODUCTS), listed, ["drop_id", "category_id"]).select(
-        "file_id",
-        "record_no",
-        "product_id",
-        F.coalesce(name, F.lit(NO_CATEGORY)).alias("category_name"),
-        origin.alias("origin"),
-    )
+    products = with_ids(staging.products_with_category(files), PRODUCTS)
+    return products.select("file_id", "record_no", "product_id", "category_name", "origin")
 
 
 def supplier_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.parsing import as_id
+from tillhouse.operators.deliveries import earliest
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.validation import checked, rejects, with_ids
 from tillhouse.sources.csv_text import entity_records, parse_files
-from tillhouse.sources.entities import ENTITIES, VALIDATED, Entity
+from tillhouse.sources.entities import CATEGORIES, ENTITIES, PRODUCTS, VALIDATED, Entity
 from tillhouse.sources.load_types import LoadType
+from tillhouse.sources.lookups import NO_CATEGORY
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore
 
@@ -46,6 +49,29 @@ def records_of(files: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     return entity_records(entity_files(files, [entity]), entity, "file_id", *carried)
 
 
+def products_with_category(files: DataFrame) -> DataFrame:
+    """The product records, each with a category, its `origin`, and the record as `sent`."""
+    product_files = entity_files(files, [PRODUCTS]).withColumn(
+        "has_names", F.array_contains("header", "category_name")
+    )
+    products = entity_records(product_files, PRODUCTS, "file_id", "drop_id", "has_names")
+    products = products.withColumns(
+        {"sent": F.struct(*PRODUCTS.columns), "listed_id": as_id("category_id")}
+    )
+    categories = with_ids(records_of(files, CATEGORIES, "drop_id"), CATEGORIES)
+    listed = earliest(categories, "drop_id", "category_id", by="record_no").selectExpr(
+        "drop_id", "category_id AS listed_id", "category_name AS listed_name"
+    )
+    has_names = F.col("has_names")
+    name = F.when(has_names, F.col("category_name")).otherwise(F.col("listed_name"))
+    origin = F.when(name.isNull(), "DEFAULT").when(has_names, "FILE").otherwise("LOOKUP")
+    return (
+        lookup(products, listed, ["drop_id", "listed_id"])
+        .withColumns({"category_name": F.coalesce(name, F.lit(NO_CATEGORY)), "origin": origin})
+        .drop("has_names", "listed_id", "listed_name")
+    )
+
+
 def _parsed_once(files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """`entity_files` from one scan, partitioned so that each entity reads only its own."""
     return materialize(entity_files(files, entities), partition_by="entity")

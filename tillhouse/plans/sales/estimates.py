@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions.model import UNKNOWN_KEY
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Staging
-from tillhouse.storage.scratch import materialize
 
 # A theta sketch of 2^13 hashes is exact up to that many ids and about 1% off beyond. It keeps the
 # lowest hashes, so unlike an HLL sketch it gives the same estimate in any row order.
@@ -22,6 +22,7 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Tracking this many products keeps every count within 0.025% of the batch's lines.
 TRACKED_PRODUCTS = 10_000
 TOP_PRODUCTS = 20
+SAMPLED_PRODUCTS = 256
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,29 +64,30 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products on most valid lines of each batch, by a frequent-items sketch.
 
     The sketch reports only products that stand out from its error. Where sales are so even that
-    fewer than twenty do, that batch alone is counted exactly.
+    fewer than twenty do, any product is as good as the next within that error, and the free places
+    go to a sample of fixed size, with the one line that each is known to have.
     """
     lines = Staging.from_folder(spark, data_dir).valid_with_repeats(ORDER_DETAILS)
     lines = lines.dropna(subset="product_id")
     sizes = (F.lit(TOP_PRODUCTS), F.lit(TRACKED_PRODUCTS))
-    frequent = F.call_function("approx_top_k", "product_id", *sizes).alias("frequent")
-    sketched = materialize(
-        lines.groupBy("batch_no").agg(frequent, F.count("*").alias("batch_lines"))
+    frequent = (
+        lines.groupBy("batch_no")
+        .agg(F.call_function("approx_top_k", "product_id", *sizes).alias("frequent"))
+        .select("batch_no", F.inline("frequent").alias("product_id", "line_count"))
     )
-    reported = F.aggregate("frequent", F.lit(0).cast("bigint"), lambda n, top: n + top["count"])
-    settled = (F.size("frequent") == TOP_PRODUCTS) | (reported == F.col("batch_lines"))
-    counts = sketched.where(settled).select(
-        "batch_no", F.inline("frequent").alias("product_id", "line_count")
+    sampled = lines.groupBy("batch_no", F.pmod(F.xxhash64("product_id"), SAMPLED_PRODUCTS)).agg(
+        F.min("product_id").alias("product_id"), F.count("*").alias("lines")
     )
-    too_even = [row.batch_no for row in sketched.where(~settled).collect()]
-    if too_even:
-        exact = lines.where(F.col("batch_no").isin(too_even)).groupBy("batch_no", "product_id")
-        counts = counts.unionByName(exact.agg(F.count("*").alias("line_count")))
-
-    by_lines = Window.partitionBy("batch_no").orderBy(F.desc("line_count"), "product_id")
+    in_batch = Window.partitionBy("batch_no")
+    top_rank = F.row_number().over(in_batch.orderBy(F.desc("line_count"), "product_id"))
     return (
-        counts.withColumn("top_rank", F.row_number().over(by_lines))
+        union_all([frequent, sampled])
+        .groupBy("batch_no", "product_id")
+        .agg(
+            F.coalesce(F.max("line_count"), F.lit(1)).alias("line_count"),
+            F.sum("lines").alias("lines"),
+        )
+        .withColumns({"top_rank": top_rank, "batch_lines": F.sum("lines").over(in_batch)})
         .where(F.col("top_rank") <= TOP_PRODUCTS)
-        .join(sketched, "batch_no")
         .select("batch_no", "top_rank", "product_id", "line_count", "batch_lines")
     )

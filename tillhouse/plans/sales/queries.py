@@ -9,27 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import age, month_start, season
 from tillhouse.functions.measures import extended_amount, ratio, total, totals
 from tillhouse.operators.deliveries import latest
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.numbering import rank_descending
 from tillhouse.operators.versioning import in_force
 from tillhouse.plans.customers import gender
 from tillhouse.plans.dimensions import dictionaries, replay
 from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, UNKNOWN_KEY
 from tillhouse.plans.facts.replay import final_fact
 from tillhouse.plans.sales import star_reports
+from tillhouse.plans.sales.line_reports import (
+    discount_rates,
+    or_unknown,
+    product_ranks,
+    sold_lines,
+    with_category,
+)
 from tillhouse.sources.entities import (
     CUSTOMERS,
     EMPLOYEES,
-    ORDER_DETAILS,
     ORDERS,
     PAYMENT_METHODS,
     PRODUCTS,
     PROMOTIONS,
-    STORES,
 )
 from tillhouse.sources.lookups import NOT_REPORTED, UNKNOWN
 from tillhouse.sources.staging import Staging
@@ -42,21 +45,6 @@ def _month() -> Column:
     return month_start("order_date").alias("month_start")
 
 
-def _or_unknown(text: ColumnOrName) -> Column:
-    return F.coalesce(text, F.lit(UNKNOWN))
-
-
-def _sold_lines(staging: Staging) -> DataFrame:
-    """Each line as last delivered, with the date and store of its ticket as last delivered."""
-    tickets = staging.latest_if_valid(ORDERS).select("order_id", "order_date", "store_id")
-    return lookup(staging.latest_if_valid(ORDER_DETAILS), tickets, "order_id", how="inner")
-
-
-def _with_category(staging: Staging, lines: DataFrame) -> DataFrame:
-    products = staging.latest_valid(PRODUCTS).select("product_id", "category_id")
-    return lookup(lines, products, "product_id").fillna({"category_id": UNKNOWN_KEY})
-
-
 def _store_versions(staging: Staging) -> DataFrame:
     return replay.versions(staging, STORE).withColumnRenamed(STORE.business_key, "store_id")
 
@@ -82,46 +70,12 @@ def double_counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_rank_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by net sales within each store region, with their share of it."""
-    staging = Staging.from_folder(spark, data_dir)
-    regions = staging.latest_valid(STORES).select("store_id", "region")
-    sales = materialize(
-        lookup(_sold_lines(staging).dropna(subset="product_id"), regions, "store_id")
-        .groupBy(_or_unknown("region").alias("region"), "product_id")
-        .agg(*totals("quantity", "net_amount"), F.count_distinct("order_id").alias("ticket_count"))
-    )
-    region_totals = sales.groupBy("region").agg(total("net_amount").alias("region_net"))
-    ranked = rank_descending(sales, ["region"], "net_amount", "sales_rank")
-    return (
-        lookup(ranked, region_totals, "region")
-        .withColumn("share", ratio("net_amount", "region_net"))
-        .drop("region_net")
-    )
+    return product_ranks(Staging.from_folder(spark, data_dir))
 
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and revenue at each discount rate, against undiscounted sales of the same category."""
-    staging = Staging.from_folder(spark, data_dir)
-    rates = (
-        _with_category(staging, _sold_lines(staging))
-        .withColumn("gross_amount", extended_amount("quantity", "unit_price"))
-        .groupBy("category_id", "discount_pct")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("ticket_count"),
-            *totals("quantity", "gross_amount", "discount_amount", "net_amount"),
-        )
-    )
-
-    def lift(average: str) -> Column:
-        undiscounted = F.max(F.when(F.col("discount_pct") == 0, F.col(average)))
-        return ratio(average, undiscounted.over(Window.partitionBy("category_id")))
-
-    return rates.withColumns(
-        {
-            "avg_quantity": ratio("quantity", "line_count"),
-            "avg_net": ratio("net_amount", "line_count"),
-        }
-    ).withColumns({"quantity_lift": lift("avg_quantity"), "net_lift": lift("avg_net")})
+    return discount_rates(Staging.from_folder(spark, data_dir))
 
 
 def sales_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +83,7 @@ def sales_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging.from_folder(spark, data_dir)
     period = {"anio_nro": F.year("order_date"), "temporada": season("order_date")}
     amounts = totals("quantity", "net_amount")
-    lines = _with_category(staging, _sold_lines(staging))
+    lines = with_category(staging, sold_lines(staging))
     days = materialize(lines.groupBy("order_date", "category_id").agg(*amounts)).withColumns(period)
     seasons = days.groupBy(*period).agg(
         F.count_distinct("order_date").cast("int").alias("trading_days"),
@@ -149,7 +103,7 @@ def margin_by_category_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
     skus = staging.latest_valid(PRODUCTS).selectExpr("product_id", "sku AS id_producto_bk")
     costs = lookup(skus, replay.versions(staging, PRODUCT), "id_producto_bk", how="inner")
     return (
-        lookup(_sold_lines(staging), costs, "product_id", where=in_force("order_date"), how="inner")
+        lookup(sold_lines(staging), costs, "product_id", where=in_force("order_date"), how="inner")
         .withColumn("cost_amount", extended_amount("quantity", "costo_unidad"))
         .groupBy(_month(), "categoria_nombre")
         .agg(
@@ -234,8 +188,8 @@ def sales_as_was_vs_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(staging.latest_if_valid(ORDERS), homes_by_id, "customer_id")
         .groupBy(
-            _or_unknown(then["provincia_cliente"]).alias("province_then"),
-            _or_unknown("now").alias("province_now"),
+            or_unknown(then["provincia_cliente"]).alias("province_then"),
+            or_unknown("now").alias("province_now"),
         )
         .agg(
             F.count("*").alias("ticket_count"),
@@ -280,7 +234,7 @@ def sales_by_payment_and_promotion(spark: SparkSession, data_dir: str) -> DataFr
     for entity, label in labels.items():
         listed = latest(staging.raw(entity).where(F.col(entity.id) != UNKNOWN_KEY), entity.id)
         known = listed.select(entity.id, label, F.col(entity.id).alias("known_id"))
-        shown = {entity.id: F.coalesce("known_id", F.lit(UNKNOWN_KEY)), label: _or_unknown(label)}
+        shown = {entity.id: F.coalesce("known_id", F.lit(UNKNOWN_KEY)), label: or_unknown(label)}
         sales = lookup(sales, known, entity.id).withColumns(shown).drop("known_id")
     month_net = F.sum("net_amount").over(Window.partitionBy("month_start"))
     return (

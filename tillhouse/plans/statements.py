@@ -1,7 +1,8 @@
 """The `.sql` files beside the queries, which state their results in DuckDB's SQL for the tests.
 
 A file may select from the staged tables and from any other such file by its name. `$number`,
-`$date` and `$id` stand for the patterns that pick such a value out of delivered text.
+`$date` and `$id` stand for the patterns that pick such a value out of delivered text. A comment
+`-- a stands in for b.` makes the statements that a file builds on read `a` where they name `b`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pathlib import Path
 from string import Template
 
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STAND_IN = re.compile(r"^-- (\w+) stands in for (\w+)\.$", re.MULTILINE)
 _FORMS = {
     "number": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
     "date": r"([1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d",
@@ -38,12 +40,14 @@ def with_sources(query: str) -> str:
     """`query` preceded by the statements that it selects from, as common table expressions."""
     sources: dict[str, str] = {}
 
-    def add(sql: str) -> None:
+    def add(sql: str, stand_ins: dict[str, str]) -> None:
         for name in _SOURCE.findall(sql):
             if has_statement(name) and name not in sources:
                 body = Template(_files()[name].read_text("utf-8")).safe_substitute(_PATTERNS)
-                add(body)
+                for other, original in () if name in stand_ins else stand_ins.items():
+                    body = re.sub(rf"\b{original}\b", other, body)
+                add(body, stand_ins | dict(_STAND_IN.findall(body)))
                 sources[name] = f"{name} AS (\n{body})"
 
-    add(query)
+    add(query, {})
     return f"WITH {', '.join(sources.values())}\nSELECT * FROM (\n{query}\n)"

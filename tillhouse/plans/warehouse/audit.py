@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import small_frame
 from tillhouse.sources.staging import Batch
-from tillhouse.storage.tables import TableStore, Update
+from tillhouse.storage.tables import Tables, TableStore, Update
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +20,15 @@ RUN_LOG = "etl_logs"
 SCHEMA = (
     "batch_no bigint, id_log bigint, fecha_carga timestamp_ntz, script_nombre string, "
     "estado string, filas_procesadas bigint, mensaje string, "
-    "inserted bigint, updated bigint, unchanged bigint, ambiguous bigint"
+    "inserted bigint, updated bigint, unchanged bigint, ambiguous bigint, "
+    "new_tickets bigint, absent_tickets bigint"
 )
 ACTION_COUNTS = ("inserted", "updated", "unchanged", "ambiguous")
+TICKET_COUNTS = ("new_tickets", "absent_tickets")
 
 INITIAL_JOB = "initial_load"
 INCREMENTAL_JOB = "incremental_load"
+REPAIR_JOB = "repair_unknown_members"
 
 SUCCESS = "EXITO"
 FAILURE = "ERROR"
@@ -34,7 +37,10 @@ MAX_MESSAGE = 4000
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the load of one batch ended, and what it did with the batch's fact rows."""
+    """How the load of one batch ended, and what it did with the batch's fact rows.
+
+    `absent_tickets` are those of the fact that the batch doesn't mention, if it has any sales.
+    """
 
     batch: Batch
     message: str
@@ -42,16 +48,18 @@ class Outcome:
     updated: int = 0
     unchanged: int = 0
     ambiguous: int = 0
+    new_tickets: int = 0
+    absent_tickets: int = 0
     state: str = SUCCESS
 
     def as_row(self, id_log: int, job: str) -> tuple:
         """The values of the log's columns, in their order."""
         run = (self.batch.batch_no, id_log, self.batch.run_ts, job)
         result = (self.state, self.inserted + self.updated, self.message[:MAX_MESSAGE])
-        return (*run, *result, self.inserted, self.updated, self.unchanged, self.ambiguous)
+        return (*run, *result, *(getattr(self, name) for name in ACTION_COUNTS + TICKET_COUNTS))
 
 
-def last_id(store: TableStore) -> int:
+def last_id(store: Tables) -> int:
     """The id of the newest stored row, or 0."""
     return store.recall("last_log_id", 0)
 
@@ -71,15 +79,15 @@ def incremental_runs(store: TableStore) -> DataFrame:
 
 
 @contextmanager
-def failures_logged(store: TableStore, job: str, batches: Sequence[Batch]) -> Iterator[None]:
-    """Log an error in the block against each of the batches, and pass it on."""
+def failures_logged(store: TableStore, job: str, batch: Batch) -> Iterator[None]:
+    """Log an error in the block against the batch, and pass it on."""
     try:
         yield
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
         try:
             with store.update() as update:
-                record(update, job, [Outcome(batch, message, state=FAILURE) for batch in batches])
+                record(update, job, [Outcome(batch, message, state=FAILURE)])
         except Exception:
             log.exception("the failure could not be written to %s", RUN_LOG)
         raise

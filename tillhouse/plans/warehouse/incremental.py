@@ -1,12 +1,11 @@
 """The incremental load: later batches merged into the stored star.
 
-A pass publishes twice: first the clean tables and dimensions, then everything about sales together
-with the logs. Each publication records how far it got, so a run that is started again skips what
-is stored and applies the rest once.
+A pass publishes twice: first the clean tables and master data, then everything about sales together
+with the logs. If it fails in between, the next run puts the master data back and merges afresh, so
+the same input gets the same keys, and corrected input is not mixed with what failed.
 
 A pass takes many batches at the cost of one, and leaves the same tables as a run per batch. It
-never rewrites the stored fact: it sifts out the rows of the delivered tickets at the scan, appends
-new rows, and writes the updated ones as a patch.
+reads only the fact's partitions of the delivered tickets, and rewrites only those with an update.
 """
 
 from __future__ import annotations
@@ -23,15 +22,16 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import Start, side_by_side
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.cleaning import quarantine
-from tillhouse.plans.cleaning.job import Cleaning
 from tillhouse.plans.dimensions import calendar, dictionaries, history
-from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED, Dimension
+from tillhouse.plans.dimensions.model import DIMENSIONS, PRODUCT, TRANSLATED, Dimension
 from tillhouse.plans.facts import absence, changelog, changes
-from tillhouse.plans.facts.rows import Extent, fact_rows
+from tillhouse.plans.facts.rows import Extent
+from tillhouse.plans.options import STANDARD, LoadOptions
 from tillhouse.plans.warehouse import audit, star
 from tillhouse.plans.warehouse.initial import initial_load
-from tillhouse.plans.warehouse.progress import Progress
-from tillhouse.plans.warehouse.schema import FACT
+from tillhouse.plans.warehouse.intake import Intake
+from tillhouse.plans.warehouse.progress import LoadRefused, Progress
+from tillhouse.plans.warehouse.schema import FACT, MASTER_TABLES
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Batch, Staging
 from tillhouse.storage.scratch import materialize, scratch_scope
@@ -39,7 +39,7 @@ from tillhouse.storage.tables import TableStore, Update
 
 log = logging.getLogger(__name__)
 
-# Bounds the work that a failure can lose during a long backfill.
+# Bounds the work that a failure can lose during a long backfill. It has no effect on the tables.
 BATCHES_PER_PASS = 32
 
 NO_SALES = "Carga finalizada. No se detectaron ventas nuevas en el staging."
@@ -48,81 +48,119 @@ NO_SALES = "Carga finalizada. No se detectaron ventas nuevas en el staging."
 def incremental_load(
     store: TableStore,
     staging: Staging,
+    options: LoadOptions | None = None,
     *,
     batches_per_pass: int = BATCHES_PER_PASS,
     before_sales: Callable[[TableStore], None] | None = None,
 ) -> list[audit.Outcome]:
     """Apply, in order, the batches of `staging` that come after the last one loaded.
 
+    Without `options`, those of the last run hold. A pass that fails is repeated batch by batch, so
+    the batches before a bad one are loaded and the error is logged against that one alone.
+
     `before_sales` is called once a pass has published its dimensions. It may check them, and raise
     to stop the run before any sale is tied to them.
     """
     pending = staging.between(Progress.of_loaded(store).loaded.batch_no + 1)
-    outcomes = []
-    for batches in batched(pending.batches, batches_per_pass):
-        first, last = batches[0].batch_no, batches[-1].batch_no
-        log.info("loading batches %d to %d", first, last)
-        with (
-            audit.failures_logged(store, audit.INCREMENTAL_JOB, batches),
-            scratch_scope(store.spark),
-        ):
-            prepared = _publish_dimensions(store, pending.between(first, last))
+    options = _options_for(store, options)
+
+    def load(first: Batch, last: Batch) -> list[audit.Outcome]:
+        log.info("loading batches %d to %d", first.batch_no, last.batch_no)
+        with scratch_scope(store.spark):
+            rows = pending.between(first.batch_no, last.batch_no)
+            prepared = _publish_master_data(store, rows, options)
             if before_sales:
                 before_sales(store)
-            outcomes += _publish_sales(store, prepared)
+            return _publish_sales(store, prepared, options)
+
+    outcomes = []
+    for batches in batched(pending.batches, batches_per_pass):
+        if len(batches) > 1:
+            try:
+                outcomes += load(batches[0], batches[-1])
+                continue
+            except Exception:
+                log.warning("the pass failed; loading its batches one by one", exc_info=True)
+        for batch in batches:
+            with audit.failures_logged(store, audit.INCREMENTAL_JOB, batch):
+                outcomes += load(batch, batch)
     return outcomes
 
 
-def catch_up(store: TableStore, staging: Staging) -> list[audit.Outcome]:
+def catch_up(
+    store: TableStore, staging: Staging, options: LoadOptions | None = None
+) -> list[audit.Outcome]:
     """Bring a warehouse in any state up to date, with an initial load if it has never had one."""
-    first = [] if Progress.of(store).loaded else [initial_load(store, staging)]
-    return first + incremental_load(store, staging)
+    first = [] if Progress.of(store).loaded else [initial_load(store, staging, options or STANDARD)]
+    return first + incremental_load(store, staging, options)
+
+
+def _options_for(store: TableStore, asked: LoadOptions | None) -> LoadOptions:
+    before = LoadOptions.of(store)
+    shape = {name: getattr(before, name) for name in ("extended_star", "keep_history")}
+    for name, present in shape.items():
+        if asked and getattr(asked, name) and not present:
+            raise LoadRefused(f"{name} can only be switched on by an initial load")
+    return replace(asked or before, **shape)
 
 
 @dataclass(frozen=True)
 class _Prepared:
-    """What the first half of a pass hands to the second. Without sales files, only `clean`."""
+    """What the first half of a pass hands to the second. Without sales files, only `intake`."""
 
-    staging: Staging
-    clean: Cleaning
+    intake: Intake
     keys_by_id: dict[Dimension, DataFrame] | None = None
     stored_sales: DataFrame | None = None
 
 
-def _publish_dimensions(store: TableStore, staging: Staging) -> _Prepared:
+def _publish_master_data(store: TableStore, staging: Staging, options: LoadOptions) -> _Prepared:
     progress = Progress.of(store)
     with store.update() as update, side_by_side(store.spark) as start:
-        replace(progress, merged=max(progress.merged, staging.batches[-1])).save(update)
-        clean = Cleaning(start, update, staging)
-        tables = {d: start(_merge_dimension, update, staging, clean, d) for d in DIMENSIONS}
+        if progress.unfinished:
+            update.restore(MASTER_TABLES, store.as_of(progress.revision_before))
+        else:
+            progress = replace(progress, revision_before=store.revision)
+        replace(progress, merged=staging.batches[-1]).save(update)
+        before = store.as_of(progress.revision_before)
+
+        intake = Intake(start, update, staging, options)
+        tables = {d: start(_merge_dimension, update, intake, d) for d in DIMENSIONS}
+        for dimension in TRANSLATED:
+            start(_merge_dictionary, update, intake, dimension)
         if staging.absent & {ORDERS, ORDER_DETAILS}:
-            return _Prepared(staging, clean)
+            return _Prepared(intake)
 
         def keys_by_id(dimension: Dimension) -> DataFrame:
-            entries = _all_entries(store, clean, dimension) if dimension.dictionary else None
+            entries = None
+            if dimension.dictionary:
+                sales = staging.raw(ORDER_DETAILS) if dimension is PRODUCT else orders()
+                ids = sales.select(dimension.entity.id).toDF("source_id")
+                sent = dictionaries.entries(dimension, intake.members(dimension))
+                entries = before.read(dimension.dictionary, ids).unionByName(sent)
             return star.keys_by_id(dimension, tables[dimension].result(), entries)
 
+        def orders() -> DataFrame:
+            return intake.clean.rows(ORDERS)
+
         keys = {dimension: start(keys_by_id, dimension) for dimension in DIMENSIONS}
-        stored_sales = _stored_sales(store, clean.rows(ORDERS))
-        return _Prepared(staging, clean, {d: keys[d].result() for d in keys}, stored_sales)
+        stored_sales = _stored_sales(store, orders())
+        return _Prepared(intake, {d: keys[d].result() for d in keys}, stored_sales)
 
 
-def _merge_dimension(
-    update: Update, staging: Staging, clean: Cleaning, dimension: Dimension
-) -> DataFrame:
-    """Merge the batches that a failed run hasn't merged already, and return the whole dimension."""
-    stored, merged = update.store.read(dimension.table), Progress.of(update.store).merged
-    if dimension.entity in staging.absent or merged.batch_no >= staging.batches[-1].batch_no:
-        return stored
-    last_key = history.last_key(dimension, stored)
-    rows = clean.rows(dimension.entity).where(F.col("batch_no") > merged.batch_no)
-    delivered = history.deliveries(dimension, rows, staging.run_date)
-    return update.replace(dimension.table, history.merge(dimension, stored, delivered, last_key))
+def _merge_dimension(update: Update, intake: Intake, dimension: Dimension) -> DataFrame:
+    """Store the versions that the batches close and open, and return the whole dimension."""
+    if dimension.entity not in intake.staging.absent:
+        rows, stored = intake.members(dimension), update.read(dimension.table)
+        delivered = history.deliveries(dimension, rows, intake.staging.run_date)
+        closed, opened = history.closed_and_opened(dimension, stored, delivered)
+        update.upsert(dimension.table, closed, dimension.surrogate_key, opened)
+    return update.read(dimension.table)
 
 
-def _all_entries(store: TableStore, clean: Cleaning, dimension: Dimension) -> DataFrame:
-    sent = dictionaries.entries(dimension, clean.rows(dimension.entity))
-    return store.read(dimension.dictionary).unionByName(sent)
+def _merge_dictionary(update: Update, intake: Intake, dimension: Dimension) -> None:
+    if dimension.entity not in intake.staging.absent:
+        sent = dictionaries.entries(dimension, intake.members(dimension))
+        update.upsert(dimension.dictionary, dictionaries.newest(sent), "source_id")
 
 
 def _stored_sales(store: TableStore, orders: DataFrame) -> DataFrame:
@@ -132,43 +170,28 @@ def _stored_sales(store: TableStore, orders: DataFrame) -> DataFrame:
     return materialize(store.read(FACT, ids=tickets).drop(*changes.UNMATCHED))
 
 
-def _publish_sales(store: TableStore, prepared: _Prepared) -> list[audit.Outcome]:
-    staging, clean = prepared.staging, prepared.clean
-    progress = replace(Progress.of(store), loaded=staging.batches[-1])
+def _publish_sales(
+    store: TableStore, prepared: _Prepared, options: LoadOptions
+) -> list[audit.Outcome]:
+    staging, progress = prepared.intake.staging, Progress.of(store)
     with store.update() as update, side_by_side(store.spark) as start:
-        # A dictionary keeps only each id's newest key. It is published here, not with its
-        # dimension, because a restart still needs the keys that stood before the pass.
-        for dimension in TRANSLATED:
-            start(_write_dictionary, update, clean, dimension)
-        start(_append_quarantine, update, staging, clean)
-
-        outcomes = [audit.Outcome(batch, NO_SALES) for batch in staging.batches]
+        prepared.intake.keep_records(start, update)
+        outcomes, tickets = [audit.Outcome(batch, NO_SALES) for batch in staging.batches], []
         if prepared.keys_by_id:
             classified, extent = _merge_sales(start, update, prepared)
-            outcomes = _outcomes(staging, clean, classified)
-            progress = progress.with_sales(sum(run.inserted for run in outcomes), extent.tickets)
+            outcomes = _outcomes(prepared.intake, classified, progress.ticket_count)
+            tickets = extent.tickets
         audit.record(update, audit.INCREMENTAL_JOB, outcomes)
-        progress.save(update)
+        progress.after(outcomes, tickets, staging.fingerprint).save(update)
+        options.save(update)
     return outcomes
 
 
-def _write_dictionary(update: Update, clean: Cleaning, dimension: Dimension) -> None:
-    entries = _all_entries(update.store, clean, dimension)
-    update.replace(dimension.dictionary, dictionaries.newest(entries))
-
-
-def _append_quarantine(update: Update, staging: Staging, clean: Cleaning) -> None:
-    update.append(quarantine.REJECT_HISTORY, clean.table(quarantine.REJECTED_RECORDS))
-    orphans = quarantine.orphans(staging, clean.rows(ORDERS), clean.rows(ORDER_DETAILS))
-    update.append(quarantine.HELD_BACK, orphans)
-
-
 def _merge_sales(start: Start, update: Update, prepared: _Prepared) -> tuple[DataFrame, Extent]:
     """Classify the incoming sales, and start writing what they change."""
-    store, staging, stored = update.store, prepared.staging, prepared.stored_sales
-    orders = changes.flag_resent(prepared.clean.rows(ORDERS), stored)
-    lines = prepared.clean.rows(ORDER_DETAILS)
-    incoming = materialize(fact_rows(staging, orders, lines, prepared.keys_by_id))
+    store, staging, stored = update.store, prepared.intake.staging, prepared.stored_sales
+    orders = changes.flag_resent(prepared.intake.clean.rows(ORDERS), stored)
+    incoming = prepared.intake.sales(update, orders, prepared.keys_by_id)
     extent = start(Extent.of, incoming)
     absent = start(lambda: _absent_tickets(store, incoming, extent.result()))
     start(_extend_calendar, update, incoming)
@@ -177,8 +200,8 @@ def _merge_sales(start: Start, update: Update, prepared: _Prepared) -> tuple[Dat
     start(lambda: _log_changes(update, staging, classified, absent.result()))
     final, was_stored = changes.corrected(classified), F.col("batch_no") == changes.STORED
     inserted = final.where(~was_stored).select(*incoming.columns)
-    start(star.insert_sales, update, inserted, Progress.of(store).last_sale_key)
     start(update.upsert, FACT, final.where(was_stored & F.isnotnull("correction")), "sk_venta")
+    start(star.insert_sales, update, inserted, Progress.of(store).last_sale_key)
     start(update.append, quarantine.HELD_BACK, changes.ambiguous_lines(staging, classified))
     return classified, extent.result()
 
@@ -189,7 +212,7 @@ def _extend_calendar(update: Update, sales: DataFrame) -> None:
 
 
 def _absent_tickets(store: TableStore, incoming: DataFrame, extent: Extent) -> DataFrame:
-    deliveries = union_all([incoming, changes.as_stored(store.read_unpatched(FACT))])
+    deliveries = union_all([incoming, changes.as_stored(store.read(FACT))])
     bounds = [*Progress.of(store).tickets, *extent.tickets]
     return absence.find_lowest_absent(deliveries, extent.batches, bounds)
 
@@ -197,25 +220,38 @@ def _absent_tickets(store: TableStore, incoming: DataFrame, extent: Extent) -> D
 def _log_changes(
     update: Update, staging: Staging, classified: DataFrame, absent: DataFrame
 ) -> None:
-    changelog.append(update, staging, changelog.entries(classified, absent), audit.INCREMENTAL_JOB)
+    entries = changelog.entries(classified, absent)
+    changelog.append(update, entries, staging.run_ts, audit.INCREMENTAL_JOB)
 
 
-def _outcomes(staging: Staging, clean: Cleaning, classified: DataFrame) -> list[audit.Outcome]:
+def _outcomes(intake: Intake, classified: DataFrame, held_tickets: int) -> list[audit.Outcome]:
+    tickets = classified.select("batch_no", "nro_ticket", F.col("action") == changes.NEW_TICKET)
     kinds = [
         classified.selectExpr("batch_no", "action AS kind"),
-        clean.rows(ORDERS).selectExpr("batch_no", "'order' AS kind"),
-        clean.rows(ORDER_DETAILS).selectExpr("batch_no", "'line' AS kind"),
+        tickets.toDF("batch_no", "nro_ticket", "is_new")
+        .distinct()
+        .selectExpr("batch_no", "if(is_new, 'new', 'resent') AS kind"),
+        intake.clean.rows(ORDERS).selectExpr("batch_no", "'order' AS kind"),
+        intake.clean.rows(ORDER_DETAILS).selectExpr("batch_no", "'line' AS kind"),
     ]
     tally = union_all(kinds).groupBy("batch_no", "kind").count().collect()
 
-    def outcome(batch: Batch) -> audit.Outcome:
+    outcomes = []
+    for batch in intake.staging.batches:
         rows = Counter({kind: count for number, kind, count in tally if number == batch.batch_no})
-        if not (rows["order"] and rows["line"]):
-            return audit.Outcome(batch, NO_SALES)
         inserted, updated = rows[changes.NEW_TICKET] + rows[changes.NEW_LINE], rows[changes.UPDATE]
         message = f"Carga incremental finalizada. {inserted} insertadas, {updated} actualizadas"
-        return audit.Outcome(
-            batch, message, inserted, updated, rows[changes.UNCHANGED], rows[changes.AMBIGUOUS]
+        outcome = audit.Outcome(
+            batch,
+            message if rows["order"] and rows["line"] else NO_SALES,
+            inserted,
+            updated,
+            rows[changes.UNCHANGED],
+            rows[changes.AMBIGUOUS],
+            new_tickets=rows["new"],
+            # A batch that delivers no ticket at all misses none.
+            absent_tickets=held_tickets - rows["resent"] if rows["new"] or rows["resent"] else 0,
         )
-
-    return [outcome(batch) for batch in staging.batches]
+        outcomes.append(outcome)
+        held_tickets += outcome.new_tickets
+    return outcomes

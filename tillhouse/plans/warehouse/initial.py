@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.plans.cleaning import quarantine
-from tillhouse.plans.cleaning.job import Cleaning
 from tillhouse.plans.dimensions import calendar, dictionaries, history
 from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED, Dimension
-from tillhouse.plans.facts.rows import Extent, fact_rows
+from tillhouse.plans.facts.rows import Extent
+from tillhouse.plans.options import STANDARD, LoadOptions
 from tillhouse.plans.warehouse import audit, star
+from tillhouse.plans.warehouse.intake import Intake
 from tillhouse.plans.warehouse.progress import LoadRefused, Progress
-from tillhouse.plans.warehouse.schema import declare_empty_star
-from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
-from tillhouse.sources.staging import INITIAL_BATCH, Batch, Staging
-from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.plans.warehouse.schema import declare_empty_star, declare_side_tables
+from tillhouse.sources.entities import ORDERS
+from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import TableStore, Update
 
 
-def initial_load(store: TableStore, staging: Staging) -> audit.Outcome:
+def initial_load(
+    store: TableStore, staging: Staging, options: LoadOptions = STANDARD
+) -> audit.Outcome:
     """Clean the initial batch and rebuild the star, the dictionaries and the quarantine from it.
 
     Everything is published at once. Until then, and for good if the load fails, readers see the
@@ -29,49 +31,43 @@ def initial_load(store: TableStore, staging: Staging) -> audit.Outcome:
     if not staging.batches:
         raise LoadRefused(f"staging has no batch {INITIAL_BATCH}")
     with (
-        audit.failures_logged(store, audit.INITIAL_JOB, staging.batches),
+        audit.failures_logged(store, audit.INITIAL_JOB, staging.batches[0]),
         scratch_scope(store.spark),
         store.update() as update,
         side_by_side(store.spark) as start,
     ):
-        declare_empty_star(update)
-        clean = Cleaning(start, update, staging)
-        written = {d: start(_write_dimension, update, staging, clean, d) for d in DIMENSIONS}
+        declare_empty_star(update, options)
+        declare_side_tables(update, options)
+        intake = Intake(start, update, staging, options)
+        written = {d: start(_write_dimension, update, intake, d) for d in DIMENSIONS}
         for dimension in TRANSLATED:
-            start(_write_dictionary, update, clean, dimension)
-        start(_write_quarantine, update, staging, clean)
-        start(lambda: update.append(calendar.CALENDAR, calendar.spanning(clean.rows(ORDERS))))
+            start(_write_dictionary, update, intake, dimension)
+        intake.keep_records(start, update)
+        orders = intake.clean.rows(ORDERS)
+        start(update.append, calendar.CALENDAR, calendar.spanning(orders))
 
-        by_id = {dimension: keys.result() for dimension, keys in written.items()}
-        orders, lines = clean.rows(ORDERS), clean.rows(ORDER_DETAILS)
-        sales = materialize(fact_rows(staging, orders, lines, by_id))
+        sales = intake.sales(update, orders, {d: keys.result() for d, keys in written.items()})
         start(star.insert_sales, update, sales, 0)
-        return _log_run(update, staging.batches[0], Extent.of(sales))
+        tickets = start(sales.select("nro_ticket").distinct().count)
+        return _log_run(update, staging, Extent.of(sales), tickets.result())
 
 
-def _write_dimension(
-    update: Update, staging: Staging, clean: Cleaning, dimension: Dimension
-) -> DataFrame:
+def _write_dimension(update: Update, intake: Intake, dimension: Dimension) -> DataFrame:
     """Write a dimension, and return its surrogate keys by source id."""
-    rows = clean.rows(dimension.entity)
-    opened = history.first_versions(history.deliveries(dimension, rows, staging.run_date))
+    rows = intake.members(dimension)
+    opened = history.first_versions(history.deliveries(dimension, rows, intake.staging.run_date))
     table = update.append(dimension.table, history.new_table(dimension, opened))
     return star.keys_by_id(dimension, table, dictionaries.entries(dimension, rows))
 
 
-def _write_dictionary(update: Update, clean: Cleaning, dimension: Dimension) -> None:
-    entries = dictionaries.entries(dimension, clean.rows(dimension.entity))
-    update.replace(dimension.dictionary, entries)
+def _write_dictionary(update: Update, intake: Intake, dimension: Dimension) -> None:
+    update.append(dimension.dictionary, dictionaries.entries(dimension, intake.members(dimension)))
 
 
-def _write_quarantine(update: Update, staging: Staging, clean: Cleaning) -> None:
-    update.replace(quarantine.REJECT_HISTORY, clean.table(quarantine.REJECTED_RECORDS))
-    orphans = quarantine.orphans(staging, clean.rows(ORDERS), clean.rows(ORDER_DETAILS))
-    update.replace(quarantine.HELD_BACK, orphans)
-
-
-def _log_run(update: Update, batch: Batch, sales: Extent) -> audit.Outcome:
-    outcome = audit.Outcome(batch, f"Carga inicial finalizada. {sales.rows} insertadas", sales.rows)
+def _log_run(update: Update, staging: Staging, sales: Extent, tickets: int) -> audit.Outcome:
+    batch = staging.batches[0]
+    message = f"Carga inicial finalizada. {sales.rows} insertadas"
+    outcome = audit.Outcome(batch, message, inserted=sales.rows, new_tickets=tickets)
     audit.record(update, audit.INITIAL_JOB, [outcome])
-    Progress(merged=batch, loaded=batch).with_sales(sales.rows, sales.tickets).save(update)
+    Progress().after([outcome], sales.tickets, staging.fingerprint).save(update)
     return outcome

@@ -3,45 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
+from tillhouse.plans.warehouse.audit import Outcome
 from tillhouse.sources.staging import Batch
-from tillhouse.storage.tables import TableStore, Update
+from tillhouse.storage.tables import Tables, Update
+
+_BATCHES = ("merged", "loaded")
 
 
 class LoadRefused(RuntimeError):
-    """The warehouse is not in a state in which the load would give a right result."""
+    """The warehouse is not in a state in which the job would give a right result."""
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The last batch `merged` into the dimensions, and the last one `loaded` in full.
+    """The last batch `merged` into the master data, and the last one `loaded` in full.
 
-    They differ only after a run that failed between its two publications. The fact's last
-    surrogate key and its lowest and highest ticket are kept so that no load has to scan for them.
+    They differ only after a run that failed between its two publications; `revision_before` is the
+    state that it started from. `fingerprint` stands for the records of the last drop. The fact's
+    last key, its lowest and highest ticket and their number are kept to spare each load a scan.
     """
 
     merged: Batch | None = None
     loaded: Batch | None = None
+    revision_before: int | None = None
+    fingerprint: str | None = None
     last_sale_key: int = 0
     tickets: Sequence[int] = ()
+    ticket_count: int = 0
 
     @classmethod
-    def of(cls, store: TableStore) -> Progress:
-        def batch(note: str) -> Batch | None:
-            saved = store.recall(note)
-            return saved and Batch(saved["batch_no"], datetime.fromisoformat(saved["run_ts"]))
-
-        return cls(
-            batch("merged"),
-            batch("loaded"),
-            store.recall("last_sale_key", 0),
-            store.recall("tickets", ()),
-        )
+    def of(cls, store: Tables) -> Progress:
+        saved = dict(store.recall("progress", {}))
+        for name in filter(saved.get, _BATCHES):
+            batch_no, run_ts = saved[name]
+            saved[name] = Batch(batch_no, datetime.fromisoformat(run_ts))
+        return cls(**saved)
 
     @classmethod
-    def of_loaded(cls, store: TableStore) -> Progress:
+    def of_loaded(cls, store: Tables) -> Progress:
         """The progress of a warehouse that has had its initial load; any other is refused."""
         progress = cls.of(store)
         if progress.loaded is None:
@@ -49,28 +51,38 @@ class Progress:
         return progress
 
     def save(self, update: Update) -> None:
-        def note(batch: Batch | None) -> dict | None:
-            return batch and {"batch_no": batch.batch_no, "run_ts": batch.run_ts.isoformat()}
-
-        update.remember(
-            merged=note(self.merged),
-            loaded=note(self.loaded),
-            last_sale_key=self.last_sale_key,
-            tickets=list(self.tickets),
-        )
+        saved = dict(vars(self))
+        for name in filter(saved.get, _BATCHES):
+            saved[name] = [saved[name].batch_no, saved[name].run_ts.isoformat()]
+        update.remember(progress=saved)
+
+    @property
+    def unfinished(self) -> bool:
+        return self.merged != self.loaded
 
-    def with_sales(self, inserted: int, tickets: Sequence[int]) -> Progress:
-        """The progress after `inserted` more fact rows, whose extreme `tickets` are given."""
-        known = [*self.tickets, *tickets]
-        extremes = [min(known), max(known)] if known else []
-        return replace(self, last_sale_key=self.last_sale_key + inserted, tickets=extremes)
+    def require_finished(self) -> None:
+        if self.unfinished:
+            raise LoadRefused(f"the run of {self.merged.run_ts} is unfinished; repeat it first")
+
+    def after(
+        self, outcomes: Sequence[Outcome], tickets: Sequence[int], fingerprint: str | None
+    ) -> Progress:
+        """The progress once these runs are loaded, given the extreme `tickets` of their sales."""
+        known, batch = [*self.tickets, *tickets], outcomes[-1].batch
+        return Progress(
+            merged=batch,
+            loaded=batch,
+            fingerprint=fingerprint,
+            last_sale_key=self.last_sale_key + sum(run.inserted for run in outcomes),
+            tickets=[min(known), max(known)] if known else [],
+            ticket_count=self.ticket_count + sum(run.new_tickets for run in outcomes),
+        )
 
     def batch_at(self, run_ts: datetime) -> Batch:
         """The batch that a run at `run_ts` loads: the last one again, or else the next."""
         if run_ts == self.merged.run_ts:
             return self.merged
-        if self.merged != self.loaded:
-            raise LoadRefused(f"the run of {self.merged.run_ts} is unfinished; repeat it first")
+        self.require_finished()
         if run_ts < self.merged.run_ts:
             raise LoadRefused(f"{run_ts} is before the last run, {self.merged.run_ts}")
         return Batch(self.merged.batch_no + 1, run_ts)

@@ -2,26 +2,47 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import small_frame
+from tillhouse.functions.dates import local_time
+from tillhouse.functions.measures import total
 from tillhouse.operators.deliveries import timeline
-from tillhouse.operators.joins import union_all, with_batch_facts
-from tillhouse.plans.dimensions.model import DIMENSIONS
+from tillhouse.operators.joins import lookup, union_all, with_batch_facts
+from tillhouse.plans.cleaning.quarantine import REFUSED
+from tillhouse.plans.dimensions.labels import EMPLOYEE, PAYMENT_METHOD, PROMOTION
+from tillhouse.plans.dimensions.model import DIMENSIONS, UNKNOWN_KEY
 from tillhouse.plans.facts.rows import MEASURES
+from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import audit, incremental, initial, integrity, schema, star
-from tillhouse.sources.staging import INITIAL_BATCH, Staging
-from tillhouse.storage.tables import TableStore
+from tillhouse.plans.warehouse.backlog import load_backlog
+from tillhouse.plans.warehouse.repair import repair_unknown_members
+from tillhouse.sources.staging import INITIAL_BATCH, LANDING_FILES, Staging
+from tillhouse.storage.tables import Tables, TableStore
+
+ONE_DAY = timedelta(days=1)
 
 
-def _loaded_warehouse(staging: Staging) -> TableStore:
+def _loaded_warehouse(staging: Staging, options: LoadOptions | None = None) -> TableStore:
     store = TableStore.temporary(staging.spark)
     schema.create_warehouse(store)
-    incremental.catch_up(store, staging)
+    incremental.catch_up(store, staging, options)
     return store
 
 
+def _states_after_each_run(
+    store: TableStore, staging: Staging, options: LoadOptions | None = None
+) -> dict[int, Tables]:
+    states = {}
+    for batch_no, _ in staging.batches:
+        incremental.catch_up(store, staging.between(batch_no, batch_no), options)
+        states[batch_no] = store.as_of(store.revision)
+    return states
+
+
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star from the initial batch, and return its fact with business keys."""
     store = TableStore.temporary(spark)
@@ -40,7 +61,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run log of the incremental loads: state, rows processed and message per batch."""
     store = _loaded_warehouse(Staging.from_folder(spark, data_dir))
-    return audit.incremental_runs(store).drop(*audit.ACTION_COUNTS)
+    return audit.incremental_runs(store).drop(*audit.ACTION_COUNTS, *audit.TICKET_COUNTS)
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +105,21 @@ def _interrupt(_store: TableStore) -> None:
 def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the last run is stopped between dimensions and sales, and started again.
 
-    Returns each logged attempt with the size of the star after it, which must be as without a stop.
+    Returns each logged attempt with the star as counted after it, which must be as without a stop.
     """
     staging = Staging.from_folder(spark, data_dir)
     before_last = max(staging.batches[-1].batch_no - 1, INITIAL_BATCH)
-    store = _loaded_warehouse(staging.between(INITIAL_BATCH, before_last))
+    store = TableStore.temporary(spark)
+    states = _states_after_each_run(store, staging.between(INITIAL_BATCH, before_last))
     try:
         incremental.incremental_load(store, staging, before_sales=_interrupt)
     except InterruptedError:
         store = TableStore(spark, store.folder.location)
         incremental.incremental_load(store, staging)
+        states[staging.batches[-1].batch_no] = store
 
     dimension_rows = sum(F.col(f"{dimension.name}_versions") for dimension in DIMENSIONS)
-    sizes = star.growth(store).withColumn("dimension_rows", dimension_rows)
+    sizes = star.sizes(states).withColumn("dimension_rows", dimension_rows)
     succeeded = F.col("estado") == audit.SUCCESS
     state = ("dimension_rows", "fact_rows", "net_total", "changelog_rows")
     return with_batch_facts(audit.incremental_runs(store), sizes).select(
@@ -106,3 +129,89 @@ def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "filas_procesadas",
         *(F.when(succeeded, F.col(name)).alias(name) for name in state),
     )
+
+
+def load_with_cleaning_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact when units and merges are remembered, and gender goes by the first name."""
+    options = LoadOptions(full_catalog_units=True, carry_merges=True, gender_by_first_name=True)
+    store = _loaded_warehouse(Staging.from_folder(spark, data_dir), options)
+    return star.sales_by_version(store, "genero")
+
+
+def constraint_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load with constraints enforced; per run and table, the rows offered, refused and stored.
+
+    Also gives the sales that are on an unknown member after the run, as refusals add to those.
+    """
+    staging, store = Staging.from_folder(spark, data_dir), TableStore.temporary(spark)
+    states = _states_after_each_run(store, staging, LoadOptions(enforce_constraints=True))
+    unknown = {d.table: F.col(d.surrogate_key) == UNKNOWN_KEY for d in DIMENSIONS}
+    unknown[schema.FACT] = F.greatest(*unknown.values())
+    unknown_in = F.array_compact(F.array(*(F.when(on, table) for table, on in unknown.items())))
+
+    def counted(rows: DataFrame, table: str, measure: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.lit(1).alias(measure))
+
+    def measured(batch_no: int) -> DataFrame:
+        read = states[batch_no].read
+        gaps = read(schema.FACT).select(F.explode(unknown_in).alias("table_name"), "monto_neto")
+        parts = [
+            *(counted(read(d.entity.clean_table), d.table, "rows_offered") for d in DIMENSIONS),
+            *(counted(read(table), table, "rows_stored") for table in unknown),
+            gaps.withColumn("unknown_rows", F.lit(1)),
+        ]
+        return union_all(parts).withColumn("batch_no", F.lit(batch_no))
+
+    accepted_sales = store.read(audit.RUN_LOG).select(
+        "batch_no",
+        F.lit(schema.FACT).alias("table_name"),
+        sum(map(F.col, audit.ACTION_COUNTS)).alias("rows_offered"),
+    )
+    refused = store.read(REFUSED).select(
+        "batch_no",
+        "table_name",
+        F.lit(1).alias("rows_refused"),
+        F.when(F.col("table_name") == schema.FACT, 1).alias("rows_offered"),
+    )
+    counts = ("rows_offered", "rows_refused", "rows_stored", "unknown_rows")
+    return (
+        union_all([accepted_sales, refused, *map(measured, states)])
+        .groupBy("batch_no", "table_name")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            total("monto_neto").alias("unknown_net"),
+        )
+    )
+
+
+def extended_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star of seven dimensions; each sale with its employee, payment and promotion."""
+    store = _loaded_warehouse(Staging.from_folder(spark, data_dir), LoadOptions(extended_star=True))
+    further = {EMPLOYEE: ["role"], PAYMENT_METHOD: [], PROMOTION: ["discount_pct"]}
+    sales = store.read(schema.FACT)
+    shown = ["order_detail_id", "inserted_batch", "nro_ticket", "sk_tiempo", "monto_neto"]
+    for (table, key, entity, label), names in further.items():
+        sales = lookup(sales, store.read(table).select(key, entity.id, label, *names), key)
+        shown += [entity.id, label, *names]
+    return sales.select(shown).withColumnRenamed("discount_pct", "promotion_pct")
+
+
+def landing_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that loading all landed incremental drops, a day later, inserts or updates."""
+    staging = Staging.from_folder(spark, data_dir)
+    store, run_ts = _loaded_warehouse(staging), staging.batches[-1].run_ts + ONE_DAY
+    files = staging.table(LANDING_FILES)
+    load_backlog(store, files, run_ts, name_dictionary=staging.name_dictionary)
+    return star.sales_by_version(store).where(F.col("last_updated") == local_time(run_ts))
+
+
+def late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after its sales on unknown members are repaired, each with what happened to it."""
+    staging = Staging.from_folder(spark, data_dir)
+    store, run_ts = _loaded_warehouse(staging), staging.batches[-1].run_ts + ONE_DAY
+    repair_unknown_members(store, run_ts)
+    conflicts = store.read(schema.REPAIR_CONFLICTS).selectExpr("sk_venta", "'CONFLICT' AS outcome")
+    repaired = F.col("last_updated") == local_time(run_ts)
+    otherwise = F.when(repaired, "REPAIRED").otherwise("UNCHANGED")
+    sales = star.sales_by_version(store, "sk_venta").join(conflicts, "sk_venta", "left")
+    return sales.withColumn("outcome", F.coalesce("outcome", otherwise)).drop("sk_venta")

@@ -1,12 +1,18 @@
-"""The seven tables of the warehouse: four dimensions, the sales fact, and two logs."""
+"""The tables of the warehouse: four dimensions, the sales fact, two logs, and those beside them."""
 
 from __future__ import annotations
 
+from tillhouse.plans.cleaning import quarantine
+from tillhouse.plans.cleaning.job import KNOWN_SURVIVORS, KNOWN_UNITS
+from tillhouse.plans.dimensions import dictionaries, labels
 from tillhouse.plans.dimensions.calendar import CALENDAR, CALENDAR_SCHEMA
-from tillhouse.plans.dimensions.model import DIMENSIONS
+from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED
 from tillhouse.plans.facts import changelog
+from tillhouse.plans.options import STANDARD, LoadOptions
 from tillhouse.plans.warehouse import audit
 from tillhouse.plans.warehouse.progress import Progress
+from tillhouse.sources.entities import ORDER_DETAILS, ORDERS, PRODUCTS, STORES
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.tables import TableStore, Update
 
 FACT = "fact_venta"
@@ -15,7 +21,8 @@ FACT_SCHEMA = (
     "nro_ticket bigint, order_detail_id bigint, inserted_batch bigint, "
     "cantidad_vendida decimal(12,2), precio_unitario decimal(12,2), monto_bruto decimal(20,2), "
     "descuento_aplicado decimal(12,2), monto_neto decimal(12,2), "
-    "row_hash string, last_updated timestamp_ntz"
+    "row_hash string, last_updated timestamp_ntz, "
+    "unresolved_customer_id bigint, unresolved_product_id bigint, unresolved_store_id bigint"
 )
 
 STAR_TABLES = {
@@ -24,12 +31,31 @@ STAR_TABLES = {
     FACT: FACT_SCHEMA,
 }
 LOG_TABLES = {changelog.CHANGELOG: changelog.SCHEMA, audit.RUN_LOG: audit.SCHEMA}
+_BLOCKS = {FACT: Blocks("nro_ticket"), **{d.table: Blocks(d.surrogate_key) for d in DIMENSIONS}}
+
+# What the first half of an incremental run changes for good.
+MASTER_TABLES = (
+    *(dimension.table for dimension in (*DIMENSIONS, *labels.LABEL_DIMENSIONS)),
+    *(dimension.dictionary for dimension in TRANSLATED),
+    KNOWN_UNITS,
+    KNOWN_SURVIVORS,
+)
+# The entities whose delivered rows `keep_history` keeps.
+WITH_HISTORY = (PRODUCTS, STORES, ORDERS, ORDER_DETAILS)
+REPAIR_CONFLICTS = "repair_conflicts"
 
 
-def declare_empty_star(update: Update) -> None:
-    """Empty the five star tables and restart their keys. The two logs keep their history."""
+def declare_empty_star(update: Update, options: LoadOptions = STANDARD) -> None:
+    """Empty the star's tables and restart their keys. The two logs keep their history."""
     for name, schema in STAR_TABLES.items():
-        update.create(name, schema)
+        update.create(name, schema, _BLOCKS.get(name))
+    update.leave_out(dimension.table for dimension in labels.LABEL_DIMENSIONS)
+    if options.extended_star:
+        keys = (f"{dimension.surrogate_key} bigint" for dimension in labels.LABEL_DIMENSIONS)
+        update.create(FACT, ", ".join([FACT_SCHEMA, *keys]), _BLOCKS[FACT])
+        for dimension in labels.LABEL_DIMENSIONS:
+            labels.create(update, dimension)
+    options.save(update)
     for name, schema in LOG_TABLES.items():
         update.create(name, schema, keep_existing=True)
     Progress().save(update)
@@ -39,6 +65,18 @@ def declare_empty_star(update: Update) -> None:
     )
 
 
+def declare_side_tables(update: Update, options: LoadOptions) -> None:
+    """Empty what the loads gather beside the star: dictionaries, quarantines and history."""
+    for dimension in TRANSLATED:
+        update.create(dimension.dictionary, dictionaries.SCHEMA, Blocks("source_id"))
+    update.create(quarantine.REJECT_HISTORY, quarantine.REJECTS_SCHEMA)
+    update.create(quarantine.HELD_BACK, quarantine.HELD_BACK_SCHEMA)
+    history = {entity.source_table: entity.raw_schema for entity in WITH_HISTORY}
+    update.leave_out([KNOWN_UNITS, KNOWN_SURVIVORS, quarantine.REFUSED, REPAIR_CONFLICTS, *history])
+    for name, schema in history.items() if options.keep_history else ():
+        update.create(name, schema)
+
+
 def create_warehouse(store: TableStore) -> None:
     """Create or re-create the schema, on an empty location as well as on a loaded one."""
     with store.update() as update:

@@ -11,7 +11,14 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.numbering import assign_keys, id_block, total_so_far
 from tillhouse.plans.dimensions.calendar import CALENDAR
-from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension
+from tillhouse.plans.dimensions.model import (
+    CUSTOMER,
+    DIMENSIONS,
+    PRODUCT,
+    STORE,
+    UNKNOWN_KEY,
+    Dimension,
+)
 from tillhouse.plans.facts.changelog import CHANGELOG
 from tillhouse.plans.facts.replay import VERSION_KEY
 from tillhouse.plans.facts.rows import MEASURES, versions_by_id, with_row_hash
@@ -19,7 +26,7 @@ from tillhouse.plans.warehouse.audit import RUN_LOG, SUCCESS
 from tillhouse.plans.warehouse.schema import FACT
 from tillhouse.sources.staging import INITIAL_BATCH
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import TableStore, Update
+from tillhouse.storage.tables import Tables, TableStore, Update
 
 SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
@@ -30,20 +37,26 @@ def keys_by_id(dimension: Dimension, table: DataFrame, entries: DataFrame | None
 
 
 def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
-    """Append fact rows under the keys that follow `last_key`.
-
-    Each file is written in ticket order. Tickets are numbered as they are sold, so loads that look
-    for a range of tickets and reports on a period both skip most of its row groups.
-    """
+    """Append fact rows under the keys that follow `last_key`."""
+    named = sales.withColumnsRenamed({d.entity.id: d.unresolved_id for d in DIMENSIONS})
     keyed = assign_keys(
-        sales,
+        without_resolved_ids(named),
         "sk_venta",
         spread_by=id_block("order_detail_id"),
         order_by=["order_detail_id"],
         after=last_key,
     )
-    stored = keyed.withColumnRenamed("batch_no", "inserted_batch")
-    update.append(FACT, with_row_hash(stored.sortWithinPartitions("nro_ticket")))
+    update.append(FACT, with_row_hash(keyed.withColumnRenamed("batch_no", "inserted_batch")))
+
+
+def without_resolved_ids(sales: DataFrame) -> DataFrame:
+    """Keep a sale's source ids only where it is on an unknown member, for a later repair."""
+    return sales.withColumns(
+        {
+            d.unresolved_id: F.when(F.col(d.surrogate_key) == UNKNOWN_KEY, F.col(d.unresolved_id))
+            for d in DIMENSIONS
+        }
+    )
 
 
 def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
@@ -60,7 +73,7 @@ def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> Da
     return rows
 
 
-def sales_by_version(store: TableStore) -> DataFrame:
+def sales_by_version(store: TableStore, *further: str) -> DataFrame:
     """The fact with business keys and version numbers in place of surrogate keys."""
     return sales(store).select(
         "order_detail_id",
@@ -71,15 +84,17 @@ def sales_by_version(store: TableStore) -> DataFrame:
         *MEASURES,
         "row_hash",
         "last_updated",
+        *further,
     )
 
 
-def sizes(snapshots: Mapping[int, TableStore]) -> DataFrame:
-    """Control totals of the star, counted in stores that were opened after the given batches."""
+def sizes(snapshots: Mapping[int, Tables]) -> DataFrame:
+    """Control totals of the star, counted in the states stored after the given batches."""
     counted = {
         "calendar_days": CALENDAR,
         **{f"{d.name}_versions": d.table for d in (STORE, PRODUCT, CUSTOMER)},
         "fact_rows": FACT,
+        "changelog_rows": CHANGELOG,
     }
 
     def stored_rows(batch_no: int, table: str) -> DataFrame:
@@ -105,7 +120,7 @@ def growth(store: TableStore) -> DataFrame:
     """
     runs = store.read(RUN_LOG).where(F.col("id_log") > store.recall("runs_before_star"))
     changes = store.read(CHANGELOG).where(F.col("id_cambio") > store.recall("changes_before_star"))
-    inserted = store.read_unpatched(FACT)
+    inserted = store.read(FACT)
     origins = {
         "runs": runs.where(F.col("estado") == SUCCESS).select("batch_no"),
         "calendar_days": store.read(CALENDAR).select("added_batch"),

@@ -42,8 +42,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     body = F.slice("_lines", 2, F.size("_lines"))
     return (
-        files.withColumn("_lines", _evaluated_once(_lines()))
-        .withColumn("problem", _evaluated_once(_problem()))
+        files.withColumn("_lines", evaluated_once(_lines()))
+        .withColumn("problem", evaluated_once(_problem()))
         .withColumns(
             {
                 "header": F.get("_lines", 0),
@@ -60,15 +60,14 @@ def entity_records(parsed: DataFrame, entity: Entity, *carried: str) -> DataFram
     Columns go by header name. An empty field, an absent column and a field that a short record
     lacks are null.
     """
-    places, values = _by_header(entity)
     return (
-        parsed.withColumn("_places", _evaluated_once(places))
+        parsed.withColumn("_places", evaluated_once(places_in_header(entity)))
         .select(*carried, "_places", F.posexplode("records").alias("_index", "_fields"))
-        .select(*carried, (F.col("_index") + 1).alias("record_no"), *values)
+        .select(*carried, (F.col("_index") + 1).alias("record_no"), *_values(entity))
     )
 
 
-def _evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """A one-row generator, which keeps the optimizer from copying the expression into filters."""
     return F.explode(F.array(value))
 
@@ -81,12 +80,18 @@ def _lines() -> Column:
 
 
 def _fields(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
-    with_quotes = F.transform(as_written, _unquoted)
+    fields = fields_as_written(record)
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(fields)
+
+
+def fields_as_written(record: Column) -> Column:
+    """The fields of a record that leaves no quote open, with their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a field as written."""
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), text).otherwise(field)
@@ -104,11 +109,14 @@ def _problem() -> Column:
 
 
 @cache
-def _by_header(entity: Entity) -> tuple[Column, list[Column]]:
-    """Where the entity's columns are in a file's header, and their values in one of its records."""
-    places = [(F.array_position("header", name) - 1).cast("int") for name in entity.columns]
-    values = [
+def places_in_header(entity: Entity) -> Column:
+    """Where each of the entity's columns first stands in the array `header`, or -1."""
+    return F.array(*((F.array_position("header", name) - 1).cast("int") for name in entity.columns))
+
+
+@cache
+def _values(entity: Entity) -> list[Column]:
+    return [
         F.nullif(F.get("_fields", F.get("_places", i)), F.lit("")).alias(name)
         for i, name in enumerate(entity.columns)
     ]
-    return F.array(*places), values

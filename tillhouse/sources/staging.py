@@ -51,14 +51,15 @@ class Staging:
     """Delivered rows with their `batch_no`, values still as sent.
 
     Ids are never null, and rows with the same id and batch are exact repeats. Records that never
-    got that far, because their id didn't read, are the quarantine entries in `unidentified`.
-    The entities in `absent` are known to have no rows, which saves the loads some work.
+    got that far are the quarantine entries in `set_aside`. The entities in `absent` are known to
+    have no rows, which saves the loads some work. A `fingerprint` tells one drop from another.
     """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
-    unidentified: DataFrame | None = None
+    set_aside: DataFrame | None = None
     absent: frozenset[Entity] = frozenset()
+    fingerprint: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -80,7 +81,7 @@ class Staging:
         rows: Mapping[Entity, DataFrame],
         *,
         name_dictionary: DataFrame | None = None,
-        unidentified: DataFrame | None = None,
+        set_aside: DataFrame | None = None,
     ) -> Staging:
         """Staging from a frame per delivered entity, each with the entity's `raw_schema`."""
         frames = {entity.source_table: frame for entity, frame in rows.items()}
@@ -92,7 +93,7 @@ class Staging:
         def table(name: str) -> DataFrame:
             return frames[name] if name in frames else empty_frame(spark, SCHEMAS[name])
 
-        return cls(spark, table, unidentified, frozenset(ENTITIES).difference(rows))
+        return cls(spark, table, set_aside, frozenset(ENTITIES).difference(rows))
 
     def between(self, first: int, last: int | None = None) -> Staging:
         """Only the batches from `first` on, up to and including `last`. The scans are filtered."""
@@ -104,8 +105,8 @@ class Staging:
             rows = self.table(name)
             return rows if name == NAME_DICTIONARY else rows.where(wanted)
 
-        unidentified = None if self.unidentified is None else self.unidentified.where(wanted)
-        return replace(self, table=table, unidentified=unidentified)
+        set_aside = None if self.set_aside is None else self.set_aside.where(wanted)
+        return replace(self, table=table, set_aside=set_aside)
 
     def initial(self) -> Staging:
         return self.between(INITIAL_BATCH, INITIAL_BATCH)

@@ -8,69 +8,89 @@ readers never see half a load, and a job that dies leaves the last published sta
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.frames import empty_frame, schema_of
-from tillhouse.operators.joins import id_filter
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.storage.blocks import BLOCK, Blocks
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_path
 
-# With this many patches, the next upsert first merges them into one.
-MAX_PATCHES = 16
+LAYOUT = 2
 
 
-class TableStore:
-    """The tables published at `location` when it is opened. One job at a time may write to them."""
+class Tables:
+    """Reading the tables that a manifest names."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.folder = Folder(spark, location)
-        self._manifest = {"revision": 0, "tables": {}, "notes": {}}
-        if newest := self.folder.last_name("_manifests/*.json"):
-            self._manifest = json.loads(self.folder.read_text(f"_manifests/{newest}"))
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
+        self.spark, self.folder, self._manifest = spark, folder, manifest
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> TableStore:
-        """An empty store in the shared scratch folder."""
-        return cls(spark, scratch_path(spark))
+    @property
+    def revision(self) -> int:
+        return self._manifest["revision"]
 
     @property
     def tables(self) -> list[str]:
         return sorted(self._manifest["tables"])
 
     def recall(self, note: str, default: Any = None) -> Any:
-        """A value that an earlier update published with its tables, such as its progress."""
+        """A value that an update published with its tables, such as its progress."""
         return self._manifest["notes"].get(note, default)
 
     def read(self, name: str, ids: DataFrame | None = None) -> DataFrame:
-        """The table's current rows. The frame stays valid whatever is published later.
+        """The table's rows, as a plain scan that stays valid whatever is published later.
 
-        With `ids`, a frame of one integer column of the table, only the rows that hold one of its
-        values; the others are sifted out at the scan, before any shuffle.
+        With `ids`, a frame of the column that the table is partitioned by, only the rows that hold
+        one of its values. Other partitions aren't opened.
         """
+        if ids is None:
+            return self._scan(name, self._parts(name))
+        rows = self._scan(name, self._parts(name, ids))
+        return lookup(rows, ids.distinct(), ids.columns, how="left_semi")
+
+    def _parts(self, name: str, touched_by: DataFrame | None = None) -> list[str]:
         table = self._manifest["tables"][name]
-        rows = self.read_unpatched(name)
-        if not table["parts"]:
-            return rows
-        wanted = id_filter(ids) if ids is not None else lambda all_rows: all_rows
-        if not table["patches"]:
-            return wanted(rows)
-        patched_keys = self._scan(table["patches"], table["schema"]).select(table["key"])
-        untouched = wanted(rows).join(patched_keys, table["key"], "left_anti")
-        return wanted(self._newest_patches(table)).unionByName(untouched)
-
-    def read_unpatched(self, name: str) -> DataFrame:
-        """The appended rows without later upserts: a plain scan, for columns that never change."""
-        table = self._manifest["tables"][name]
-        return self._scan(table["parts"], table["schema"])
+        parts = table["parts"]
+        if touched_by is None or not (parts and table["blocks"]):
+            return parts
+        touched = Blocks(*table["blocks"]).touched_by(touched_by)
+        return [part for part in parts if part.rpartition("/")[2] in touched]
+
+    def _scan(self, name: str, parts: list[str]) -> DataFrame:
+        schema = self._manifest["tables"][name]["schema"]
+        if not parts:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path, parts))
+
+
+class TableStore(Tables):
+    """The tables published at `location` when it is opened. One job at a time may write to them."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        folder, manifest = Folder(spark, location), {"revision": 0, "tables": {}, "notes": {}}
+        if newest := folder.last_name("_manifests/*.json"):
+            manifest = json.loads(folder.read_text(f"_manifests/{newest}"))
+            if manifest.get("layout") != LAYOUT:
+                raise ValueError(f"{location} was written by another version; load a new location")
+        super().__init__(spark, folder, manifest)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> TableStore:
+        """An empty store in the shared scratch folder."""
+        return cls(spark, scratch_path(spark))
+
+    def as_of(self, revision: int) -> Tables:
+        """An earlier publication. It can be read until its `unused_folders` are cleared."""
+        text = self.folder.read_text(f"_manifests/{revision:010d}.json")
+        return Tables(self.spark, self.folder, json.loads(text))
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
@@ -80,8 +100,7 @@ class TableStore:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect writes and publish them at the end of the block, unless it raises."""
-        manifest = deepcopy(self._manifest)
-        manifest["revision"] += 1
+        manifest = deepcopy(self._manifest) | {"layout": LAYOUT, "revision": self.revision + 1}
         yield Update(self, manifest)
         name = f"_manifests/{manifest['revision']:010d}.json"
         self.folder.publish_text(name, json.dumps(manifest, indent=1))
@@ -92,98 +111,76 @@ class TableStore:
         with self.update() as update:
             return update.replace(name, rows)
 
-    def compact(self, name: str, order_by: list[str] | None = None) -> None:
-        """Rewrite a table as evenly sized files with its upserts folded in, in order if asked."""
-        rows = self.read(name)
-        self.write(name, rows.orderBy(order_by) if order_by else rows.hint("rebalance"))
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered as evenly sized files."""
+        self.write(name, self.read(name).hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by replaced states and failed runs, for a retention policy to clear."""
         unused = []
-        for name, table in sorted(self._manifest["tables"].items()):
-            used = {part.split("/")[1] for part in (*table["parts"], *table["patches"])}
-            written = self.folder.names(f"{name}/*")
-            unused += [f"{name}/{folder}" for folder in written if folder not in used]
+        for name in self.tables:
+            used, written = set(self._parts(name)), self.folder.names(f"{name}/*")
+            for folder in sorted({f"{name}/{one}" for one in written} - used):
+                blocks = {f"{folder}/{one}" for one in self.folder.names(f"{folder}/{BLOCK}=*")}
+                unused += sorted(blocks - used) if blocks & used else [folder]
         return [self.folder.path(folder) for folder in unused]
 
-    def _scan(self, parts: list[str], schema: str) -> DataFrame:
-        if not parts:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, parts))
-
-    def _newest_patches(self, table: dict) -> DataFrame:
-        if len(table["patches"]) == 1:
-            return self._scan(table["patches"], table["schema"])
-        age = F.rank().over(Window.partitionBy(table["key"]).orderBy(F.desc("_revision")))
-        patches = self._scan(table["patches"], table["schema"] + ", _revision int")
-        return patches.withColumn("_age", age).where("_age = 1").drop("_age", "_revision")
 
-
-class Update:
-    """Writes that wait for one publication. They may come from several threads."""
+class Update(Tables):
+    """Writes that wait for one publication, and that it reads. They may come from many threads."""
 
     def __init__(self, store: TableStore, manifest: dict):
-        self.store = store
-        self._tables = manifest["tables"]
-        self._notes = manifest["notes"]
-        self._revision = manifest["revision"]
+        super().__init__(store.spark, store.folder, manifest)
+        self.store, self._tables, self._lock = store, manifest["tables"], Lock()
 
     def remember(self, **notes: Any) -> None:
         """Publish JSON values together with the tables."""
-        self._notes.update(notes)
+        self._manifest["notes"].update(notes)
 
-    def create(self, name: str, schema: str, *, keep_existing: bool = False) -> None:
+    def create(
+        self, name: str, schema: str, blocks: Blocks | None = None, *, keep_existing: bool = False
+    ) -> None:
         """Declare an empty table, in place of an existing one unless `keep_existing`."""
         if not (keep_existing and name in self._tables):
-            self._tables[name] = {"schema": schema, "parts": [], "patches": []}
+            self._tables[name] = {"schema": schema, "blocks": blocks, "parts": []}
+
+    def leave_out(self, names: Iterable[str]) -> None:
+        for name in names:
+            self._tables.pop(name, None)
+
+    def restore(self, names: Collection[str], earlier: Tables) -> None:
+        """Put tables back as they were `earlier`. Those that didn't exist then are left out."""
+        self.leave_out(names)
+        self._tables |= {n: dict(t) for n, t in earlier._manifest["tables"].items() if n in names}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        self.create(name, schema_of(rows))
-        return self._add_part(name, rows)
+        """Make `rows` the whole table, partitioned as before, and return them as read back."""
+        self.create(name, schema_of(rows), self._tables.get(name, {}).get("blocks"))
+        return self._write(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, in the declared columns of the table, and return them as read back."""
-        return self._add_part(name, rows.to(StructType.fromDDL(self._tables[name]["schema"])))
+        return self._write(name, rows.to(StructType.fromDDL(self._tables[name]["schema"])))
 
-    def upsert(self, name: str, rows: DataFrame, key: str, new: Column | None = None) -> DataFrame:
-        """Let `rows` take the place of all stored rows with the same non-null `key`.
+    def upsert(self, name: str, rows: DataFrame, key: str, *added: DataFrame) -> None:
+        """Let `rows` take the place of all stored rows with the same `key`, and append `added`.
 
-        Only `rows` are written, as a patch that readers lay over the rest, and they are returned
-        as read back. Where `new` is true the key is known not to be stored, and the row is simply
-        appended; that keeps patches small. A table takes one upsert per publication.
+        Only the partitions of `rows` are read and written anew, so a row must stay in its own.
+        `rows` is read several times and should be materialized.
         """
-        table = self._tables[name]
-        if not table["parts"]:
-            return self.append(name, rows)
-        if len(table["patches"]) >= MAX_PATCHES:
-            self._merge_patches(name)
-        table["key"] = key
-
-        is_new = F.lit(False) if new is None else new.eqNullSafe(True)
-        marked = rows.withColumns({"_revision": F.lit(self._revision), "is_new": is_new})
-        columns = StructType.fromDDL(table["schema"] + ", _revision int, is_new boolean")
-        folder = self._write(name, marked.to(columns), partition_by="is_new")
-
-        def if_written(subfolder: str) -> list[str]:
-            return [subfolder] if self.store.folder.exists(subfolder) else []
-
-        added, patch = if_written(f"{folder}/is_new=true"), if_written(f"{folder}/is_new=false")
-        table["parts"] += added
-        table["patches"] += patch
-        return self.store._scan(added + patch, table["schema"])
-
-    def _merge_patches(self, name: str) -> None:
-        table = self._tables[name]
-        rows = self.store._newest_patches(table).withColumn("_revision", F.lit(self._revision - 1))
-        table["patches"] = [self._write(name, rows)]
-
-    def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
-        part = self._write(name, rows)
-        self._tables[name]["parts"].append(part)
-        return self.store._scan([part], self._tables[name]["schema"])
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{self._revision:06d}-{uuid4().hex[:12]}"
-        rows.write.parquet(self.store.folder.path(folder), partitionBy=partition_by)
-        return folder
+        stale = self._parts(name, rows)
+        kept = self._scan(name, stale).join(rows, key, "left_anti")
+        columns = StructType.fromDDL(self._tables[name]["schema"])
+        self._write(name, union_all(part.to(columns) for part in (kept, rows, *added)), stale)
+
+    def _write(self, name: str, rows: DataFrame, instead_of: Iterable[str] = ()) -> DataFrame:
+        table, folder = self._tables[name], f"{name}/{self.revision:06d}-{uuid4().hex[:12]}"
+        if table["blocks"]:
+            Blocks(*table["blocks"]).write(rows, self.folder.path(folder))
+            parts = [f"{folder}/{block}" for block in self.folder.names(f"{folder}/{BLOCK}=*")]
+        else:
+            rows.write.parquet(self.folder.path(folder))
+            parts = [folder]
+        with self._lock:
+            table["parts"] = sorted({*table["parts"], *parts}.difference(instead_of))
+        return self._scan(name, parts)

@@ -13,6 +13,8 @@ from tillhouse.operators.joins import with_batch_facts
 from tillhouse.operators.validation import checked
 from tillhouse.operators.versioning import Tracked, versions
 from tillhouse.sources.entities import CUSTOMERS
+from tillhouse.storage.blocks import Blocks
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
 
@@ -21,7 +23,8 @@ ADDRESS_HISTORY = "customer_addresses"
 TABLES = {
     ADDRESS_HISTORY: (
         "customer_id bigint, version int, opened_batch bigint, city string, province string, "
-        "fecha_inicio date, fecha_fin date, es_actual boolean"
+        "fecha_inicio date, fecha_fin date, es_actual boolean",
+        Blocks("customer_id"),
     )
 }
 
@@ -50,7 +53,7 @@ def start(
 
     def rewrite(update: Update, touched: DataFrame) -> None:
         rows = touched.select("customer_id", F.inline("deliveries"))
-        update.upsert(ADDRESS_HISTORY, _history(rows, read_batches()), "customer_id")
+        update.upsert(ADDRESS_HISTORY, materialize(_history(rows, read_batches())), "customer_id")
 
     return maintain(deliveries, store, TABLES, rewrite, name="customer_moves", every=every)
 

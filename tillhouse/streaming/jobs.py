@@ -16,7 +16,11 @@ from tillhouse.streaming import (
     store_sales,
     warehouse,
 )
-from tillhouse.streaming.runner import arrivals
+from tillhouse.streaming.runner import arrivals, with_state_partitions
+
+# The streams that keep state in Spark, and their default number of `state_partitions`.
+STATEFUL = ("products", "customer_moves")
+STATE_PARTITIONS = 16
 
 
 def _landed_files(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -28,12 +32,24 @@ def _line_quarantine(folder: str, store: TableStore, every: str | None = None) -
     return line_quarantine.start(lines, store, every)
 
 
-def _products(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
-    return products.start(arrivals(store.spark, folder, PRODUCTS.source_table), store, every)
-
-
-def _customer_moves(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
-    customers = arrivals(store.spark, folder, CUSTOMERS.source_table)
+def _products(
+    folder: str,
+    store: TableStore,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
+    session = with_state_partitions(store.spark, state_partitions)
+    return products.start(arrivals(session, folder, PRODUCTS.source_table), store, every)
+
+
+def _customer_moves(
+    folder: str,
+    store: TableStore,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
+    session = with_state_partitions(store.spark, state_partitions)
+    customers = arrivals(session, folder, CUSTOMERS.source_table)
     return customer_moves.start(
         customers, lambda: read_table(store.spark, folder, LOAD_BATCHES), store, every
     )

@@ -8,17 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.landing.staging import FILE_LOG, FILE_LOG_SCHEMA, staged_schema, write_staged
 from tillhouse.sources.entities import ENTITIES
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
 
 TOTALS = "staging_totals"
 
 TABLES = {
-    **{entity.staged_table: staged_schema(entity) for entity in ENTITIES},
-    FILE_LOG: FILE_LOG_SCHEMA,
+    **{entity.staged_table: (staged_schema(entity), None) for entity in ENTITIES},
+    FILE_LOG: (FILE_LOG_SCHEMA, Blocks("file_id")),
     TOTALS: (
         "load_type string, entity string, files_loaded bigint, files_failed bigint, "
-        "rows_loaded bigint, largest_file bigint"
+        "rows_loaded bigint, largest_file bigint",
+        None,
     ),
 }
 

@@ -12,21 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.deliveries import earliest
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.validation import checked
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
 
 FIRST_HEADERS = "first_headers"
 MATCHED_LINES = "matched_lines"
+# Leads from a header to the blocks of its lines. A line that has moved on may still be listed.
+LINES_OF_ORDERS = "lines_of_orders"
 
 TABLES = {
-    FIRST_HEADERS: "order_id bigint, header_batch bigint, order_date date",
+    FIRST_HEADERS: ("order_id bigint, header_batch bigint, order_date date", Blocks("order_id")),
+    LINES_OF_ORDERS: ("order_id bigint, order_detail_id bigint", Blocks("order_id")),
     MATCHED_LINES: (
         "order_detail_id bigint, order_id bigint, line_batch bigint, header_batch bigint, "
-        "order_date date, net_amount decimal(12,2), status string"
+        "order_date date, net_amount decimal(12,2), status string",
+        Blocks("order_detail_id"),
     ),
 }
 
@@ -46,32 +52,27 @@ def start(
 
 
 def _match(update: Update, arrived: DataFrame) -> None:
-    def stored(table: str, rows: DataFrame, column: str) -> DataFrame:
-        """The table's rows that share a value of `column` with `rows`."""
-        found = update.store.read(table, ids=rows.select(column))
-        return found.withColumn("stored", F.lit(True))
-
-    new = F.isnull("stored")
     sent_headers = arrived.where("header_batch IS NOT NULL")
-    headers = _first(_HEADER, sent_headers, stored(FIRST_HEADERS, sent_headers, "order_id"))
-    headers = update.upsert(FIRST_HEADERS, headers, "order_id", new)
+    orders = sent_headers.select("order_id")
+    headers = materialize(_first(_HEADER, sent_headers, update.read(FIRST_HEADERS, orders)))
+    update.upsert(FIRST_HEADERS, headers, "order_id")
 
     # To be paired afresh: the lines that arrived, and the stored lines whose header did.
     sent_lines = arrived.where("line_batch IS NOT NULL")
-    known = stored(MATCHED_LINES, sent_lines, "order_detail_id")
-    waiting = stored(MATCHED_LINES, headers, "order_id")
-    lines = materialize(_first(_LINE, sent_lines, known, waiting))
-
-    their_headers = _first(_HEADER, headers, stored(FIRST_HEADERS, lines, "order_id"))
-    paired = lookup(lines, their_headers.drop("stored"), "order_id")
-    update.upsert(MATCHED_LINES, paired.withColumn("status", _status()), "order_detail_id", new)
+    touched = union_all([sent_lines, update.read(LINES_OF_ORDERS, orders)])
+    stored = update.read(MATCHED_LINES, materialize(touched.select("order_detail_id")))
+    lines = materialize(_first(_LINE, sent_lines, stored))
+    paired = lookup(lines, update.read(FIRST_HEADERS, lines.select("order_id")), "order_id")
+    matched = materialize(paired.withColumn("status", _status()))
+    update.upsert(MATCHED_LINES, matched, "order_detail_id")
+    links = sent_lines.select("order_id", "order_detail_id").dropna().distinct()
+    update.append(LINES_OF_ORDERS, links)
 
 
 def _first(columns: Sequence[str], *sources: DataFrame) -> DataFrame:
-    """Each id's row of the lowest batch, and whether the id is `stored`."""
+    """Each id's row of the lowest batch."""
     key, batch, *_ = columns
-    values = (F.min_by(name, batch).alias(name) for name in columns if name != key)
-    return union_all(sources).groupBy(key).agg(*values, F.max("stored").alias("stored"))
+    return earliest(union_all(sources).select(*columns), key, by=batch)
 
 
 def _status() -> Column:

@@ -12,6 +12,7 @@ from tillhouse.operators.deliveries import once
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.validation import checked, error_reason, original_row
 from tillhouse.sources.entities import ORDER_DETAILS
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
 
@@ -20,10 +21,11 @@ REJECTED_LINES = "rejected_lines"
 
 _TYPED_LINE = ", ".join(f"{name} {kind}" for name, kind in ORDER_DETAILS.columns.items())
 TABLES = {
-    VALID_LINES: f"batch_no bigint, {_TYPED_LINE}",
+    VALID_LINES: (f"batch_no bigint, {_TYPED_LINE}", Blocks("order_detail_id")),
     REJECTED_LINES: (
         "batch_no bigint, order_detail_id bigint, net_amount decimal(12,2), "
-        "error_reason string, raw_data string"
+        "error_reason string, raw_data string",
+        Blocks("order_detail_id"),
     ),
 }
 

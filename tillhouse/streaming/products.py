@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.validation import checked
 from tillhouse.plans.cleaning.tables import active_flag
 from tillhouse.sources.entities import PRODUCTS
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
 
@@ -17,7 +18,8 @@ CURRENT_PRODUCTS = "current_products"
 TABLES = {
     CURRENT_PRODUCTS: (
         "product_id bigint, batch_no bigint, first_batch bigint, sku string, product_name string, "
-        "unit string, unit_cost decimal(12,2), list_price decimal(12,2), active_flag int"
+        "unit string, unit_cost decimal(12,2), list_price decimal(12,2), active_flag int",
+        Blocks("product_id"),
     )
 }
 

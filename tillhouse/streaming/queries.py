@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.warehouse import star
 from tillhouse.storage.tables import TableStore
-from tillhouse.streaming import line_quarantine, warehouse
+from tillhouse.streaming import line_quarantine
 from tillhouse.streaming.customer_moves import ADDRESS_HISTORY
 from tillhouse.streaming.jobs import STREAMS
 from tillhouse.streaming.landed_files import TOTALS
@@ -23,9 +23,7 @@ def _after_running(stream: str, spark: SparkSession, data_dir: str) -> TableStor
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after every announced batch has been streamed into an empty warehouse."""
-    store = TableStore.temporary(spark)
-    warehouse.start(data_dir, store, allow_gaps=True).awaitTermination()
-    return star.sales_by_version(store)
+    return star.sales_by_version(_after_running("warehouse", spark, data_dir))
 
 
 def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:

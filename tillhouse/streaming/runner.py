@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.staging import SCHEMAS
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore, Update
 
@@ -27,62 +27,60 @@ def arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS).parquet(pattern)
 
 
-def writer(rows: DataFrame, store: TableStore, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its checkpoint in the store, and so resumes where it stopped.
+def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session whose streams keep their state in that many partitions.
 
-    It runs at the interval `every`, such as '5 minutes', or else works off what is there and ends.
+    A stream takes the number from the shuffle partitions at its first start, once and for all. Each
+    partition commits a file per micro-batch, so the thousands that suit a load would slow it down.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = store.folder.path(f"_checkpoints/{name}")
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    copy = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(setting):
+            copy.conf.set(setting, value)
+    copy.conf.set("spark.sql.shuffle.partitions", partitions)
+    return copy
 
 
 def maintain(
     rows: DataFrame,
     store: TableStore,
-    tables: Mapping[str, str],
+    tables: Mapping[str, tuple[str, Blocks | None]],
     apply: Callable[[Update, DataFrame], object],
     *,
     name: str,
     every: str | None = None,
+    split_by: str | None = None,
+    then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Create `tables` from their schemas where missing, and `apply` each micro-batch to them.
+    """Create the missing `tables` from their schemas and blocks, and `apply` each micro-batch.
 
-    The number of the micro-batch is published together with its changes. If Spark hands it over
-    again after a stop, it is recognised and skipped.
+    The stream runs at the interval `every`, such as '5 minutes', or else works off what is there
+    and ends. It keeps its checkpoint in the store. The number of a micro-batch is published
+    with its changes, so one that Spark hands over again after a stop is recognised and skipped.
+
+    `split_by` names a column that `apply` filters on. `then` runs after every micro-batch, skipped
+    or not, and must itself be safe to repeat.
     """
     with store.update() as update:
-        for table, schema in tables.items():
-            update.create(table, schema, keep_existing=True)
+        for table, (schema, blocks) in tables.items():
+            update.create(table, schema, blocks, keep_existing=True)
     note = f"{name}_micro_batch"
 
     def apply_once(micro_batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
             # Read even if it is then skipped, because reading is what commits a stream's state.
-            arrived = materialize(micro_batch, read_in=store.spark)
+            arrived = materialize(micro_batch, partition_by=split_by, read_in=store.spark)
             if number > store.recall(note, -1):
                 with store.update() as update:
                     apply(update, arrived)
                     update.remember(**{note: number})
-
-    updates = writer(rows, store, name, every).outputMode("update").foreachBatch(apply_once)
-    with _state_partitions_by_cores(rows.sparkSession):
-        return updates.start()
-
-
-@contextmanager
-def _state_partitions_by_cores(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts in the block have at most one state partition per core.
-
-    A stream takes that number from the shuffle partitions, once and for all. Each commits a file
-    per micro-batch, so the thousands that suit a load would slow it down. With dynamic allocation
-    the cores aren't known yet, and the setting stands.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        spark.conf.set(setting, min(int(partitions), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, partitions)
+        if then:
+            then()
+
+    return (
+        rows.writeStream.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .outputMode("update")
+        .foreachBatch(apply_once)
+        .start()
+    )

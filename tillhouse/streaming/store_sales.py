@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.validation import checked
 from tillhouse.plans.dimensions.model import UNKNOWN_KEY
 from tillhouse.sources.entities import ORDERS
+from tillhouse.storage.blocks import Blocks
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import TableStore, Update
 from tillhouse.streaming.runner import maintain
@@ -21,11 +23,13 @@ DAILY_SALES = "daily_store_sales"
 TABLES = {
     COUNTED_TICKETS: (
         "order_id bigint, first_batch bigint, batch_no bigint, order_date date, store_id bigint, "
-        "net_amount decimal(12,2)"
+        "net_amount decimal(12,2)",
+        Blocks("order_id"),
     ),
     DAILY_SALES: (
         "order_date date, store_id bigint, ticket_count bigint, net_amount decimal(38,2), "
-        "corrected_tickets bigint"
+        "corrected_tickets bigint",
+        None,
     ),
 }
 
@@ -51,12 +55,11 @@ def _correct_totals(update: Update, arrived: DataFrame) -> None:
     store = update.store
     before = materialize(store.read(COUNTED_TICKETS, ids=arrived.select("order_id")))
     newest = (F.max_by(name, "batch_no").alias(name) for name in _VALUES)
-    merged = (
-        union_all([before.withColumn("stored", F.lit(True)), arrived])
+    after = materialize(
+        union_all([before, arrived])
         .groupBy("order_id")
-        .agg(F.min("first_batch").alias("first_batch"), F.max("stored").alias("stored"), *newest)
+        .agg(F.min("first_batch").alias("first_batch"), *newest)
     )
-    after = update.upsert(COUNTED_TICKETS, merged, "order_id", new=F.isnull("stored"))
     totals = (
         union_all([store.read(DAILY_SALES), _counted(before, -1), _counted(after, 1)])
         .groupBy("order_date", "store_id")
@@ -66,7 +69,9 @@ def _correct_totals(update: Update, arrived: DataFrame) -> None:
             F.sum("corrected_tickets").alias("corrected_tickets"),
         )
     )
-    update.replace(DAILY_SALES, totals.where("ticket_count > 0"))
+    with side_by_side(store.spark) as start_job:
+        start_job(update.upsert, COUNTED_TICKETS, after, "order_id")
+        update.replace(DAILY_SALES, totals.where("ticket_count > 0"))
 
 
 def _counted(tickets: DataFrame, sign: int) -> DataFrame:

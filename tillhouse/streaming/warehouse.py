@@ -1,81 +1,124 @@
 """The warehouse kept current from batches that arrive as streams of rows.
 
-Rows may come in any order and in any number of files; they wait in an inbox. A batch's row in
-`load_batches` is the sender's word that the batch is complete, and is to be written last. Rows
-that come after their batch was loaded all the same are reported, and kept as `stragglers`.
+Rows and listings may come in any order and in any number of files, and nothing says when a batch is
+complete. So all of them are kept in an inbox, and the warehouse is always what loading the listed
+batches from that inbox gives. When something new comes for a batch that is loaded or passed over,
+the tables go back to a stored state before that batch, and the batches since are loaded again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import for_each
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.facts import changelog
+from tillhouse.plans.options import LoadOptions
+from tillhouse.plans.warehouse import audit
 from tillhouse.plans.warehouse.incremental import catch_up
-from tillhouse.plans.warehouse.progress import Progress
+from tillhouse.plans.warehouse.progress import LoadRefused, Progress
 from tillhouse.plans.warehouse.schema import FACT, create_warehouse
-from tillhouse.sources.entities import STAR_SOURCES, Entity
-from tillhouse.sources.staging import INITIAL_BATCH, LOAD_BATCHES, Batch, Staging
-from tillhouse.storage.tables import TableStore
-from tillhouse.streaming.runner import arrivals, writer
+from tillhouse.sources.entities import BATCHED
+from tillhouse.sources.staging import INITIAL_BATCH, LOAD_BATCHES, SCHEMAS, Staging
+from tillhouse.storage.blocks import Blocks
+from tillhouse.storage.tables import Tables, TableStore, Update
+from tillhouse.streaming.runner import arrivals, maintain
 
 log = logging.getLogger(__name__)
 
+# The log rows of runs that were taken back, so that `etl_logs` has one success per batch.
+WITHDRAWN_RUNS = "etl_logs_withdrawn"
+
+# Each streamed table, with the columns that tell its rows apart.
+_KEYS = {LOAD_BATCHES: ["batch_no"], **{e.source_table: [e.id, "batch_no"] for e in BATCHED}}
+_INBOX = {table: f"inbox_{table}" for table in _KEYS}
+
+TABLES = {
+    **{inbox: (SCHEMAS[table], Blocks("batch_no", width=1)) for table, inbox in _INBOX.items()},
+    WITHDRAWN_RUNS: (audit.SCHEMA, None),
+}
+
 
 def start(
-    folder: str, store: TableStore, every: str | None = None, *, allow_gaps: bool = False
+    folder: str, store: TableStore, every: str | None = None, options: LoadOptions | None = None
 ) -> StreamingQuery:
-    """Load each batch that is announced in `folder`: whole, once, and in order.
+    """Keep the warehouse equal to a load of all that has arrived in `folder` for listed batches.
 
-    A batch waits until all lower numbers are announced. With `allow_gaps` it doesn't, and batches
-    must be announced in order. The loads themselves skip what the warehouse already has.
+    Batches that the warehouse had from elsewhere before the stream's first start are left alone.
     """
     spark = store.spark
     if FACT not in store.tables:
         create_warehouse(store)
-
-    def load_announced(_announcements: DataFrame, _number: int) -> None:
-        # The batches are listed before the rows are gathered, so that no row of theirs is missed.
-        source = Staging.from_folder(spark, folder)
-        ready = source.batches if allow_gaps else _up_to_first_gap(source.batches)
-        if ready:
-            inboxes = for_each(spark, STAR_SOURCES, lambda entity: _gather(folder, store, entity))
-            rows, names = dict(zip(STAR_SOURCES, inboxes)), source.name_dictionary
-            catch_up(store, Staging.from_frames(spark, ready, rows, name_dictionary=names))
-
-    announcements = arrivals(spark, folder, LOAD_BATCHES)
-    return writer(announcements, store, LOAD_BATCHES, every).foreachBatch(load_announced).start()
-
-
-def stragglers(store: TableStore, entity: Entity) -> DataFrame:
-    """The entity's rows that missed the load of their batch, and have to be sent in a new one."""
-    return _inbox(store, entity).where("straggler").drop("straggler")
-
-
-def _up_to_first_gap(batches: Sequence[Batch]) -> list[Batch]:
-    return [batch for due, batch in enumerate(batches, INITIAL_BATCH) if batch.batch_no == due]
-
-
-def _gather(folder: str, store: TableStore, entity: Entity) -> DataFrame:
-    """Stream an entity's new rows into its inbox, where a load finds its batches by partition."""
-    table, merged = entity.source_table, Progress.of(store).merged
-    missed = F.col("batch_no") <= merged.batch_no if merged else F.lit(False)
-    rows = arrivals(store.spark, folder, table).withColumn("straggler", missed)
-    gathering = writer(rows, store, table, every=None).partitionBy("straggler", "batch_no")
-    gathering.start(_inbox_path(store, entity), format="parquet").awaitTermination()
-    if merged and not stragglers(store, entity).isEmpty():
-        log.warning("some rows of %s came after their batch was loaded", table)
-    return _inbox(store, entity).drop("straggler")
-
-
-def _inbox(store: TableStore, entity: Entity) -> DataFrame:
-    schema = f"{entity.raw_schema}, straggler boolean"
-    return store.spark.read.schema(schema).parquet(_inbox_path(store, entity))
-
-
-def _inbox_path(store: TableStore, entity: Entity) -> str:
-    return store.folder.path(f"_inbox/{entity.source_table}")
+    if store.recall("first_streamed_batch") is None:
+        with store.update() as update:
+            loaded = Progress.of(store).loaded
+            update.remember(first_streamed_batch=loaded.batch_no + 1 if loaded else INITIAL_BATCH)
+
+    def load() -> None:
+        names = Staging.from_folder(spark, folder).name_dictionary
+        inbox = Staging(spark, lambda name: store.read(_INBOX[name]) if name in _INBOX else names)
+        if Progress.of(store).loaded or inbox.initial().batches:
+            # A stop before the batch that had late rows leaves a state to return to if more come.
+            if late := store.recall("last_late_batch"):
+                catch_up(store, inbox.between(INITIAL_BATCH, late - 1), options)
+            catch_up(store, inbox, options)
+
+    rows = union_all(arrivals(spark, folder, t).withColumn("source", F.lit(t)) for t in _KEYS)
+    return maintain(
+        rows, store, TABLES, _receive, name="warehouse", every=every, split_by="source", then=load
+    )
+
+
+def _receive(update: Update, arrived: DataFrame) -> None:
+    """Add the rows that the inbox lacks, and take back the loads that they make out of date."""
+    first = update.recall("first_streamed_batch")
+    tally = arrived.groupBy("source").agg(F.min("batch_no")).collect()
+    if any(lowest < first for _, lowest in tally):
+        log.warning("batches before %d were loaded without this stream, and are skipped", first)
+
+    def add(table: str) -> set[int]:
+        sent = arrived.where((F.col("source") == table) & (F.col("batch_no") >= first))
+        known = update.read(_INBOX[table], ids=sent.select("batch_no"))
+        unseen = sent.dropDuplicates(_KEYS[table]).join(known, _KEYS[table], "left_anti")
+        added = update.append(_INBOX[table], unseen)
+        return {batch_no for (batch_no,) in added.select("batch_no").distinct().collect()}
+
+    grown = set().union(*for_each(update.spark, [table for table, _ in tally], add))
+    listed = {row.batch_no for row in update.read(_INBOX[LOAD_BATCHES]).collect()}
+    merged = Progress.of(update).merged
+    if late := [number for number in grown & listed if merged and number <= merged.batch_no]:
+        _take_back(update, min(late))
+
+
+def _take_back(update: Update, batch_no: int) -> None:
+    log.warning("more has arrived for batch %d, which will be loaded again", batch_no)
+    earlier = _state_before(update.store, batch_no)
+    withdrawn = update.read(audit.RUN_LOG).where(F.col("id_log") > audit.last_id(earlier))
+    update.append(WITHDRAWN_RUNS, withdrawn)
+    update.restore([name for name in update.tables if name not in TABLES], earlier)
+    Progress.of(earlier).save(update)
+    update.remember(last_change_id=changelog.last_id(earlier), last_late_batch=batch_no)
+
+
+def _state_before(store: TableStore, batch_no: int) -> Tables:
+    """The newest publication that has nothing of the batch, and whose folders all remain."""
+    for revision in range(store.revision, 0, -1):
+        earlier = store.as_of(revision)
+        merged = Progress.of(earlier).merged
+        if (not merged or merged.batch_no < batch_no) and _is_readable(earlier):
+            return earlier
+    raise LoadRefused(f"every state before batch {batch_no} has been cleared")
+
+
+def _is_readable(state: Tables) -> bool:
+    try:
+        for name in state.tables:
+            state.read(name)
+    except AnalysisException:
+        return False
+    return True
