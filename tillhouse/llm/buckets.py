@@ -24,8 +24,8 @@ def assign_slices(
 
 
 def gather(placed: DataFrame, member: Column) -> DataFrame:
-    """One row per slice, with its `members` in order."""
-    members = F.sort_array(F.collect_list(member))
+    """One row per slice, with its distinct `members` in order."""
+    members = F.sort_array(F.collect_set(member))
     return placed.groupBy("key", "slice", "slices").agg(members.alias("members"))
 
 

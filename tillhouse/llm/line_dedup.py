@@ -20,6 +20,7 @@ from tillhouse.llm.batches import chunked
 from tillhouse.llm.documents import document_key, settle, whole_text, with_findings
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.words import code_points
+from tillhouse.operators.joins import lookup
 
 # Segment widths keep this many leading bits, so that lines of nearly one length share an index.
 WIDTH_BITS = 4
@@ -64,7 +65,10 @@ def _compared(line: Column | str) -> Column:
 
 
 def _first_occurrences(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """For each distinct line its first `place`, and its `keys`: those of its own segments first."""
+    """For each distinct line a `number`, its first `place`, and its `keys`, its own segments first.
+
+    The numbers depend on the run, so the result must be materialized before they are used.
+    """
     split = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
     length = F.col("length")
     lines = (
@@ -84,7 +88,7 @@ def _first_occurrences(docs: DataFrame, max_edits: int, min_near_chars: int) ->
         lines.select(F.unhex(F.md5("line")).alias("digest"), "place", keys.alias("keys"))
         .groupBy("digest")
         .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
-        .drop("digest")
+        .select(F.monotonically_increasing_id().alias("number"), "place", "keys")
     )
 
 
@@ -114,13 +118,14 @@ def _probe_keys(width: Column, max_edits: int) -> Column:
 
 def _candidates(firsts: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
     """The lines under each key that is one line's segment and was probed by another."""
-    entries = firsts.select("place", F.posexplode("keys").alias("probe", "key"))
+    entries = firsts.select("number", F.posexplode("keys").alias("probe", "key"))
     sizes = (
         entries.groupBy("key")
         .agg(F.count("*").alias("count"), F.min("probe").alias("probe"))
         .where((F.col("count") > 1) & (F.col("probe") <= max_edits))
     )
-    return buckets.assign_slices(entries.drop("probe"), settle(sizes), "place", slice_rows)
+    placed = buckets.assign_slices(entries.drop("probe"), settle(sizes), "number", slice_rows)
+    return placed.join(firsts.select("number", "place"), "number").drop("number")
 
 
 def _slices_with_text(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -132,7 +137,7 @@ def _slices_with_text(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     def with_line(entry: Column) -> Column:
         return entry.withField("line", _compared(F.get("lines", entry.place.line_no)))
 
-    found = texts.dropDuplicates(["doc"]).join(wanted, "doc")
+    found = lookup(texts, wanted, "doc", how="inner")
     placed = found.select(F.inline(F.transform("entries", with_line)))
     return buckets.gather(placed, F.struct("place", "line"))
 
