@@ -34,6 +34,20 @@ PAGES = {
         f"<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</div>{LINKS}<p>© Site",
         f"Title\n{FIRST}\nYes.\n{SECOND}",
     ),
+    "class names that say nothing": (
+        f"""<div class=a1><p>{OTHER}</div><div class=b2>{LINKS}</div><div class=c3><div class=d4>
+        <h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div><div>End.</div></div>
+        <div class=e5><h3>Replies</h3><div><b>Kim</b><p>{OTHER}</div><div><p>{OTHER} {OTHER}</div>
+        </div></div><div class=f6>{OTHER}</div>""",
+        f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd.",
+    ),
+    "sections and teasers": (
+        f"""<main><article><h1>Title</h1><section><p>{FIRST}</section><section><p>{SECOND}</section>
+        <article>{OTHER}</article></article><article><h2>Next</h2><p>Read on</article></main>""",
+        f"Title\n{FIRST}\n{SECOND}",
+    ),
+    "no markup": (FIRST, FIRST),
+    "a short fragment": ("<p>One line.</p><p>And another.</p>", "One line.\nAnd another."),
     "an article of one word": (f"<div>{OTHER}</div><article>Word</article>", "Word"),
     "only a menu": (LINKS, ""),
     "very long": (f"<article>{f'<p>{FIRST}' * 20_000}", "\n".join([FIRST] * 20_000)),

@@ -9,6 +9,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A leaf needs this share of the rows, so that the tree doesn't learn single odd ones.
+MIN_LEAF_SHARE = 0.002
+
 
 class Split(NamedTuple):
     feature: str
@@ -22,20 +25,22 @@ Tree = Split | bool
 
 def fit_tree(names: Sequence[str], values: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
     """Split greedily by Gini impurity, in a tie on the earlier feature. An even leaf says yes."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if not max_depth or labels.all() or not labels.any():
-        return majority
-    options = [
-        (*split, number)
-        for number, column in enumerate(values.T)
-        if (split := _best_threshold(column, labels))
-    ]
-    if not options:
-        return majority
-    _, threshold, number = min(options, key=lambda option: option[0])
-    low = values[:, number] <= threshold
-    sides = [fit_tree(names, values[side], labels[side], max_depth - 1) for side in (low, ~low)]
-    return sides[0] if sides[0] == sides[1] else Split(names[number], threshold, *sides)
+    min_rows = MIN_LEAF_SHARE * len(labels)
+
+    def grow(values: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
+        majority = bool(2 * labels.sum() >= len(labels))
+        if depth == max_depth or labels.all() or not labels.any():
+            return majority
+        options = [_best_threshold(column, labels, min_rows) for column in values.T]
+        number = np.argmin([impurity for impurity, _ in options])
+        impurity, threshold = options[number]
+        if np.isinf(impurity):
+            return majority
+        low = values[:, number] <= threshold
+        sides = [grow(values[side], labels[side], depth + 1) for side in (low, ~low)]
+        return sides[0] if sides[0] == sides[1] else Split(names[number], threshold, *sides)
+
+    return grow(values, labels, 0)
 
 
 def decide(tree: Tree, features: Column) -> Column:
@@ -46,13 +51,14 @@ def decide(tree: Tree, features: Column) -> Column:
     return F.when(low, decide(tree.at_most, features)).otherwise(decide(tree.above, features))
 
 
-def _best_threshold(column: np.ndarray, labels: np.ndarray) -> tuple[float, float] | None:
-    """The least impurity that a cut between two values leaves, and where that cut is."""
+def _best_threshold(column: np.ndarray, labels: np.ndarray, min_rows: float) -> tuple[float, float]:
+    """The least impurity that a cut with `min_rows` on both sides leaves, and where that cut is."""
     levels, level = np.unique(column, return_inverse=True)
     if len(levels) < 2:
-        return None
+        return np.inf, 0.0
     rows, ones = (np.cumsum(np.bincount(level, weights))[:-1] for weights in (None, labels))
     sides = ((rows, ones), (len(labels) - rows, labels.sum() - ones))
     impurity = sum(yes * (count - yes) / count for count, yes in sides)
+    impurity[np.minimum(rows, len(labels) - rows) < min_rows] = np.inf
     cut = impurity.argmin()
     return float(impurity[cut]), float(levels[cut : cut + 2].mean())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -61,6 +62,8 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has is no tag with without".split())
 
 UNMARKED, CONTENT_AREA, ARTICLE = range(3)
+# Prose beside a headline counts this many times in finding the core of a page.
+HEADLINE_WEIGHT = 4
 
 BLOCK_TYPE = (
     "struct<text:string,words:int,link_density:double,heading:int,furniture:int,standing:int>"
@@ -76,12 +79,12 @@ class Block(NamedTuple):
     heading: int
     # 1 if the markup around it says menu, advert, comment or the like.
     furniture: int
-    # 2 in an article element, 1 in a content area of a page without one, -1 outside those, and 0
-    # if the page marks neither.
+    # -1 outside the page's core. Within it 2 if the page has an article element, 1 if it marks only
+    # a content area, and else 0.
     standing: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     parent: _Element | None = None
@@ -94,6 +97,13 @@ class _Element:
     suspect: bool = False
     holds_headline: bool = False
     characters: int = 0
+    in_core: bool = False
+
+    def lineage(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -164,6 +174,9 @@ class _Page:
             wrapper = element.holds_headline and 2 * element.characters > root.characters
             element.furniture |= element.parent.furniture or (element.suspect and not wrapper)
         best = max((at.marker for _, _, at in self.found if not at.furniture), default=UNMARKED)
+        self._core(best).in_core = True
+        for element in inner:
+            element.in_core |= element.parent.in_core
         return [
             Block(
                 text,
@@ -172,11 +185,33 @@ class _Page:
                 link_density,
                 at.heading,
                 int(at.furniture),
-                best if at.marker >= best else -1,
+                best if at.in_core and (at.marker >= best or at.heading == 2) else -1,
             )
             for text, link_density, at in self.found
         ]
 
+    def _core(self, marker: int) -> _Element:
+        """The element around the most prose that stands side by side, and around its headline.
+
+        Without a headline or an article element to go by, that is the whole page.
+        """
+        root, prose, headlines, headline = self.elements[0], Counter(), {}, None
+        for text, link_density, at in self.found:
+            holder = at
+            while holder.parent and holder.characters == len(text) and holder.name != "article":
+                holder = holder.parent
+            if at.heading == 2 and (at.marker or not at.furniture):
+                headline = holder
+            elif at.marker == marker and not at.furniture:
+                weight = HEADLINE_WEIGHT if holder is headline else 1
+                prose[holder] += len(text) * (1 - link_density) * weight
+                headlines[holder] = headlines.get(holder) or headline
+        densest = max(prose, key=prose.get, default=root)
+        article = next((one for one in densest.lineage() if one.name == "article"), None)
+        shared = set((headlines.get(densest) or article or root).lineage())
+        around = (one for one in (article or densest).lineage() if one.name != "section")
+        return next(one for one in around if one in shared)
+
 
 def _describe(element: _Element, attribute_text: str) -> None:
     """Note what an element's name and attributes say about the text inside it."""
@@ -202,6 +237,8 @@ def _describe(element: _Element, attribute_text: str) -> None:
     elif name in BLOCK_TAGS:
         element.suspect = name == "form" or not FURNITURE_WORDS.isdisjoint(words)
         if name == "article" or attributes.get("itemprop") == "articleBody":
+            # An article within an article is a comment or a teaser.
+            element.suspect |= name == "article" and element.marker == ARTICLE
             element.marker = ARTICLE
         elif "main" in (name, role) or not CONTENT_WORDS.isdisjoint(words):
             element.marker = max(element.marker, CONTENT_AREA)

@@ -35,7 +35,8 @@ MARKED_LAYOUTS = (
     "<div>{prose}</div><article>{body}</article>",
     "{menu}<main>{body}</main>{menu}",
     "{menu}<article>{body}</article>{menu}",
-    "<main>{body}</main>",
+    "{menu}<article>{body}</article>",
+    "{menu}<main>{body}</main>",
     "<article>{body}</article>",
 )
 UNMARKED_LAYOUTS = (
@@ -43,6 +44,12 @@ UNMARKED_LAYOUTS = (
     <div class="comments"><p>{prose}</p></div><div class="footer">{line}</div>""",
     """<div>{label}</div><div>{menu}</div><div>{headline}{body}</div><div>{menu}</div>
     <div>{line}</div>""",
+    """<div><p>{prose}</p></div><div>{menu}</div><div><div>{headline}{body}</div><div>
+    <h3>{label}</h3><div><p>{line}</p></div><div><p>{prose}</p></div></div></div>{line}""",
+    "{menu}<p>{label}</p>{menu}{headline}{body}{menu}<p>{line}</p>",
+    "<header><h1>{label}</h1></header>{menu}<div>{body}</div>{menu}<div>{line}</div>",
+    "{headline}{body}",
+    "{brief}",
     """<div>{line}</div><table><tr><td>{menu}<td>{headline}{body}<td>{menu}<h4>{label}</h4>{menu}
     </table><p>{label} <a href="/">{label}</a> <a href="/">{label}</a></p><p>{line}</p>""",
 )
@@ -92,10 +99,14 @@ class _Parts:
         return f"<ul>{''.join(f'<li><a href=/>{link}</a></li>' for link in links)}</ul>"
 
     def headline(self) -> str:
-        return self._main("h1", self._filler(1, 14))
+        return self._main("h1", self._filler(1, 14), self.random.choice([0, 0, 20]))
+
+    def brief(self) -> str:
+        count = self.random.randint(1, 3)
+        return "".join(self._main("p", self._filler(1, 12)) for _ in range(count))
 
     def body(self) -> str:
-        """Paragraphs, subheadings and lists. Only markup can make an article of a few words."""
+        """Paragraphs, subheadings and lists. Unless it is marked, it starts and ends in prose."""
         edges = [self.label, self.line, self.prose]
         edge = self.random.choice(edges) if self.marked else self.prose
         blocks = [self._main("p", edge())]
@@ -106,5 +117,8 @@ class _Parts:
             for _ in range(count):
                 text = self.random.choice([self.label, self.line])()
                 blocks.append(self._main(tag, text, linked_words))
-            blocks.append(self._main("p", self.prose(), self.random.choice([0, 0, 3, 8])))
-        return "".join([*blocks, self._main("p", edge())])
+            if self.marked and self.random.random() < 0.4:
+                blocks.append(self._main("p", edge()))
+            else:
+                blocks.append(self._main("p", self.prose(), self.random.choice([0, 0, 3, 8])))
+        return "".join(blocks)
