@@ -102,7 +102,8 @@ def test_a_sale_on_the_day_that_its_store_changes(result):
 
 def test_sales_as_was_vs_as_is(result):
     days = ("2019-12-31", "2024-01-05", "2024-01-06", "2024-02-01")
-    orders = [*(order(n, order_date=day) for n, day in enumerate(days)), order(9, customer_id=9)]
+    # In a batch of their own, or the first order would move the registration up to it.
+    orders = [*(order(n, 2, order_date=day) for n, day in enumerate(days)), order(9, customer_id=9)]
     moving = [customer(1), customer(1, 1, province="Chaco")]
     assert result("sales_as_was_vs_as_is", *moving, *orders) == [
         ("Chaco", "Chaco", 1, 1, 10),
