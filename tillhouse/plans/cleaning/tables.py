@@ -132,21 +132,26 @@ def orders(staging: Staging, survivor_map: DataFrame, carried: Sequence[str] = (
     return duplicates.to_survivors(valid, survivor_map)
 
 
-def with_sold_quantity(staging: Staging, lines: DataFrame) -> DataFrame:
+def weighed_products(staging: Staging) -> DataFrame:
+    """Each product that some batches say is sold by weight, with those batches as `weighed_in`."""
+    weighed = staging.raw(PRODUCTS).where(sold_by_weight("unit"))
+    return weighed.groupBy("product_id").agg(F.collect_set("batch_no").alias("weighed_in"))
+
+
+def with_sold_quantity(
+    staging: Staging, lines: DataFrame, products: DataFrame | None = None
+) -> DataFrame:
     """Add `sold_quantity`: whole pieces, unless the batch says the product is sold by weight.
 
-    A batch without products says nothing about units, and its quantities stay as they are.
+    A batch without products says nothing about units, and its quantities stay as they are. To look
+    up more in the same join, pass the `weighed_products` with further columns as `products`.
     """
-    catalog = staging.raw(PRODUCTS)
-    weighed = catalog.where(sold_by_weight("unit")).selectExpr(
-        "product_id", "batch_no", "true AS weighed"
-    )
-    lines = with_batch_facts(lines, _batches_with(catalog, "has_products"))
-    as_sent = F.col("weighed") | F.isnull("has_products")
+    lines = with_batch_facts(lines, _batches_with(staging.raw(PRODUCTS), "has_products"))
+    as_sent = F.array_contains("weighed_in", F.col("batch_no")) | F.isnull("has_products")
     return (
-        lookup(lines, weighed.distinct(), ["product_id", "batch_no"])
+        lookup(lines, weighed_products(staging) if products is None else products, "product_id")
         .withColumn("sold_quantity", whole_units("quantity", unless=as_sent))
-        .drop("weighed", "has_products")
+        .drop("weighed_in", "has_products")
     )
 
 

@@ -17,7 +17,13 @@ from tillhouse.plans.cleaning import tables
 from tillhouse.plans.dimensions import dictionaries, replay
 from tillhouse.plans.dimensions.model import CUSTOMER, DIMENSIONS, PRODUCT, Dimension
 from tillhouse.plans.facts import changes
-from tillhouse.plans.facts.rows import fact_rows, versions_by_id
+from tillhouse.plans.facts.rows import (
+    as_was_in_list,
+    in_fact_columns,
+    version_lists,
+    versions_by_id,
+    with_headers,
+)
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
 from tillhouse.storage.scratch import materialize
@@ -32,11 +38,15 @@ _CARRIED = {PRODUCT: ["categoria_nombre"]}
 
 @dataclass(frozen=True)
 class MasterData:
-    """What sales are resolved against: each dimension's clean rows and its versions by id."""
+    """What sales are resolved against: each dimension's clean rows and its versions by id.
+
+    `products` has all that a line needs of its product, so that lines are joined to it only once.
+    """
 
     clean: dict[Dimension, DataFrame]
     by_id: dict[Dimension, DataFrame]
     survivor_ids: DataFrame
+    products: DataFrame
 
 
 def master_data(staging: Staging) -> MasterData:
@@ -51,23 +61,33 @@ def master_data(staging: Staging) -> MasterData:
         versions = replay.versions(staging, dimension, rows)
         shown = (dimension.business_key, "version", *_CARRIED.get(dimension, ()))
         entries = dictionaries.entries(dimension, rows)
-        return materialize(versions_by_id(dimension, versions, entries, shown))
+        found = versions_by_id(dimension, versions, entries, shown)
+        return found if dimension is PRODUCT else materialize(found)
+
+    def products() -> DataFrame:
+        versions = version_lists(PRODUCT, resolved[PRODUCT].result())
+        return materialize(versions.join(tables.weighed_products(staging), "product_id", "full"))
 
     with side_by_side(staging.spark) as start:
         clean = {dimension: start(clean_rows, dimension) for dimension in DIMENSIONS}
         resolved = {dimension: start(by_id, dimension) for dimension in DIMENSIONS}
+        for_lines = start(products)
         survivor_ids = materialize(tables.survivor_ids(staging, clean[CUSTOMER].result()))
     return MasterData(
         {dimension: rows.result() for dimension, rows in clean.items()},
         {dimension: rows.result() for dimension, rows in resolved.items()},
         survivor_ids,
+        for_lines.result(),
     )
 
 
 def incoming(staging: Staging, master: MasterData) -> DataFrame:
     """The fact rows that the batches of `staging` bring."""
     orders = changes.flag_resent(tables.orders(staging, master.survivor_ids))
-    return fact_rows(staging, orders, tables.order_details(staging), master.by_id)
+    sales = with_headers(orders, staging.valid(ORDER_DETAILS).drop("gross_amount"), master.by_id)
+    sales = tables.with_sold_quantity(staging, sales, master.products)
+    sold = sales.drop("quantity").withColumnRenamed("sold_quantity", "quantity")
+    return in_fact_columns(staging, as_was_in_list(sold, PRODUCT))
 
 
 def all_sales(staging: Staging) -> DataFrame:
@@ -75,6 +95,11 @@ def all_sales(staging: Staging) -> DataFrame:
     return _materialized(incoming(staging, master_data(staging)))
 
 
+def classified(staging: Staging) -> DataFrame:
+    """The fact rows of all batches, each with its action. The initial batch is all new tickets."""
+    return changes.classify(all_sales(staging), VERSION_KEY)
+
+
 def later_classified(staging: Staging) -> DataFrame:
     """The fact rows of the batches after the initial one, each with its action."""
     with side_by_side(staging.spark) as start:
@@ -86,7 +111,7 @@ def later_classified(staging: Staging) -> DataFrame:
 
 def final_fact(staging: Staging) -> DataFrame:
     """The fact after all batches, with business keys and the category at the time of sale."""
-    return changes.corrected(changes.classify(all_sales(staging), VERSION_KEY))
+    return changes.corrected(classified(staging))
 
 
 def _materialized(sales: DataFrame) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_key
 from tillhouse.functions.measures import extended_amount, row_hash
-from tillhouse.operators.deliveries import within_batch_span
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import dictionaries
 from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, Dimension
@@ -93,29 +91,55 @@ def as_was(sales: DataFrame, dimension: Dimension, by_id: DataFrame) -> DataFram
     )
 
 
-@cache
-def _applies_to_sale() -> Column:
+def version_lists(dimension: Dimension, by_id: DataFrame) -> DataFrame:
+    """`versions_by_id` with one row per id, so that it can share a join with other facts."""
+    versions = F.collect_list(F.struct(*by_id.drop(dimension.entity.id).columns))
+    return by_id.groupBy(dimension.entity.id).agg(versions.alias("versions"))
+
+
+def as_was_in_list(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """What `as_was` gives, for sales that are already joined to the `version_lists`."""
+    fields = sales.schema["versions"].dataType.elementType.names
+    found = F.get(F.filter("versions", lambda version: _applies_to_sale(version.getField)), 0)
+    shown = {
+        name: F.coalesce(F.col("versions")[name], F.lit(dimension.unknown_member[name]))
+        for name in fields
+        if name not in _VALIDITY
+    }
+    picked = sales.withColumn("versions", found).withColumns(shown).drop("versions")
+    return picked.withColumnRenamed("version", dimension.version_column)
+
+
+def _applies_to_sale(version: Callable[[str], Column] = F.col) -> Column:
     batch, day = F.col("batch_no"), F.col("order_date")
-    known = within_batch_span() & (F.col("opened_batch") <= batch)
-    still_open = F.isnull("closed_batch") | (F.col("closed_batch") > batch)
-    covers_day = (F.col("fecha_inicio") <= day) & (still_open | (day < F.col("fecha_fin")))
+    keyed = (version("from_batch") <= batch) & ~(version("until_batch") <= batch).eqNullSafe(True)
+    still_open = F.isnull(version("closed_batch")) | (version("closed_batch") > batch)
+    covers_day = (version("fecha_inicio") <= day) & (still_open | (day < version("fecha_fin")))
     # The initial batch has no history to go by: its sales take the only version there is.
-    return known & ((batch == INITIAL_BATCH) | covers_day)
+    return keyed & (version("opened_batch") <= batch) & ((batch == INITIAL_BATCH) | covers_day)
 
 
 def fact_rows(
     staging: Staging, orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
-    """One row per clean line whose batch has its clean order, with source ids and versions.
+    """One row per clean line whose batch has its clean order, with source ids and versions."""
+    sales = as_was(with_headers(orders, lines, by_id), PRODUCT, by_id[PRODUCT])
+    return in_fact_columns(staging, sales)
 
-    Customer and store are resolved once per order, before the lines multiply the rows.
-    """
+
+def with_headers(
+    orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]
+) -> DataFrame:
+    """Lines with their orders. Customer and store are resolved before the lines multiply those."""
     headers = orders.drop("source_customer_id", "net_amount")
     headers = as_was(as_was(headers, CUSTOMER, by_id[CUSTOMER]), STORE, by_id[STORE])
     # Orders and lines grow together. Left to its estimates, Spark may broadcast the larger side.
-    sales = lookup(lines, headers.hint("merge"), TICKET_IN_BATCH, how="inner")
+    return lookup(lines, headers.hint("merge"), TICKET_IN_BATCH, how="inner")
+
+
+def in_fact_columns(staging: Staging, sales: DataFrame) -> DataFrame:
     return (
-        with_measures(as_was(sales, PRODUCT, by_id[PRODUCT]))
+        with_measures(sales)
         .withColumns({"sk_tiempo": day_key("order_date"), "last_updated": staging.run_ts})
         .withColumnRenamed("order_id", "nro_ticket")
     )

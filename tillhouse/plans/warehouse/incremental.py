@@ -26,7 +26,7 @@ from tillhouse.plans.dimensions import calendar, dictionaries, history
 from tillhouse.plans.dimensions.model import DIMENSIONS, PRODUCT, TRANSLATED, Dimension
 from tillhouse.plans.facts import absence, changelog, changes
 from tillhouse.plans.facts.rows import Extent
-from tillhouse.plans.options import STANDARD, LoadOptions
+from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import audit, star
 from tillhouse.plans.warehouse.initial import initial_load
 from tillhouse.plans.warehouse.intake import Intake
@@ -91,7 +91,8 @@ def catch_up(
     store: TableStore, staging: Staging, options: LoadOptions | None = None
 ) -> list[audit.Outcome]:
     """Bring a warehouse in any state up to date, with an initial load if it has never had one."""
-    first = [] if Progress.of(store).loaded else [initial_load(store, staging, options or STANDARD)]
+    options = options or LoadOptions.of(store)
+    first = [] if Progress.of(store).loaded else [initial_load(store, staging, options)]
     return first + incremental_load(store, staging, options)
 
 
