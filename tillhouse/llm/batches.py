@@ -8,13 +8,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or elements of lists, that are worked on at once. A task's memory follows this
 # or its longest value, whichever is larger.
 CHUNK_SIZE = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Have Spark hand Python four chunks at a time, unless the session sets a size of its own.
+
+    The default of 64 MB is held several times over outside the heap, by every task and its worker.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * CHUNK_SIZE)
+
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     """Cut an array of texts or lists into consecutive slices that hold about `size` in all."""
@@ -39,6 +51,7 @@ def chunked(
             for part in chunks(columns[0], size):
                 yield compute(*(column[part] for column in columns))
 
+    use_small_batches()
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()
 

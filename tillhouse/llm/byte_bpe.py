@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import chunked
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.batches import chunked, struct_of
+from tillhouse.llm.documents import whole_text, with_fields
 
 # The pattern that cuts text into the pieces within which bytes merge, as GPT-2 defined it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of that pattern reaches, or looks, from other characters into white space after them.
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
+PART_CHARS = 1 << 15
 ID_TYPE = np.dtype("<u4")
 
 Ranks = dict[bytes, int]
@@ -35,19 +36,15 @@ def read_ranks(path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, *, part_chars: int = 1 << 15) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks, *, part_chars: int = PART_CHARS) -> DataFrame:
     """Add `n_tokens` and `token_ids`: the ids of `text` as little-endian unsigned 32-bit integers.
 
     There are no special tokens. Null and empty texts have no ids, and every row is encoded by
     itself. Long texts go to the encoder in parts of about `part_chars`, cut only where that cannot
     change the ids.
     """
-
-    def prepare():
-        return partial(_encode, _encoding(ranks), _encoding(ranks, r"(?s).+"), part_chars)
-
-    encoded = docs.withColumn("token_ids", chunked(prepare, "binary")(whole_text()))
-    return encoded.withColumn("n_tokens", F.floor(F.length("token_ids") / ID_TYPE.itemsize))
+    encode = chunked(lambda: _encoder(_encoding(ranks), ranks, part_chars), "binary")
+    return _with_count(docs.withColumn("token_ids", encode(whole_text())))
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -59,12 +56,33 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def round_trip(docs: DataFrame, ranks: Ranks, *, part_chars: int = PART_CHARS) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker per task, not two."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoding = _encoding(ranks)
+        encode = _encoder(encoding, ranks, part_chars)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return struct_of(token_ids=ids, decoded=_decode(encoding, ids))
+
+        return there_and_back
+
+    both = chunked(prepare, "struct<token_ids:binary,decoded:binary>")
+    return _with_count(with_fields(docs, both(whole_text())))
+
+
 def digests() -> list[Column]:
     """`ids_sha256` and `decoded_sha256`, by which the results of two runs can be compared."""
     ids, decoded = F.sha2("token_ids", 256), F.sha2("decoded", 256)
     return [ids.alias("ids_sha256"), decoded.alias("decoded_sha256")]
 
 
+def _with_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.floor(F.length("token_ids") / ID_TYPE.itemsize))
+
+
 def _encoding(ranks: Ranks, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -77,22 +95,24 @@ def _parts(text: str, part_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-def _encode(
-    splitting: tiktoken.Encoding, unsplit: tiktoken.Encoding, part_chars: int, texts: pa.Array
-) -> pa.Array:
+def _encoder(
+    encoding: tiktoken.Encoding, ranks: Ranks, part_chars: int
+) -> Callable[[pa.Array], pa.Array]:
+    unsplit = cache(partial(_encoding, ranks, r"(?s).+"))
+
     def ids(part: str) -> Iterator[list[int]]:
         if len(part) <= 2 * part_chars:
-            yield splitting.encode_ordinary(part)
+            yield encoding.encode_ordinary(part)
             return
         # A long stretch without a safe cut can overflow the stack of tiktoken's own matcher.
         for piece in regex.finditer(SPLIT_PATTERN, part):
-            yield unsplit.encode_ordinary(piece.group())
+            yield unsplit().encode_ordinary(piece.group())
 
     def packed(text: str) -> bytes:
         runs = (run for part in _parts(text, part_chars) for run in ids(part))
         return b"".join(np.array(run, ID_TYPE).tobytes() for run in runs)
 
-    return pa.array(map(packed, texts.to_pylist()), pa.binary())
+    return lambda texts: pa.array(map(packed, texts.to_pylist()), pa.binary())
 
 
 def _decode(encoding: tiktoken.Encoding, packed: pa.Array) -> pa.Array:

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import CHUNK_SIZE, chunked, chunks, lists_of, offsets_of, struct_of
+from tillhouse.llm.batches import (
+    CHUNK_SIZE,
+    chunked,
+    chunks,
+    lists_of,
+    offsets_of,
+    struct_of,
+    use_small_batches,
+)
 from tillhouse.llm.documents import settle, whole_text, with_fields
 from tillhouse.llm.scripts import SCRIPTS, script_numbers
 from tillhouse.llm.words import HASH_BASE, Words, code_points, find_words, mix
@@ -54,6 +62,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     Repeated rows count each time. A label whose texts have no letters isn't learned.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    use_small_batches()
     count = partial(_count_grams, script_numbers())
     partial_counts = texts.mapInArrow(count, "lang string, slot long, count long")
     totals = settle(partial_counts.groupBy("lang", "slot").agg(F.sum("count").alias("count")))

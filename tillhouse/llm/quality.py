@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import chunked, chunks, lists_of, offsets_of
+from tillhouse.llm.batches import chunked, chunks, lists_of, offsets_of, use_small_batches
 from tillhouse.llm.documents import settle, whole_text
 from tillhouse.llm.network import Network, fit_network
 from tillhouse.llm.words import all_characters, find_words
@@ -41,6 +41,7 @@ def train_word_vectors(docs: DataFrame) -> np.ndarray:
     Words keep their case, and runs of symbols are words too, as both tell junk from prose. A word's
     own index vector is added to its context, so that words in like contexts still differ.
     """
+    use_small_batches()
     add_up = partial(_context_sums, _character_kinds())
     parts = docs.select(whole_text()).mapInArrow(add_up, "slot long, context array<long>")
     sums = F.array(*(F.sum(F.col("context")[n]) for n in range(DIMENSIONS)))

@@ -118,8 +118,7 @@ def byte_bpe_digests(
 ) -> DataFrame:
     """Encode each document and decode its ids again; report the count and a digest of both."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode_documents(_texts(spark, data_dir), ranks).drop("text")
-    decoded = byte_bpe.decode_documents(encoded, ranks)
+    decoded = byte_bpe.round_trip(_texts(spark, data_dir), ranks)
     return decoded.select("doc_id", "n_tokens", *byte_bpe.digests())
 
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import CHUNK_SIZE, chunks, lists_of, struct_of
+from tillhouse.llm.batches import CHUNK_SIZE, chunks, lists_of, struct_of, use_small_batches
 from tillhouse.llm.documents import whole_text
 from tillhouse.llm.token_encoder import TokenEncoder
 
@@ -45,6 +45,7 @@ def write_token_files(
     A null or empty text is just the end id. Rows without an id come last, different texts under one
     id are ordered by their hash, and a repeated row is written each time.
     """
+    use_small_batches()
     definition = Path(tokenizer_file).read_text("utf-8")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
