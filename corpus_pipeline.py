@@ -53,9 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ids, whether they decode to its text again, and digests."""
     ranks = byte_bpe.read_ranks(tokenizer_path(RANK_FILE))
-    encoded = byte_bpe.encode_documents(docs.select("doc_id", "text"), ranks)
     lossless = F.col("decoded") == whole_text().cast("binary")
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id", "n_tokens", "token_ids", lossless.alias("lossless"), *byte_bpe.digests()
     )
 
