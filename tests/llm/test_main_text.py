@@ -46,6 +46,15 @@ PAGES = {
         <article>{OTHER}</article></article><article><h2>Next</h2><p>Read on</article></main>""",
         f"Title\n{FIRST}\n{SECOND}",
     ),
+    "a short article with a misleading class": (
+        f"""<article class="comments-open"><h1>Title</h1><p>Short.</article><aside>{OTHER}""",
+        "Title\nShort.",
+    ),
+    "a linked headline in a header": (
+        f"""<div class=post><div class=post-header><h1><a href=/>Title</a></h1>By Kim</div>
+        <div class=post-body><p>{FIRST}<p>{SECOND}</div></div>""",
+        f"Title\n{FIRST}\n{SECOND}",
+    ),
     "no markup": (FIRST, FIRST),
     "a short fragment": ("<p>One line.</p><p>And another.</p>", "One line.\nAnd another."),
     "an article of one word": (f"<div>{OTHER}</div><article>Word</article>", "Word"),

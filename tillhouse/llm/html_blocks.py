@@ -171,7 +171,8 @@ class _Page:
             element.parent.characters += element.characters
             element.parent.holds_headline |= element.holds_headline
         for element in inner:
-            wrapper = element.holds_headline and 2 * element.characters > root.characters
+            large = element.name in ("article", "main") or 2 * element.characters > root.characters
+            wrapper = element.holds_headline and large
             element.furniture |= element.parent.furniture or (element.suspect and not wrapper)
         best = max((at.marker for _, _, at in self.found if not at.furniture), default=UNMARKED)
         self._core(best).in_core = True

@@ -30,8 +30,9 @@ MARKED_LAYOUTS = (
     """<div id="header"><h1>{label}</h1>{menu}</div><div>{line}</div><div class="post">{headline}
     {body}<div class="share">{label}</div>{menu}</div><div>{prose}</div><div class="sidebar">{prose}
     </div><div class="comment"><p>{prose}</p></div><div>{line}</div>""",
-    """<div class="masthead"><h1>{label}</h1></div><div id="content">{headline}{body}</div>
-    <div><h3>{label}</h3><p>{prose}</p><p>{prose}</p></div><div id="footer">{line}</div>""",
+    """<div class="masthead"><h1>{label}</h1></div><div id="content"><header>{headline}</header>
+    {body}</div><div><h3>{label}</h3><p>{prose}</p><p>{prose}</p></div>
+    <div id="footer">{line}</div>""",
     "<div>{prose}</div><article>{body}</article>",
     "{menu}<main>{body}</main>{menu}",
     "{menu}<article>{body}</article>{menu}",
