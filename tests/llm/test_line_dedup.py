@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, with_clashing_columns, with_ids
 from tests.support.results import rows
+from tillhouse.llm import buckets
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.line_dedup import dedup_lines
 
@@ -66,6 +67,32 @@ def test_removes_what_comparing_all_pairs_removes(spark, max_edits, slice_rows):
     assert rows(found) == by_brute_force(texts, max_edits)
 
 
+def test_lines_of_one_template_meet_few_others_and_lose_no_near_line(spark, monkeypatch):
+    meetings, meet = [], buckets.meet
+
+    def recorded(*sides):
+        meetings.append(meet(*sides))
+        return meetings[-1]
+
+    monkeypatch.setattr(buckets, "meet", recorded)
+    random, template = Random(4), "This entry was posted in the usual place by {} and is closed."
+    names = ("".join(random.choices("abcdefgh é𝒜", k=random.randint(28, 40))) for _ in range(500))
+    lines = list(map(template.format, names))
+    lines += [mutated(random, line, random.randint(1, 4)) for line in lines[:150]]
+    random.shuffle(lines)
+    assert rows(dedup_lines(documents(spark, lines), slice_rows=8)) == by_brute_force(lines)
+    (compared,) = meetings[0].selectExpr("sum(size(visitors) * size(hosts))").first()
+    assert compared < 5 * len(lines)
+
+
+@pytest.mark.parametrize("max_edits", [0, 1, 3])
+def test_crowds_of_the_shortest_lines_that_can_be_near(spark, max_edits):
+    random, settings = Random(5), {"max_edits": max_edits, "min_near_chars": max_edits + 1}
+    lines = ["".join(random.choices("abcdef", k=random.randint(1, 10))) for _ in range(200)]
+    found = dedup_lines(documents(spark, lines), slice_rows=2, **settings)
+    assert rows(found) == by_brute_force(lines, **settings)
+
+
 def test_repeated_and_null_ids_long_lines_and_clashing_columns(spark):
     long = prose(Random(2), 60_000)
     given_rows = [

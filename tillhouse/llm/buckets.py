@@ -32,13 +32,16 @@ def gather(placed: DataFrame, member: Column) -> DataFrame:
 def meet(visitors: DataFrame, hosts: DataFrame, first_host: Column) -> DataFrame:
     """Pair each slice of `visitors` with the slices of its bucket from `first_host` on.
 
-    Both come from `gather`. Returns their members as `visitors` and `hosts`.
+    Both come from `gather`, each side with its own number of slices. Returns their members as
+    `visitors` and `hosts`. The hosts are read twice and should be materialized.
     """
+    host_slices = hosts.select("key", "slices").distinct()
+    visitors = lookup(visitors.drop("slices"), host_slices, "key", how="inner")
     visits = visitors.where(first_host < F.col("slices")).select(
         "key",
         F.explode(F.sequence(first_host, F.col("slices") - 1)).alias("slice"),
         F.col("members").alias("visitors"),
     )
-    hosts = hosts.where("slices > 1").select("key", "slice", F.col("members").alias("hosts"))
+    hosts = hosts.select("key", "slice", F.col("members").alias("hosts"))
     # Without the repartition, a broadcast of the hosts would leave a whole bucket to one task.
     return visits.repartition("key", "slice").join(hosts, ["key", "slice"]).drop("key", "slice")

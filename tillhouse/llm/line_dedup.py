@@ -4,6 +4,9 @@ Near lines are found by a segment-partition join (Li et al. 2011, Pass-Join). A
 segment more than there may be edits, so a near line holds one of them unchanged, close to the same
 place. Lines are indexed by their segments and probe the index with the substrings at those places.
 Only hashes are shuffled until a line has met another one; then its text is fetched and compared.
+
+Lines that follow one template all share its segments. Those are cut again, more finely, and indexed
+by their rarest segments, so that they meet only the lines that also share what was filled in.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from tillhouse.operators.joins import lookup
 
 # Segment widths keep this many leading bits, so that lines of nearly one length share an index.
 WIDTH_BITS = 4
+# The lines of crowded buckets are cut into this many times more segments.
+FINER = 4
 HISTOGRAM_BINS = 64
 LINES_PER_CHUNK = 8192
 
@@ -53,7 +58,8 @@ def dedup_lines(
     firsts = settle(_first_occurrences(docs, max_edits, min_near_chars))
     candidates = settle(_candidates(firsts, max_edits, slice_rows))
     slices = settle(_slices_with_text(docs, candidates))
-    kept = firsts.select("place").join(_near_repeats(slices, max_edits), "place", "left_anti")
+    repeats = _near_repeats(slices, max_edits, slice_rows)
+    kept = firsts.select("place").join(repeats, "place", "left_anti")
     numbers = kept.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("numbers"))
     keep_lines = chunked(lambda: _keep_lines, "struct<text:string,n_lines:long,n_removed:long>")
     text = F.when(F.col("text").isNotNull(), whole_text())
@@ -77,8 +83,8 @@ def _first_occurrences(docs: DataFrame, max_edits: int, min_near_chars: int) ->
         .select(F.struct("doc", "line_no").alias("place"), _compared("line").alias("line"))
         .where(F.col("line") != "")
         .withColumn("length", F.length("line"))
-        .withColumn("width", _segment_width(length, max_edits))
-        .withColumn("narrower", _segment_width(length - max_edits, max_edits))
+        .withColumn("width", _segment_width(length, max_edits + 1))
+        .withColumn("narrower", _segment_width(length - max_edits, max_edits + 1))
     )
     # A line looks for lines that are no longer than itself; they have one of these two widths.
     own, shorter = (_probe_keys(F.col(width), max_edits) for width in ("width", "narrower"))
@@ -92,8 +98,8 @@ def _first_occurrences(docs: DataFrame, max_edits: int, min_near_chars: int) ->
     )
 
 
-def _segment_width(length: Column, max_edits: int) -> Column:
-    even = F.greatest(F.floor(length / (max_edits + 1)), F.lit(1))
+def _segment_width(length: Column, segments: int) -> Column:
+    even = F.greatest(F.floor(length / segments), F.lit(1))
     step = F.pow(2, F.greatest(F.length(F.bin(even)) - WIDTH_BITS, F.lit(0))).cast("long")
     return (even - even % step).cast("int")
 
@@ -142,11 +148,11 @@ def _slices_with_text(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return buckets.gather(placed, F.struct("place", "line"))
 
 
-def _near_repeats(slices: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(slices: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
     """The `place` of each line that is near an earlier line of one of its buckets.
 
     One such line is enough. So lines are first compared within their slice, which settles most of
-    a large group of near lines, and only the rest go on to the other slices.
+    a large group of near lines, and only the rest look through the other slices.
     """
     find = chunked(lambda: partial(_find_near, max_edits), "array<boolean>", LINES_PER_CHUNK)
 
@@ -162,10 +168,62 @@ def _near_repeats(slices: DataFrame, max_edits: int) -> DataFrame:
         return F.transform(members, lambda member: member.withField("seeks", F.lit(seeks)))
 
     settled = settle(near(slices, seeking("members", True)).distinct())
-    crowded = slices.where("slices > 1").select("key", "slice", "slices", F.inline("members"))
-    rest = buckets.gather(crowded.join(settled, "place", "left_anti"), F.struct("place", "line"))
+    crowded = slices.where("slices > 1").select(F.inline("members"))
+    if crowded.isEmpty():
+        return settled
+    described = {"number": F.monotonically_increasing_id(), "length": F.length("line")}
+    lines = settle(crowded.distinct().withColumns(described))
+    index = settle(_rarest_segments(lines.join(settled, "place", "left_anti"), lines, max_edits))
     together = F.sort_array(F.concat(seeking("visitors", True), seeking("hosts", False)))
-    return settled.union(near(buckets.meet(rest, slices, F.lit(0)), together))
+    return settled.union(near(_meetings(index, lines, max_edits, slice_rows), together))
+
+
+def _fine_keys(lines: DataFrame, max_edits: int, reach: int) -> DataFrame:
+    """By line `number`, each `key` that a fine segment of a line `reach` edits away can have."""
+
+    def keys(width: Column) -> Column:
+        def around(segment: Column) -> Column:
+            starts = (segment * width + shift + 1 for shift in range(-reach, reach + 1))
+            pieces = (F.substring("line", start, width) for start in starts)
+            return F.array(*(F.xxhash64(width, segment, piece) for piece in pieces))
+
+        last = ((F.col("length") + reach) / width).cast("int") - 1
+        return F.flatten(F.transform(F.sequence(F.lit(0), last), around))
+
+    lengths = (F.col("length") - reach, F.col("length") + reach)
+    widths = F.array(*(_segment_width(length, FINER * (max_edits + 1)) for length in lengths))
+    all_keys = F.array_distinct(F.flatten(F.transform(F.array_distinct(widths), keys)))
+    return lines.select("number", F.explode(all_keys).alias("key"))
+
+
+def _rarest_segments(seekers: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Index the `seekers` by those of their fine segments that the fewest `lines` have.
+
+    Any one more than there may be edits will do, since an edit changes only one segment.
+    """
+    uses = settle(_fine_keys(lines, max_edits, 0).groupBy("key").count().where("count > 1"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "key"))), 1, max_edits + 1)
+    return (
+        lookup(_fine_keys(seekers, max_edits, 0), uses, "key")
+        .groupBy("number")
+        .agg(rarest.alias("rarest"))
+        .select("number", F.explode("rarest.key").alias("key"))
+    )
+
+
+def _meetings(index: DataFrame, lines: DataFrame, max_edits: int, slice_rows: int) -> DataFrame:
+    """Slices of the indexed lines as `visitors`, and of the lines that probed them as `hosts`."""
+    sought = settle(index.groupBy("key").agg(F.count("*").alias("seekers")))
+    hits = settle(lookup(_fine_keys(lines, max_edits, max_edits), sought, "key", how="inner"))
+    # Every indexed line probes its own keys too.
+    sizes = settle(hits.groupBy("key", "seekers").count().where("count > 1"))
+
+    def sliced(entries: DataFrame, size: str) -> DataFrame:
+        counts = sizes.select("key", F.col(size).alias("count"))
+        placed = buckets.assign_slices(entries, counts, "number", slice_rows)
+        return buckets.gather(placed.join(lines, "number"), F.struct("place", "line"))
+
+    return buckets.meet(sliced(index, "seekers"), settle(sliced(hits, "count")), F.lit(0))
 
 
 def _find_near(max_edits: int, groups: pa.Array, seeks: pa.Array) -> pa.Array:
