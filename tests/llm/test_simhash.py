@@ -8,8 +8,14 @@ import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, with_clashing_columns, with_ids
 from tests.support.results import rows
+from tillhouse.frames import small_frame
 from tillhouse.llm import golay
-from tillhouse.llm.simhash import drop_near_duplicates, fuzzy_keys, near_duplicate_groups
+from tillhouse.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_links,
+    fuzzy_keys,
+    near_duplicate_groups,
+)
 
 
 def simhash(text: str | None) -> int:
@@ -64,6 +70,23 @@ def test_finds_the_groups_that_comparing_all_pairs_finds(spark, max_distance, sl
     assert len({group for *_, group in expected}) < len({bits for _, bits, _ in expected}) - 20
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
+def test_links_across_the_slices_of_crowded_buckets_lose_no_pair(spark, max_distance):
+    def connected(links):
+        groups = {value: frozenset([value]) for value in values}
+        for a, b in links:
+            groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
+        return set(groups.values())
+
+    random, bits = Random(5), [-(1 << 63), *(1 << bit for bit in range(0, 63, 3))]
+    values = {sum(random.sample(bits, random.randint(1, 6))) for _ in range(150)}
+    pairs = combinations(values, 2)
+    near = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    table = small_frame(spark, [(value,) for value in values], "fingerprint long")
+    links = fingerprint_links(table, max_distance, slice_rows=2).distinct()
+    assert connected(rows(links)) == connected(near)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(Random(4), 200_000)
     given_rows = [(None, "a b c"), (5, "A  b c"), (5, "A  b c"), (6, "a b c"), (None, "alone")]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import islice, product, repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ HASH_SEED = 42
 SEGMENTS = 3
 # With up to five differing bits, two of the three segments differ in at most two.
 MAX_DISTANCE = 5
+FINGERPRINTS_PER_TASK = 1 << 18
 
 
 def near_duplicate_groups(
@@ -114,13 +116,19 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, slice_rows:
     hashed = settle(
         docs.select(document_key().alias("doc"), fingerprint(shingle_words).alias("fingerprint"))
     )
-    links = _links(hashed.select("fingerprint").distinct(), max_distance, slice_rows)
+    # Spark would size these tasks for the fingerprints, and not for the many keys that each gets.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(hashed.count() / FINGERPRINTS_PER_TASK), cores)
+    distinct = hashed.select("fingerprint").distinct().repartition(tasks)
+    links = fingerprint_links(distinct, max_distance, slice_rows)
     groups = connected_groups(links).withColumnRenamed("node", "fingerprint")
     found = lookup(hashed, groups, "fingerprint")
     return settle(found.withColumn("group_id", F.coalesce("group_id", "fingerprint")))
 
 
-def _links(fingerprints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    """Links (`a`, `b`) that connect distinct `fingerprint` values just as all near pairs would."""
+
     @F.arrow_udf("array<long>")
     def keys_of(values: pa.Array) -> pa.Array:
         keys = fuzzy_keys(values.to_numpy(), max_distance)
@@ -131,10 +139,37 @@ def _links(fingerprints: DataFrame, max_distance: int, slice_rows: int) -> DataF
     sizes = entries.groupBy("key").count().where("count > 1")
     placed = buckets.assign_slices(entries, sizes, "fingerprint", slice_rows)
     slices = settle(buckets.gather(placed, F.col("fingerprint")))
-    across = buckets.meet(slices, slices, F.col("slice") + 1).select(F.concat("visitors", "hosts"))
     connect = chunked(lambda: partial(_connect, max_distance), "array<struct<a:long,b:long>>")
-    groups = slices.select("members").union(across)
-    return groups.select(connect("members").alias("links")).select(F.inline("links"))
+
+    def within(groups: DataFrame, members: Column) -> DataFrame:
+        return groups.select(connect(members).alias("links")).select(F.inline("links"))
+
+    crowded = slices.where("slices > 1")
+    if max_distance <= 2:
+        across = _links_by_midpoints(crowded, max_distance)
+    else:
+        met = buckets.meet(crowded, crowded, F.col("slice") + 1)
+        across = within(met, F.concat("visitors", "hosts"))
+    return within(slices, F.col("members")).union(across)
+
+
+def _links_by_midpoints(crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Connect the members of buckets that have several slices, without comparing the slices.
+
+    Two fingerprints within two bits have a midpoint, at most one bit from each. A fingerprint has
+    65 of those however crowded its buckets are, and no midpoint has more than 65 fingerprints.
+    """
+    flips = F.array(F.lit(0), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
+    nearest = F.min_by("b", F.struct(F.col("flip") != 0, "b"))
+    return (
+        crowded.select(F.explode("members").alias("b"))
+        .distinct()
+        .withColumn("flip", F.explode(flips))
+        .groupBy(F.expr("b ^ flip"))
+        .agg(nearest.alias("a"), F.collect_list("b").alias("around"))
+        .select("a", F.explode("around").alias("b"))
+        .where(F.expr("bit_count(a ^ b)").between(1, max_distance))
+    )
 
 
 def _connect(max_distance: int, groups: pa.Array) -> pa.Array:
