@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support.results import evaluate, rows
 from tillhouse.frames import small_frame
-from tillhouse.llm.top_k import BlockIndex, quantize, top_inner_products
+from tillhouse.llm.top_k import BlockIndex, quantize, shard_by_id, top_inner_products
 
 
 def vectors(spark, given):
@@ -43,6 +44,13 @@ def test_blocks_below_the_kth_score_are_skipped():
     assert index.blocks_scored <= 3
 
 
+def test_shards_are_even_ranges_of_ids_though_one_id_has_half_the_rows(spark):
+    given = [(n, [1]) for n in range(600)] + [(300, [n]) for n in range(600)]
+    shards = [shard for _, shard in rows(shard_by_id(vectors(spark, given), 6), "vec_id", "shard")]
+    assert shards == sorted(shards)
+    assert max(Counter(shards).values()) < 300
+
+
 def test_rows_that_take_no_part_and_fewer_rows_than_k(spark):
     given = [(1, [1, 2]), (2, [-3, 1]), (3, None), (4, [1, None]), (None, [9]), (5, [2**62])]
     table = vectors(spark, given)

@@ -1,6 +1,6 @@
 """Exact top-k inner-product search with block-max pruning (Mallia et al. 2024).
 
-The rows are dealt into shards, and each shard is cut into blocks of neighbouring ids. A block keeps
+A shard holds one range of ids, and each shard is cut into blocks of neighbouring ids. A block keeps
 its vectors, and the highest and lowest value of each term. Those bound what any of its rows can
 score. A query scores blocks in order of falling bound, and stops at the first whose bound is below
 its k-th score. The shards' results are then merged.
@@ -13,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import settle
@@ -57,22 +57,24 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = settle(_usable(queries)), settle(_usable(candidates))
+    queries = settle(_usable(queries))
     groups = max(ceil(queries.count() / shard_rows), 1)
+    queries = queries.withColumn("group", F.pmod(F.hash("vec_id", "vector"), groups))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    shards = max(ceil(candidates.count() / shard_rows), ceil(cores / groups))
+    ranges = max(ceil(candidates.count() / shard_rows), ceil(cores / groups))
+    candidates = shard_by_id(_usable(candidates), ranges)
+    shards = (candidates.agg(F.max("shard")).first()[0] or 0) + 1
 
-    def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), own_count).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    def tiled(rows: DataFrame, other: str, other_count: int) -> GroupedData:
+        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copied.repartition(shards * groups, "shard", "group").groupBy("shard", "group")
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(asking, shard, k, block_rows)
 
     found = (
-        tiled(queries, "group", groups, "shard", shards)
-        .cogroup(tiled(candidates, "shard", shards, "group", groups))
+        tiled(queries, "shard", shards)
+        .cogroup(tiled(candidates, "group", groups))
         .applyInArrow(search, "query_id long, vec_id long, score long, copies long")
     )
     each_copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k))))
@@ -84,6 +86,16 @@ def top_inner_products(
     )
 
 
+def shard_by_id(rows: DataFrame, ranges: int) -> DataFrame:
+    """Materialize `rows` with a `shard` from 0: one of about that many even ranges of `vec_id`.
+
+    Bounds are tight only if neighbouring ids stay together. An id with very many vectors is spread
+    over consecutive shards.
+    """
+    in_ranges = rows.repartitionByRange(ranges, "vec_id", F.xxhash64("vector"))
+    return settle(in_ranges.withColumn("shard", F.spark_partition_id()))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """The distinct rows that take part, with their number of `copies`."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
