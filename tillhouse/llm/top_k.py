@@ -61,9 +61,8 @@ def top_inner_products(
     groups = max(ceil(queries.count() / shard_rows), 1)
     queries = queries.withColumn("group", F.pmod(F.hash("vec_id", "vector"), groups))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    ranges = max(ceil(candidates.count() / shard_rows), ceil(cores / groups))
-    candidates = shard_by_id(_usable(candidates), ranges)
-    shards = (candidates.agg(F.max("shard")).first()[0] or 0) + 1
+    shards = max(ceil(candidates.count() / shard_rows), ceil(cores / groups))
+    candidates = shard_by_id(_usable(candidates), shards)
 
     def tiled(rows: DataFrame, other: str, other_count: int) -> GroupedData:
         copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
@@ -87,13 +86,13 @@ def top_inner_products(
 
 
 def shard_by_id(rows: DataFrame, ranges: int) -> DataFrame:
-    """Materialize `rows` with a `shard` from 0: one of about that many even ranges of `vec_id`.
+    """Materialize `rows` with a `shard` below `ranges`, each an even range of `vec_id`.
 
     Bounds are tight only if neighbouring ids stay together. An id with very many vectors is spread
     over consecutive shards.
     """
     in_ranges = rows.repartitionByRange(ranges, "vec_id", F.xxhash64("vector"))
-    return settle(in_ranges.withColumn("shard", F.spark_partition_id()))
+    return settle(in_ranges.withColumn("shard", F.spark_partition_id() % ranges))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
