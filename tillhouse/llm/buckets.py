@@ -19,7 +19,8 @@ def assign_slices(
 ) -> DataFrame:
     """Give the entries of the buckets in `sizes` (`key`, `count`) their `slice` out of `slices`."""
     slices = sizes.select("key", F.ceil(F.col("count") / slice_rows).alias("slices"))
-    placed = lookup(entries, slices, "key", how="inner")
+    # Spark's estimates ignore that a row explodes into many entries, and it would broadcast them.
+    placed = lookup(entries, slices.hint("merge"), "key", how="inner")
     return placed.withColumn("slice", F.pmod(F.xxhash64(identity), "slices"))
 
 
@@ -43,5 +44,7 @@ def meet(visitors: DataFrame, hosts: DataFrame, first_host: Column) -> DataFrame
         F.col("members").alias("visitors"),
     )
     hosts = hosts.select("key", "slice", F.col("members").alias("hosts"))
-    # Without the repartition, a broadcast of the hosts would leave a whole bucket to one task.
-    return visits.repartition("key", "slice").join(hosts, ["key", "slice"]).drop("key", "slice")
+    # A broadcast of the hosts would leave a whole bucket to one task, and the visits are many more
+    # than Spark estimates.
+    met = visits.repartition("key", "slice").join(hosts.hint("merge"), ["key", "slice"])
+    return met.drop("key", "slice")
