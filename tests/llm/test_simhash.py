@@ -7,7 +7,7 @@ import regex
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, with_clashing_columns, with_ids
-from tests.support.results import rows
+from tests.support.results import final_plan, rows
 from tillhouse.frames import small_frame
 from tillhouse.llm import golay
 from tillhouse.llm.simhash import (
@@ -99,3 +99,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_the_lowest_ids_of_all_groups_are_not_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, ["a b c", "d e f", "a b c"]))
+    assert sorted(row.component_id for row in groups.collect()) == [0, 0, 1]
+    assert "Broadcast" not in final_plan(groups)

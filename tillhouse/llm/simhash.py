@@ -46,7 +46,8 @@ def near_duplicate_groups(
     """
     grouped = _grouped(docs, shingle_words, max_distance, slice_rows)
     lowest = grouped.groupBy("group_id").agg(F.min("doc.id").alias("component_id"))
-    found = lookup(grouped.withColumn("doc_id", F.col("doc.id")), lowest, "group_id")
+    # There are nearly as many groups as documents, too many to pass through a broadcast.
+    found = lookup(grouped.withColumn("doc_id", F.col("doc.id")), lowest.hint("merge"), "group_id")
     return found.select("doc_id", "fingerprint", "component_id")
 
 
