@@ -29,6 +29,25 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """For each shuffle that is planned for a frame, the columns that go through it."""
+    found, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        if step.nodeName() == "Exchange":
+            found.append(set(step.schema().fieldNames()))
+        children = step.children()
+        steps += [children.apply(number) for number in range(children.size())]
+    return found
+
+
+def codecs(frame: DataFrame) -> set[str]:
+    """The compression codecs of the Parquet files that a frame reads."""
+    return {file.split(".")[-2] for file in frame.inputFiles()}
+
+
 def assert_columns(result: DataFrame, query: str) -> None:
     """The names, order and types of the columns are those that the documentation promises."""
     listing = (Path(__file__).parents[2] / "docs" / "columns.md").read_text("utf-8")
