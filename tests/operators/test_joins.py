@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.results import final_plan, rows
 from tillhouse.frames import small_frame
-from tillhouse.operators.joins import lookup
+from tillhouse.operators import joins
+from tillhouse.operators.joins import lookup, sieve
 
 
 def test_null_keys_match_only_if_asked(spark):
@@ -39,3 +41,14 @@ def test_a_hot_key_is_split_even_when_the_table_is_an_aggregate(spark, configure
     assert "skew=true" in final_plan(per_task)
     assert len(found) == 60_000
     assert found["task"].value_counts().max() < 6_000
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 400), (joins.SIEVE_WORDS, 12)])
+def test_a_sieve_of_any_size_loses_no_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    ids = [(None,), *zip(range(-500, 500))]
+    wanted = small_frame(spark, ids[::100] * 2, "id int")
+    candidates, others = sieve(small_frame(spark, ids, "id bigint"), wanted, ["id"])
+    assert set(ids[::100]) <= set(rows(candidates))
+    assert candidates.count() <= most
+    assert rows(candidates.union(others)) == ids

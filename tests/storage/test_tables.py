@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from tests.support.results import final_plan, rows
+from tests.support.results import codecs, final_plan, rows
 from tillhouse import TableStore
 from tillhouse.frames import small_frame
 from tillhouse.storage.blocks import MAX_BLOCKS, Blocks
@@ -122,3 +122,15 @@ def test_tables_can_be_queried_by_name(store):
     store.write("visitors", frame(store, (1, "x"), (2, "y")))
     store.create_views()
     assert rows(store.spark.sql("SELECT max(name) FROM visitors")) == [("y",)]
+
+
+@pytest.mark.parametrize("blocks", [None, Blocks("id", width=10)], ids=["whole", "in blocks"])
+def test_a_few_rows_are_picked_and_amended_among_many(store, blocks):
+    with store.update() as update:
+        update.create("a", SCHEMA, blocks)
+        update.append("a", frame(store, (None, "old"), *((n, "old") for n in [*range(30), 3])))
+        update.amend("a", frame(store, (3, "new"), (25, "new")), "id")
+    expected = [(n, "new" if n in (3, 25) else "old") for n in (None, *range(30))]
+    assert rows(store.read("a")) == expected
+    assert rows(store.pick("a", store.spark.range(3, 99, 20))) == [(3, "new"), (23, "old")]
+    assert codecs(store.read("a")) == {"zstd"}
