@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support.results import rows
+from tests.support.results import rows, shuffled_columns
 from tillhouse.frames import small_frame
+from tillhouse.operators import deliveries
 from tillhouse.operators.deliveries import changes_only, earliest, latest, once, with_batch_span
 
 
@@ -28,3 +29,10 @@ def test_a_change_is_to_or_from_null_but_not_between_nulls(sent):
 def test_a_delivery_stands_until_the_next(sent):
     spans = with_batch_span(once(sent, "id"), "id").where("id = 1")
     assert rows(spans, "from_batch", "until_batch") == [(0, 1), (1, 2), (2, 3), (3, 5), (5, None)]
+
+
+def test_repeats_are_split_off_without_shuffling_values(sent):
+    repeats, single = deliveries.split_off_repeats(sent, "id", "batch_no")
+    assert rows(repeats) == [(1, 2, "a")] * 2
+    assert rows(repeats.union(single)) == rows(sent)
+    assert not any("city" in columns for columns in shuffled_columns(single))

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
+from tillhouse.operators.joins import sieve
 
 
-def once(rows: DataFrame, key: str) -> DataFrame:
-    """One row per `key` and batch. Rows equal in both are copies, so any of them will do."""
-    return rows.dropDuplicates([key, "batch_no"])
+def once(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key and batch. Rows equal in both are copies, so any of them will do."""
+    return rows.dropDuplicates([*keys, "batch_no"])
+
+
+def split_off_repeats(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may occur again, and the others. Only the keys are shuffled."""
+    return sieve(rows, rows.groupBy(*keys).count().where("count > 1"), keys)
 
 
 def latest(rows: DataFrame, *keys: str, by: str = "batch_no") -> DataFrame:

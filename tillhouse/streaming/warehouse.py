@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import for_each
+from tillhouse.operators.deliveries import split_off_repeats
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.facts import changelog
 from tillhouse.plans.options import LoadOptions
@@ -84,8 +85,9 @@ def _receive(update: Update, arrived: DataFrame) -> None:
     def add(table: str) -> set[int]:
         sent = arrived.where((F.col("source") == table) & (F.col("batch_no") >= first))
         known = update.read(_INBOX[table], ids=sent.select("batch_no"))
-        unseen = sent.dropDuplicates(_KEYS[table]).join(known, _KEYS[table], "left_anti")
-        added = update.append(_INBOX[table], unseen)
+        repeats, single = split_off_repeats(sent, *_KEYS[table])
+        distinct = single.unionByName(repeats.dropDuplicates(_KEYS[table]))
+        added = update.append(_INBOX[table], distinct.join(known, _KEYS[table], "left_anti"))
         return {batch_no for (batch_no,) in added.select("batch_no").distinct().collect()}
 
     grown = set().union(*for_each(update.spark, [table for table, _ in tally], add))
