@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.results import rows
 from tillhouse.frames import small_frame
+from tillhouse.operators import numbering
 from tillhouse.operators.numbering import assign_keys, id_block, rank_descending
 
 
@@ -50,3 +51,20 @@ def test_ranks_agree_with_counting_greater_amounts(spark):
     assert len(ranked) == len(sales)
     for region, net, place in ranked:
         assert place == 1 + sum(other == region and amount > net for other, amount in sales)
+
+
+def test_gathered_rows_get_tasks_by_their_number_and_the_same_keys(spark, configure, monkeypatch):
+    def gathered():
+        order = {"spread_by": "id", "order_by": ["id"], "gather_by": F.col("part")}
+        found = assign_keys(frame, "sk", **order).withColumn("task", F.spark_partition_id())
+        found = found.toPandas().sort_values("sk")
+        assert found["sk"].tolist() == list(range(1, 3001))
+        return found["id"].tolist(), found.groupby(["part", "batch_no"])["task"].nunique()
+
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    frame = lines(spark, 3000).withColumn("part", F.pmod("id", F.lit(2)))
+    ids, tasks = gathered()
+    monkeypatch.setattr(numbering, "ROWS_PER_BUCKET", 20)
+    ids_when_split, tasks_when_split = gathered()
+    assert ids == ids_when_split
+    assert tasks.max() == 1 and tasks_when_split.min() > 5

@@ -16,6 +16,7 @@ from tillhouse.operators.joins import lookup
 
 MAX_BUCKET_BITS = 16
 ID_BLOCK_BITS = 10
+ROWS_PER_BUCKET = 1 << 18
 
 # Ranked amounts are cut into bands of about 2% each; a decimal(38,2) spans under 8,000 of them.
 BANDS_PER_DOUBLING = 32
@@ -34,19 +35,26 @@ def assign_keys(
     order_by: Sequence[str],
     batch: str = "batch_no",
     after: Column | int = 0,
+    gather_by: Column | None = None,
 ) -> DataFrame:
     """Add `key`, which counts from `after` + 1 without gaps, the rows of lower batches first.
 
     `order_by` must tell the rows of a batch apart, and no value of `spread_by` may have many of
     them. Keys follow from these values alone, so neither a retried task nor another file layout or
     cluster size changes them. `rows` is read twice and should be cheap to compute.
+
+    `gather_by` is a number with a bounded range, such as a table's partition. The rows of each of
+    its values are numbered together, and come out in no more tasks than their number calls for.
     """
     # There are a few buckets per shuffle partition. As they are the leading bits of the hash that
     # rows are ordered by, their number has no effect on the keys.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(partitions.bit_length() + 2, MAX_BUCKET_BITS)
     spread = F.xxhash64(spread_by)
-    placed = rows.withColumn("_bucket", F.shiftright(spread, 64 - bits))
+    if gather_by is None:
+        placed = rows.withColumn("_bucket", F.shiftright(spread, 64 - bits))
+    else:
+        placed = _in_buckets_by_size(rows.withColumn("_group", gather_by), spread, batch)
 
     sizes = placed.groupBy("_bucket", batch).count()
     rows_before = F.sum("count").over(Window.orderBy(batch, "_bucket")) - F.col("count")
@@ -60,6 +68,19 @@ def assign_keys(
     )
 
 
+def _in_buckets_by_size(rows: DataFrame, spread: Column, batch: str) -> DataFrame:
+    """Replace `_group` by a `_bucket` that rises with the group, and within it with `spread`."""
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_BUCKET), F.lit(1 << MAX_BUCKET_BITS))
+    counts = rows.groupBy("_group", batch).agg(needed.alias("_buckets"))
+    leading = F.shiftright(spread, 64 - MAX_BUCKET_BITS) + (1 << MAX_BUCKET_BITS - 1)
+    first = F.shiftleft(F.col("_group").cast("bigint"), MAX_BUCKET_BITS)
+    return (
+        lookup(rows, F.broadcast(counts), ["_group", batch], nulls_match=True)
+        .withColumn("_bucket", first + F.shiftright(leading * F.col("_buckets"), MAX_BUCKET_BITS))
+        .drop("_group", "_buckets")
+    )
+
+
 def last_key(stored: DataFrame, key: str) -> int:
     """The highest key given out so far, or 0."""
     (highest,) = stored.agg(F.max(key)).first()

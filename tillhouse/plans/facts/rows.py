@@ -15,6 +15,7 @@ from tillhouse.plans.dimensions import dictionaries
 from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, Dimension
 from tillhouse.plans.facts.deliveries import TICKET_IN_BATCH
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.storage.scratch import materialize
 
 # The measures of a sale, in the order in which they are hashed.
 MEASURES = (
@@ -48,6 +49,17 @@ def with_measures(lines: DataFrame) -> DataFrame:
     return lines.withColumns(measures).drop(*_LINE_VALUES)
 
 
+def with_gross_amount(sales: DataFrame) -> DataFrame:
+    """Derive `monto_bruto` again, so that the steps before needn't carry it."""
+    return sales.withColumn("monto_bruto", extended_amount("cantidad_vendida", "precio_unitario"))
+
+
+def materialize_sales(sales: DataFrame) -> DataFrame:
+    """Materialize fact rows in as little room as they need."""
+    stored = materialize(sales.drop("monto_bruto"), dense=True)
+    return with_gross_amount(stored).select(sales.columns)
+
+
 def with_row_hash(sales: DataFrame) -> DataFrame:
     """Add the hash that says whether a sale has changed: of its values, not of their spelling.
 

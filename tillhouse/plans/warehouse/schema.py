@@ -31,7 +31,8 @@ STAR_TABLES = {
     FACT: FACT_SCHEMA,
 }
 LOG_TABLES = {changelog.CHANGELOG: changelog.SCHEMA, audit.RUN_LOG: audit.SCHEMA}
-_BLOCKS = {FACT: Blocks("nro_ticket"), **{d.table: Blocks(d.surrogate_key) for d in DIMENSIONS}}
+FACT_BLOCKS = Blocks("nro_ticket")
+_BLOCKS = {FACT: FACT_BLOCKS, **{d.table: Blocks(d.surrogate_key) for d in DIMENSIONS}}
 
 # What the first half of an incremental run changes for good.
 MASTER_TABLES = (

@@ -21,9 +21,9 @@ from tillhouse.plans.dimensions.model import (
 )
 from tillhouse.plans.facts.changelog import CHANGELOG
 from tillhouse.plans.facts.replay import VERSION_KEY
-from tillhouse.plans.facts.rows import MEASURES, versions_by_id, with_row_hash
+from tillhouse.plans.facts.rows import MEASURES, versions_by_id, with_gross_amount, with_row_hash
 from tillhouse.plans.warehouse.audit import RUN_LOG, SUCCESS
-from tillhouse.plans.warehouse.schema import FACT
+from tillhouse.plans.warehouse.schema import FACT, FACT_BLOCKS
 from tillhouse.sources.staging import INITIAL_BATCH
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Tables, TableStore, Update
@@ -45,8 +45,10 @@ def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
         spread_by=id_block("order_detail_id"),
         order_by=["order_detail_id"],
         after=last_key,
+        gather_by=FACT_BLOCKS.number,
     )
-    update.append(FACT, with_row_hash(keyed.withColumnRenamed("batch_no", "inserted_batch")))
+    whole = with_row_hash(with_gross_amount(keyed))
+    update.append(FACT, whole.withColumnRenamed("batch_no", "inserted_batch"), gathered=True)
 
 
 def without_resolved_ids(sales: DataFrame) -> DataFrame:
