@@ -116,7 +116,8 @@ class Cleaning:
         if self._store_all:
             self._written[name] = self._start(lambda: self._update.replace(name, plan()))
         else:
-            self._written[name] = self._start(lambda: materialize(plan()))
+            dense = name == ORDER_DETAILS.clean_table
+            self._written[name] = self._start(lambda: materialize(plan(), dense=dense))
             self._start(store_last_batch)
 
     def _write_clean(self, entity: Entity, plan: Callable[[], DataFrame]) -> None:

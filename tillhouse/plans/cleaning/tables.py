@@ -173,7 +173,7 @@ def order_details(staging: Staging, units: DataFrame | None = None) -> DataFrame
 
     What is sold by weight is told by each batch's own products, or else by a catalog of `units`.
     """
-    lines = staging.valid(ORDER_DETAILS)
+    lines = staging.valid_in_place(ORDER_DETAILS)
     if units is None:
         lines = with_sold_quantity(staging, lines)
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import empty_frame, small_frame
 from tillhouse.operators import deliveries
 from tillhouse.operators.validation import checked
+from tillhouse.sources.csv_text import evaluated_once
 from tillhouse.sources.entities import ENTITIES, Entity
 from tillhouse.sources.lookups import NAME_DICTIONARY_SCHEMA, builtin_name_dictionary
 from tillhouse.storage.files import Folder
@@ -156,6 +157,13 @@ class Staging:
         # Filtering last keeps the optimizer from parsing each value a second time for the filter.
         return _valid(deliveries.once(self.checked(entity).drop("sent"), entity.id))
 
+    def valid_in_place(self, entity: Entity) -> DataFrame:
+        """What `valid` gives, in more scans but shuffling only the rows that may have a copy."""
+        parts = deliveries.split_off_repeats(self.raw(entity), entity.id, "batch_no")
+        repeats, single = (checked(rows, entity).drop("sent") for rows in parts)
+        single = single.withColumn("valid", evaluated_once(F.col("valid")))
+        return _valid(single.unionByName(deliveries.once(repeats, entity.id)))
+
     def latest(self, entity: Entity) -> DataFrame:
         """Each id's newest row, typed, with `valid`."""
         return deliveries.latest(self.checked(entity).drop("sent"), entity.id)
