@@ -44,7 +44,7 @@ def repair_unknown_members(store: TableStore, run_ts: datetime) -> audit.Outcome
         new_values = {key: F.col("target")[key] for key in star.SURROGATE_KEYS}
         repaired = moving.withColumns({**new_values, "last_updated": now})
         held = conflicts.select("sk_venta", "nro_ticket", "order_detail_id", "present", "target")
-        start(update.upsert, FACT, star.without_resolved_ids(repaired), "sk_venta")
+        start(update.amend, FACT, star.without_resolved_ids(repaired), "sk_venta")
         start(update.replace, REPAIR_CONFLICTS, held.withColumn("rejection_time", now))
         start(changelog.append, update, _log_entries(moving, batch), now, audit.REPAIR_JOB)
 
@@ -84,7 +84,7 @@ def _judged(store: TableStore, movers: DataFrame) -> DataFrame:
     """Add `conflict`: whether a row of the ticket with other present keys has the same target."""
     keys = F.struct(*star.SURROGATE_KEYS)
     staying = (
-        store.read(FACT, ids=movers.select("nro_ticket"))
+        store.pick(FACT, movers.select("nro_ticket"))
         .join(movers, "sk_venta", "left_anti")
         .select("nro_ticket", keys.alias("present"), keys.alias("target"))
     )
