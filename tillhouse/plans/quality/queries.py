@@ -7,10 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import for_each
 from tillhouse.functions.measures import total
 from tillhouse.functions.parsing import missing
 from tillhouse.operators.deliveries import once
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.numbering import id_block
 from tillhouse.sources.entities import (
     BATCHED,
     CUSTOMERS,
@@ -44,6 +46,8 @@ FOREIGN_IDS = {
 
 HEADER_TOLERANCE = Decimal("0.01")
 
+IDS_PER_TASK = 1 << 19
+
 
 def batch_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entities each batch delivered, with how many rows, and whether it has sales to load."""
@@ -140,26 +144,44 @@ def source_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and relation, the rows whose parent id is null, comes only later, or never does."""
     staging = Staging.from_folder(spark, data_dir)
+    sizes = dict(for_each(spark, BATCHED, lambda entity: (entity, staging.raw(entity).count())))
+
+    # Ids compress so well that tasks sized by bytes would each aggregate many millions of them.
+    def tasks_for(rows: int) -> int:
+        return rows // IDS_PER_TASK + 1
 
     def references(entity: Entity) -> DataFrame:
-        rows = once(staging.raw(entity), entity.id)
-        links = rows.unpivot("batch_no", FOREIGN_IDS[entity], "id_column", "parent_id")
-        return links.withColumn("relation", F.concat(F.lit(f"{entity.name}."), "id_column"))
+        """Counted within shares of the rows, so that a hot id is one row per share."""
+        names = FOREIGN_IDS[entity]
+        tasks = tasks_for(sizes[entity] * len(names))
+        share = F.pmod(F.xxhash64(id_block(entity.id)), F.lit(tasks)).cast("int")
+        links = F.explode(F.map_from_arrays(F.lit(list(names)), F.array(*names)))
+        shared_out = staging.raw(entity).withColumn("share", share).repartitionById(tasks, "share")
+        return (
+            once(shared_out, entity.id, "share")
+            .select("share", "batch_no", links.alias("id_column", "parent_id"))
+            .groupBy("share", "batch_no", *key)
+            .count()
+            .withColumn("relation", F.concat(F.lit(f"{entity.name}."), "id_column"))
+        )
 
-    referenced = {name for names in FOREIGN_IDS.values() for name in names}
+    key = ["parent_id", "id_column"]
+    referenced = [e for e in BATCHED if any(e.id in names for names in FOREIGN_IDS.values())]
+    ids = sum(sizes[e] * (len(FOREIGN_IDS.get(e, ())) + (e in referenced)) for e in BATCHED)
     parents = (
         union_all(
             staging.raw(entity).unpivot("batch_no", entity.id, "id_column", "parent_id")
-            for entity in BATCHED
-            if entity.id in referenced
+            for entity in referenced
         )
-        .groupBy("parent_id", "id_column")
+        .repartition(tasks_for(ids), *key)
+        .groupBy(key)
         .agg(F.min("batch_no").alias("known_from"))
     )
     children = (
         union_all(map(references, FOREIGN_IDS))
-        .groupBy("parent_id", "id_column", "batch_no", "relation")
-        .count()
+        .repartition(tasks_for(ids), *key)
+        .groupBy(*key, "batch_no", "relation")
+        .agg(F.sum("count").alias("count"))
     )
 
     def rows_where(condition: Column) -> Column:
@@ -167,7 +189,7 @@ def source_relation_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dangling = F.isnotnull("parent_id") & F.isnull("known_from")
     return (
-        lookup(children, parents, ["parent_id", "id_column"])
+        children.join(parents.hint("merge"), key, "left")
         .groupBy("batch_no", "relation")
         .agg(
             F.sum("count").alias("child_rows"),
