@@ -81,7 +81,7 @@ def last_id(store: Tables) -> int:
 
 def append(update: Update, new_entries: DataFrame, run_ts: Column, job: str) -> DataFrame:
     """Add entries to the stored log under the next free ids, and return them as read back."""
-    new_entries = materialize(new_entries)
+    new_entries = materialize(new_entries, dense=True)
     numbered = assign_keys(
         new_entries,
         "id_cambio",
