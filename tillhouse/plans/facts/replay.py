@@ -20,6 +20,7 @@ from tillhouse.plans.facts import changes
 from tillhouse.plans.facts.rows import (
     as_was_in_list,
     in_fact_columns,
+    materialize_sales,
     version_lists,
     versions_by_id,
     with_headers,
@@ -84,7 +85,8 @@ def master_data(staging: Staging) -> MasterData:
 def incoming(staging: Staging, master: MasterData) -> DataFrame:
     """The fact rows that the batches of `staging` bring."""
     orders = changes.flag_resent(tables.orders(staging, master.survivor_ids))
-    sales = with_headers(orders, staging.valid(ORDER_DETAILS).drop("gross_amount"), master.by_id)
+    lines = staging.valid_in_place(ORDER_DETAILS).drop("gross_amount")
+    sales = with_headers(orders, lines, master.by_id)
     sales = tables.with_sold_quantity(staging, sales, master.products)
     sold = sales.drop("quantity").withColumnRenamed("sold_quantity", "quantity")
     return in_fact_columns(staging, as_was_in_list(sold, PRODUCT))
@@ -115,7 +117,8 @@ def final_fact(staging: Staging) -> DataFrame:
 
 
 def _materialized(sales: DataFrame) -> DataFrame:
-    return materialize(sales.drop("order_date", *(dimension.entity.id for dimension in DIMENSIONS)))
+    source_ids = (dimension.entity.id for dimension in DIMENSIONS)
+    return materialize_sales(sales.drop("order_date", *source_ids))
 
 
 def _without_settled_tickets(staging: Staging) -> Staging:
