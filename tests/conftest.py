@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import dirty
 from tests.support.deliveries import write_tables
-from tests.support.results import final_plan
+from tests.support.results import final_plan, shuffled_columns
 from tillhouse import TableStore, build_session
 
 
@@ -65,6 +65,19 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[set[str]]:
+    """The `shuffled_columns` of all frames that are written during the test."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        found.extend(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return found
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings for the length of one test."""

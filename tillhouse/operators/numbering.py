@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 
 MAX_BUCKET_BITS = 16
 ID_BLOCK_BITS = 10
@@ -56,9 +57,7 @@ def assign_keys(
     else:
         placed = _in_buckets_by_size(rows.withColumn("_group", gather_by), spread, batch)
 
-    sizes = placed.groupBy("_bucket", batch).count()
-    rows_before = F.sum("count").over(Window.orderBy(batch, "_bucket")) - F.col("count")
-    starts = sizes.select("_bucket", batch, (rows_before + after).alias("_start"))
+    starts = _starts(placed, "_bucket", batch, after)
     position = F.row_number().over(Window.partitionBy("_bucket", batch).orderBy(spread, *order_by))
     return (
         placed.withColumn("_position", position)
@@ -68,6 +67,32 @@ def assign_keys(
     )
 
 
+def position_among(counted: Column, bucket: str, order_by: Sequence[str]) -> Column:
+    """The place, from 1, of each `counted` row in its `bucket` and batch; null for other rows."""
+    in_order = Window.partitionBy(bucket, "batch_no").orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.when(counted, F.count_if(counted).over(so_far))
+
+
+def keys_from_positions(
+    rows: DataFrame, key: str, *, bucket: str, position: str, after: int
+) -> DataFrame:
+    """Keys like those of `assign_keys`, for materialized rows that have their `position_among`.
+
+    Only the sizes of the buckets are shuffled.
+    """
+    starts = materialize(_starts(rows, bucket, "batch_no", after))
+    placed = rows.join(starts, [bucket, "batch_no"], "left")
+    return placed.withColumn(key, F.col("_start") + F.col(position)).drop("_start")
+
+
+def _starts(rows: DataFrame, bucket: str, batch: str, after: Column | int) -> DataFrame:
+    """Per bucket and batch, the key before its first as `_start`."""
+    sizes = rows.groupBy(bucket, batch).count()
+    rows_before = F.sum("count").over(Window.orderBy(batch, bucket)) - F.col("count")
+    return sizes.select(bucket, batch, (rows_before + after).alias("_start"))
+
+
 def _in_buckets_by_size(rows: DataFrame, spread: Column, batch: str) -> DataFrame:
     """Replace `_group` by a `_bucket` that rises with the group, and within it with `spread`."""
     needed = F.least(F.ceil(F.count("*") / ROWS_PER_BUCKET), F.lit(1 << MAX_BUCKET_BITS))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.measures import row_hash, total
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.numbering import assign_keys, id_block
+from tillhouse.operators.numbering import assign_keys, id_block, keys_from_positions, position_among
 from tillhouse.plans.facts import changes
 from tillhouse.plans.facts.rows import MEASURES
 from tillhouse.sources.staging import INITIAL_BATCH
+from tillhouse.storage.blocks import LANE
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Tables, Update
 
@@ -26,11 +27,20 @@ INSERT = "INSERT"
 UPDATE = "UPDATE"
 DELETE = "DELETE"
 
+_POSITION = "entry_position"
+# Notes belong to no incoming row, and are numbered in a lane of their own.
+_NOTES_LANE = -1
+
 
 def entries(classified: DataFrame, absent_tickets: DataFrame) -> DataFrame:
     """One entry per new ticket, new line and updated line, and a note on each absent ticket."""
     incoming = classified.where(F.col("batch_no") > INITIAL_BATCH)
-    notes = absent_tickets.coalesce(1).withColumns(
+    tickets = _new_tickets(_first_lines(incoming))
+    return union_all([tickets, _single_lines(incoming), _notes(absent_tickets)])
+
+
+def _notes(absent_tickets: DataFrame) -> DataFrame:
+    return absent_tickets.coalesce(1).withColumns(
         {
             "tipo_cambio": F.lit(DELETE),
             "line_count": F.lit(0),
@@ -38,26 +48,37 @@ def entries(classified: DataFrame, absent_tickets: DataFrame) -> DataFrame:
             "detalle": F.lit("Ticket guardado que no figura en este lote"),
         }
     )
-    return union_all([_new_tickets(incoming), _single_lines(incoming), notes])
 
 
-def _new_tickets(incoming: DataFrame) -> DataFrame:
+def _first_lines(incoming: DataFrame) -> DataFrame:
     first_line = (F.min_by(name, "order_detail_id") for name in MEASURES)
     return (
         incoming.where(F.col("action") == changes.NEW_TICKET)
         .groupBy("nro_ticket", "batch_no")
         .agg(
             F.min("order_detail_id").alias("order_detail_id"),
-            F.lit(INSERT).alias("tipo_cambio"),
-            row_hash(*first_line).alias("hash_nuevo"),
+            row_hash(*first_line).alias("row_hash"),
             F.count("*").alias("line_count"),
             total("monto_neto").alias("net_change"),
         )
-        .withColumn("detalle", F.concat(F.lit("Insertadas "), "line_count", F.lit(" líneas")))
     )
 
 
-def _single_lines(incoming: DataFrame) -> DataFrame:
+def _new_tickets(first_lines: DataFrame, *carried: str) -> DataFrame:
+    return first_lines.select(
+        "nro_ticket",
+        "batch_no",
+        "order_detail_id",
+        F.lit(INSERT).alias("tipo_cambio"),
+        F.col("row_hash").alias("hash_nuevo"),
+        "line_count",
+        "net_change",
+        F.concat(F.lit("Insertadas "), "line_count", F.lit(" líneas")).alias("detalle"),
+        *carried,
+    )
+
+
+def _single_lines(incoming: DataFrame, *carried: str) -> DataFrame:
     updated = F.col("action") == changes.UPDATE
     corrected = F.concat(F.lit("Línea corregida; neto anterior "), "neto_anterior")
     detail = F.when(updated, corrected).otherwise("Nueva línea agregada a ticket existente")
@@ -71,6 +92,7 @@ def _single_lines(incoming: DataFrame) -> DataFrame:
         F.lit(1).alias("line_count"),
         (F.col("monto_neto") - F.zeroifnull("neto_anterior")).alias("net_change"),
         detail.alias("detalle"),
+        *carried,
     )
 
 
@@ -89,6 +111,49 @@ def append(update: Update, new_entries: DataFrame, run_ts: Column, job: str) ->
         order_by=["nro_ticket", "order_detail_id", "detalle"],
         after=last_id(update.store),
     )
+    return _store(update, new_entries, numbered, run_ts, job)
+
+
+def with_ticket_totals(sales: DataFrame) -> DataFrame:
+    """Give the first line of each ticket and batch their totals. The sales are in lanes."""
+    ticket = Window.partitionBy(LANE, "nro_ticket", "batch_no")
+    is_first = F.col("order_detail_id") == F.min("order_detail_id").over(ticket)
+    totals = {"line_count": F.count("*"), "net_change": F.sum("monto_neto")}
+    return sales.withColumns({n: F.when(is_first, each.over(ticket)) for n, each in totals.items()})
+
+
+def with_positions(classified: DataFrame) -> DataFrame:
+    """Give each classified row `with_ticket_totals` that makes an entry its place in its lane."""
+    action = F.col("action")
+    opens_ticket = (action == changes.NEW_TICKET) & F.isnotnull("line_count")
+    logged = opens_ticket | action.isin(changes.NEW_LINE, changes.UPDATE)
+    incoming = F.col("batch_no") > INITIAL_BATCH
+    position = position_among(incoming & logged, LANE, ["nro_ticket", "order_detail_id"])
+    return classified.withColumn(_POSITION, position)
+
+
+def append_in_lanes(
+    update: Update, classified: DataFrame, absent_tickets: DataFrame, run_ts: Column, job: str
+) -> DataFrame:
+    """`append` the `entries` of materialized rows `with_positions`, without shuffling them."""
+    logged, place = classified.dropna(subset=_POSITION), (LANE, _POSITION)
+    notes = _notes(absent_tickets).withColumn(LANE, F.lit(_NOTES_LANE))
+    new_entries = union_all(
+        [
+            _new_tickets(logged.where(F.col("action") == changes.NEW_TICKET), *place),
+            _single_lines(logged, *place),
+            notes.withColumn(_POSITION, position_among(F.lit(True), LANE, ["nro_ticket"])),
+        ]
+    )
+    numbered = keys_from_positions(
+        new_entries, "id_cambio", bucket=LANE, position=_POSITION, after=last_id(update.store)
+    )
+    return _store(update, new_entries, numbered, run_ts, job)
+
+
+def _store(
+    update: Update, new_entries: DataFrame, numbered: DataFrame, run_ts: Column, job: str
+) -> DataFrame:
     signed = numbered.withColumns({"fecha_cambio": run_ts, "ejecucion_etl": F.lit(job)})
     with side_by_side(update.spark) as start:
         added = start(new_entries.count)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_key
 from tillhouse.functions.measures import extended_amount, row_hash
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.dimensions import dictionaries
-from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, Dimension
+from tillhouse.plans.dimensions.model import CUSTOMER, PRODUCT, STORE, UNKNOWN_KEY, Dimension
 from tillhouse.plans.facts.deliveries import TICKET_IN_BATCH
 from tillhouse.sources.staging import INITIAL_BATCH, Staging
+from tillhouse.storage.blocks import LANE, Blocks
 from tillhouse.storage.scratch import materialize
 
 # The measures of a sale, in the order in which they are hashed.
@@ -26,6 +27,8 @@ MEASURES = (
     "monto_neto",
 )
 
+FACT_BLOCKS = Blocks("nro_ticket")
+
 _LINE_VALUES = ("quantity", "unit_price", "discount_pct", "discount_amount", "net_amount")
 _VALIDITY = (
     "from_batch",
@@ -122,31 +125,103 @@ def as_was_in_list(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return picked.withColumnRenamed("version", dimension.version_column)
 
 
+def _known_to_batch(version: Callable[[str], Column]) -> Column:
+    batch = F.col("batch_no")
+    keyed = (version("from_batch") <= batch) & ~(version("until_batch") <= batch).eqNullSafe(True)
+    return keyed & (version("opened_batch") <= batch)
+
+
 def _applies_to_sale(version: Callable[[str], Column] = F.col) -> Column:
     batch, day = F.col("batch_no"), F.col("order_date")
-    keyed = (version("from_batch") <= batch) & ~(version("until_batch") <= batch).eqNullSafe(True)
     still_open = F.isnull(version("closed_batch")) | (version("closed_batch") > batch)
     covers_day = (version("fecha_inicio") <= day) & (still_open | (day < version("fecha_fin")))
     # The initial batch has no history to go by: its sales take the only version there is.
-    return keyed & (version("opened_batch") <= batch) & ((batch == INITIAL_BATCH) | covers_day)
+    return _known_to_batch(version) & ((batch == INITIAL_BATCH) | covers_day)
 
 
 def fact_rows(
-    staging: Staging, orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]
+    staging: Staging,
+    orders: DataFrame,
+    lines: DataFrame,
+    by_id: Mapping[Dimension, DataFrame],
+    count: int,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per clean line whose batch has its clean order, with source ids and versions."""
-    sales = as_was(with_headers(orders, lines, by_id), PRODUCT, by_id[PRODUCT])
-    return in_fact_columns(staging, sales)
+    """One row per clean line whose batch has its clean order, with source ids and surrogate keys.
+
+    Lines meet their products first and their orders last, so they come out in the fact's lanes and
+    needn't move again. The fact rows `beside` them, of another batch, share that shuffle, which is
+    sized for `count` rows in all.
+    """
+    ticket = ("nro_ticket", "batch_no")
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*ticket, F.struct(*rows.drop(*ticket).columns).alias(name))
+
+    sold, product_key = _with_products(staging, lines.dropna(subset="order_id"), by_id[PRODUCT])
+    headers = _headers(orders, by_id).withColumnRenamed("order_id", "nro_ticket")
+    parts = [sold.withColumnRenamed("order_id", "nro_ticket"), packed(headers, "own_header")]
+    wanted = F.isnull("own_header") & F.isnotnull("header")
+    if beside is not None:
+        parts.append(packed(beside, "beside"))
+        wanted |= F.isnotnull("beside")
+
+    header = F.first("own_header", ignorenulls=True).over(Window.partitionBy(LANE, *ticket))
+    sales = in_fact_columns(
+        staging,
+        FACT_BLOCKS.in_lanes(union_all(parts), count)
+        .withColumn("header", header)
+        .where(wanted)
+        .select("*", "header.*")
+        .withColumn(PRODUCT.surrogate_key, product_key)
+        .drop("own_header", "header", "periods"),
+    )
+    if beside is None:
+        return sales
+    given = {name: F.col("beside")[name] for name in beside.drop(*ticket).columns}
+    for name in given.keys() & sales.columns:
+        given[name] = F.when(F.isnull("beside"), F.col(name)).otherwise(given[name])
+    return sales.withColumns(given).drop("beside")
+
+
+def _with_products(
+    staging: Staging, lines: DataFrame, by_id: DataFrame
+) -> tuple[DataFrame, Column]:
+    """Lines with what their batch knows of their product, and its key once they have their day."""
+    key, day = PRODUCT.surrogate_key, F.col("order_date")
+    if staging.batches[-1].batch_no == INITIAL_BATCH:
+        known = lookup(lines, by_id, "product_id", where=_known_to_batch(F.col))
+        return known.drop(*_VALIDITY), F.coalesce(key, F.lit(UNKNOWN_KEY))
+
+    def period(version: Column) -> Column:
+        end = F.when(version["closed_batch"] <= F.col("batch_no"), version["fecha_fin"])
+        return F.struct(
+            version[key].alias("key"), version["fecha_inicio"].alias("start"), end.alias("end")
+        )
+
+    def covers_day(period: Column) -> Column:
+        return (period["start"] <= day) & (period["end"].isNull() | (day < period["end"]))
+
+    listed = lookup(lines, materialize(version_lists(PRODUCT, by_id)), "product_id")
+    versions = F.filter("versions", lambda version: _known_to_batch(version.getField))
+    found = F.get(F.filter("periods", covers_day), 0)["key"]
+    return (
+        listed.withColumn("periods", F.transform(versions, period)).drop("versions"),
+        F.coalesce(found, F.lit(UNKNOWN_KEY)),
+    )
 
 
 def with_headers(
     orders: DataFrame, lines: DataFrame, by_id: Mapping[Dimension, DataFrame]
 ) -> DataFrame:
     """Lines with their orders. Customer and store are resolved before the lines multiply those."""
-    headers = orders.drop("source_customer_id", "net_amount")
-    headers = as_was(as_was(headers, CUSTOMER, by_id[CUSTOMER]), STORE, by_id[STORE])
     # Orders and lines grow together. Left to its estimates, Spark may broadcast the larger side.
-    return lookup(lines, headers.hint("merge"), TICKET_IN_BATCH, how="inner")
+    return lookup(lines, _headers(orders, by_id).hint("merge"), TICKET_IN_BATCH, how="inner")
+
+
+def _headers(orders: DataFrame, by_id: Mapping[Dimension, DataFrame]) -> DataFrame:
+    headers = orders.drop("source_customer_id", "net_amount")
+    return as_was(as_was(headers, CUSTOMER, by_id[CUSTOMER]), STORE, by_id[STORE])
 
 
 def in_fact_columns(staging: Staging, sales: DataFrame) -> DataFrame:

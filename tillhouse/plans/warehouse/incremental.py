@@ -34,6 +34,7 @@ from tillhouse.plans.warehouse.progress import LoadRefused, Progress
 from tillhouse.plans.warehouse.schema import FACT, MASTER_TABLES
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Batch, Staging
+from tillhouse.storage.blocks import LANE
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import TableStore, Update
 
@@ -190,23 +191,33 @@ def _publish_sales(
 
 def _merge_sales(start: Start, update: Update, prepared: _Prepared) -> tuple[DataFrame, Extent]:
     """Classify the incoming sales, and start writing what they change."""
-    store, staging, stored = update.store, prepared.intake.staging, prepared.stored_sales
-    orders = changes.flag_resent(prepared.intake.clean.rows(ORDERS), stored)
-    incoming = prepared.intake.sales(update, orders, prepared.keys_by_id)
+    store, staging = update.store, prepared.intake.staging
+    sales = prepared.intake.sales(update, prepared.keys_by_id, prepared.stored_sales)
+    classified, was_stored = _classified(sales), F.col("batch_no") == changes.STORED
+    incoming = classified.where(~was_stored)
     extent = start(Extent.of, incoming)
     absent = start(lambda: _absent_tickets(store, incoming, extent.result()))
     start(_extend_calendar, update, incoming)
 
-    classified = changes.classify(incoming, star.SURROGATE_KEYS, stored)
     start(lambda: _log_changes(update, staging, classified, absent.result()))
-    final, was_stored = changes.corrected(classified), F.col("batch_no") == changes.STORED
-    inserted = final.where(~was_stored).select(*incoming.columns)
-    start(update.amend, FACT, final.where(was_stored & F.isnotnull("correction")), "sk_venta")
+    final = changes.corrected(classified)
+    inserted = final.where(changes.inserts())
+    start(update.amend, FACT, final.where(was_stored), "sk_venta")
     start(star.insert_sales, update, inserted, Progress.of(store).last_sale_key)
     start(update.append, quarantine.HELD_BACK, changes.ambiguous_lines(staging, classified))
     return classified, extent.result()
 
 
+def _classified(sales: DataFrame) -> DataFrame:
+    """Decide and number sales in their lanes. Of the stored ones, only the corrected are kept."""
+    decided = changes.decide(changelog.with_ticket_totals(sales), star.SURROGATE_KEYS, [LANE])
+    needed = decided.where((F.col("batch_no") != changes.STORED) | F.isnotnull("correction"))
+    updated = F.col("action") == changes.UPDATE
+    logged = {name: F.when(updated, F.col(name)) for name in ("hash_anterior", "neto_anterior")}
+    placed = changelog.with_positions(needed.withColumns(logged))
+    return changes.with_hashes(star.lined_up(placed, changes.inserts()))
+
+
 def _extend_calendar(update: Update, sales: DataFrame) -> None:
     days = update.store.read(calendar.CALENDAR)
     update.append(calendar.CALENDAR, calendar.missing_days(days, sales))
@@ -221,8 +232,7 @@ def _absent_tickets(store: TableStore, incoming: DataFrame, extent: Extent) -> D
 def _log_changes(
     update: Update, staging: Staging, classified: DataFrame, absent: DataFrame
 ) -> None:
-    entries = changelog.entries(classified, absent)
-    changelog.append(update, entries, staging.run_ts, audit.INCREMENTAL_JOB)
+    changelog.append_in_lanes(update, classified, absent, staging.run_ts, audit.INCREMENTAL_JOB)
 
 
 def _outcomes(intake: Intake, classified: DataFrame, held_tickets: int) -> list[audit.Outcome]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.plans.dimensions import calendar, dictionaries, history
@@ -46,7 +47,8 @@ def initial_load(
         orders = intake.clean.rows(ORDERS)
         start(update.append, calendar.CALENDAR, calendar.spanning(orders))
 
-        sales = intake.sales(update, orders, {d: keys.result() for d, keys in written.items()})
+        sales = intake.sales(update, {d: keys.result() for d, keys in written.items()})
+        sales = star.lined_up(sales, inserted=F.lit(True))
         start(star.insert_sales, update, sales, 0)
         tickets = start(sales.select("nro_ticket").distinct().count)
         return _log_run(update, staging, Extent.of(sales), tickets.result())

@@ -12,12 +12,14 @@ from tillhouse.plans.cleaning import quarantine
 from tillhouse.plans.cleaning.job import Cleaning
 from tillhouse.plans.dimensions import labels
 from tillhouse.plans.dimensions.model import DIMENSIONS, Dimension
-from tillhouse.plans.facts.rows import fact_rows, materialize_sales
+from tillhouse.plans.facts.changes import as_stored
+from tillhouse.plans.facts.rows import FACT_BLOCKS, fact_rows
 from tillhouse.plans.options import LoadOptions
 from tillhouse.plans.warehouse import gate
 from tillhouse.plans.warehouse.schema import WITH_HISTORY
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS
 from tillhouse.sources.staging import Staging
+from tillhouse.storage.blocks import LANE
 from tillhouse.storage.tables import Update
 
 
@@ -40,18 +42,26 @@ class Intake:
         return rows
 
     def sales(
-        self, update: Update, orders: DataFrame, keys_by_id: Mapping[Dimension, DataFrame]
+        self,
+        update: Update,
+        keys_by_id: Mapping[Dimension, DataFrame],
+        stored: DataFrame | None = None,
     ) -> DataFrame:
-        """The fact rows of the clean `orders` that may be stored, materialized."""
+        """The fact rows that may be stored, in the fact's lanes together with the `stored` ones."""
+        orders, lines = self.clean.rows(ORDERS), self.clean.rows(ORDER_DETAILS)
+        count = union_all(r.select() for r in (orders, lines, stored) if r is not None).count()
         for dimension, members in self._labels.items():
             orders = labels.with_key(orders, dimension, members.result())
-        lines = self.clean.rows(ORDER_DETAILS)
-        sales = fact_rows(self.staging, orders, lines, keys_by_id)
+        if stored is not None:
+            source_ids = {d.unresolved_id: d.entity.id for d in DIMENSIONS}
+            stored = as_stored(stored).withColumnsRenamed(source_ids)
         if not self._options.enforce_constraints:
-            return materialize_sales(sales)
+            return fact_rows(self.staging, orders, lines, keys_by_id, count, stored)
+        sales = fact_rows(self.staging, orders, lines, keys_by_id, count).drop(LANE)
         accepted, refused = gate.screen_sales(self.staging, sales)
         update.append(quarantine.REFUSED, refused)
-        return accepted
+        together = accepted if stored is None else union_all([accepted, stored])
+        return FACT_BLOCKS.in_lanes(together, count)
 
     def keep_records(self, start: Start, update: Update) -> None:
         """Start appending to the lasting quarantines and to the history of delivered rows."""

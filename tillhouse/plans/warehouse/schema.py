@@ -8,6 +8,7 @@ from tillhouse.plans.dimensions import dictionaries, labels
 from tillhouse.plans.dimensions.calendar import CALENDAR, CALENDAR_SCHEMA
 from tillhouse.plans.dimensions.model import DIMENSIONS, TRANSLATED
 from tillhouse.plans.facts import changelog
+from tillhouse.plans.facts.rows import FACT_BLOCKS
 from tillhouse.plans.options import STANDARD, LoadOptions
 from tillhouse.plans.warehouse import audit
 from tillhouse.plans.warehouse.progress import Progress
@@ -31,7 +32,6 @@ STAR_TABLES = {
     FACT: FACT_SCHEMA,
 }
 LOG_TABLES = {changelog.CHANGELOG: changelog.SCHEMA, audit.RUN_LOG: audit.SCHEMA}
-FACT_BLOCKS = Blocks("nro_ticket")
 _BLOCKS = {FACT: FACT_BLOCKS, **{d.table: Blocks(d.surrogate_key) for d in DIMENSIONS}}
 
 # What the first half of an incremental run changes for good.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.numbering import assign_keys, id_block, total_so_far
+from tillhouse.operators.numbering import keys_from_positions, position_among, total_so_far
 from tillhouse.plans.dimensions.calendar import CALENDAR
 from tillhouse.plans.dimensions.model import (
     CUSTOMER,
@@ -21,34 +21,36 @@ from tillhouse.plans.dimensions.model import (
 )
 from tillhouse.plans.facts.changelog import CHANGELOG
 from tillhouse.plans.facts.replay import VERSION_KEY
-from tillhouse.plans.facts.rows import MEASURES, versions_by_id, with_gross_amount, with_row_hash
+from tillhouse.plans.facts.rows import MEASURES, materialize_sales, versions_by_id, with_row_hash
 from tillhouse.plans.warehouse.audit import RUN_LOG, SUCCESS
-from tillhouse.plans.warehouse.schema import FACT, FACT_BLOCKS
+from tillhouse.plans.warehouse.schema import FACT
 from tillhouse.sources.staging import INITIAL_BATCH
+from tillhouse.storage.blocks import LANE
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Tables, TableStore, Update
 
 SURROGATE_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
+_POSITION = "sale_position"
+
 
 def keys_by_id(dimension: Dimension, table: DataFrame, entries: DataFrame | None) -> DataFrame:
     """The surrogate keys that each source id has stood for, materialized to be joined by size."""
     return materialize(versions_by_id(dimension, table, entries, [dimension.surrogate_key]))
 
 
-def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
-    """Append fact rows under the keys that follow `last_key`."""
+def lined_up(sales: DataFrame, inserted: Column) -> DataFrame:
+    """Materialize sales that are in lanes, the `inserted` ones with their place in the lane."""
     named = sales.withColumnsRenamed({d.entity.id: d.unresolved_id for d in DIMENSIONS})
-    keyed = assign_keys(
-        without_resolved_ids(named),
-        "sk_venta",
-        spread_by=id_block("order_detail_id"),
-        order_by=["order_detail_id"],
-        after=last_key,
-        gather_by=FACT_BLOCKS.number,
-    )
-    whole = with_row_hash(with_gross_amount(keyed))
-    update.append(FACT, whole.withColumnRenamed("batch_no", "inserted_batch"), gathered=True)
+    position = position_among(inserted, LANE, ["nro_ticket", "order_detail_id"])
+    return materialize_sales(without_resolved_ids(named.withColumn(_POSITION, position)))
+
+
+def insert_sales(update: Update, sales: DataFrame, last_key: int) -> None:
+    """Append `lined_up` fact rows as they lie, under the keys that follow `last_key`."""
+    keyed = keys_from_positions(sales, "sk_venta", bucket=LANE, position=_POSITION, after=last_key)
+    whole = with_row_hash(keyed).withColumn("inserted_batch", F.col("batch_no"))
+    update.append(FACT, whole, gathered=True)
 
 
 def without_resolved_ids(sales: DataFrame) -> DataFrame:

@@ -18,6 +18,12 @@ MAX_BLOCKS = 65_521
 WRITERS_PER_BLOCK = 8
 STRIPE_IDS = 1024
 
+# For work on all rows of an id at once, a block's stripes are dealt into lanes.
+LANE = "lane"
+LANES_PER_BLOCK = 32
+ROWS_PER_TASK = 1 << 18
+MIN_ROWS_PER_TASK = 1 << 14
+
 
 class Blocks(NamedTuple):
     """Partitions that each hold `width` consecutive values of the integer column `key`."""
@@ -40,6 +46,17 @@ class Blocks(NamedTuple):
         places = {BLOCK: self.number, "_stripe": self._range(STRIPE_IDS, WRITERS_PER_BLOCK)}
         return rows.withColumns(places).hint("rebalance", *places).drop(*places)
 
+    def in_lanes(self, rows: DataFrame, count: int) -> DataFrame:
+        """Add `LANE` to about `count` rows, and bring each lane into one task.
+
+        Windows that are partitioned by the lane then need no shuffle, and the result can be written
+        as it lies. More rows get more tasks, so that sorting them doesn't spill.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(count // ROWS_PER_TASK + 1, min(cores, count // MIN_ROWS_PER_TASK))
+        lane = self.number * LANES_PER_BLOCK + self._range(STRIPE_IDS, LANES_PER_BLOCK)
+        return rows.withColumn(LANE, lane).repartition(tasks, LANE)
+
     def write(self, gathered: DataFrame, path: str) -> None:
         """Write partitioned Parquet in order of the key, one file per task and partition."""
         in_order = gathered.withColumn(BLOCK, self.number).sortWithinPartitions(BLOCK, self.key)
