@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import materialize
+
 # The size of a sieve in words of 64 bits, and so the most rows that its broadcast can have.
 SIEVE_WORDS = 1 << 19
 
@@ -50,8 +52,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFr
     in a table of fixed size, so more of them only let more rows through. Nulls match each other.
     """
     spot = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(spot, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), spot.bitwiseAND(63).cast("int"))
+    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(SIEVE_WORDS)), _bit_in_word(spot)
     keys = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in on))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
@@ -59,6 +60,24 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFr
     return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
 
 
+def flag_listed(rows: DataFrame, listed: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add `flag`: whether `listed` has the row's integer `key` in the row's batch. It is exact.
+
+    Neighbouring keys are the bits of one word, so Spark can broadcast a far longer list.
+    """
+    word, bit = F.shiftright(key, 6), _bit_in_word(F.col(key))
+    words = listed.groupBy(word.alias("_word"), "batch_no").agg(F.bit_or(bit).alias("_bits"))
+    return (
+        lookup(rows.withColumn("_word", word), materialize(words), ["_word", "batch_no"])
+        .withColumn(flag, (F.col("_bits").bitwiseAND(bit) != 0).eqNullSafe(True))
+        .drop("_word", "_bits")
+    )
+
+
+def _bit_in_word(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
 def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of `facts`, which has at most one row per batch and is broadcast."""
     return rows.join(F.broadcast(facts), "batch_no", "left")

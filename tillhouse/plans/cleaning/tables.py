@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sold_by_weight, whole_units
 from tillhouse.operators import deliveries
-from tillhouse.operators.joins import lookup, with_batch_facts
+from tillhouse.operators.joins import flag_listed, lookup, with_batch_facts
 from tillhouse.plans.customers import duplicates, gender
 from tillhouse.sources.entities import (
     CATEGORIES,
@@ -162,10 +162,12 @@ def sent_units(staging: Staging) -> DataFrame:
 
 def with_catalog_unit(lines: DataFrame, units: DataFrame) -> DataFrame:
     """Add the `unit` of the line's product by the newest of `units` up to the line's batch."""
-    catalog = deliveries.with_batch_span(
-        deliveries.changes_only(units, "product_id", ["unit"]), "product_id"
-    )
-    return lookup(lines, catalog, "product_id", where=deliveries.within_batch_span())
+    return lookup(lines, _catalog(units), "product_id", where=deliveries.within_batch_span())
+
+
+def _catalog(units: DataFrame) -> DataFrame:
+    changed = deliveries.changes_only(units, "product_id", ["unit"])
+    return deliveries.with_batch_span(changed, "product_id")
 
 
 def order_details(staging: Staging, units: DataFrame | None = None) -> DataFrame:
@@ -174,17 +176,22 @@ def order_details(staging: Staging, units: DataFrame | None = None) -> DataFrame
     What is sold by weight is told by each batch's own products, or else by a catalog of `units`.
     """
     lines = staging.valid_in_place(ORDER_DETAILS)
+    as_sent = F.col("weighed")
     if units is None:
-        lines = with_sold_quantity(staging, lines)
+        units = staging.raw(PRODUCTS)
+        lines = with_batch_facts(lines, _batches_with(units, "has_products"))
+        as_sent |= F.isnull("has_products")
     else:
-        sold = whole_units("quantity", unless=sold_by_weight("unit"))
-        lines = with_catalog_unit(lines, units).withColumn("sold_quantity", sold)
+        numbers = F.lit([batch.batch_no for batch in staging.batches]).cast("array<bigint>")
+        units = _catalog(units).withColumn("batch_no", F.explode(numbers))
+        units = units.where(deliveries.within_batch_span())
+    lines = flag_listed(lines, units.where(sold_by_weight("unit")), "product_id", "weighed")
     return lines.select(
         "batch_no",
         "order_detail_id",
         "order_id",
         "product_id",
-        F.col("sold_quantity").alias("quantity"),
+        whole_units("quantity", unless=as_sent).alias("quantity"),
         "unit_price",
         "discount_pct",
         F.zeroifnull("discount_amount").alias("discount_amount"),

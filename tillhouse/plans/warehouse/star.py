@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import extended_amount, row_hash, total
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.numbering import keys_from_positions, position_among, total_so_far
 from tillhouse.plans.dimensions.calendar import CALENDAR
@@ -65,7 +65,12 @@ def without_resolved_ids(sales: DataFrame) -> DataFrame:
 
 def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The fact, with the business key, version number and attributes of its dimension rows."""
-    rows = store.read(FACT)
+    # These two are half of a shuffled row. They go along only where the others don't give them.
+    gross = extended_amount("cantidad_vendida", "precio_unitario")
+    measures = (gross if name == "monto_bruto" else name for name in MEASURES)
+    due, unusual = {"monto_bruto": gross, "row_hash": row_hash(*measures)}, F.col("unusual")
+    differs = F.greatest(*(~value.eqNullSafe(F.col(name)) for name, value in due.items()))
+    rows = store.read(FACT).withColumn("unusual", F.when(differs, F.struct(*due)))
     for dimension in dimensions:
         members = store.read(dimension.table).select(
             dimension.surrogate_key,
@@ -74,7 +79,8 @@ def sales(store: TableStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> Da
             *dimension.attribute_names,
         )
         rows = lookup(rows, members, dimension.surrogate_key)
-    return rows
+    stored = {name: F.when(unusual.isNull(), due[name]).otherwise(unusual[name]) for name in due}
+    return rows.withColumns(stored).drop("unusual")
 
 
 def sales_by_version(store: TableStore, *further: str) -> DataFrame:
