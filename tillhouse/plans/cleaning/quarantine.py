@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, sieve, union_all
 from tillhouse.operators.validation import rejects
 from tillhouse.sources.entities import ORDER_DETAILS, ORDERS, VALIDATED, Entity
 from tillhouse.sources.staging import Staging
+from tillhouse.storage.scratch import materialize
 
 # The invalid rows of the last run, those of all loaded batches, and the valid rows not loaded.
 REJECTED_RECORDS = "rejected_records"
@@ -60,9 +61,20 @@ def held_back(staging: Staging, rows: DataFrame, entity: Entity, reason: str) ->
 def orphans(staging: Staging, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Quarantine entries for orders without a line, and lines without an order, in their batch."""
     ticket = ["order_id", "batch_no"]
-    headers = orders.select(*ticket)
-    bare_orders = headers.join(lines.select(*ticket).distinct(), ticket, "left_anti")
-    bare_lines = lookup(lines, headers, ticket, how="left_anti")
+    sides = [
+        rows.select(*ticket, F.lit(side).alias("side")) for side, rows in enumerate([orders, lines])
+    ]
+    one_sided = (F.min("side") == F.max("side")).alias("one_sided")
+    tickets = union_all(sides).groupBy(*ticket).agg(one_sided)
+    bare = materialize(
+        tickets.where("one_sided OR order_id IS NULL OR batch_no IS NULL").select(*ticket)
+    )
+
+    def on_bare_tickets(rows: DataFrame) -> DataFrame:
+        candidates, _ = sieve(rows, bare, ticket)
+        return lookup(candidates, bare, ticket, how="left_semi", nulls_match=True)
+
+    bare_orders, bare_lines = on_bare_tickets(orders), on_bare_tickets(lines)
     return held_back(staging, bare_orders, ORDERS, ORDER_WITHOUT_LINES).unionByName(
         held_back(staging, bare_lines, ORDER_DETAILS, LINE_WITHOUT_ORDER)
     )
