@@ -119,7 +119,7 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
 
 def orders(staging: Staging, survivor_map: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Valid orders, those of duplicate customers moved to their survivor; see `survivor_ids`."""
-    valid = staging.valid(ORDERS).selectExpr(
+    valid = staging.valid_in_place(ORDERS).selectExpr(
         "batch_no",
         "order_id",
         "order_date",
