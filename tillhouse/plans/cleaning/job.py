@@ -96,7 +96,9 @@ class Cleaning:
                 numbers = [batch.batch_no for batch in self._staging.batches]
                 survivors = merges_so_far(known.unionByName(survivors), numbers)
         further = LABEL_DIMENSIONS if self._options.extended_star else ()
-        return tables.orders(self._staging, survivors, [each.entity.id for each in further])
+        # Few customers are merged. Written out, they are joined by their own size, not the map's.
+        merged = materialize(merges(survivors))
+        return tables.orders(self._staging, merged, [each.entity.id for each in further])
 
     def _remember(
         self, name: str, entity: Entity, sent: DataFrame, needed: DataFrame | None = None
