@@ -118,7 +118,7 @@ class Cleaning:
         if self._store_all:
             self._written[name] = self._start(lambda: self._update.replace(name, plan()))
         else:
-            dense = name == ORDER_DETAILS.clean_table
+            dense = name in (ORDERS.clean_table, ORDER_DETAILS.clean_table, REJECTED_RECORDS)
             self._written[name] = self._start(lambda: materialize(plan(), dense=dense))
             self._start(store_last_batch)
 

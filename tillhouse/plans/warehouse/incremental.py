@@ -169,7 +169,9 @@ def _stored_sales(store: TableStore, orders: DataFrame) -> DataFrame:
     """The fact's rows of the delivered tickets. Those above its highest needn't be looked for."""
     highest = max(Progress.of(store).tickets, default=None)
     tickets = orders.where(F.col("order_id") <= highest).selectExpr("order_id AS nro_ticket")
-    return materialize(store.pick(FACT, tickets).drop(*changes.UNMATCHED))
+    # Rows of other tickets match nothing that comes in, and so they do no harm.
+    found = store.pick(FACT, tickets, exact=False)
+    return materialize(found.drop(*changes.UNMATCHED))
 
 
 def _publish_sales(
