@@ -114,7 +114,9 @@ def survivor_ids(staging: Staging, clean_customers: DataFrame | None = None) ->
     """
     if clean_customers is None:
         clean_customers = duplicates.oldest_per_person(staging.valid_with_repeats(CUSTOMERS))
-    return duplicates.survivor_map(staging.valid(CUSTOMERS), clean_customers)
+    # Repeats are dropped last, when a row is down to its ids.
+    found = duplicates.survivor_map(staging.valid_with_repeats(CUSTOMERS), clean_customers)
+    return deliveries.once(found, CUSTOMERS.id)
 
 
 def orders(staging: Staging, survivor_map: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
